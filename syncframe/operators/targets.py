@@ -72,12 +72,12 @@ def map_to_target(records: DataFrame, as_of: str | dt.datetime,
         status.alias("status"),
         (st != text.CLOSED).alias("active"),
         "site_code",
-        text.address_block(site.name, site.street, site.postcode, site.province).alias("address"),
+        text.address_block(*[site.getField(f) for f in ("name", "street", "postcode", "province")]).alias("address"),
         dates.format_iso(F.col("opened_on")).alias("opened"),
         dates.format_iso(F.col("finished_on")).alias("finished"),
         "note",
         "billing_status",
-        text.contact_block(admin.name, admin.phone, admin.mobile, admin.emails).alias("administrator"),
+        text.contact_block(*[admin.getField(f) for f in ("name", "phone", "mobile", "emails")]).alias("administrator"),
     )
 
 

@@ -49,6 +49,9 @@ class Sources:
     emails: DataFrame
     invoices: DataFrame
 
+    def as_dict(self) -> dict[str, DataFrame]:
+        return {n: getattr(self, n) for n in ("jobs", "job_sites", "sites", "admins", "emails", "invoices")}
+
     @staticmethod
     def load(spark: SparkSession, root: str) -> "Sources":
         return Sources(*(read_table(spark, root, n) for n in

@@ -17,7 +17,7 @@ from syncframe.operators import audit, changes, delivery, extract, metrics, stat
 from syncframe.plans.common import STANDARD, RunParams, Sources, deduped_of, extract_of, keyed_records_of, load_state, plan_of
 from syncframe.sources.tables import read_table
 from syncframe.sources.versioned import VersionedTable
-from syncframe.sources.workspace import new_run_dir, work_root, write_table
+from syncframe.sources.workspace import new_run_dir, read_written, work_root, write_table
 
 
 def _written(spark: SparkSession, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
@@ -414,3 +414,56 @@ def state_constraints(spark: SparkSession, root: str, p: RunParams = STANDARD) -
         state.candidate_first_rows(new, F.col("_adopt"))
     )
     return state.state_constraints(candidate).where(F.col("rule").isin("key_too_long", "duplicate_target_id", "null_status"))
+
+
+# ---------------------------------------------------------------- whole run
+
+def full_sync(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
+    """A complete sync run without a tracker connection (dry run).
+
+    Writes the plan, rejects, operations and requests under a fresh run folder and
+    returns the project requests (one per key to create, adopt or update).  The
+    state is left as it was; :class:`~syncframe.plans.sync_job.SyncJob` with a send
+    function delivers the requests and commits the new state.
+    """
+    from syncframe.plans.sync_job import SyncJob, request_view
+
+    run_root = new_run_dir(spark, "sync")
+    job = SyncJob(spark, root, f"{run_root}/state", f"{run_root}/run", p,
+                  state_seed=f"{root.rstrip('/')}/sync_state.parquet")
+    result = job.run()
+    routes = read_written(spark, f"{run_root}/run/routes")
+    return request_view(result.requests, routes)
+
+
+# ---------------------------------------------------------------- streaming
+
+def current_jobs_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The current job snapshot maintained by a stream over the job exports.
+
+    Processes every export that has arrived (``availableNow``) with a checkpoint
+    in a fresh working folder and returns the resulting snapshot.
+    """
+    from syncframe.streaming.snapshot import maintain_current_jobs
+
+    work = new_run_dir(spark, "jobs_stream")
+    table = maintain_current_jobs(spark, f"{root.rstrip('/')}/jobs.parquet", f"{work}/snapshot", f"{work}/checkpoint")
+    return table.read()
+
+
+def incremental_sync(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
+    """Project requests produced by the incremental sync over the job export stream."""
+    from syncframe.streaming.snapshot import incremental_sync as run
+
+    work = new_run_dir(spark, "incremental")
+    return run(spark, f"{root.rstrip('/')}/jobs.parquet", root, work, p,
+               state_seed=f"{root.rstrip('/')}/sync_state.parquet")
+
+
+# ---------------------------------------------------------------- configurable extract
+
+def source_query_scan(spark: SparkSession, root: str, sql_text: str | None = None) -> DataFrame:
+    """Run a SQL text over the six source tables; by default the standard extract."""
+    from syncframe.sources.sql_scan import default_extract_sql, run_source_query
+
+    return run_source_query(spark, root, sql_text or default_extract_sql())

@@ -1,0 +1,4 @@
+"""DuckDB SQL that states what some jobs return, over the raw tables registered
+as views under their own names.  The tests compare each job with its SQL."""
+
+ORACLES: dict[str, str] = {}

@@ -7,11 +7,13 @@ is a private temporary folder created instead.
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -25,6 +27,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it does not exist)."""
     p, fs = _hadoop_path(spark, path)
@@ -54,16 +61,48 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/syncframe/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _write_text(spark: SparkSession, path: str, content: str) -> None:
+    p, fs = _hadoop_path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(content.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    p, fs = _hadoop_path(spark, path)
+    stream = fs.open(p)
+    try:
+        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back.
 
     Reading back cuts the lineage: later steps and retried tasks read the
-    written rows instead of recomputing (and possibly re-sending) them.
+    written rows instead of recomputing (and possibly re-sending) them.  The
+    schema is kept beside the data (``_schema.json``), so an empty table reads
+    back with its columns.
     """
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else (
-        df.sparkSession.read.parquet(path).select(*df.columns)
-    )
+    _write_text(df.sparkSession, f"{path}/_schema.json", df.schema.json())
+    return read_written(df.sparkSession, path, df.columns)
+
+
+def read_written(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """A table written by :func:`write_table`, with its recorded schema."""
+    schema = T.StructType.fromJson(json.loads(_read_text(spark, f"{path}/_schema.json")))
+    df = spark.read.schema(schema).parquet(path)
+    return df.select(*(columns or [f.name for f in schema.fields]))

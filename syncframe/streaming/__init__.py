@@ -1,0 +1,2 @@
+"""Structured Streaming jobs: the continuously maintained job snapshot and the
+incremental sync."""
