@@ -1,4 +1,264 @@
-"""DuckDB SQL that states what some jobs return, over the raw tables registered
-as views under their own names.  The tests compare each job with its SQL."""
+"""DuckDB SQL stating what jobs of ``syncframe.plans.queries`` return, over the raw
+tables registered as views under their own names.
 
-ORACLES: dict[str, str] = {}
+The SQL is written independently of the Spark jobs: correlated subqueries and
+window functions instead of the jobs' aggregate-then-join shapes, and no
+bounded top-k for the e-mail lists.  The tests run each job and its SQL on the
+same tables and compare the rows.  Standard run parameters: company 1,
+``as_of`` 2026-07-01, ``run_ts`` 2027-01-01, ``min_date`` 2024-01-01.
+"""
+
+from __future__ import annotations
+
+# Newest export per job.
+CURRENT = """
+cur AS (
+  SELECT job_id, prefix, serial_no, opened_at, finished_at, description, doc_state, invoiced, note,
+         job_year, company_id, exported_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY exported_at DESC) AS rn
+        FROM jobs WHERE job_id IS NOT NULL)
+  WHERE rn = 1
+),
+scoped AS (SELECT * FROM cur WHERE job_year <> 0 AND doc_state <= 5 AND company_id = 1)"""
+
+# E-mail lists of every administrator, one correlated aggregate per list.
+LISTS = """
+admin_lists AS (
+  SELECT a.admin_id,
+    coalesce(substr((SELECT string_agg(replace(replace(replace(e.address, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'),
+                                      '; ' ORDER BY e.address)
+                     FROM emails e WHERE e.owner_kind = 3 AND e.certified = 0 AND e.owner_id = a.admin_id
+                       AND e.address IS NOT NULL), 1, 1000), '') AS emails,
+    coalesce(substr((SELECT string_agg(replace(replace(replace(e.address, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'),
+                                      '; ' ORDER BY e.address)
+                     FROM emails e WHERE e.owner_kind = 3 AND e.certified = 1 AND e.owner_id = a.admin_id
+                       AND e.address IS NOT NULL), 1, 1000), '') AS certified_emails
+  FROM admins a
+)"""
+
+EXTRACT = """
+extract AS (
+  SELECT j.job_id,
+    CASE WHEN length(rtrim(j.prefix, ' ')) > 0
+         THEN j.prefix || '/' || coalesce(CAST(j.serial_no AS VARCHAR), '')
+         ELSE CAST(j.serial_no AS VARCHAR) END AS job_number,
+    strftime(j.opened_at, '%d/%m/%Y') AS opened,
+    coalesce(l.site_code, '') AS site_code,
+    coalesce(s.site_name, '') AS site_name,
+    coalesce(s.street_prefix, '') || ' ' || coalesce(s.street, '') AS street,
+    coalesce(s.location, '') AS location,
+    coalesce(s.postcode, '') AS postcode,
+    coalesce(s.town, '') AS town,
+    coalesce(s.province, '') AS province,
+    coalesce(rtrim(ad.admin_name, ' '), '') AS admin_name,
+    coalesce(ad.office_phone, '') AS office_phone,
+    coalesce(ad.mobile, '') AS mobile,
+    coalesce(al.emails, '') AS emails,
+    coalesce(al.certified_emails, '') AS certified_emails,
+    j.description,
+    coalesce(strftime(j.finished_at, '%d/%m/%Y'), '') AS finished,
+    CASE j.doc_state WHEN 4 THEN 'Chiusa' WHEN 5 THEN 'Sospesa' ELSE 'Aperta' END AS job_status,
+    CASE WHEN j.invoiced = 1 THEN 'Fatturato'
+         WHEN (SELECT sum(i.taxable_amount) FROM invoices i WHERE i.job_id = j.job_id) > 0 THEN 'Acconto'
+         ELSE 'Da fatturare' END AS billing_status,
+    j.note
+  FROM scoped j
+  LEFT JOIN job_sites l ON l.job_id = j.job_id
+  LEFT JOIN sites s ON rtrim(s.site_code, ' ') = rtrim(l.site_code, ' ')
+  LEFT JOIN admins ad ON ad.admin_id = s.admin_id
+  LEFT JOIN admin_lists al ON al.admin_id = ad.admin_id
+)"""
+
+# Nested-record fields (flattened) with key and fingerprint.
+RECORDS = """
+rec AS (
+  SELECT job_id, coalesce(job_number, 'None') AS job_number, site_code,
+    CAST(strptime(opened, '%d/%m/%Y') AS DATE) AS opened_on,
+    CASE WHEN finished = '' THEN NULL ELSE CAST(strptime(finished, '%d/%m/%Y') AS DATE) END AS finished_on,
+    job_status, billing_status, coalesce(note, '') AS note, site_name, street, location, postcode, town,
+    province, admin_name, office_phone, mobile, emails
+  FROM extract
+),
+fp AS (
+  SELECT CAST(job_id AS VARCHAR) || '-' || site_code AS sync_key, *,
+    sha256(concat_ws('_', job_number, site_code,
+      coalesce(strftime(opened_on, '%Y-%m-%dT%H:%M:%S'), ''), coalesce(strftime(finished_on, '%Y-%m-%dT%H:%M:%S'), ''),
+      job_status, billing_status, note, site_name, street, location, postcode, town, province,
+      admin_name, office_phone, mobile, emails, '')) AS fingerprint
+  FROM rec
+),
+dd AS (
+  SELECT k.*, c.copies, c.versions
+  FROM (SELECT * EXCLUDE (rn) FROM (
+          SELECT *, row_number() OVER (PARTITION BY sync_key ORDER BY fingerprint DESC) AS rn FROM fp)
+        WHERE rn = 1) k
+  JOIN (SELECT sync_key, count(*) AS copies, count(DISTINCT fingerprint) AS versions FROM fp GROUP BY sync_key) c
+    ON c.sync_key = k.sync_key
+),
+plan AS (
+  SELECT d.*,
+    CASE WHEN length(d.sync_key) > 20 THEN 'reject'
+         WHEN s.sync_key IS NOT NULL AND d.fingerprint = s.current_hash THEN 'unchanged'
+         WHEN s.sync_key IS NULL AND d.job_status = 'Chiusa' THEN 'skip_closed'
+         WHEN d.job_status = 'Aperta' AND d.opened_on IS NULL THEN 'reject'
+         WHEN s.sync_key IS NULL THEN 'create'
+         ELSE 'update' END AS action,
+    s.target_id, s.sync_status, s.sync_key IS NOT NULL AS known
+  FROM dd d LEFT JOIN sync_state s ON s.sync_key = d.sync_key
+)"""
+
+PLAN_CTES = "WITH " + ",".join([CURRENT, LISTS, EXTRACT, RECORDS])
+
+TARGETS = """,
+mapped AS (
+  SELECT sync_key AS identifier, job_number AS name,
+    CASE WHEN job_status = 'Chiusa' THEN 'finished'
+         WHEN job_status = 'Aperta' AND CAST(opened_on AS TIMESTAMP) > TIMESTAMP '2026-07-01 00:00:00'
+           THEN 'not_started'
+         ELSE 'on_track' END AS status,
+    job_status <> 'Chiusa' AS active, site_code,
+    site_name || chr(10) || street || ', ' || postcode || ', ' || province AS address,
+    coalesce(strftime(opened_on, '%Y-%m-%dT%H:%M:%S'), '') AS opened,
+    coalesce(strftime(finished_on, '%Y-%m-%dT%H:%M:%S'), '') AS finished,
+    note, billing_status,
+    admin_name || chr(10) || office_phone || chr(10) || mobile || chr(10) || emails AS administrator
+  FROM dd WHERE NOT (job_status = 'Aperta' AND opened_on IS NULL)
+),
+lookup AS (
+  SELECT p.sync_key,
+    (SELECT min(t.target_id) FROM targets t WHERE t.identifier = p.sync_key) AS found_id,
+    (SELECT count(*) FROM targets t WHERE t.identifier = p.sync_key) AS hits
+  FROM plan p WHERE p.action = 'create' OR (p.action = 'update' AND p.target_id IS NULL)
+),
+routes AS (
+  SELECT p.sync_key, p.action AS planned,
+    CASE WHEN p.target_id IS NOT NULL THEN 'update' WHEN l.found_id IS NOT NULL THEN 'adopt' ELSE 'create' END
+      AS route,
+    coalesce(p.target_id, l.found_id) AS target_id
+  FROM plan p LEFT JOIN lookup l ON l.sync_key = p.sync_key
+  WHERE p.action IN ('create', 'update')
+)"""
+
+ORPHANS = """,
+orphans AS (
+  SELECT s.sync_key, s.target_id, s.sync_status,
+    CASE WHEN EXISTS (SELECT 1 FROM scoped j WHERE CAST(j.job_id AS VARCHAR) = split_part(s.sync_key, '-', 1))
+         THEN 'site_changed' ELSE 'job_absent' END AS reason
+  FROM sync_state s WHERE s.sync_key NOT IN (SELECT sync_key FROM dd)
+)"""
+
+STATE_CHANGES = """,
+changed AS (
+  SELECT s.sync_key, s.target_id, p.fingerprint AS current_hash, s.last_sync_hash,
+    CASE WHEN s.sync_status = 'error' THEN 'error' ELSE 'pending' END AS sync_status,
+    s.last_sync_at, TIMESTAMP '2027-01-01 00:00:00' AS updated_at, s.created_at
+  FROM sync_state s JOIN plan p ON p.sync_key = s.sync_key AND p.action = 'update'
+),
+first_rows AS (
+  SELECT sync_key, CAST(NULL AS BIGINT) AS target_id, fingerprint AS current_hash,
+    CAST(NULL AS VARCHAR) AS last_sync_hash, 'pending' AS sync_status, CAST(NULL AS TIMESTAMP) AS last_sync_at,
+    TIMESTAMP '2027-01-01 00:00:00' AS updated_at, TIMESTAMP '2027-01-01 00:00:00' AS created_at
+  FROM plan WHERE action = 'create'
+)"""
+
+STATE_COLS = "sync_key, target_id, current_hash, last_sync_hash, sync_status, last_sync_at, updated_at, created_at"
+
+ORACLES: dict[str, str] = {
+    "current_jobs": "WITH " + CURRENT + " SELECT * FROM cur",
+    "filter_scope": "WITH " + CURRENT + " SELECT job_id, doc_state, job_year, company_id FROM scoped",
+    "agg_emails": "WITH " + LISTS + " SELECT admin_id, emails FROM admin_lists",
+    "agg_certified_emails": "WITH " + LISTS + " SELECT admin_id, certified_emails FROM admin_lists",
+    "agg_invoice_total": "WITH " + CURRENT + """
+        SELECT j.job_id, CAST(t.total AS DECIMAL(28, 2)) AS total,
+          CASE WHEN j.invoiced = 1 THEN 'Fatturato' WHEN t.total > 0 THEN 'Acconto' ELSE 'Da fatturare' END
+            AS billing_status
+        FROM cur j LEFT JOIN (SELECT job_id, sum(taxable_amount) AS total FROM invoices GROUP BY job_id) t
+          ON t.job_id = j.job_id""",
+    "extract_projects": PLAN_CTES + " SELECT * FROM extract",
+    "record_fingerprint": PLAN_CTES + " SELECT DISTINCT sync_key, job_id, fingerprint FROM fp",
+    "dedupe_keys": PLAN_CTES
+    + " SELECT sync_key, job_id, fingerprint, job_status, copies, versions FROM dd",
+    "plan_sync": PLAN_CTES
+    + " SELECT sync_key, job_id, action, fingerprint, job_status, billing_status, target_id, sync_status FROM plan",
+    "status_summary": PLAN_CTES
+    + " SELECT job_status, billing_status, action, count(*) AS records FROM plan GROUP BY ALL",
+    "new_open_records": PLAN_CTES
+    + " SELECT sync_key, job_id, fingerprint, job_status FROM plan WHERE NOT known AND job_status <> 'Chiusa'",
+    "quarantine_rows": PLAN_CTES + """
+        SELECT sync_key, job_id, job_number,
+          CASE WHEN length(sync_key) > 20 THEN 'sync key longer than 20 characters'
+               ELSE 'open job without opening date' END AS reason
+        FROM plan WHERE action = 'reject'""",
+    "split_operations": PLAN_CTES + """
+        SELECT sync_key, action, CAST(CASE WHEN action = 'create' THEN 1 ELSE 2 END AS INTEGER) AS phase
+        FROM plan WHERE action IN ('create', 'update')""",
+    "filter_active_since": PLAN_CTES + """
+        SELECT sync_key, job_id, opened_on, job_status FROM dd
+        WHERE job_status <> 'Chiusa' AND opened_on >= DATE '2024-01-01'""",
+    "state_lookup": PLAN_CTES
+    + " SELECT * FROM sync_state WHERE sync_key IN (SELECT sync_key FROM dd)",
+    "detect_change": PLAN_CTES + STATE_CHANGES + " SELECT * FROM changed",
+    "state_init": PLAN_CTES + STATE_CHANGES + " SELECT * FROM first_rows",
+    "state_union": PLAN_CTES + STATE_CHANGES + f"""
+        SELECT {STATE_COLS} FROM sync_state WHERE sync_key NOT IN (SELECT sync_key FROM changed)
+        UNION ALL SELECT {STATE_COLS} FROM changed
+        UNION ALL SELECT {STATE_COLS} FROM first_rows""",
+    "map_to_target": PLAN_CTES + TARGETS + " SELECT * FROM mapped",
+    "target_lookup": PLAN_CTES + TARGETS + " SELECT * FROM lookup",
+    "create_or_adopt": PLAN_CTES + TARGETS + " SELECT * FROM routes",
+    "orphan_state": "WITH " + ",".join([CURRENT, LISTS, EXTRACT, RECORDS]) + ORPHANS + " SELECT * FROM orphans",
+    "rekeyed_jobs": PLAN_CTES + ORPHANS + """
+        SELECT d.job_id, o.sync_key AS old_key, d.sync_key AS new_key, o.target_id AS old_target_id
+        FROM orphans o JOIN dd d ON split_part(d.sync_key, '-', 1) = split_part(o.sync_key, '-', 1)
+        WHERE o.reason = 'site_changed' AND d.sync_key NOT IN (SELECT sync_key FROM sync_state)""",
+    "needs_sync": """
+        SELECT sync_key, target_id, current_hash, last_sync_hash, sync_status FROM sync_state
+        WHERE current_hash IS DISTINCT FROM last_sync_hash OR sync_status = 'error' OR target_id IS NULL""",
+    "retry_exhausted": """
+        SELECT sync_key, sync_attempts, last_error FROM user_state
+        WHERE sync_attempts >= 3 AND sync_status = 'error'""",
+    "target_reconcile": """
+        SELECT 'missing_in_target' AS issue, s.target_id, s.sync_key, CAST(NULL AS VARCHAR) AS identifier
+        FROM sync_state s WHERE s.target_id IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM targets t WHERE t.target_id = s.target_id)
+        UNION ALL
+        SELECT 'identifier_mismatch', s.target_id, s.sync_key, t.identifier
+        FROM sync_state s JOIN targets t ON t.target_id = s.target_id WHERE t.identifier <> s.sync_key
+        UNION ALL
+        SELECT 'unmanaged', t.target_id, CAST(NULL AS VARCHAR), t.identifier
+        FROM targets t WHERE NOT EXISTS (SELECT 1 FROM sync_state s WHERE s.target_id = t.target_id)""",
+    "reference_integrity": """
+        SELECT 'link_unknown_job' AS "check", count(*) AS dangling FROM job_sites l
+          WHERE NOT EXISTS (SELECT 1 FROM jobs j WHERE j.job_id = l.job_id)
+        UNION ALL SELECT 'link_null_code', count(*) FROM job_sites WHERE site_code IS NULL
+        UNION ALL SELECT 'link_unknown_site', count(*) FROM job_sites l WHERE l.site_code IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM sites s WHERE rtrim(s.site_code, ' ') = rtrim(l.site_code, ' '))
+        UNION ALL SELECT 'site_unknown_admin', count(*) FROM sites s WHERE s.admin_id IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM admins a WHERE a.admin_id = s.admin_id)
+        UNION ALL SELECT 'invoice_unknown_job', count(*) FROM invoices i WHERE i.job_id IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM jobs j WHERE j.job_id = i.job_id)
+        UNION ALL SELECT 'email_unknown_admin', count(*) FROM emails e WHERE e.owner_kind = 3
+          AND e.owner_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM admins a WHERE a.admin_id = e.owner_id)""",
+    "email_list_truncation": """
+        WITH addr AS (
+          SELECT a.admin_id, e.certified, replace(replace(replace(e.address, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')
+                   AS esc, e.address
+          FROM admins a JOIN emails e ON e.owner_id = a.admin_id
+          WHERE e.owner_kind = 3 AND e.certified IN (0, 1) AND e.address IS NOT NULL
+        ),
+        ends AS (
+          SELECT admin_id, certified,
+            sum(length(esc) + 2) OVER (PARTITION BY admin_id, certified ORDER BY address
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 2 AS e
+          FROM addr
+        ),
+        per AS (
+          SELECT admin_id, certified, sum(length(esc)) + 2 * (count(*) - 1) AS full_length, count(*) AS addresses
+          FROM addr GROUP BY admin_id, certified
+        )
+        SELECT p.admin_id, CASE WHEN p.certified = 1 THEN 'certified' ELSE 'ordinary' END AS list,
+          CAST(p.full_length AS BIGINT) AS full_length, p.addresses,
+          p.addresses - (SELECT count(*) FROM ends x WHERE x.admin_id = p.admin_id AND x.certified = p.certified
+                           AND x.e <= 1000) AS lost
+        FROM per p WHERE p.full_length > 1000""",
+}
