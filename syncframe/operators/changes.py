@@ -63,7 +63,7 @@ def record_fingerprints(keyed: DataFrame) -> DataFrame:
 def dedupe_keys(keyed: DataFrame) -> DataFrame:
     """One record per ``sync_key``: the copy with the greatest fingerprint.
 
-    Two hash aggregates, both with map-side partial aggregation: first per
+    Two aggregates, both with map-side partial aggregation: first per
     ``(sync_key, fingerprint)`` (collapses identical copies and counts them), then
     per key (keeps the greatest fingerprint, sums copies, counts versions).  A key
     copied millions of times never reaches one task whole.
@@ -94,7 +94,8 @@ def plan_sync(records: DataFrame, state: DataFrame) -> DataFrame:
     equal to ``current_hash`` → unchanged; unknown and closed → skip_closed; open
     without opening date → reject; unknown → create; known otherwise → update.
     State rows without a record are not returned.  The record's fields are kept
-    for the later steps (payloads, quarantine).
+    for the later steps (payloads, quarantine), and so is ``copies``: the plan's
+    copies add up to the number of extract rows.
     """
     s = state.select(
         "sync_key", "target_id", "current_hash", "sync_status", F.lit(True).alias("_known")
@@ -113,6 +114,7 @@ def plan_sync(records: DataFrame, state: DataFrame) -> DataFrame:
     return j.select(
         "sync_key", "job_id", action.alias("action"), "fingerprint", "job_status", "billing_status",
         "target_id", "sync_status", "current_hash", *[f for f in RECORD_FIELDS if f not in ("job_status", "billing_status")],
+        "copies",
     )
 
 

@@ -4,9 +4,10 @@ Plan shape (see ``extract_projects``): the job side is keyed by ``job_id``
 (current snapshot, invoice totals and links all join on it), while sites,
 administrators and e-mail lists are first folded into one site directory keyed by
 the site code.  The large link-level rows therefore take part in a single join
-against the directory.  No explicit broadcast hints: every table here grows with
-the data, so Spark/AQE choose broadcast only when the measured size is under the
-threshold, and AQE's skew-join splitting covers hot site codes and administrators.
+against the directory.  Site codes and administrators that hold a large share of
+the rows are salted in their joins (``skew.salted_left_join``).  No explicit
+broadcast hints: every table here grows with the data, so Spark/AQE broadcast
+only what they measure under the threshold.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncframe.functions import dates, text
+from syncframe.operators import skew
 
 JOB_COLUMNS = [
     "job_id", "prefix", "serial_no", "opened_at", "finished_at", "description", "doc_state",
@@ -34,9 +36,10 @@ EMAIL_SEPARATOR = "; "
 def current_jobs(jobs: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Newest export of every job: one row per ``job_id`` with the greatest ``exported_at``.
 
-    A ``max`` over a struct led by ``exported_at`` is an ordinary hash aggregate with
-    map-side partial aggregation, so even a job exported millions of times reduces
-    to one row per map partition before the shuffle.  Exact repeats share
+    A ``max`` over a struct led by ``exported_at`` is an aggregate with map-side
+    partial aggregation (sort-based, as the buffer holds strings), so even a job
+    exported millions of times reduces to one row per map partition before the
+    shuffle.  Exact repeats share
     ``exported_at`` and are identical, so ties cannot change the result.
     """
     wanted = [c for c in (columns or JOB_COLUMNS) if c not in ("job_id", "exported_at")]
@@ -142,19 +145,21 @@ def email_list_truncation(admins: DataFrame, emails: DataFrame) -> DataFrame:
     )
 
 
-def site_directory(sites: DataFrame, admins: DataFrame, emails: DataFrame) -> DataFrame:
+def site_directory(sites: DataFrame, admins: DataFrame, emails: DataFrame,
+                   hot_key_rows: int = skew.HOT_KEY_ROWS) -> DataFrame:
     """Sites with their administrator's contact data and e-mail lists, keyed by the
     site code without trailing spaces (``match_code``).
 
     Sites, administrators and lists are joined at site grain, before the much larger
-    link rows see them, so a hot administrator only repeats across its sites.
+    link rows see them, so a hot administrator only repeats across its sites (and
+    is salted there when it holds a large share of them).
     """
     admin_rows = admins.select(
         "admin_id",
         text.blank_if_null(F.rtrim(F.col("admin_name"))).alias("admin_name"),
         text.blank_if_null(F.col("office_phone")).alias("office_phone"),
         text.blank_if_null(F.col("mobile")).alias("mobile"),
-    ).join(admin_email_lists(admins, emails), "admin_id", "left")
+    ).join(email_lists(emails), "admin_id", "left")
     s = sites.select(
         F.rtrim("site_code").alias("match_code"),
         text.blank_if_null(F.col("site_name")).alias("site_name"),
@@ -163,9 +168,11 @@ def site_directory(sites: DataFrame, admins: DataFrame, emails: DataFrame) -> Da
         text.blank_if_null(F.col("postcode")).alias("postcode"),
         text.blank_if_null(F.col("town")).alias("town"),
         text.blank_if_null(F.col("province")).alias("province"),
-        "admin_id",
+        F.col("admin_id").alias("site_admin_id"),
     ).where(F.col("match_code").isNotNull())
-    return s.join(admin_rows, "admin_id", "left").select(
+    hot = skew.hot_values(s, F.col("site_admin_id"), hot_key_rows)
+    joined = skew.salted_left_join(s, admin_rows, F.col("site_admin_id"), "admin_id", hot)
+    return joined.select(
         "match_code", "site_name", "street", "location", "postcode", "town", "province",
         text.blank_if_null(F.col("admin_name")).alias("admin_name"),
         text.blank_if_null(F.col("office_phone")).alias("office_phone"),
@@ -191,6 +198,7 @@ def extract_projects(
     invoices: DataFrame,
     company: int = 1,
     with_description: bool = True,
+    hot_key_rows: int = skew.HOT_KEY_ROWS,
 ) -> DataFrame:
     """The whole source extract: one flat row per scoped job and each of its links.
 
@@ -204,8 +212,10 @@ def extract_projects(
     job_side = scoped.join(totals, "job_id", "left")
     links = job_sites.where(F.col("job_id").isNotNull()).select("job_id", F.col("site_code").alias("link_code"))
     linked = job_side.join(links, "job_id", "left")
-    directory = site_directory(sites, admins, emails)
-    rows = linked.join(directory, F.rtrim(linked["link_code"]) == directory["match_code"], "left")
+    directory = site_directory(sites, admins, emails, hot_key_rows)
+    link_key = F.rtrim(F.col("link_code"))
+    hot = skew.hot_values(job_sites, F.rtrim(F.col("site_code")), hot_key_rows)
+    rows = skew.salted_left_join(linked, directory, link_key, "match_code", hot)
     none = F.lit(" ")  # street of a row without a site: prefix '' + ' ' + street ''
     return rows.select(
         "job_id",

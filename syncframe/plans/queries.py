@@ -327,17 +327,15 @@ def template_milestone(spark: SparkSession, root: str, p: RunParams = STANDARD)
 
 
 def _routed_outcomes(spark: SparkSession, root: str, p: RunParams) -> tuple[DataFrame, DataFrame]:
-    src = Sources.load(spark, root)
-    st = load_state(spark, root)
-    plan = plan_of(src, st, p.company)
+    plan = _plan(spark, root, p)
     routes = targets.create_or_adopt(plan, targets.target_lookup(plan, read_table(spark, root, "targets")))
-    return extract_of(src, p.company, with_description=False), metrics.operation_outcomes(routes, _outcomes(spark, root))
+    return plan, metrics.operation_outcomes(routes, _outcomes(spark, root))
 
 
 def run_stats(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
     """Run statistics, appended to the run statistics table."""
-    extracted, routed = _routed_outcomes(spark, root, p)
-    stats = metrics.run_stats(extracted, routed)
+    plan, routed = _routed_outcomes(spark, root, p)
+    stats = metrics.run_stats(plan, routed)
     return append_run_stats(spark, stats, p)
 
 
@@ -358,8 +356,8 @@ def error_report(spark: SparkSession, root: str, p: RunParams = STANDARD) -> Dat
 
 def run_rates(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
     """Progress and success rates of the run, in percent."""
-    extracted, routed = _routed_outcomes(spark, root, p)
-    return metrics.run_rates(metrics.run_stats(extracted, routed))
+    plan, routed = _routed_outcomes(spark, root, p)
+    return metrics.run_rates(metrics.run_stats(plan, routed))
 
 
 # ---------------------------------------------------------------- users

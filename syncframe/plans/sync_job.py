@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from syncframe import schemas
 from syncframe.operators import changes, delivery, metrics, state, targets, templates
-from syncframe.plans.common import STANDARD, RunParams, Sources, deduped_of, extract_of
+from syncframe.plans.common import STANDARD, RunParams, Sources, deduped_of
 from syncframe.sources.tables import read_optional_table, read_table
 from syncframe.sources.versioned import VersionedTable
 from syncframe.sources.workspace import path_exists, read_written, write_table
@@ -226,11 +226,8 @@ class SyncJob:
             version = self.state_table.commit(candidate)
             self._table("committed", lambda: self.spark.createDataFrame([(version,)], "version long"))
 
-        src = Sources.load(self.spark, self.source_root)
         stats = self._table("run_stats", lambda: metrics.run_stats(
-            extract_of(src, self.p.company, with_description=False),
-            metrics.operation_outcomes(routes, outcomes),
-        ))
+            plan, metrics.operation_outcomes(routes, outcomes)))
         return SyncResult(plan, rejects, reqs, replies, self.state_table.read(version), stats, version)
 
 

@@ -17,11 +17,11 @@ ADMIN = ("a", "ph", "m", "e", "")
 
 def records(spark, recs):
     """Deduplicated-record frame from (key, job_id, fingerprint, status, opened_on) tuples."""
-    data = [(k, j, fp, "1", "", o, None, st, "Acconto", "", SITE, ADMIN) for k, j, fp, st, o in recs]
+    data = [(k, j, fp, "1", "", o, None, st, "Acconto", "", SITE, ADMIN, 1) for k, j, fp, st, o in recs]
     schema = ("sync_key string, job_id bigint, fingerprint string, job_number string, site_code string, "
               "opened_on date, finished_on date, job_status string, billing_status string, note string, "
               "site struct<name:string,street:string,location:string,postcode:string,town:string,province:string>, "
-              "admin struct<name:string,phone:string,mobile:string,emails:string,certified_emails:string>")
+              "admin struct<name:string,phone:string,mobile:string,emails:string,certified_emails:string>, copies bigint")
     return spark.createDataFrame(data, schema)
 
 
@@ -164,13 +164,13 @@ def test_outcomes_and_metrics(spark):
     assert new["k3"] == st.where("sync_key = 'k3'").first()
     routes = spark.createDataFrame([("k1", "create"), ("k2", "update"), ("k4", "update")], "sync_key string, planned string")
     ro = metrics.operation_outcomes(routes, out)
-    extracted = spark.range(10)
-    stats = metrics.run_stats(extracted, ro).first()
+    plan = spark.createDataFrame([("k1", 4), ("k2", 1), ("k4", 3), ("k5", 2)], "sync_key string, copies bigint")
+    stats = metrics.run_stats(plan, ro).first()
     assert tuple(stats) == (10, 1, 0, 2, 3, 7)
     entries = {r.sync_key: r.entry for r in metrics.error_report(ro).collect()}
     assert entries["k4"] == "Utente k4: no response"
     assert entries["k2"] == "Utente k2: " + "x" * 500
-    rates = metrics.run_rates(metrics.run_stats(spark.range(0), ro.where("false"))).first()
+    rates = metrics.run_rates(metrics.run_stats(plan.where("false"), ro.where("false"))).first()
     assert tuple(rates) == (0.0, 0.0)
 
 
