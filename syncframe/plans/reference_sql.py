@@ -163,6 +163,100 @@ first_rows AS (
 
 STATE_COLS = "sync_key, target_id, current_hash, last_sync_hash, sync_status, last_sync_at, updated_at, created_at"
 
+# Custom-field keys per schema document (document order from json_keys).
+FIELD_MAP = """
+cfm AS (
+  SELECT schema_id, name AS field_name, arg_max(key, pos) AS field_key
+  FROM (
+    SELECT schema_id, pos, key, json_extract_string(v, '$.name') AS name
+    FROM (
+      SELECT schema_id, pos, key, json_extract(doc, '$."' || key || '"') AS v
+      FROM (
+        SELECT schema_id, doc, unnest(json_keys(doc)) AS key, generate_subscripts(json_keys(doc), 1) AS pos
+        FROM field_schemas WHERE doc IS NOT NULL AND json_valid(doc) AND json_type(doc) = 'OBJECT'
+      )
+      WHERE starts_with(key, 'customField')
+    )
+    WHERE json_type(v) = 'OBJECT' AND json_type(v, '$.name') = 'VARCHAR'
+  )
+  GROUP BY schema_id, name
+)"""
+
+# Decoded replies and the latest create/patch outcome per key.
+DECODED = """
+r AS (SELECT DISTINCT * FROM responses),
+rp AS (
+  SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS doc
+  FROM r
+),
+rk AS (
+  SELECT *, coalesce(transport_error IS NULL AND http_status BETWEEN 200 AND 299 AND doc IS NOT NULL
+                     AND coalesce(json_extract_string(doc, '$._type') <> 'Error', true), false) AS ok
+  FROM rp
+),
+decoded AS (
+  SELECT request_id, received_at, sync_key, kind, ok,
+    CASE WHEN ok THEN
+      CASE WHEN kind = 'lookup' THEN
+        CASE WHEN coalesce(TRY_CAST(json_extract(doc, '$.total') AS BIGINT) = 0
+                           AND TRY_CAST(json_extract(doc, '$.count') AS BIGINT) = 0, false) THEN NULL
+             ELSE TRY_CAST(json_extract(doc, '$._embedded.elements[0].id') AS BIGINT) END
+      ELSE TRY_CAST(json_extract(doc, '$.id') AS BIGINT) END
+    END AS target_id,
+    CASE WHEN ok THEN TRY_CAST(replace(json_extract_string(doc, '$.createdAt'), 'Z', '') AS TIMESTAMP) END
+      AS created_at,
+    CASE WHEN ok THEN TRY_CAST(replace(json_extract_string(doc, '$.updatedAt'), 'Z', '') AS TIMESTAMP) END
+      AS updated_at,
+    CASE WHEN NOT ok AND doc IS NOT NULL THEN json_extract_string(doc, '$.errorIdentifier') END AS error_identifier,
+    CASE WHEN NOT ok THEN coalesce(json_extract_string(doc, '$.message'), transport_error,
+                                   'HTTP ' || CAST(http_status AS VARCHAR)) END AS message
+  FROM rk
+),
+outcome AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY sync_key ORDER BY received_at DESC, request_id DESC) AS rn
+    FROM decoded WHERE kind IN ('create', 'patch'))
+  WHERE rn = 1
+),
+created AS (
+  SELECT DISTINCT sync_key, target_id FROM decoded WHERE kind = 'create' AND ok AND target_id IS NOT NULL
+),
+folded AS (
+  SELECT s.sync_key,
+    CASE WHEN o.ok THEN o.target_id ELSE s.target_id END AS target_id,
+    s.current_hash,
+    CASE WHEN o.ok THEN s.current_hash ELSE s.last_sync_hash END AS last_sync_hash,
+    CASE WHEN o.ok THEN 'synced' WHEN NOT o.ok THEN 'error' ELSE s.sync_status END AS sync_status,
+    CASE WHEN o.ok THEN TIMESTAMP '2027-01-01 00:00:00' ELSE s.last_sync_at END AS last_sync_at,
+    CASE WHEN o.ok THEN o.updated_at WHEN NOT o.ok THEN TIMESTAMP '2027-01-01 00:00:00' ELSE s.updated_at END
+      AS updated_at,
+    s.created_at, o.ok AS outcome_ok
+  FROM sync_state s LEFT JOIN outcome o ON o.sync_key = s.sync_key
+)"""
+
+
+def _body(schema_id: int, create: bool) -> str:
+    """JSON body of a target row (``mapped`` CTE) with the field keys of one schema."""
+    def key(name: str) -> str:
+        return f"(SELECT field_key FROM cfm WHERE schema_id = {schema_id} AND field_name = '{name}')"
+
+    head = ("'identifier', identifier, 'name', name, 'description', 'Progetto per commessa ' || name, "
+            "'public', true, " if create else "")
+    return (
+        "json_object(" + head
+        + "'status', json_object('href', '/api/v3/project_statuses/' || status, 'title', "
+        + "CASE status WHEN 'on_track' THEN 'On track' WHEN 'not_started' THEN 'Not started' "
+        + "WHEN 'finished' THEN 'Finished' END), 'active', active, "
+        + f"{key('Numero Impianto')}, site_code, {key('Indirizzo Impianto')}, address, "
+        + f"{key('Apertura Commessa')}, opened, {key('Fine Lavori')}, finished, "
+        + f"{key('Note')}, json_object('format', 'markdown', 'raw', note, 'html', ''), "
+        + f"{key('Stato Fatturazione')}, billing_status, {key('Administrator')}, administrator)"
+    )
+
+
+_FIELDS_OK = """(SELECT count(*) FROM cfm WHERE schema_id = {sid} AND field_name IN ('Numero Impianto',
+  'Indirizzo Impianto', 'Apertura Commessa', 'Fine Lavori', 'Note', 'Stato Fatturazione', 'Administrator')) = 7"""
+
 ORACLES: dict[str, str] = {
     "current_jobs": "WITH " + CURRENT + " SELECT * FROM cur",
     "filter_scope": "WITH " + CURRENT + " SELECT job_id, doc_state, job_year, company_id FROM scoped",
@@ -261,4 +355,112 @@ ORACLES: dict[str, str] = {
           p.addresses - (SELECT count(*) FROM ends x WHERE x.admin_id = p.admin_id AND x.certified = p.certified
                            AND x.e <= 1000) AS lost
         FROM per p WHERE p.full_length > 1000""",
+    "custom_field_map": "WITH " + FIELD_MAP + " SELECT * FROM cfm",
+    "decode_responses": "WITH " + DECODED + " SELECT * FROM decoded",
+    "apply_outcomes": "WITH " + DECODED + f" SELECT {STATE_COLS} FROM folded",
+    "mark_success": "WITH " + DECODED + f" SELECT {STATE_COLS} FROM folded WHERE outcome_ok",
+    "mark_failed": "WITH " + DECODED + f" SELECT {STATE_COLS} FROM folded WHERE NOT outcome_ok",
+    "template_tasks": "WITH " + DECODED + """
+        SELECT c.target_id, CAST(t.pos AS INTEGER) AS position, t.subject, 'POST' AS method,
+          '/api/v3/projects/' || CAST(c.target_id AS VARCHAR) || '/work_packages' AS path,
+          CAST(json_object('subject', t.subject) AS VARCHAR) AS body
+        FROM (SELECT DISTINCT target_id FROM created) c,
+          (VALUES (1, 'O.M.'), (2, 'STRUTTURA'), (3, 'PROGETTO MECCANICO'), (4, 'POGETTO ELETTRICO')) t(pos, subject)""",
+    "template_links": "WITH " + DECODED + """
+        SELECT c.target_id, CAST(t.p AS INTEGER) AS task_position, CAST(t.p - 1 AS INTEGER) AS follows_position,
+          'follows' AS relation
+        FROM (SELECT DISTINCT target_id FROM created) c, (VALUES (2), (3), (4)) t(p)""",
+    "template_milestone": PLAN_CTES + "," + DECODED + """
+        SELECT c.sync_key, c.target_id, '/api/v3/projects/' || CAST(c.target_id AS VARCHAR) || '/work_packages' AS path,
+          CAST(json_object('subject', 'Fine Lavori', 'dueDate', strftime(d.finished_on, '%Y-%m-%dT%H:%M:%S'),
+                           '_links', json_object('type', json_object('href', '/api/v3/types/2'))) AS VARCHAR) AS body
+        FROM created c JOIN dd d ON d.sync_key = c.sync_key WHERE d.finished_on IS NOT NULL""",
+    "run_stats": PLAN_CTES + TARGETS + "," + DECODED + """,
+        ops AS (SELECT r.planned, o.ok FROM routes r LEFT JOIN outcome o ON o.sync_key = r.sync_key),
+        c AS (SELECT (SELECT count(*) FROM extract) AS total,
+                count(*) FILTER (WHERE ok AND planned = 'create') AS created,
+                count(*) FILTER (WHERE ok AND planned = 'update') AS updated,
+                count(*) FILTER (WHERE ok IS NULL OR NOT ok) AS failed FROM ops)
+        SELECT total, created, updated, failed, created + updated + failed AS processed,
+          total - (created + updated + failed) AS skipped FROM c""",
+    "error_report": PLAN_CTES + TARGETS + "," + DECODED + """
+        SELECT r.sync_key,
+          'Utente ' || r.sync_key || ': ' || substr(CASE WHEN o.sync_key IS NULL THEN 'no response' ELSE o.message END,
+                                                    1, 500) AS entry
+        FROM routes r LEFT JOIN outcome o ON o.sync_key = r.sync_key WHERE o.ok IS NULL OR NOT o.ok""",
+    "run_rates": PLAN_CTES + TARGETS + "," + DECODED + """,
+        ops AS (SELECT r.planned, o.ok FROM routes r LEFT JOIN outcome o ON o.sync_key = r.sync_key),
+        c AS (SELECT (SELECT count(*) FROM extract) AS total,
+                count(*) FILTER (WHERE ok AND planned IN ('create', 'update')) AS good, count(*) AS processed FROM ops)
+        SELECT CASE WHEN total = 0 THEN 0.0 ELSE processed * 100.0 / total END AS progress_pct,
+          CASE WHEN processed = 0 THEN 0.0 ELSE good * 100.0 / processed END AS success_pct FROM c""",
+    "target_drift": PLAN_CTES + TARGETS + """,
+        pairs AS (
+          SELECT m.*, t.target_id, t.status AS t_status, t.active AS t_active, t.site_code AS t_site_code,
+            t.address AS t_address, t.opened AS t_opened, t.finished AS t_finished, t.note AS t_note,
+            t.billing_status AS t_billing_status, t.administrator AS t_administrator
+          FROM mapped m JOIN sync_state s ON s.sync_key = m.identifier AND s.target_id IS NOT NULL
+          JOIN targets t ON t.target_id = s.target_id
+        ),
+        cells AS (
+          SELECT identifier, target_id, 'status' AS field, t_status AS tv, status AS sv FROM pairs
+          UNION ALL SELECT identifier, target_id, 'active', CAST(t_active AS VARCHAR), CAST(active AS VARCHAR) FROM pairs
+          UNION ALL SELECT identifier, target_id, 'site_code', t_site_code, site_code FROM pairs
+          UNION ALL SELECT identifier, target_id, 'address', t_address, address FROM pairs
+          UNION ALL SELECT identifier, target_id, 'opened', t_opened, opened FROM pairs
+          UNION ALL SELECT identifier, target_id, 'finished', t_finished, finished FROM pairs
+          UNION ALL SELECT identifier, target_id, 'note', t_note, note FROM pairs
+          UNION ALL SELECT identifier, target_id, 'billing_status', t_billing_status, billing_status FROM pairs
+          UNION ALL SELECT identifier, target_id, 'administrator', t_administrator, administrator FROM pairs
+        )
+        SELECT identifier AS sync_key, target_id, field, tv AS target_value, sv AS source_value
+        FROM cells WHERE tv IS DISTINCT FROM sv""",
+    "state_insert": """
+        SELECT u.user_id AS sync_key,
+          CASE WHEN EXISTS (SELECT 1 FROM user_state s WHERE s.sync_key = u.user_id) THEN 'conflict'
+               ELSE 'inserted' END AS outcome
+        FROM users u""",
+    "state_upsert": PLAN_CTES + STATE_CHANGES + f"""
+        SELECT {STATE_COLS} FROM sync_state WHERE sync_key NOT IN (SELECT sync_key FROM changed)
+        UNION ALL SELECT {STATE_COLS} FROM changed
+        UNION ALL SELECT {STATE_COLS} FROM first_rows""",
+    "state_constraints": PLAN_CTES + TARGETS + """,
+        cand AS (
+          SELECT sync_key, target_id, sync_status FROM sync_state
+          UNION ALL
+          SELECT p.sync_key, CASE WHEN r.route = 'adopt' THEN r.target_id END, 'pending'
+          FROM plan p LEFT JOIN routes r ON r.sync_key = p.sync_key
+          WHERE NOT p.known AND p.job_status <> 'Chiusa'
+        )
+        SELECT sync_key, 'key_too_long' AS rule FROM cand WHERE length(sync_key) > 20
+        UNION ALL SELECT sync_key, 'duplicate_target_id' FROM cand c WHERE target_id IS NOT NULL
+          AND (SELECT count(*) FROM cand d WHERE d.target_id = c.target_id) > 1
+        UNION ALL SELECT sync_key, 'null_status' FROM cand WHERE sync_status IS NULL""",
+    "valid_operations": PLAN_CTES + "," + FIELD_MAP + """,
+        missing AS (
+          SELECT coalesce(list('missing custom field: ' || n ORDER BY ord), []) AS errors
+          FROM (VALUES (1, 'Numero Impianto'), (2, 'Indirizzo Impianto'), (3, 'Apertura Commessa'),
+                       (4, 'Fine Lavori'), (5, 'Note'), (6, 'Stato Fatturazione'), (7, 'Administrator')) t(ord, n)
+          WHERE n NOT IN (SELECT field_name FROM cfm WHERE schema_id = 4)
+        )
+        SELECT p.sync_key, p.action, len(m.errors) = 0 AS valid, m.errors, array_to_string(m.errors, ', ') AS error_text
+        FROM plan p, missing m WHERE p.action IN ('create', 'update')""",
+    "create_payload": PLAN_CTES + TARGETS + "," + FIELD_MAP + """
+        SELECT identifier AS sync_key, CAST(""" + _body(6, True) + """ AS VARCHAR) AS body
+        FROM (SELECT m.* FROM mapped m JOIN plan p ON p.sync_key = m.identifier
+              WHERE p.action IN ('create', 'update'))
+        WHERE """ + _FIELDS_OK.format(sid=6),
+    "update_payload": PLAN_CTES + TARGETS + "," + FIELD_MAP + """
+        SELECT identifier AS sync_key, CAST(""" + _body(6, False) + """ AS VARCHAR) AS body
+        FROM (SELECT m.* FROM mapped m JOIN plan p ON p.sync_key = m.identifier
+              WHERE p.action IN ('create', 'update'))
+        WHERE """ + _FIELDS_OK.format(sid=6),
+    "full_sync": PLAN_CTES + TARGETS + "," + FIELD_MAP + """
+        SELECT r.sync_key, r.route AS action, CASE WHEN r.route = 'create' THEN 'POST' ELSE 'PATCH' END AS method,
+          CASE WHEN r.route = 'create' THEN '/api/v3/projects'
+               ELSE '/api/v3/projects/' || CAST(r.target_id AS VARCHAR) END AS path,
+          CASE WHEN r.route = 'create' THEN NULL ELSE r.target_id END AS target_id,
+          CASE WHEN r.route = 'create' THEN CAST(""" + _body(6, True) + """ AS VARCHAR)
+               ELSE CAST(""" + _body(6, False) + """ AS VARCHAR) END AS body
+        FROM routes r JOIN mapped m ON m.identifier = r.sync_key WHERE """ + _FIELDS_OK.format(sid=6),
 }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import os
 
 import duckdb
@@ -22,6 +23,11 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, str) and v[:1] == "{":
+        try:
+            return "json:" + json.dumps(json.loads(v), sort_keys=True)
+        except ValueError:
+            return v
     if isinstance(v, decimal.Decimal):
         return str(v.quantize(decimal.Decimal("0.01")))
     if isinstance(v, float):
