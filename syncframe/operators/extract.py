@@ -146,7 +146,7 @@ def email_list_truncation(admins: DataFrame, emails: DataFrame) -> DataFrame:
 
 
 def site_directory(sites: DataFrame, admins: DataFrame, emails: DataFrame,
-                   hot_key_rows: int = skew.HOT_KEY_ROWS) -> DataFrame:
+                   hot_key_rows: int = skew.HOT_KEY_ROWS, small_bytes: int = skew.SMALL_INPUT_BYTES) -> DataFrame:
     """Sites with their administrator's contact data and e-mail lists, keyed by the
     site code without trailing spaces (``match_code``).
 
@@ -170,7 +170,7 @@ def site_directory(sites: DataFrame, admins: DataFrame, emails: DataFrame,
         text.blank_if_null(F.col("province")).alias("province"),
         F.col("admin_id").alias("site_admin_id"),
     ).where(F.col("match_code").isNotNull())
-    hot = skew.hot_values(s, F.col("site_admin_id"), hot_key_rows)
+    hot = skew.hot_values(s, F.col("site_admin_id"), hot_key_rows, small_bytes=small_bytes)
     joined = skew.salted_left_join(s, admin_rows, F.col("site_admin_id"), "admin_id", hot)
     return joined.select(
         "match_code", "site_name", "street", "location", "postcode", "town", "province",
@@ -199,6 +199,7 @@ def extract_projects(
     company: int = 1,
     with_description: bool = True,
     hot_key_rows: int = skew.HOT_KEY_ROWS,
+    small_bytes: int = skew.SMALL_INPUT_BYTES,
 ) -> DataFrame:
     """The whole source extract: one flat row per scoped job and each of its links.
 
@@ -212,9 +213,9 @@ def extract_projects(
     job_side = scoped.join(totals, "job_id", "left")
     links = job_sites.where(F.col("job_id").isNotNull()).select("job_id", F.col("site_code").alias("link_code"))
     linked = job_side.join(links, "job_id", "left")
-    directory = site_directory(sites, admins, emails, hot_key_rows)
+    directory = site_directory(sites, admins, emails, hot_key_rows, small_bytes)
     link_key = F.rtrim(F.col("link_code"))
-    hot = skew.hot_values(job_sites, F.rtrim(F.col("site_code")), hot_key_rows)
+    hot = skew.hot_values(job_sites, F.rtrim(F.col("site_code")), hot_key_rows, small_bytes=small_bytes)
     rows = skew.salted_left_join(linked, directory, link_key, "match_code", hot)
     none = F.lit(" ")  # street of a row without a site: prefix '' + ' ' + street ''
     return rows.select(

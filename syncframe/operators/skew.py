@@ -19,12 +19,39 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = 1_000_000
 # At most this many hot keys are salted (the largest ones).
 MAX_HOT_KEYS = 64
+# Inputs whose files add up to less than this cannot overload one task, so no
+# hot-key search is run for them.
+SMALL_INPUT_BYTES = 64 * 1024 * 1024
 # Salts a hot key is spread over.
 SALT_BUCKETS = 32
 
 
-def hot_values(df: DataFrame, key: Column, min_rows: int = HOT_KEY_ROWS, max_keys: int = MAX_HOT_KEYS) -> list:
-    """The (at most ``max_keys``) largest values of ``key`` holding over ``min_rows`` rows of ``df``."""
+def input_bytes(df: DataFrame) -> int | None:
+    """Total size of the files ``df`` reads (file metadata only), or None if unknown."""
+    spark = df.sparkSession
+    try:
+        files = df.inputFiles()
+        jvm = spark._jvm
+        conf = spark._jsc.hadoopConfiguration()
+        total = 0
+        for f in files:
+            p = jvm.org.apache.hadoop.fs.Path(f)
+            total += p.getFileSystem(conf).getFileStatus(p).getLen()
+        return total if files else None
+    except Exception:
+        return None
+
+
+def hot_values(df: DataFrame, key: Column, min_rows: int = HOT_KEY_ROWS, max_keys: int = MAX_HOT_KEYS,
+               small_bytes: int = SMALL_INPUT_BYTES) -> list:
+    """The (at most ``max_keys``) largest values of ``key`` holding over ``min_rows`` rows of ``df``.
+
+    Inputs smaller than ``small_bytes`` on disk are not searched: their whole
+    table fits in one task, so no key can be hot.
+    """
+    size = input_bytes(df)
+    if size is not None and size < small_bytes:
+        return []
     counted = df.select(key.alias("_k")).where(F.col("_k").isNotNull()).groupBy("_k").count()
     rows = counted.where(F.col("count") > min_rows).orderBy(F.col("count").desc()).limit(max_keys).collect()
     return [r["_k"] for r in rows]

@@ -146,10 +146,9 @@ def state_upsert(spark: SparkSession, root: str, p: RunParams = STANDARD) -> Dat
     st, incoming = _incoming_state(spark, root, p)
     table = VersionedTable(spark, new_run_dir(spark, "state"), schemas.STATE,
                            seed_path=f"{root.rstrip('/')}/sync_state.parquet")
-    candidate = _written(spark, "state_candidate", state.state_upsert(table.read(), incoming))
-    state.check_constraints(candidate)
-    version = table.commit(candidate)
-    return table.read(version)
+    staged = table.stage(state.state_upsert(table.read(), incoming))
+    state.check_constraints(table.read_staged(staged))
+    return table.read(table.publish(staged))
 
 
 def quarantine_rows(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:

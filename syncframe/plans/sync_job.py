@@ -218,12 +218,15 @@ class SyncJob:
             changes.state_init(plan, self.p.run_ts)
         )
         working = state.state_upsert(prior, incoming)
-        candidate = self._table("state_candidate", lambda: state.apply_outcomes(working, outcomes, self.p.run_ts))
         if self._done("committed"):
             version = int(read_written(self.spark, f"{self.run_root}/committed").first()[0])
         else:
-            state.check_constraints(candidate)
-            version = self.state_table.commit(candidate)
+            # The run's version number is fixed (base + 1): a restart that finds it
+            # already published does not publish the same fold twice.
+            staged = self.state_table.stage(state.apply_outcomes(working, outcomes, self.p.run_ts),
+                                            version=self.base_version() + 1)
+            state.check_constraints(self.state_table.read_staged(staged))
+            version = self.state_table.publish(staged)
             self._table("committed", lambda: self.spark.createDataFrame([(version,)], "version long"))
 
         stats = self._table("run_stats", lambda: metrics.run_stats(

@@ -70,6 +70,12 @@ def _write_text(spark: SparkSession, path: str, content: str) -> None:
         out.close()
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (a single atomic create)."""
+    p, fs = _hadoop_path(spark, path)
+    fs.create(p, False).close()
+
+
 def _read_text(spark: SparkSession, path: str) -> str:
     p, fs = _hadoop_path(spark, path)
     stream = fs.open(p)

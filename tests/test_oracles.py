@@ -17,3 +17,11 @@ def test_job_matches_sql(spark, data_dir, folder, name):
     got = spark_rows(getattr(queries, name)(spark, root))
     want = duck_rows(root, ORACLES[name])
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sql_extract_equals_dataframe_extract(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    got = spark_rows(queries.source_query_scan(spark, root))
+    want = spark_rows(queries.extract_projects(spark, root))
+    assert got == want, diff(got, want)

@@ -16,7 +16,7 @@ def test_salted_left_join_equals_plain_join(spark):
     left = spark.createDataFrame([(i, "h") for i in range(200)] + [(1000, "a"), (1001, "x"), (1002, None)],
                                  "id int, k string")
     right = spark.createDataFrame([("h", 1), ("a", 2), ("b", 3)], "rk string, v int")
-    hot = skew.hot_values(left, F.col("k"), min_rows=50)
+    hot = skew.hot_values(left, F.col("k"), min_rows=50, small_bytes=0)
     assert hot == ["h"]
     salted = skew.salted_left_join(left, right, F.col("k"), "rk", hot, buckets=7)
     plain = left.join(right, F.col("k") == right["rk"], "left")
@@ -26,9 +26,10 @@ def test_salted_left_join_equals_plain_join(spark):
 def test_extract_with_salting_matches_sql(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     src = Sources.load(spark, root)
-    hot = skew.hot_values(src.job_sites, F.rtrim(F.col("site_code")), 10)
+    hot = skew.hot_values(src.job_sites, F.rtrim(F.col("site_code")), 10, small_bytes=0)
     assert hot, "the test tables have hot site codes"
+    assert skew.hot_values(src.job_sites, F.rtrim(F.col("site_code")), 10) == [], "small inputs are not searched"
     got = spark_rows(extract.extract_projects(src.jobs, src.job_sites, src.sites, src.admins, src.emails,
-                                              src.invoices, hot_key_rows=10))
+                                              src.invoices, hot_key_rows=10, small_bytes=0))
     want = duck_rows(root, ORACLES["extract_projects"])
     assert got == want, diff(got, want)
