@@ -42,6 +42,21 @@ def state_upsert(state: DataFrame, incoming: DataFrame, key: str = "sync_key",
     return j.select(*out)
 
 
+def merge_changes(state: DataFrame, changed: DataFrame, first_rows: DataFrame) -> DataFrame:
+    """The state with ``changed`` rows (keys it holds) replaced and ``first_rows``
+    (keys it does not hold) added: the same table as :func:`state_upsert` of their
+    union, when the split is known, as it is for a plan's updates and creates.
+
+    Only a left join from the state to the run's changes is needed (no full outer
+    join): when the changes are small, AQE broadcasts them and the state is
+    rewritten without being shuffled.
+    """
+    cols = STATE_COLUMNS
+    replaced = state_update(state.select(*cols), changed.select(*cols), columns=[c for c in cols if c not in
+                                                                                   ("sync_key", "created_at")])
+    return replaced.unionByName(first_rows.select(*cols))
+
+
 def state_update(state: DataFrame, incoming: DataFrame, key: str = "sync_key",
                  columns: list[str] | None = None) -> DataFrame:
     """Overwrite the ``columns`` of existing rows by key; unknown incoming keys are ignored."""

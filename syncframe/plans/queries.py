@@ -125,16 +125,14 @@ def state_init(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataF
     return changes.state_init(_plan(spark, root, p), p.run_ts)
 
 
-def _incoming_state(spark: SparkSession, root: str, p: RunParams) -> tuple[DataFrame, DataFrame]:
-    st = load_state(spark, root)
+def _merged_state(spark: SparkSession, root: str, p: RunParams, st: DataFrame) -> DataFrame:
     plan = plan_of(Sources.load(spark, root), st, p.company)
-    return st, changes.detect_change(plan, st, p.run_ts).unionByName(changes.state_init(plan, p.run_ts))
+    return state.merge_changes(st, changes.detect_change(plan, st, p.run_ts), changes.state_init(plan, p.run_ts))
 
 
 def state_union(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
     """Working state before delivery: loaded rows, changed ones updated, plus new keys."""
-    st, incoming = _incoming_state(spark, root, p)
-    return state.state_upsert(st, incoming)
+    return _merged_state(spark, root, p, load_state(spark, root))
 
 
 def state_upsert(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
@@ -143,10 +141,9 @@ def state_upsert(spark: SparkSession, root: str, p: RunParams = STANDARD) -> Dat
     Constraints are checked on the candidate table first; the new version is only
     committed when it has no violation.
     """
-    st, incoming = _incoming_state(spark, root, p)
     table = VersionedTable(spark, new_run_dir(spark, "state"), schemas.STATE,
                            seed_path=f"{root.rstrip('/')}/sync_state.parquet")
-    staged = table.stage(state.state_upsert(table.read(), incoming))
+    staged = table.stage(_merged_state(spark, root, p, table.read()))
     state.check_constraints(table.read_staged(staged))
     return table.read(table.publish(staged))
 

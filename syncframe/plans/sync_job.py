@@ -214,10 +214,8 @@ class SyncJob:
 
         replies = self.deliver(reqs, keys, plan)
         outcomes = state.latest_outcomes(delivery.decode_responses(replies))
-        incoming = changes.detect_change(plan, prior, self.p.run_ts).unionByName(
-            changes.state_init(plan, self.p.run_ts)
-        )
-        working = state.state_upsert(prior, incoming)
+        working = state.merge_changes(prior, changes.detect_change(plan, prior, self.p.run_ts),
+                                      changes.state_init(plan, self.p.run_ts))
         if self._done("committed"):
             version = int(read_written(self.spark, f"{self.run_root}/committed").first()[0])
         else:

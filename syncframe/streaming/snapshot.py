@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from syncframe import schemas
 from syncframe.operators import changes, delivery, extract, targets
-from syncframe.operators.state import state_upsert
+from syncframe.operators.state import merge_changes
 from syncframe.plans.common import STANDARD, RunParams, Sources, deduped_of
 from syncframe.sources.tables import read_optional_table, read_table
 from syncframe.sources.versioned import VersionedTable
@@ -136,10 +136,9 @@ def incremental_sync(
         ).withColumn("batch_id", F.lit(batch_id).cast("long"))
         if not _committed_folders(spark, req_root, f"batch-{batch_id:010d}-"):
             reqs.write.mode("errorifexists").parquet(f"{req_root}/batch-{batch_id:010d}-{uuid.uuid4().hex[:8]}")
-        incoming = changes.detect_change(plan, prior, params.run_ts).unionByName(
-            changes.state_init(plan, params.run_ts)
-        )
-        state_table.commit(state_upsert(prior, incoming), version=version)
+        merged = merge_changes(prior, changes.detect_change(plan, prior, params.run_ts),
+                               changes.state_init(plan, params.run_ts))
+        state_table.commit(merged, version=version)
 
     _run(job_export_stream(spark, exports_path, max_files_per_trigger), handle, f"{work}/checkpoint",
          available_now, processing_time)
