@@ -1,10 +1,17 @@
 """Streaming jobs over arriving job exports.
 
-Both jobs read the exports as a file stream with a declared schema and keep
-their progress in a checkpoint.  Each micro-batch is folded into versioned
-tables whose version number is derived from the batch id, so a batch replayed
-after a failure finds its version committed and changes nothing: no loss, no
-repeats, whatever the batch split.
+Both jobs read the exports as a file stream with a declared schema and reduce
+them with a stateful streaming aggregation: per ``job_id`` the newest export
+seen so far (``max`` over a struct led by ``exported_at``).  Spark keeps that
+aggregate in its checkpointed state store, and in update mode each micro-batch
+emits only the jobs the batch touched, with their newest version.  A late row
+older than the kept version, or an exact repeat, leaves the aggregate as it was.
+
+Each batch's emitted rows are first written as a table (so the batch is
+computed once even if an executor is lost), then folded into versioned tables
+whose version number is derived from the batch id: a batch replayed after a
+failure finds its version published and changes nothing.  The result therefore
+does not depend on how rows are split into batches, nor on a stop and restart.
 """
 
 from __future__ import annotations
@@ -20,7 +27,7 @@ from syncframe.operators.state import merge_changes
 from syncframe.plans.common import STANDARD, RunParams, Sources, deduped_of
 from syncframe.sources.tables import read_optional_table, read_table
 from syncframe.sources.versioned import VersionedTable
-from syncframe.sources.workspace import is_file, list_dir, path_exists, write_table
+from syncframe.sources.workspace import is_file, list_dir, path_exists, read_written, write_table
 
 
 def job_export_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,17 +45,33 @@ def job_export_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def fold_exports(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
-    """The snapshot after a batch of exports: per job the newest version seen so far.
+def newest_exports(exports: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Streaming aggregate: per job the newest export seen so far (update mode)."""
+    return extract.current_jobs(exports, columns)
 
-    A late row older than the kept version loses the ``max``; an exact repeat ties
-    with an identical row.  So the result does not depend on batch boundaries.
+
+def apply_newest(snapshot: DataFrame, newest: DataFrame) -> DataFrame:
+    """The snapshot with the jobs in ``newest`` replaced or added.
+
+    ``newest`` holds, for each job it names, the newest version seen so far, so
+    an anti-join on those (few) keys and a union give the new snapshot; no
+    shuffle of the snapshot is needed when ``newest`` is small enough to broadcast.
     """
-    return extract.current_jobs(snapshot.unionByName(batch.select(*extract.JOB_COLUMNS)))
+    cols = snapshot.columns
+    return snapshot.join(newest.select("job_id"), "job_id", "left_anti").unionByName(newest.select(*cols))
+
+
+def _batch_table(spark: SparkSession, root: str, batch_id: int, df: DataFrame) -> DataFrame:
+    """The batch's rows written once under ``root`` (reused when the batch is replayed)."""
+    done = _committed_folders(spark, root, f"batch-{batch_id:010d}-")
+    if done:
+        return read_written(spark, done[0])
+    return write_table(df, f"{root}/batch-{batch_id:010d}-{uuid.uuid4().hex[:8]}")
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool, processing_time: str | None):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = (stream.writeStream.outputMode("update").foreachBatch(handler)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     query = writer.start()
     if available_now:
@@ -73,15 +96,17 @@ def maintain_current_jobs(
     stops; otherwise it keeps running on the given trigger interval.
     """
     table = VersionedTable(spark, snapshot_root, schemas.JOBS)
+    changed_root = f"{checkpoint.rstrip('/')}-changes"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(newest: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         if version in table.committed_versions():
             return
-        table.commit(fold_exports(table.read(), batch), version=version)
+        changed = _batch_table(spark, changed_root, batch_id, newest)
+        table.commit(apply_newest(table.read(), changed), version=version)
 
-    _run(job_export_stream(spark, exports_path, max_files_per_trigger), handle, checkpoint, available_now,
-         processing_time)
+    stream = newest_exports(job_export_stream(spark, exports_path, max_files_per_trigger))
+    _run(stream, handle, checkpoint, available_now, processing_time)
     return table
 
 
@@ -98,33 +123,30 @@ def incremental_sync(
 ) -> DataFrame:
     """Repeat the sync as job exports arrive, planning only the jobs each batch touches.
 
-    Per micro-batch: fold the exports into the job snapshot, extract the touched
-    jobs against the other source tables, plan them against the newest state,
-    write the batch's project requests and commit the state changes (new hashes,
-    first rows).  A key planned in one batch is unchanged in the next unless its
-    source changes again, so only new or changed keys are ever requested.
-    Returns all requests written so far.
+    Per micro-batch: take the newest version of every touched job from the
+    streaming aggregate, extract those jobs against the other source tables, plan
+    them against the newest state, write the batch's project requests and commit
+    the state changes (new hashes, first rows).  A key planned in one batch is
+    unchanged in the next unless its source changes again, so only new or changed
+    keys are ever requested.  Returns all requests written so far.
     """
-    snapshot = VersionedTable(spark, f"{work}/jobs_snapshot", schemas.JOBS)
     state_table = VersionedTable(spark, f"{work}/state", schemas.STATE, seed_path=state_seed)
     req_root = f"{work}/requests"
     src_all = Sources.load(spark, source_root)
     schemas_df = read_optional_table(spark, source_root, "field_schemas")
     keys = targets.resolve_fields(targets.custom_field_map(schemas_df), params.schema_id, targets.PROJECT_FIELDS)
     has_targets = path_exists(spark, f"{source_root.rstrip('/')}/targets.parquet")
+    job_cols = [c for c in extract.JOB_COLUMNS if c != "description"]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(newest: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         if version in state_table.committed_versions():
             return
-        if version not in snapshot.committed_versions():
-            snapshot.commit(fold_exports(snapshot.read(), batch), version=version)
-        touched = batch.select("job_id").distinct()
-        jobs_now = snapshot.read(version).join(touched, "job_id", "left_semi")
+        jobs_now = _batch_table(spark, f"{work}/changes", batch_id, newest).withColumn(
+            "description", F.lit(None).cast("string"))
         src = Sources(jobs_now, src_all.job_sites, src_all.sites, src_all.admins, src_all.emails, src_all.invoices)
         prior = state_table.read()
-        plan = changes.plan_sync(deduped_of(src, params.company), prior)
-        plan = write_table(plan, f"{work}/plans/batch-{batch_id:010d}-{uuid.uuid4().hex[:8]}")
+        plan = _batch_table(spark, f"{work}/plans", batch_id, changes.plan_sync(deduped_of(src, params.company), prior))
         if has_targets:
             lookup = targets.target_lookup(plan, read_table(spark, source_root, "targets"))
         else:
@@ -134,14 +156,13 @@ def incremental_sync(
         reqs = delivery.create_requests(routes, targets.payloads(mapped, keys, True)).unionByName(
             delivery.patch_requests(routes, targets.payloads(mapped, keys, False))
         ).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        if not _committed_folders(spark, req_root, f"batch-{batch_id:010d}-"):
-            reqs.write.mode("errorifexists").parquet(f"{req_root}/batch-{batch_id:010d}-{uuid.uuid4().hex[:8]}")
+        _batch_table(spark, req_root, batch_id, reqs)
         merged = merge_changes(prior, changes.detect_change(plan, prior, params.run_ts),
                                changes.state_init(plan, params.run_ts))
         state_table.commit(merged, version=version)
 
-    _run(job_export_stream(spark, exports_path, max_files_per_trigger), handle, f"{work}/checkpoint",
-         available_now, processing_time)
+    stream = newest_exports(job_export_stream(spark, exports_path, max_files_per_trigger), job_cols)
+    _run(stream, handle, f"{work}/checkpoint", available_now, processing_time)
     folders = _committed_folders(spark, req_root, "batch-")
     empty = spark.createDataFrame([], schemas.REQUESTS).withColumn("batch_id", F.lit(None).cast("long"))
     if not folders:
@@ -154,6 +175,6 @@ def _committed_folders(spark: SparkSession, root: str, prefix: str) -> list[str]
     batch written twice (a replay after a crash) only the first completed one."""
     seen: dict[str, str] = {}
     for name in sorted(list_dir(spark, root)):
-        if name.startswith(prefix) and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+        if name.startswith(prefix) and path_exists(spark, f"{root}/{name}/_schema.json"):
             seen.setdefault(name.rsplit("-", 1)[0], f"{root}/{name}")
     return list(seen.values())
