@@ -10,9 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from syncframe.plans.common import STANDARD
-from syncframe.plans.sync_job import MissingFieldsError, SyncJob, request_view
+from syncframe.plans.sync_job import MissingFieldsError, SyncJob
 from syncframe.plans import queries
-from syncframe.sources.workspace import read_written
 from syncframe.streaming.snapshot import incremental_sync, maintain_current_jobs
 from tests.conftest import rows
 
