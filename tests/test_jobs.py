@@ -125,3 +125,32 @@ def test_incremental_sync_sends_each_change_once(spark, data_dir, scratch):
     again = incremental_sync(spark, exports, root, f"{scratch}/inc", STANDARD,
                              state_seed=os.path.join(root, "sync_state.parquet"), max_files_per_trigger=1)
     assert again.count() == reqs.count()
+
+
+def test_restart_after_stop_in_create_phase_adopts_instead_of_creating(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    seed = os.path.join(root, "sync_state.parquet")
+    run = f"{scratch}/run"
+    # the first attempt wrote its requests and started phase 1, then stopped
+    first = SyncJob(spark, root, f"{scratch}/state", run, STANDARD, state_seed=seed).run()
+    creates = {r.sync_key for r in first.requests.where("kind = 'create'").collect()}
+    assert creates
+    SyncJob(spark, root, f"{scratch}/state", run, STANDARD, state_seed=seed)._marker("replies_phase1")
+
+    def tracker_with_everything(method, path, body, request_id):
+        # Made-up tracker for the test: every lookup finds an existing project.
+        if method == "GET":
+            pid = int(hashlib.sha256(path.encode()).hexdigest()[:10], 16)
+            return 200, "application/json", json.dumps(
+                {"_type": "Collection", "total": 1, "count": 1, "_embedded": {"elements": [{"id": pid}]}})
+        return fake_tracker()(method, path, body, request_id)
+
+    result = SyncJob(spark, root, f"{scratch}/state", run, STANDARD, state_seed=seed,
+                     send=tracker_with_everything).run()
+    phase1 = result.replies.where("kind IN ('create', 'patch')")
+    assert phase1.where("kind = 'create'").count() == 0
+    patched = {r.sync_key for r in phase1.where("kind = 'patch'").collect()}
+    assert creates <= patched
+    stats = result.stats.first()
+    assert stats.failed == 0
+    assert stats.created == result.plan.where("action = 'create'").count()
