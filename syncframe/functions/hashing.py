@@ -18,31 +18,39 @@ def sha256_hex(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def record_fingerprint_text(rec: Column | None = None) -> Column:
-    """The 18 texts of a nested record joined by ``_``, in hashing order.
-
-    Job fields first, then the site, then the administrator; the certified e-mail
-    list always hashes as ``''``.  ``_`` is not escaped.
+# The 18 texts of a nested record that the fingerprint covers, in hashing order:
+# job fields, then the site, then the administrator (the certified e-mail list
+# always hashes as '').
+RECORD_HASH_FIELDS = [
+    "job_number", "site_code", "opened_on", "finished_on", "job_status", "billing_status", "note",
+    "site.name", "site.street", "site.location", "site.postcode", "site.town", "site.province",
+    "admin.name", "admin.phone", "admin.mobile", "admin.emails", "",
+]
+_DATE_FIELDS = ("opened_on", "finished_on")
+
+
+def record_fingerprint_text(rec: Column | None = None, fields: list[str] = RECORD_HASH_FIELDS) -> Column:
+    """The record texts named by ``fields`` joined by ``_`` (``''`` names an empty text).
+
+    Dates enter as ``yyyy-MM-ddT00:00:00`` or ``''``; NULL as ``''``; ``_`` is not
+    escaped.  Changing ``fields`` changes every fingerprint, so an existing state
+    table stays valid only with the fields it was built with.
     """
-    def c(name: str) -> Column:
-        return F.col(name) if rec is None else rec.getField(name)
-
-    site = c("site")
-    admin = c("admin")
-    parts = [
-        c("job_number"), c("site_code"), format_iso(c("opened_on")), format_iso(c("finished_on")),
-        c("job_status"), c("billing_status"), c("note"),
-        site.getField("name"), site.getField("street"), site.getField("location"),
-        site.getField("postcode"), site.getField("town"), site.getField("province"),
-        admin.getField("name"), admin.getField("phone"), admin.getField("mobile"), admin.getField("emails"),
-        F.lit(""),
-    ]
-    return F.concat_ws("_", *[blank_if_null(p) for p in parts])
-
-
-def record_fingerprint(rec: Column | None = None) -> Column:
+    def c(path: str) -> Column:
+        if not path:
+            return F.lit("")
+        head, *rest = path.split(".")
+        col = F.col(head) if rec is None else rec.getField(head)
+        for part in rest:
+            col = col.getField(part)
+        return format_iso(col) if path in _DATE_FIELDS else col
+
+    return F.concat_ws("_", *[blank_if_null(c(f)) for f in fields])
+
+
+def record_fingerprint(rec: Column | None = None, fields: list[str] = RECORD_HASH_FIELDS) -> Column:
     """SHA-256 fingerprint of a nested record (see :func:`record_fingerprint_text`)."""
-    return sha256_hex(record_fingerprint_text(rec))
+    return sha256_hex(record_fingerprint_text(rec, fields))
 
 
 def user_json(is_active: Column, email: Column, first_name: Column, last_name: Column, phone: Column) -> Column:

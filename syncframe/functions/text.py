@@ -37,6 +37,16 @@ def street_line(street_prefix: Column, street: Column) -> Column:
     return F.concat(blank_if_null(street_prefix), F.lit(" "), blank_if_null(street))
 
 
+def admin_name(name: Column, external_name: Column, use_external_name: bool = False) -> Column:
+    """Administrator name without trailing spaces, ``''`` when NULL.
+
+    The source query's fallback to the external name is unreachable (a literal
+    space comes first), so it is off by default; ``use_external_name`` turns it on.
+    """
+    chosen = F.coalesce(name, external_name) if use_external_name else name
+    return blank_if_null(F.rtrim(chosen))
+
+
 def job_status(doc_state: Column) -> Column:
     """Document state 4 is closed, 5 suspended, anything else open."""
     return F.when(doc_state == 4, F.lit(CLOSED)).when(doc_state == 5, F.lit(SUSPENDED)).otherwise(F.lit(OPEN))

@@ -87,22 +87,34 @@ def dedupe_keys(keyed: DataFrame) -> DataFrame:
     )
 
 
-def plan_sync(records: DataFrame, state: DataFrame) -> DataFrame:
+def plan_sync(records: DataFrame, state: DataFrame, retry: bool = False) -> DataFrame:
     """Classify each deduplicated record against the state row of the identical key.
 
     First rule that applies: key over 20 characters → reject; known and fingerprint
     equal to ``current_hash`` → unchanged; unknown and closed → skip_closed; open
     without opening date → reject; unknown → create; known otherwise → update.
-    State rows without a record are not returned.  The record's fields are kept
+    With ``retry``, a known key whose fingerprint is unchanged is still planned
+    ``update`` when its state is not in step with the tracker (last attempt
+    failed, no project id, or the hashes differ); by default such a row waits
+    until its source changes.  State rows without a record are not returned.
+    The record's fields are kept
     for the later steps (payloads, quarantine), and so is ``copies``: the plan's
     copies add up to the number of extract rows.
     """
     s = state.select(
-        "sync_key", "target_id", "current_hash", "sync_status", F.lit(True).alias("_known")
+        "sync_key", "target_id", "current_hash", "sync_status", F.lit(True).alias("_known"),
+        *(["last_sync_hash"] if retry else []),
     )
     j = records.join(s, "sync_key", "left")
     known = F.col("_known").isNotNull()
     same = known & F.coalesce(F.col("fingerprint") == F.col("current_hash"), F.lit(False))
+    if retry:
+        behind = (
+            ~F.col("current_hash").eqNullSafe(F.col("last_sync_hash"))
+            | F.coalesce(F.col("sync_status") == ERROR, F.lit(False))
+            | F.col("target_id").isNull()
+        )
+        same = same & ~behind
     action = (
         F.when(F.length("sync_key") > MAX_KEY_LENGTH, F.lit(REJECT))
         .when(same, F.lit(UNCHANGED))

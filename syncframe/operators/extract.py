@@ -146,7 +146,8 @@ def email_list_truncation(admins: DataFrame, emails: DataFrame) -> DataFrame:
 
 
 def site_directory(sites: DataFrame, admins: DataFrame, emails: DataFrame,
-                   hot_key_rows: int = skew.HOT_KEY_ROWS, small_bytes: int = skew.SMALL_INPUT_BYTES) -> DataFrame:
+                   hot_key_rows: int = skew.HOT_KEY_ROWS, small_bytes: int = skew.SMALL_INPUT_BYTES,
+                   use_external_name: bool = False) -> DataFrame:
     """Sites with their administrator's contact data and e-mail lists, keyed by the
     site code without trailing spaces (``match_code``).
 
@@ -156,7 +157,7 @@ def site_directory(sites: DataFrame, admins: DataFrame, emails: DataFrame,
     """
     admin_rows = admins.select(
         "admin_id",
-        text.blank_if_null(F.rtrim(F.col("admin_name"))).alias("admin_name"),
+        text.admin_name(F.col("admin_name"), F.col("external_name"), use_external_name).alias("admin_name"),
         text.blank_if_null(F.col("office_phone")).alias("office_phone"),
         text.blank_if_null(F.col("mobile")).alias("mobile"),
     ).join(email_lists(emails), "admin_id", "left")
@@ -200,6 +201,7 @@ def extract_projects(
     with_description: bool = True,
     hot_key_rows: int = skew.HOT_KEY_ROWS,
     small_bytes: int = skew.SMALL_INPUT_BYTES,
+    use_external_name: bool = False,
 ) -> DataFrame:
     """The whole source extract: one flat row per scoped job and each of its links.
 
@@ -213,7 +215,7 @@ def extract_projects(
     job_side = scoped.join(totals, "job_id", "left")
     links = job_sites.where(F.col("job_id").isNotNull()).select("job_id", F.col("site_code").alias("link_code"))
     linked = job_side.join(links, "job_id", "left")
-    directory = site_directory(sites, admins, emails, hot_key_rows, small_bytes)
+    directory = site_directory(sites, admins, emails, hot_key_rows, small_bytes, use_external_name)
     link_key = F.rtrim(F.col("link_code"))
     hot = skew.hot_values(job_sites, F.rtrim(F.col("site_code")), hot_key_rows, small_bytes=small_bytes)
     rows = skew.salted_left_join(linked, directory, link_key, "match_code", hot)

@@ -6,6 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from syncframe import schemas
+from syncframe.functions import text as text_fn
 from syncframe.operators import changes, delivery, extract, metrics, state, targets, templates
 from tests.conftest import rows
 
@@ -232,3 +233,26 @@ def test_payload_bodies(spark):
     missing = dict(keys)
     missing.pop("Administrator")
     assert targets.payloads(mapped, missing, create=True).count() == 0
+
+
+def test_retry_plans_rows_not_in_step(spark):
+    d = dt.date(2024, 1, 1)
+    recs = records(spark, [("1-A", 1, "h1", "Aperta", d), ("2-A", 2, "h2", "Aperta", d), ("3-A", 3, "h3", "Aperta", d),
+                           ("4-A", 4, "h4", "Aperta", d)])
+    st = state_rows(spark, [
+        ("1-A", 1, "h1", "h1", "synced", TS, TS, TS),      # in step
+        ("2-A", 2, "h2", "h2", "error", TS, TS, TS),       # last attempt failed
+        ("3-A", None, "h3", "h3", "pending", TS, TS, TS),  # no project id
+        ("4-A", 4, "h4", "old", "pending", TS, TS, TS),    # hashes differ
+    ])
+    default = {r.sync_key: r.action for r in changes.plan_sync(recs, st).collect()}
+    assert set(default.values()) == {"unchanged"}
+    retried = {r.sync_key: r.action for r in changes.plan_sync(recs, st, retry=True).collect()}
+    assert retried == {"1-A": "unchanged", "2-A": "update", "3-A": "update", "4-A": "update"}
+
+
+def test_admin_name_fallback_is_opt_in(spark):
+    df = spark.createDataFrame([(None, "Ext"), ("Studio  ", "Ext")], "n string, e string")
+    off = [r.x for r in df.select(text_fn.admin_name(F.col("n"), F.col("e")).alias("x")).collect()]
+    on = [r.x for r in df.select(text_fn.admin_name(F.col("n"), F.col("e"), True).alias("x")).collect()]
+    assert off == ["", "Studio"] and on == ["Ext", "Studio"]
