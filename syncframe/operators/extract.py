@@ -31,6 +31,15 @@ EMAIL_LIST_LIMIT = 1000
 # first LIMIT characters never depend on more than LIMIT // 2 + 1 addresses.
 EMAIL_LIST_KEEP = EMAIL_LIST_LIMIT // 2 + 1
 EMAIL_SEPARATOR = "; "
+# Order of addresses in a list: code point order unless a collation is chosen
+# (for instance "UTF8_LCASE" or "UNICODE_CI" to match a case-insensitive source).
+BINARY = "UTF8_BINARY"
+
+
+def _address_order(collation: str) -> list[Column]:
+    if collation == BINARY:
+        return [F.col("address")]
+    return [F.collate(F.col("address"), collation), F.col("address")]
 
 
 def current_jobs(jobs: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -84,7 +93,7 @@ def _admin_addresses(emails: DataFrame) -> DataFrame:
     ).select(F.col("owner_id").alias("admin_id"), "certified", "address")
 
 
-def email_lists(emails: DataFrame) -> DataFrame:
+def email_lists(emails: DataFrame, collation: str = BINARY) -> DataFrame:
     """``(admin_id, emails, certified_emails)`` for every administrator owning addresses.
 
     Each list: the addresses sorted by code point, XML-escaped, joined by ``'; '`` and
@@ -94,7 +103,7 @@ def email_lists(emails: DataFrame) -> DataFrame:
     shipping all of its addresses to one task.  Each kept address is also cut to
     1000 characters before escaping, which cannot change the cut list.
     """
-    pos = F.row_number().over(Window.partitionBy("admin_id", "certified").orderBy("address"))
+    pos = F.row_number().over(Window.partitionBy("admin_id", "certified").orderBy(*_address_order(collation)))
     kept = _admin_addresses(emails).withColumn("pos", pos).where(F.col("pos") <= EMAIL_LIST_KEEP)
     item = F.struct("pos", text.xml_escape(F.substring("address", 1, EMAIL_LIST_LIMIT)).alias("text"))
 
@@ -106,9 +115,9 @@ def email_lists(emails: DataFrame) -> DataFrame:
     return kept.groupBy("admin_id").agg(joined(0).alias("emails"), joined(1).alias("certified_emails"))
 
 
-def admin_email_lists(admins: DataFrame, emails: DataFrame) -> DataFrame:
+def admin_email_lists(admins: DataFrame, emails: DataFrame, collation: str = BINARY) -> DataFrame:
     """One row per administrator with both lists (``''`` when it owns no addresses)."""
-    lists = email_lists(emails)
+    lists = email_lists(emails, collation)
     return admins.select("admin_id").join(lists, "admin_id", "left").select(
         "admin_id",
         F.coalesce("emails", F.lit("")).alias("emails"),
@@ -116,7 +125,7 @@ def admin_email_lists(admins: DataFrame, emails: DataFrame) -> DataFrame:
     )
 
 
-def email_list_truncation(admins: DataFrame, emails: DataFrame) -> DataFrame:
+def email_list_truncation(admins: DataFrame, emails: DataFrame, collation: str = BINARY) -> DataFrame:
     """Administrators whose uncut ordinary or certified list exceeds 1000 characters.
 
     ``full_length`` and ``addresses`` are plain aggregates over all addresses; the
@@ -129,7 +138,7 @@ def email_list_truncation(admins: DataFrame, emails: DataFrame) -> DataFrame:
         (F.sum(esc_len) + F.lit(sep) * (F.count(F.lit(1)) - 1)).alias("full_length"),
         F.count(F.lit(1)).alias("addresses"),
     ).where(F.col("full_length") > EMAIL_LIST_LIMIT)
-    w = Window.partitionBy("admin_id", "certified").orderBy("address")
+    w = Window.partitionBy("admin_id", "certified").orderBy(*_address_order(collation))
     ranked = addr.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= EMAIL_LIST_KEEP)
     running = Window.partitionBy("admin_id", "certified").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     ends = ranked.withColumn("end", F.sum(esc_len + sep).over(running) - sep)
@@ -147,7 +156,7 @@ def email_list_truncation(admins: DataFrame, emails: DataFrame) -> DataFrame:
 
 def site_directory(sites: DataFrame, admins: DataFrame, emails: DataFrame,
                    hot_key_rows: int = skew.HOT_KEY_ROWS, small_bytes: int = skew.SMALL_INPUT_BYTES,
-                   use_external_name: bool = False) -> DataFrame:
+                   use_external_name: bool = False, collation: str = BINARY) -> DataFrame:
     """Sites with their administrator's contact data and e-mail lists, keyed by the
     site code without trailing spaces (``match_code``).
 
@@ -160,7 +169,7 @@ def site_directory(sites: DataFrame, admins: DataFrame, emails: DataFrame,
         text.admin_name(F.col("admin_name"), F.col("external_name"), use_external_name).alias("admin_name"),
         text.blank_if_null(F.col("office_phone")).alias("office_phone"),
         text.blank_if_null(F.col("mobile")).alias("mobile"),
-    ).join(email_lists(emails), "admin_id", "left")
+    ).join(email_lists(emails, collation), "admin_id", "left")
     s = sites.select(
         F.rtrim("site_code").alias("match_code"),
         text.blank_if_null(F.col("site_name")).alias("site_name"),
@@ -202,6 +211,7 @@ def extract_projects(
     hot_key_rows: int = skew.HOT_KEY_ROWS,
     small_bytes: int = skew.SMALL_INPUT_BYTES,
     use_external_name: bool = False,
+    collation: str = BINARY,
 ) -> DataFrame:
     """The whole source extract: one flat row per scoped job and each of its links.
 
@@ -215,7 +225,7 @@ def extract_projects(
     job_side = scoped.join(totals, "job_id", "left")
     links = job_sites.where(F.col("job_id").isNotNull()).select("job_id", F.col("site_code").alias("link_code"))
     linked = job_side.join(links, "job_id", "left")
-    directory = site_directory(sites, admins, emails, hot_key_rows, small_bytes, use_external_name)
+    directory = site_directory(sites, admins, emails, hot_key_rows, small_bytes, use_external_name, collation)
     link_key = F.rtrim(F.col("link_code"))
     hot = skew.hot_values(job_sites, F.rtrim(F.col("site_code")), hot_key_rows, small_bytes=small_bytes)
     rows = skew.salted_left_join(linked, directory, link_key, "match_code", hot)

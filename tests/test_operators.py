@@ -256,3 +256,14 @@ def test_admin_name_fallback_is_opt_in(spark):
     off = [r.x for r in df.select(text_fn.admin_name(F.col("n"), F.col("e")).alias("x")).collect()]
     on = [r.x for r in df.select(text_fn.admin_name(F.col("n"), F.col("e"), True).alias("x")).collect()]
     assert off == ["", "Studio"] and on == ["Ext", "Studio"]
+
+
+def test_email_list_collation(spark):
+    # Made-up addresses.
+    emails = spark.createDataFrame([(3, 1, 0, "b@x"), (3, 1, 0, "A@x"), (3, 1, 0, "a@x"), (3, 1, 0, "C@x")],
+                                   schemas.EMAILS)
+    admins = spark.createDataFrame([(1, "a", None, None, None)], schemas.ADMINS)
+    binary = extract.admin_email_lists(admins, emails).first().emails
+    folded = extract.admin_email_lists(admins, emails, collation="UTF8_LCASE").first().emails
+    assert binary == "A@x; C@x; a@x; b@x"
+    assert folded == "A@x; a@x; b@x; C@x"
