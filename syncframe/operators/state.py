@@ -100,6 +100,26 @@ def needs_sync(state: DataFrame) -> DataFrame:
     return state.where(cond).select("sync_key", "target_id", "current_hash", "last_sync_hash", "sync_status")
 
 
+def delivery_backlog(state: DataFrame, decoded: DataFrame, kinds: tuple[str, ...] = ("create", "patch")) -> DataFrame:
+    """The retry queue: state rows not in step with the tracker, with their history.
+
+    ``attempts`` counts the logged create/patch replies of the key,
+    ``last_attempt_at`` is the newest of them and ``last_message`` its failure
+    message (NULL when it succeeded or there was none).  One aggregate per key
+    with partial aggregation, then a join on the key.
+    """
+    history = decoded.where(F.col("kind").isin(*kinds)).groupBy("sync_key").agg(
+        F.count(F.lit(1)).cast("bigint").alias("attempts"),
+        F.max("received_at").alias("last_attempt_at"),
+        F.max_by("message", F.struct("received_at", "request_id")).alias("last_message"),
+    )
+    return needs_sync(state).join(history, "sync_key", "left").select(
+        "sync_key", "target_id", "sync_status",
+        F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
+        "last_attempt_at", "last_message",
+    )
+
+
 def state_constraints(candidate: DataFrame) -> DataFrame:
     """Violations ``(sync_key, rule)`` of the state table's constraints.
 

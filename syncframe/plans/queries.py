@@ -297,6 +297,11 @@ def apply_outcomes(spark: SparkSession, root: str, p: RunParams = STANDARD) -> D
     return table.read(version)
 
 
+def delivery_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """State rows not in step with the tracker, with their delivery history."""
+    return state.delivery_backlog(load_state(spark, root), decode_responses(spark, root))
+
+
 def mark_success(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
     """State rows whose latest reply succeeded, marked synced."""
     return state.mark_success(load_state(spark, root), _outcomes(spark, root), p.run_ts)

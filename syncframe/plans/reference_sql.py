@@ -463,4 +463,12 @@ ORACLES: dict[str, str] = {
           CASE WHEN r.route = 'create' THEN CAST(""" + _body(6, True) + """ AS VARCHAR)
                ELSE CAST(""" + _body(6, False) + """ AS VARCHAR) END AS body
         FROM routes r JOIN mapped m ON m.identifier = r.sync_key WHERE """ + _FIELDS_OK.format(sid=6),
+    "delivery_backlog": "WITH " + DECODED + """
+        SELECT s.sync_key, s.target_id, s.sync_status,
+          (SELECT count(*) FROM decoded d WHERE d.sync_key = s.sync_key AND d.kind IN ('create', 'patch')) AS attempts,
+          (SELECT max(received_at) FROM decoded d WHERE d.sync_key = s.sync_key AND d.kind IN ('create', 'patch'))
+            AS last_attempt_at,
+          o.message AS last_message
+        FROM sync_state s LEFT JOIN outcome o ON o.sync_key = s.sync_key
+        WHERE s.current_hash IS DISTINCT FROM s.last_sync_hash OR s.sync_status = 'error' OR s.target_id IS NULL""",
 }
