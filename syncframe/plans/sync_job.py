@@ -52,6 +52,7 @@ class SyncResult:
     state_version: int
 
 
+# Columns of the project requests a run returns (action is the route).
 REQUEST_OUTPUT = ["sync_key", "action", "method", "path", "target_id", "body"]
 
 
@@ -233,9 +234,8 @@ class SyncJob:
 
 
 def request_view(requests: DataFrame, routes: DataFrame) -> DataFrame:
-    """Project requests with their route as ``action`` (create, adopt or update)."""
-    tid = F.when(F.col("method") == "PATCH",
-                 F.regexp_extract("path", r"/projects/(\d+)$", 1).cast("bigint"))
+    """Project requests with their route as ``action`` (create, adopt or update)
+    and the routed project id (NULL for creates)."""
     return requests.where(F.col("kind").isin(delivery.KIND_CREATE, delivery.KIND_PATCH)).join(
-        routes.select("sync_key", F.col("route").alias("action")), "sync_key", "inner"
-    ).select("sync_key", "action", "method", "path", tid.alias("target_id"), "body")
+        routes.select("sync_key", F.col("route").alias("action"), "target_id"), "sync_key", "inner"
+    ).select(*REQUEST_OUTPUT)
