@@ -257,61 +257,162 @@ def _body(schema_id: int, create: bool) -> str:
 _FIELDS_OK = """(SELECT count(*) FROM cfm WHERE schema_id = {sid} AND field_name IN ('Numero Impianto',
   'Indirizzo Impianto', 'Apertura Commessa', 'Fine Lavori', 'Note', 'Stato Fatturazione', 'Administrator')) = 7"""
 
-ORACLES: dict[str, str] = {
-    "current_jobs": "WITH " + CURRENT + " SELECT * FROM cur",
-    "filter_scope": "WITH " + CURRENT + " SELECT job_id, doc_state, job_year, company_id FROM scoped",
-    "agg_emails": "WITH " + LISTS + " SELECT admin_id, emails FROM admin_lists",
-    "agg_certified_emails": "WITH " + LISTS + " SELECT admin_id, certified_emails FROM admin_lists",
-    "agg_invoice_total": "WITH " + CURRENT + """
+# What current_jobs returns.
+CURRENT_JOBS_SQL = (
+    "WITH " + CURRENT + " SELECT * FROM cur"
+)
+
+# What filter_scope returns.
+FILTER_SCOPE_SQL = (
+    "WITH " + CURRENT + " SELECT job_id, doc_state, job_year, company_id FROM scoped"
+)
+
+# What agg_emails returns.
+AGG_EMAILS_SQL = (
+    "WITH " + LISTS + " SELECT admin_id, emails FROM admin_lists"
+)
+
+# What agg_certified_emails returns.
+AGG_CERTIFIED_EMAILS_SQL = (
+    "WITH " + LISTS + " SELECT admin_id, certified_emails FROM admin_lists"
+)
+
+# What agg_invoice_total returns.
+AGG_INVOICE_TOTAL_SQL = (
+    "WITH " + CURRENT + """
         SELECT j.job_id, CAST(t.total AS DECIMAL(28, 2)) AS total,
           CASE WHEN j.invoiced = 1 THEN 'Fatturato' WHEN t.total > 0 THEN 'Acconto' ELSE 'Da fatturare' END
             AS billing_status
         FROM cur j LEFT JOIN (SELECT job_id, sum(taxable_amount) AS total FROM invoices GROUP BY job_id) t
-          ON t.job_id = j.job_id""",
-    "extract_projects": PLAN_CTES + " SELECT * FROM extract",
-    "record_fingerprint": PLAN_CTES + " SELECT DISTINCT sync_key, job_id, fingerprint FROM fp",
-    "dedupe_keys": PLAN_CTES
-    + " SELECT sync_key, job_id, fingerprint, job_status, copies, versions FROM dd",
-    "plan_sync": PLAN_CTES
-    + " SELECT sync_key, job_id, action, fingerprint, job_status, billing_status, target_id, sync_status FROM plan",
-    "status_summary": PLAN_CTES
-    + " SELECT job_status, billing_status, action, count(*) AS records FROM plan GROUP BY ALL",
-    "new_open_records": PLAN_CTES
-    + " SELECT sync_key, job_id, fingerprint, job_status FROM plan WHERE NOT known AND job_status <> 'Chiusa'",
-    "quarantine_rows": PLAN_CTES + """
+          ON t.job_id = j.job_id"""
+)
+
+# What extract_projects returns.
+EXTRACT_PROJECTS_SQL = (
+    PLAN_CTES + " SELECT * FROM extract"
+)
+
+# What record_fingerprint returns.
+RECORD_FINGERPRINT_SQL = (
+    PLAN_CTES + " SELECT DISTINCT sync_key, job_id, fingerprint FROM fp"
+)
+
+# What dedupe_keys returns.
+DEDUPE_KEYS_SQL = (
+    PLAN_CTES
+    + " SELECT sync_key, job_id, fingerprint, job_status, copies, versions FROM dd"
+)
+
+# What plan_sync returns.
+PLAN_SYNC_SQL = (
+    PLAN_CTES
+    + " SELECT sync_key, job_id, action, fingerprint, job_status, billing_status, target_id, sync_status FROM plan"
+)
+
+# What status_summary returns.
+STATUS_SUMMARY_SQL = (
+    PLAN_CTES
+    + " SELECT job_status, billing_status, action, count(*) AS records FROM plan GROUP BY ALL"
+)
+
+# What new_open_records returns.
+NEW_OPEN_RECORDS_SQL = (
+    PLAN_CTES
+    + " SELECT sync_key, job_id, fingerprint, job_status FROM plan WHERE NOT known AND job_status <> 'Chiusa'"
+)
+
+# What quarantine_rows returns.
+QUARANTINE_ROWS_SQL = (
+    PLAN_CTES + """
         SELECT sync_key, job_id, job_number,
           CASE WHEN length(sync_key) > 20 THEN 'sync key longer than 20 characters'
                ELSE 'open job without opening date' END AS reason
-        FROM plan WHERE action = 'reject'""",
-    "split_operations": PLAN_CTES + """
+        FROM plan WHERE action = 'reject'"""
+)
+
+# What split_operations returns.
+SPLIT_OPERATIONS_SQL = (
+    PLAN_CTES + """
         SELECT sync_key, action, CAST(CASE WHEN action = 'create' THEN 1 ELSE 2 END AS INTEGER) AS phase
-        FROM plan WHERE action IN ('create', 'update')""",
-    "filter_active_since": PLAN_CTES + """
+        FROM plan WHERE action IN ('create', 'update')"""
+)
+
+# What filter_active_since returns.
+FILTER_ACTIVE_SINCE_SQL = (
+    PLAN_CTES + """
         SELECT sync_key, job_id, opened_on, job_status FROM dd
-        WHERE job_status <> 'Chiusa' AND opened_on >= DATE '2024-01-01'""",
-    "state_lookup": PLAN_CTES
-    + " SELECT * FROM sync_state WHERE sync_key IN (SELECT sync_key FROM dd)",
-    "detect_change": PLAN_CTES + STATE_CHANGES + " SELECT * FROM changed",
-    "state_init": PLAN_CTES + STATE_CHANGES + " SELECT * FROM first_rows",
-    "state_union": PLAN_CTES + STATE_CHANGES + f"""
+        WHERE job_status <> 'Chiusa' AND opened_on >= DATE '2024-01-01'"""
+)
+
+# What state_lookup returns.
+STATE_LOOKUP_SQL = (
+    PLAN_CTES
+    + " SELECT * FROM sync_state WHERE sync_key IN (SELECT sync_key FROM dd)"
+)
+
+# What detect_change returns.
+DETECT_CHANGE_SQL = (
+    PLAN_CTES + STATE_CHANGES + " SELECT * FROM changed"
+)
+
+# What state_init returns.
+STATE_INIT_SQL = (
+    PLAN_CTES + STATE_CHANGES + " SELECT * FROM first_rows"
+)
+
+# What state_union returns.
+STATE_UNION_SQL = (
+    PLAN_CTES + STATE_CHANGES + f"""
         SELECT {STATE_COLS} FROM sync_state WHERE sync_key NOT IN (SELECT sync_key FROM changed)
         UNION ALL SELECT {STATE_COLS} FROM changed
-        UNION ALL SELECT {STATE_COLS} FROM first_rows""",
-    "map_to_target": PLAN_CTES + TARGETS + " SELECT * FROM mapped",
-    "target_lookup": PLAN_CTES + TARGETS + " SELECT * FROM lookup",
-    "create_or_adopt": PLAN_CTES + TARGETS + " SELECT * FROM routes",
-    "orphan_state": "WITH " + ",".join([CURRENT, LISTS, EXTRACT, RECORDS]) + ORPHANS + " SELECT * FROM orphans",
-    "rekeyed_jobs": PLAN_CTES + ORPHANS + """
+        UNION ALL SELECT {STATE_COLS} FROM first_rows"""
+)
+
+# What map_to_target returns.
+MAP_TO_TARGET_SQL = (
+    PLAN_CTES + TARGETS + " SELECT * FROM mapped"
+)
+
+# What target_lookup returns.
+TARGET_LOOKUP_SQL = (
+    PLAN_CTES + TARGETS + " SELECT * FROM lookup"
+)
+
+# What create_or_adopt returns.
+CREATE_OR_ADOPT_SQL = (
+    PLAN_CTES + TARGETS + " SELECT * FROM routes"
+)
+
+# What orphan_state returns.
+ORPHAN_STATE_SQL = (
+    "WITH " + ",".join([CURRENT, LISTS, EXTRACT, RECORDS]) + ORPHANS + " SELECT * FROM orphans"
+)
+
+# What rekeyed_jobs returns.
+REKEYED_JOBS_SQL = (
+    PLAN_CTES + ORPHANS + """
         SELECT d.job_id, o.sync_key AS old_key, d.sync_key AS new_key, o.target_id AS old_target_id
         FROM orphans o JOIN dd d ON split_part(d.sync_key, '-', 1) = split_part(o.sync_key, '-', 1)
-        WHERE o.reason = 'site_changed' AND d.sync_key NOT IN (SELECT sync_key FROM sync_state)""",
-    "needs_sync": """
+        WHERE o.reason = 'site_changed' AND d.sync_key NOT IN (SELECT sync_key FROM sync_state)"""
+)
+
+# What needs_sync returns.
+NEEDS_SYNC_SQL = (
+    """
         SELECT sync_key, target_id, current_hash, last_sync_hash, sync_status FROM sync_state
-        WHERE current_hash IS DISTINCT FROM last_sync_hash OR sync_status = 'error' OR target_id IS NULL""",
-    "retry_exhausted": """
+        WHERE current_hash IS DISTINCT FROM last_sync_hash OR sync_status = 'error' OR target_id IS NULL"""
+)
+
+# What retry_exhausted returns.
+RETRY_EXHAUSTED_SQL = (
+    """
         SELECT sync_key, sync_attempts, last_error FROM user_state
-        WHERE sync_attempts >= 3 AND sync_status = 'error'""",
-    "target_reconcile": """
+        WHERE sync_attempts >= 3 AND sync_status = 'error'"""
+)
+
+# What target_reconcile returns.
+TARGET_RECONCILE_SQL = (
+    """
         SELECT 'missing_in_target' AS issue, s.target_id, s.sync_key, CAST(NULL AS VARCHAR) AS identifier
         FROM sync_state s WHERE s.target_id IS NOT NULL
           AND NOT EXISTS (SELECT 1 FROM targets t WHERE t.target_id = s.target_id)
@@ -320,8 +421,12 @@ ORACLES: dict[str, str] = {
         FROM sync_state s JOIN targets t ON t.target_id = s.target_id WHERE t.identifier <> s.sync_key
         UNION ALL
         SELECT 'unmanaged', t.target_id, CAST(NULL AS VARCHAR), t.identifier
-        FROM targets t WHERE NOT EXISTS (SELECT 1 FROM sync_state s WHERE s.target_id = t.target_id)""",
-    "reference_integrity": """
+        FROM targets t WHERE NOT EXISTS (SELECT 1 FROM sync_state s WHERE s.target_id = t.target_id)"""
+)
+
+# What reference_integrity returns.
+REFERENCE_INTEGRITY_SQL = (
+    """
         SELECT 'link_unknown_job' AS "check", count(*) AS dangling FROM job_sites l
           WHERE NOT EXISTS (SELECT 1 FROM jobs j WHERE j.job_id = l.job_id)
         UNION ALL SELECT 'link_null_code', count(*) FROM job_sites WHERE site_code IS NULL
@@ -332,8 +437,12 @@ ORACLES: dict[str, str] = {
         UNION ALL SELECT 'invoice_unknown_job', count(*) FROM invoices i WHERE i.job_id IS NOT NULL
           AND NOT EXISTS (SELECT 1 FROM jobs j WHERE j.job_id = i.job_id)
         UNION ALL SELECT 'email_unknown_admin', count(*) FROM emails e WHERE e.owner_kind = 3
-          AND e.owner_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM admins a WHERE a.admin_id = e.owner_id)""",
-    "email_list_truncation": """
+          AND e.owner_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM admins a WHERE a.admin_id = e.owner_id)"""
+)
+
+# What email_list_truncation returns.
+EMAIL_LIST_TRUNCATION_SQL = (
+    """
         WITH addr AS (
           SELECT a.admin_id, e.certified, replace(replace(replace(e.address, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')
                    AS esc, e.address
@@ -354,47 +463,95 @@ ORACLES: dict[str, str] = {
           CAST(p.full_length AS BIGINT) AS full_length, p.addresses,
           p.addresses - (SELECT count(*) FROM ends x WHERE x.admin_id = p.admin_id AND x.certified = p.certified
                            AND x.e <= 1000) AS lost
-        FROM per p WHERE p.full_length > 1000""",
-    "custom_field_map": "WITH " + FIELD_MAP + " SELECT * FROM cfm",
-    "decode_responses": "WITH " + DECODED + " SELECT * FROM decoded",
-    "apply_outcomes": "WITH " + DECODED + f" SELECT {STATE_COLS} FROM folded",
-    "mark_success": "WITH " + DECODED + f" SELECT {STATE_COLS} FROM folded WHERE outcome_ok",
-    "mark_failed": "WITH " + DECODED + f" SELECT {STATE_COLS} FROM folded WHERE NOT outcome_ok",
-    "template_tasks": "WITH " + DECODED + """
+        FROM per p WHERE p.full_length > 1000"""
+)
+
+# What custom_field_map returns.
+CUSTOM_FIELD_MAP_SQL = (
+    "WITH " + FIELD_MAP + " SELECT * FROM cfm"
+)
+
+# What decode_responses returns.
+DECODE_RESPONSES_SQL = (
+    "WITH " + DECODED + " SELECT * FROM decoded"
+)
+
+# What apply_outcomes returns.
+APPLY_OUTCOMES_SQL = (
+    "WITH " + DECODED + f" SELECT {STATE_COLS} FROM folded"
+)
+
+# What mark_success returns.
+MARK_SUCCESS_SQL = (
+    "WITH " + DECODED + f" SELECT {STATE_COLS} FROM folded WHERE outcome_ok"
+)
+
+# What mark_failed returns.
+MARK_FAILED_SQL = (
+    "WITH " + DECODED + f" SELECT {STATE_COLS} FROM folded WHERE NOT outcome_ok"
+)
+
+# What template_tasks returns.
+TEMPLATE_TASKS_SQL = (
+    "WITH " + DECODED + """
         SELECT c.target_id, CAST(t.pos AS INTEGER) AS position, t.subject, 'POST' AS method,
           '/api/v3/projects/' || CAST(c.target_id AS VARCHAR) || '/work_packages' AS path,
           CAST(json_object('subject', t.subject) AS VARCHAR) AS body
         FROM (SELECT DISTINCT target_id FROM created) c,
-          (VALUES (1, 'O.M.'), (2, 'STRUTTURA'), (3, 'PROGETTO MECCANICO'), (4, 'POGETTO ELETTRICO')) t(pos, subject)""",
-    "template_links": "WITH " + DECODED + """
+          (VALUES (1, 'O.M.'), (2, 'STRUTTURA'), (3, 'PROGETTO MECCANICO'), (4, 'POGETTO ELETTRICO')) t(pos, subject)"""
+)
+
+# What template_links returns.
+TEMPLATE_LINKS_SQL = (
+    "WITH " + DECODED + """
         SELECT c.target_id, CAST(t.p AS INTEGER) AS task_position, CAST(t.p - 1 AS INTEGER) AS follows_position,
           'follows' AS relation
-        FROM (SELECT DISTINCT target_id FROM created) c, (VALUES (2), (3), (4)) t(p)""",
-    "template_milestone": PLAN_CTES + "," + DECODED + """
+        FROM (SELECT DISTINCT target_id FROM created) c, (VALUES (2), (3), (4)) t(p)"""
+)
+
+# What template_milestone returns.
+TEMPLATE_MILESTONE_SQL = (
+    PLAN_CTES + "," + DECODED + """
         SELECT c.sync_key, c.target_id, '/api/v3/projects/' || CAST(c.target_id AS VARCHAR) || '/work_packages' AS path,
           CAST(json_object('subject', 'Fine Lavori', 'dueDate', strftime(d.finished_on, '%Y-%m-%dT%H:%M:%S'),
                            '_links', json_object('type', json_object('href', '/api/v3/types/2'))) AS VARCHAR) AS body
-        FROM created c JOIN dd d ON d.sync_key = c.sync_key WHERE d.finished_on IS NOT NULL""",
-    "run_stats": PLAN_CTES + TARGETS + "," + DECODED + """,
+        FROM created c JOIN dd d ON d.sync_key = c.sync_key WHERE d.finished_on IS NOT NULL"""
+)
+
+# What run_stats returns.
+RUN_STATS_SQL = (
+    PLAN_CTES + TARGETS + "," + DECODED + """,
         ops AS (SELECT r.planned, o.ok FROM routes r LEFT JOIN outcome o ON o.sync_key = r.sync_key),
         c AS (SELECT (SELECT count(*) FROM extract) AS total,
                 count(*) FILTER (WHERE ok AND planned = 'create') AS created,
                 count(*) FILTER (WHERE ok AND planned = 'update') AS updated,
                 count(*) FILTER (WHERE ok IS NULL OR NOT ok) AS failed FROM ops)
         SELECT total, created, updated, failed, created + updated + failed AS processed,
-          total - (created + updated + failed) AS skipped FROM c""",
-    "error_report": PLAN_CTES + TARGETS + "," + DECODED + """
+          total - (created + updated + failed) AS skipped FROM c"""
+)
+
+# What error_report returns.
+ERROR_REPORT_SQL = (
+    PLAN_CTES + TARGETS + "," + DECODED + """
         SELECT r.sync_key,
           'Utente ' || r.sync_key || ': ' || substr(CASE WHEN o.sync_key IS NULL THEN 'no response' ELSE o.message END,
                                                     1, 500) AS entry
-        FROM routes r LEFT JOIN outcome o ON o.sync_key = r.sync_key WHERE o.ok IS NULL OR NOT o.ok""",
-    "run_rates": PLAN_CTES + TARGETS + "," + DECODED + """,
+        FROM routes r LEFT JOIN outcome o ON o.sync_key = r.sync_key WHERE o.ok IS NULL OR NOT o.ok"""
+)
+
+# What run_rates returns.
+RUN_RATES_SQL = (
+    PLAN_CTES + TARGETS + "," + DECODED + """,
         ops AS (SELECT r.planned, o.ok FROM routes r LEFT JOIN outcome o ON o.sync_key = r.sync_key),
         c AS (SELECT (SELECT count(*) FROM extract) AS total,
                 count(*) FILTER (WHERE ok AND planned IN ('create', 'update')) AS good, count(*) AS processed FROM ops)
         SELECT CASE WHEN total = 0 THEN 0.0 ELSE processed * 100.0 / total END AS progress_pct,
-          CASE WHEN processed = 0 THEN 0.0 ELSE good * 100.0 / processed END AS success_pct FROM c""",
-    "target_drift": PLAN_CTES + TARGETS + """,
+          CASE WHEN processed = 0 THEN 0.0 ELSE good * 100.0 / processed END AS success_pct FROM c"""
+)
+
+# What target_drift returns.
+TARGET_DRIFT_SQL = (
+    PLAN_CTES + TARGETS + """,
         pairs AS (
           SELECT m.*, t.target_id, t.status AS t_status, t.active AS t_active, t.site_code AS t_site_code,
             t.address AS t_address, t.opened AS t_opened, t.finished AS t_finished, t.note AS t_note,
@@ -414,17 +571,29 @@ ORACLES: dict[str, str] = {
           UNION ALL SELECT identifier, target_id, 'administrator', t_administrator, administrator FROM pairs
         )
         SELECT identifier AS sync_key, target_id, field, tv AS target_value, sv AS source_value
-        FROM cells WHERE tv IS DISTINCT FROM sv""",
-    "state_insert": """
+        FROM cells WHERE tv IS DISTINCT FROM sv"""
+)
+
+# What state_insert returns.
+STATE_INSERT_SQL = (
+    """
         SELECT u.user_id AS sync_key,
           CASE WHEN EXISTS (SELECT 1 FROM user_state s WHERE s.sync_key = u.user_id) THEN 'conflict'
                ELSE 'inserted' END AS outcome
-        FROM users u""",
-    "state_upsert": PLAN_CTES + STATE_CHANGES + f"""
+        FROM users u"""
+)
+
+# What state_upsert returns.
+STATE_UPSERT_SQL = (
+    PLAN_CTES + STATE_CHANGES + f"""
         SELECT {STATE_COLS} FROM sync_state WHERE sync_key NOT IN (SELECT sync_key FROM changed)
         UNION ALL SELECT {STATE_COLS} FROM changed
-        UNION ALL SELECT {STATE_COLS} FROM first_rows""",
-    "state_constraints": PLAN_CTES + TARGETS + """,
+        UNION ALL SELECT {STATE_COLS} FROM first_rows"""
+)
+
+# What state_constraints returns.
+STATE_CONSTRAINTS_SQL = (
+    PLAN_CTES + TARGETS + """,
         cand AS (
           SELECT sync_key, target_id, sync_status FROM sync_state
           UNION ALL
@@ -435,8 +604,12 @@ ORACLES: dict[str, str] = {
         SELECT sync_key, 'key_too_long' AS rule FROM cand WHERE length(sync_key) > 20
         UNION ALL SELECT sync_key, 'duplicate_target_id' FROM cand c WHERE target_id IS NOT NULL
           AND (SELECT count(*) FROM cand d WHERE d.target_id = c.target_id) > 1
-        UNION ALL SELECT sync_key, 'null_status' FROM cand WHERE sync_status IS NULL""",
-    "valid_operations": PLAN_CTES + "," + FIELD_MAP + """,
+        UNION ALL SELECT sync_key, 'null_status' FROM cand WHERE sync_status IS NULL"""
+)
+
+# What valid_operations returns.
+VALID_OPERATIONS_SQL = (
+    PLAN_CTES + "," + FIELD_MAP + """,
         missing AS (
           SELECT coalesce(list('missing custom field: ' || n ORDER BY ord), []) AS errors
           FROM (VALUES (1, 'Numero Impianto'), (2, 'Indirizzo Impianto'), (3, 'Apertura Commessa'),
@@ -444,31 +617,99 @@ ORACLES: dict[str, str] = {
           WHERE n NOT IN (SELECT field_name FROM cfm WHERE schema_id = 4)
         )
         SELECT p.sync_key, p.action, len(m.errors) = 0 AS valid, m.errors, array_to_string(m.errors, ', ') AS error_text
-        FROM plan p, missing m WHERE p.action IN ('create', 'update')""",
-    "create_payload": PLAN_CTES + TARGETS + "," + FIELD_MAP + """
+        FROM plan p, missing m WHERE p.action IN ('create', 'update')"""
+)
+
+# What create_payload returns.
+CREATE_PAYLOAD_SQL = (
+    PLAN_CTES + TARGETS + "," + FIELD_MAP + """
         SELECT identifier AS sync_key, CAST(""" + _body(6, True) + """ AS VARCHAR) AS body
         FROM (SELECT m.* FROM mapped m JOIN plan p ON p.sync_key = m.identifier
               WHERE p.action IN ('create', 'update'))
-        WHERE """ + _FIELDS_OK.format(sid=6),
-    "update_payload": PLAN_CTES + TARGETS + "," + FIELD_MAP + """
+        WHERE """ + _FIELDS_OK.format(sid=6)
+)
+
+# What update_payload returns.
+UPDATE_PAYLOAD_SQL = (
+    PLAN_CTES + TARGETS + "," + FIELD_MAP + """
         SELECT identifier AS sync_key, CAST(""" + _body(6, False) + """ AS VARCHAR) AS body
         FROM (SELECT m.* FROM mapped m JOIN plan p ON p.sync_key = m.identifier
               WHERE p.action IN ('create', 'update'))
-        WHERE """ + _FIELDS_OK.format(sid=6),
-    "full_sync": PLAN_CTES + TARGETS + "," + FIELD_MAP + """
+        WHERE """ + _FIELDS_OK.format(sid=6)
+)
+
+# What full_sync returns.
+FULL_SYNC_SQL = (
+    PLAN_CTES + TARGETS + "," + FIELD_MAP + """
         SELECT r.sync_key, r.route AS action, CASE WHEN r.route = 'create' THEN 'POST' ELSE 'PATCH' END AS method,
           CASE WHEN r.route = 'create' THEN '/api/v3/projects'
                ELSE '/api/v3/projects/' || CAST(r.target_id AS VARCHAR) END AS path,
           CASE WHEN r.route = 'create' THEN NULL ELSE r.target_id END AS target_id,
           CASE WHEN r.route = 'create' THEN CAST(""" + _body(6, True) + """ AS VARCHAR)
                ELSE CAST(""" + _body(6, False) + """ AS VARCHAR) END AS body
-        FROM routes r JOIN mapped m ON m.identifier = r.sync_key WHERE """ + _FIELDS_OK.format(sid=6),
-    "delivery_backlog": "WITH " + DECODED + """
+        FROM routes r JOIN mapped m ON m.identifier = r.sync_key WHERE """ + _FIELDS_OK.format(sid=6)
+)
+
+# What delivery_backlog returns.
+DELIVERY_BACKLOG_SQL = (
+    "WITH " + DECODED + """
         SELECT s.sync_key, s.target_id, s.sync_status,
           (SELECT count(*) FROM decoded d WHERE d.sync_key = s.sync_key AND d.kind IN ('create', 'patch')) AS attempts,
           (SELECT max(received_at) FROM decoded d WHERE d.sync_key = s.sync_key AND d.kind IN ('create', 'patch'))
             AS last_attempt_at,
           o.message AS last_message
         FROM sync_state s LEFT JOIN outcome o ON o.sync_key = s.sync_key
-        WHERE s.current_hash IS DISTINCT FROM s.last_sync_hash OR s.sync_status = 'error' OR s.target_id IS NULL""",
+        WHERE s.current_hash IS DISTINCT FROM s.last_sync_hash OR s.sync_status = 'error' OR s.target_id IS NULL"""
+)
+
+# Every job with SQL, by job name.
+ORACLES: dict[str, str] = {
+    "current_jobs": CURRENT_JOBS_SQL,
+    "filter_scope": FILTER_SCOPE_SQL,
+    "agg_emails": AGG_EMAILS_SQL,
+    "agg_certified_emails": AGG_CERTIFIED_EMAILS_SQL,
+    "agg_invoice_total": AGG_INVOICE_TOTAL_SQL,
+    "extract_projects": EXTRACT_PROJECTS_SQL,
+    "record_fingerprint": RECORD_FINGERPRINT_SQL,
+    "dedupe_keys": DEDUPE_KEYS_SQL,
+    "plan_sync": PLAN_SYNC_SQL,
+    "status_summary": STATUS_SUMMARY_SQL,
+    "new_open_records": NEW_OPEN_RECORDS_SQL,
+    "quarantine_rows": QUARANTINE_ROWS_SQL,
+    "split_operations": SPLIT_OPERATIONS_SQL,
+    "filter_active_since": FILTER_ACTIVE_SINCE_SQL,
+    "state_lookup": STATE_LOOKUP_SQL,
+    "detect_change": DETECT_CHANGE_SQL,
+    "state_init": STATE_INIT_SQL,
+    "state_union": STATE_UNION_SQL,
+    "map_to_target": MAP_TO_TARGET_SQL,
+    "target_lookup": TARGET_LOOKUP_SQL,
+    "create_or_adopt": CREATE_OR_ADOPT_SQL,
+    "orphan_state": ORPHAN_STATE_SQL,
+    "rekeyed_jobs": REKEYED_JOBS_SQL,
+    "needs_sync": NEEDS_SYNC_SQL,
+    "retry_exhausted": RETRY_EXHAUSTED_SQL,
+    "target_reconcile": TARGET_RECONCILE_SQL,
+    "reference_integrity": REFERENCE_INTEGRITY_SQL,
+    "email_list_truncation": EMAIL_LIST_TRUNCATION_SQL,
+    "custom_field_map": CUSTOM_FIELD_MAP_SQL,
+    "decode_responses": DECODE_RESPONSES_SQL,
+    "apply_outcomes": APPLY_OUTCOMES_SQL,
+    "mark_success": MARK_SUCCESS_SQL,
+    "mark_failed": MARK_FAILED_SQL,
+    "template_tasks": TEMPLATE_TASKS_SQL,
+    "template_links": TEMPLATE_LINKS_SQL,
+    "template_milestone": TEMPLATE_MILESTONE_SQL,
+    "run_stats": RUN_STATS_SQL,
+    "error_report": ERROR_REPORT_SQL,
+    "run_rates": RUN_RATES_SQL,
+    "target_drift": TARGET_DRIFT_SQL,
+    "state_insert": STATE_INSERT_SQL,
+    "state_upsert": STATE_UPSERT_SQL,
+    "state_constraints": STATE_CONSTRAINTS_SQL,
+    "valid_operations": VALID_OPERATIONS_SQL,
+    "create_payload": CREATE_PAYLOAD_SQL,
+    "update_payload": UPDATE_PAYLOAD_SQL,
+    "full_sync": FULL_SYNC_SQL,
+    "delivery_backlog": DELIVERY_BACKLOG_SQL,
 }
