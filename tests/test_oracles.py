@@ -6,7 +6,7 @@ import os
 import pytest
 
 from syncframe.plans import queries
-from syncframe.plans.reference_sql import ORACLES
+from syncframe.plans.expected_sql import ORACLES
 from tests.compare import diff, duck_rows, spark_rows
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from syncframe.operators import extract, skew
 from syncframe.plans.common import Sources
-from syncframe.plans.reference_sql import ORACLES
+from syncframe.plans.expected_sql import ORACLES
 from tests.compare import diff, duck_rows, spark_rows
 from tests.conftest import rows
 

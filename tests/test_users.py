@@ -9,7 +9,7 @@ import pytest
 
 from syncframe.operators.users import PHONE_FIELD
 from syncframe.plans import queries
-from syncframe.plans.reference_sql import PLAN_CTES
+from syncframe.plans.expected_sql import PLAN_CTES
 from tests.compare import duck_rows, spark_rows
 
 
