@@ -192,6 +192,21 @@ def site_directory(sites: DataFrame, admins: DataFrame, emails: DataFrame,
     )
 
 
+def _jobs_with_links(job_side: DataFrame, links: DataFrame, hot_key_rows: int, small_bytes: int) -> DataFrame:
+    """``job_side ⟕ links`` on ``job_id``, safe when one job holds many links.
+
+    Written as links ⋈ jobs (the links are the large side, salted for hot job ids,
+    so only the few job rows are copied) plus the jobs without any link, found by
+    an anti-join against the *distinct* linked job ids, which has no hot key left.
+    """
+    hot = skew.hot_values(links, F.col("job_id"), hot_key_rows, small_bytes=small_bytes)
+    jobs_r = job_side.withColumnRenamed("job_id", "_job_id")
+    with_links = skew.salted_left_join(links, jobs_r, F.col("job_id"), "_job_id", hot, how="inner").drop("_job_id")
+    linked_ids = links.select("job_id").distinct()
+    without = job_side.join(linked_ids, "job_id", "left_anti").withColumn("link_code", F.lit(None).cast("string"))
+    return with_links.unionByName(without)
+
+
 EXTRACT_COLUMNS = [
     "job_id", "job_number", "opened", "site_code", "site_name", "street", "location", "postcode", "town",
     "province", "admin_name", "office_phone", "mobile", "emails", "certified_emails", "description",
@@ -224,7 +239,7 @@ def extract_projects(
     totals = invoice_totals(invoices)
     job_side = scoped.join(totals, "job_id", "left")
     links = job_sites.where(F.col("job_id").isNotNull()).select("job_id", F.col("site_code").alias("link_code"))
-    linked = job_side.join(links, "job_id", "left")
+    linked = _jobs_with_links(job_side, links, hot_key_rows, small_bytes)
     directory = site_directory(sites, admins, emails, hot_key_rows, small_bytes, use_external_name, collation)
     link_key = F.rtrim(F.col("link_code"))
     hot = skew.hot_values(job_sites, F.rtrim(F.col("site_code")), hot_key_rows, small_bytes=small_bytes)

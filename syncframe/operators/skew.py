@@ -58,15 +58,16 @@ def hot_values(df: DataFrame, key: Column, min_rows: int = HOT_KEY_ROWS, max_key
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: str, hot: list,
-                     buckets: int = SALT_BUCKETS) -> DataFrame:
-    """``left ⟕ right`` on ``left_key == right[right_key]`` with hot keys salted.
+                     buckets: int = SALT_BUCKETS, how: str = "left") -> DataFrame:
+    """``left ⟕ right`` (or ``how`` = ``inner``) on ``left_key == right[right_key]``
+    with hot keys salted; ``left`` must be the large side.
 
     The salt of a left row is a hash of the row itself, so it is the same when a
     task is retried; any salt finds its match because hot right rows are copied
     to all salts.
     """
     if not hot:
-        return left.join(right, left_key == right[right_key], "left")
+        return left.join(right, left_key == right[right_key], how)
     hot_lit = [F.lit(v) for v in hot]
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     lsalt = F.when(left_key.isin(*hot_lit), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0))
@@ -75,4 +76,4 @@ def salted_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_
         F.array(F.lit(0)))
     right_s = right.withColumn("_salt_r", F.explode(copies))
     cond = (left_key == right_s[right_key]) & (left_s["_salt_l"] == right_s["_salt_r"])
-    return left_s.join(right_s, cond, "left").drop("_salt_l", "_salt_r")
+    return left_s.join(right_s, cond, how).drop("_salt_l", "_salt_r")

@@ -29,7 +29,8 @@ def test_extract_with_salting_matches_sql(spark, data_dir):
     hot = skew.hot_values(src.job_sites, F.rtrim(F.col("site_code")), 10, small_bytes=0)
     assert hot, "the test tables have hot site codes"
     assert skew.hot_values(src.job_sites, F.rtrim(F.col("site_code")), 10) == [], "small inputs are not searched"
+    assert skew.hot_values(src.job_sites, F.col("job_id"), 3, small_bytes=0), "some jobs have several links"
     got = spark_rows(extract.extract_projects(src.jobs, src.job_sites, src.sites, src.admins, src.emails,
-                                              src.invoices, hot_key_rows=10, small_bytes=0))
+                                              src.invoices, hot_key_rows=3, small_bytes=0))
     want = duck_rows(root, ORACLES["extract_projects"])
     assert got == want, diff(got, want)
