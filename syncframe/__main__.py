@@ -46,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("--as-of", help="time that decides not-started projects (default: now, UTC)")
     ap.add_argument("--run-ts", help="time stamped on state changes (default: now, UTC)")
     ap.add_argument("--parallelism", type=int, default=8, help="concurrent delivery partitions")
+    ap.add_argument("--in-flight", type=int, default=1, help="requests in flight per delivery partition")
     args = ap.parse_args(argv)
 
     now = RunParams.now(company=args.company, schema_id=args.schema_id)
@@ -53,7 +54,8 @@ def main(argv: list[str] | None = None) -> int:
                        company=args.company, schema_id=args.schema_id)
     spark = SparkSession.builder.appName("syncframe").getOrCreate()
     result = SyncJob(spark, args.source, args.state, args.run, params, state_seed=args.state_seed,
-                     send=_load_sender(args.sender), parallelism=args.parallelism).run()
+                     send=_load_sender(args.sender), parallelism=args.parallelism,
+                     in_flight=args.in_flight).run()
     summary = {"requests": result.requests.count(), "rejects": result.rejects.count(),
                "state_version": result.state_version}
     if result.stats is not None:

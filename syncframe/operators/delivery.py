@@ -11,6 +11,7 @@ de-duplicated by the receiver.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -81,31 +82,43 @@ REPLY_SCHEMA = (
 SendFn = Callable[[str, str, str, str], tuple[int, str, str]]
 
 
-def _sender(send: SendFn) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _send_one(send: SendFn, req) -> tuple:
+    try:
+        status, ctype, body = send(req.method, req.path, req.body, req.request_id)
+        return (req.request_id, req.sync_key, req.kind, int(status), ctype, body, None)
+    except Exception as exc:  # one failed request must not stop the others
+        return (req.request_id, req.sync_key, req.kind, None, None, None, f"{type(exc).__name__}: {exc}"[:2000])
+
+
+def _sender(send: SendFn, in_flight: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for req in pdf.itertuples(index=False):
-                try:
-                    status, ctype, body = send(req.method, req.path, req.body, req.request_id)
-                    out.append((req.request_id, req.sync_key, req.kind, int(status), ctype, body, None))
-                except Exception as exc:  # one failed request must not stop the others
-                    out.append((req.request_id, req.sync_key, req.kind, None, None, None, f"{type(exc).__name__}: {exc}"[:2000]))
-            yield pd.DataFrame(out, columns=REPLY_COLUMNS).astype({"http_status": "Int32"})
+        pool = ThreadPoolExecutor(max_workers=in_flight) if in_flight > 1 else None
+        try:
+            for pdf in batches:
+                reqs = list(pdf.itertuples(index=False))
+                if pool is None:
+                    out = [_send_one(send, r) for r in reqs]
+                else:
+                    out = list(pool.map(lambda r: _send_one(send, r), reqs))
+                yield pd.DataFrame(out, columns=REPLY_COLUMNS).astype({"http_status": "Int32"})
+        finally:
+            if pool is not None:
+                pool.shutdown()
     return run
 
 
-def deliver_requests(requests: DataFrame, send: SendFn, parallelism: int) -> DataFrame:
+def deliver_requests(requests: DataFrame, send: SendFn, parallelism: int, in_flight: int = 1) -> DataFrame:
     """Send every request once through ``send`` and return one reply row per request.
 
-    ``parallelism`` partitions (hashed by key) bound the concurrent load on the
-    tracker.  Replies carry ``received_at`` = the time the batch was processed.
-    The caller must write the result before using it (see ``SyncJob``), so that
-    it is computed, and sent, once.
+    ``parallelism`` partitions (hashed by key) times ``in_flight`` requests per
+    partition bound the concurrent load on the tracker; requests of one key stay
+    in one partition.  Replies carry ``received_at`` = the time the batch was
+    processed.  The caller must write the result before using it (see
+    ``SyncJob``), so that it is computed, and sent, once.
     """
     parts = requests.repartition(parallelism, "sync_key")
     replies = parts.select("request_id", "sync_key", "kind", "method", "path", "body").mapInPandas(
-        _sender(send), REPLY_SCHEMA
+        _sender(send, in_flight), REPLY_SCHEMA
     )
     return replies.withColumn("received_at", F.localtimestamp())
 

@@ -62,7 +62,8 @@ class SyncJob:
     ``state_seed`` is the state table read before the first commit (for example
     the table an earlier system left).  ``send`` is the caller's function that
     talks to the tracker; without it the run stops after writing the requests
-    (a dry run) and leaves the state as it was.
+    (a dry run) and leaves the state as it was.  Delivery runs ``parallelism``
+    partitions with up to ``in_flight`` requests each.
     """
 
     def __init__(
@@ -76,6 +77,7 @@ class SyncJob:
         send: delivery.SendFn | None = None,
         parallelism: int = 8,
         use_target_snapshot: bool = True,
+        in_flight: int = 1,
     ):
         self.spark = spark
         self.source_root = source_root.rstrip("/")
@@ -83,6 +85,7 @@ class SyncJob:
         self.p = params
         self.send = send
         self.parallelism = parallelism
+        self.in_flight = in_flight
         self.use_target_snapshot = use_target_snapshot
         self.state_table = VersionedTable(spark, state_root, schemas.STATE, seed_path=state_seed)
 
@@ -148,7 +151,7 @@ class SyncJob:
             "sync_key", F.lit(delivery.KIND_LOOKUP).alias("kind"), F.lit(0).alias("phase"),
             F.lit("GET").alias("method"), "path", F.lit(None).cast("string").alias("body"),
         ))
-        replies = self._table(name, lambda: delivery.deliver_requests(reqs, self.send, self.parallelism))
+        replies = self._table(name, lambda: delivery.deliver_requests(reqs, self.send, self.parallelism, self.in_flight))
         found = delivery.decode_responses(replies).where(F.col("ok") & F.col("target_id").isNotNull())
         return found.groupBy("sync_key").agg(
             F.min("target_id").alias("found_id"), F.count(F.lit(1)).cast("bigint").alias("hits")
@@ -186,7 +189,7 @@ class SyncJob:
                 return read_written(self.spark, f"{self.run_root}/{name}")
             batch = build_requests()
             self._marker(name)
-            return write_table(delivery.deliver_requests(batch, self.send, self.parallelism),
+            return write_table(delivery.deliver_requests(batch, self.send, self.parallelism, self.in_flight),
                                f"{self.run_root}/{name}")
 
         def phase1() -> DataFrame:

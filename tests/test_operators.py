@@ -267,3 +267,22 @@ def test_email_list_collation(spark):
     folded = extract.admin_email_lists(admins, emails, collation="UTF8_LCASE").first().emails
     assert binary == "A@x; C@x; a@x; b@x"
     assert folded == "A@x; a@x; b@x; C@x"
+
+
+def test_delivery_with_requests_in_flight(spark):
+    # Made-up requests and tracker: every third request raises, the rest echo their id.
+    reqs = spark.createDataFrame(
+        [(f"r{i}", f"k{i % 7}", "patch", 2, "PATCH", f"/api/v3/projects/{i}", "{}") for i in range(60)],
+        schemas.REQUESTS)
+
+    def send(method, path, body, request_id):
+        n = int(request_id[1:])
+        if n % 3 == 0:
+            raise ConnectionError("reset")
+        return 200, "application/json", json.dumps({"_type": "Project", "id": n})
+
+    replies = delivery.deliver_requests(reqs, send, parallelism=3, in_flight=4).collect()
+    assert sorted(r.request_id for r in replies) == sorted(f"r{i}" for i in range(60))
+    failed = {r.request_id for r in replies if r.transport_error}
+    assert failed == {f"r{i}" for i in range(0, 60, 3)}
+    assert all(json.loads(r.body)["id"] == int(r.request_id[1:]) for r in replies if not r.transport_error)
