@@ -151,7 +151,8 @@ class SyncJob:
             "sync_key", F.lit(delivery.KIND_LOOKUP).alias("kind"), F.lit(0).alias("phase"),
             F.lit("GET").alias("method"), "path", F.lit(None).cast("string").alias("body"),
         ))
-        replies = self._table(name, lambda: delivery.deliver_requests(reqs, self.send, self.parallelism, self.in_flight))
+        replies = self._table(name, lambda: delivery.deliver_requests(
+            reqs, self.send, self.parallelism, self.in_flight))
         found = delivery.decode_responses(replies).where(F.col("ok") & F.col("target_id").isNotNull())
         return found.groupBy("sync_key").agg(
             F.min("target_id").alias("found_id"), F.count(F.lit(1)).cast("bigint").alias("hits")
