@@ -192,7 +192,7 @@ def site_directory(sites: DataFrame, admins: DataFrame, emails: DataFrame,
     )
 
 
-def _jobs_with_links(job_side: DataFrame, links: DataFrame, hot_key_rows: int, small_bytes: int) -> DataFrame:
+def jobs_with_links(job_side: DataFrame, links: DataFrame, hot_key_rows: int, small_bytes: int) -> DataFrame:
     """``job_side ⟕ links`` on ``job_id``, safe when one job holds many links.
 
     Written as links ⋈ jobs (the links are the large side, salted for hot job ids,
@@ -239,7 +239,7 @@ def extract_projects(
     totals = invoice_totals(invoices)
     job_side = scoped.join(totals, "job_id", "left")
     links = job_sites.where(F.col("job_id").isNotNull()).select("job_id", F.col("site_code").alias("link_code"))
-    linked = _jobs_with_links(job_side, links, hot_key_rows, small_bytes)
+    linked = jobs_with_links(job_side, links, hot_key_rows, small_bytes)
     directory = site_directory(sites, admins, emails, hot_key_rows, small_bytes, use_external_name, collation)
     link_key = F.rtrim(F.col("link_code"))
     hot = skew.hot_values(job_sites, F.rtrim(F.col("site_code")), hot_key_rows, small_bytes=small_bytes)

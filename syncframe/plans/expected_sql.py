@@ -662,6 +662,102 @@ DELIVERY_BACKLOG_SQL = (
         WHERE s.current_hash IS DISTINCT FROM s.last_sync_hash OR s.sync_status = 'error' OR s.target_id IS NULL"""
 )
 
+# What state_scan returns.
+STATE_SCAN_SQL = "SELECT * FROM sync_state"
+
+# What join_job_sites returns.
+JOIN_JOB_SITES_SQL = (
+    "WITH " + CURRENT + " SELECT j.job_id, l.site_code FROM scoped j LEFT JOIN job_sites l ON l.job_id = j.job_id"
+)
+
+# What join_sites returns.
+JOIN_SITES_SQL = """
+    SELECT l.job_id, l.site_code, coalesce(s.site_name, '') AS site_name,
+      coalesce(s.street_prefix, '') || ' ' || coalesce(s.street, '') AS street,
+      coalesce(s.location, '') AS location, coalesce(s.postcode, '') AS postcode, coalesce(s.town, '') AS town,
+      coalesce(s.province, '') AS province
+    FROM job_sites l LEFT JOIN sites s ON rtrim(s.site_code, ' ') = rtrim(l.site_code, ' ')"""
+
+# What join_admins returns.
+JOIN_ADMINS_SQL = "WITH " + LISTS + """
+    SELECT s.site_code, s.admin_id, coalesce(rtrim(a.admin_name, ' '), '') AS admin_name,
+      coalesce(a.office_phone, '') AS office_phone, coalesce(a.mobile, '') AS mobile,
+      coalesce(al.emails, '') AS emails, coalesce(al.certified_emails, '') AS certified_emails
+    FROM sites s LEFT JOIN admins a ON a.admin_id = s.admin_id LEFT JOIN admin_lists al ON al.admin_id = a.admin_id"""
+
+# What job_number returns.
+JOB_NUMBER_SQL = "WITH " + CURRENT + """
+    SELECT job_id, prefix, serial_no,
+      CASE WHEN length(rtrim(prefix, ' ')) > 0 THEN prefix || '/' || coalesce(CAST(serial_no AS VARCHAR), '')
+           ELSE CAST(serial_no AS VARCHAR) END AS job_number
+    FROM cur"""
+
+# What null_defaults returns.
+NULL_DEFAULTS_SQL = """
+    SELECT site_code, coalesce(site_name, '') AS site_name, coalesce(location, '') AS location,
+      coalesce(postcode, '') AS postcode, coalesce(town, '') AS town, coalesce(province, '') AS province
+    FROM sites"""
+
+# What street_line returns.
+STREET_LINE_SQL = "SELECT site_code, coalesce(street_prefix, '') || ' ' || coalesce(street, '') AS street FROM sites"
+
+# What admin_name returns.
+ADMIN_NAME_SQL = "SELECT admin_id, coalesce(rtrim(admin_name, ' '), '') AS admin_name FROM admins"
+
+# What job_status returns.
+JOB_STATUS_SQL = "WITH " + CURRENT + """
+    SELECT job_id, doc_state, CASE doc_state WHEN 4 THEN 'Chiusa' WHEN 5 THEN 'Sospesa' ELSE 'Aperta' END AS job_status
+    FROM cur"""
+
+# What billing_status returns.
+BILLING_STATUS_SQL = "WITH " + CURRENT + """
+    SELECT j.job_id, j.invoiced, CAST(t.total AS DECIMAL(28, 2)) AS total,
+      CASE WHEN j.invoiced = 1 THEN 'Fatturato' WHEN t.total > 0 THEN 'Acconto' ELSE 'Da fatturare' END
+        AS billing_status
+    FROM cur j LEFT JOIN (SELECT job_id, sum(taxable_amount) AS total FROM invoices GROUP BY job_id) t
+      ON t.job_id = j.job_id"""
+
+# What sync_key returns.
+SYNC_KEY_SQL = PLAN_CTES + " SELECT job_id, site_code, CAST(job_id AS VARCHAR) || '-' || site_code AS sync_key FROM extract"
+
+# What address_block returns.
+ADDRESS_BLOCK_SQL = """
+    SELECT site_code, coalesce(site_name, '') || chr(10) || coalesce(street_prefix, '') || ' ' || coalesce(street, '')
+      || ', ' || coalesce(postcode, '') || ', ' || coalesce(province, '') AS address
+    FROM sites"""
+
+# What contact_block returns.
+CONTACT_BLOCK_SQL = "WITH " + LISTS + """
+    SELECT a.admin_id, coalesce(rtrim(a.admin_name, ' '), '') || chr(10) || coalesce(a.office_phone, '') || chr(10)
+      || coalesce(a.mobile, '') || chr(10) || al.emails AS administrator
+    FROM admins a JOIN admin_lists al ON al.admin_id = a.admin_id"""
+
+# What target_status returns.
+TARGET_STATUS_SQL = PLAN_CTES + TARGETS + " SELECT identifier AS sync_key, status, active FROM mapped"
+
+# What format_dmy returns.
+FORMAT_DMY_SQL = "WITH " + CURRENT + """
+    SELECT job_id, strftime(opened_at, '%d/%m/%Y') AS opened, coalesce(strftime(finished_at, '%d/%m/%Y'), '') AS finished
+    FROM cur"""
+
+# What parse_dmy returns.
+PARSE_DMY_SQL = "WITH " + CURRENT + """
+    SELECT job_id, CAST(opened_at AS DATE) AS opened_on, CAST(finished_at AS DATE) AS finished_on FROM cur"""
+
+# What format_iso returns.
+FORMAT_ISO_SQL = "WITH " + CURRENT + """
+    SELECT job_id, coalesce(strftime(CAST(opened_at AS DATE), '%Y-%m-%dT%H:%M:%S'), '') AS opened,
+      coalesce(strftime(CAST(finished_at AS DATE), '%Y-%m-%dT%H:%M:%S'), '') AS finished
+    FROM cur"""
+
+# What status_link returns.
+STATUS_LINK_SQL = """
+    SELECT target_id, status, '/api/v3/project_statuses/' || status AS href,
+      CASE status WHEN 'on_track' THEN 'On track' WHEN 'at_risk' THEN 'At risk' WHEN 'off_track' THEN 'Off track'
+        WHEN 'not_started' THEN 'Not started' WHEN 'finished' THEN 'Finished' WHEN 'discontinued' THEN 'Discontinued'
+      END AS title
+    FROM targets"""
+
 # Every job with SQL, by job name.
 ORACLES: dict[str, str] = {
     "current_jobs": CURRENT_JOBS_SQL,
@@ -712,4 +808,22 @@ ORACLES: dict[str, str] = {
     "update_payload": UPDATE_PAYLOAD_SQL,
     "full_sync": FULL_SYNC_SQL,
     "delivery_backlog": DELIVERY_BACKLOG_SQL,
+    "state_scan": STATE_SCAN_SQL,
+    "join_job_sites": JOIN_JOB_SITES_SQL,
+    "join_sites": JOIN_SITES_SQL,
+    "join_admins": JOIN_ADMINS_SQL,
+    "job_number": JOB_NUMBER_SQL,
+    "null_defaults": NULL_DEFAULTS_SQL,
+    "street_line": STREET_LINE_SQL,
+    "admin_name": ADMIN_NAME_SQL,
+    "job_status": JOB_STATUS_SQL,
+    "billing_status": BILLING_STATUS_SQL,
+    "sync_key": SYNC_KEY_SQL,
+    "address_block": ADDRESS_BLOCK_SQL,
+    "contact_block": CONTACT_BLOCK_SQL,
+    "target_status": TARGET_STATUS_SQL,
+    "format_dmy": FORMAT_DMY_SQL,
+    "parse_dmy": PARSE_DMY_SQL,
+    "format_iso": FORMAT_ISO_SQL,
+    "status_link": STATUS_LINK_SQL,
 }

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from syncframe.plans import queries
+from syncframe.plans import queries, steps
 from syncframe.plans.expected_sql import ORACLES
 from tests.compare import diff, duck_rows, spark_rows
 
@@ -14,7 +14,8 @@ from tests.compare import diff, duck_rows, spark_rows
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_job_matches_sql(spark, data_dir, folder, name):
     root = os.path.join(data_dir, folder)
-    got = spark_rows(getattr(queries, name)(spark, root))
+    job = getattr(queries, name, None) or getattr(steps, name)
+    got = spark_rows(job(spark, root))
     want = duck_rows(root, ORACLES[name])
     assert got == want, diff(got, want)
 
