@@ -153,10 +153,17 @@ class ConstraintViolation(RuntimeError):
 
 
 def check_constraints(candidate: DataFrame) -> None:
-    """Raise :class:`ConstraintViolation` if the candidate state has any violation."""
-    bad = state_constraints(candidate).limit(20).collect()
-    if bad:
-        raise ConstraintViolation("state constraints violated: " + ", ".join(f"{r.sync_key}:{r.rule}" for r in bad))
+    """Raise :class:`ConstraintViolation` if the candidate state has any violation.
+
+    Only a summary is collected: one row per broken rule with its count and one
+    example key, so the driver receives at most a handful of rows.
+    """
+    summary = state_constraints(candidate).groupBy("rule").agg(
+        F.count(F.lit(1)).alias("n"), F.min("sync_key").alias("example")
+    ).collect()
+    if summary:
+        raise ConstraintViolation("state constraints violated: " + ", ".join(
+            f"{r.rule} x{r.n} (e.g. {r.example})" for r in sorted(summary, key=lambda r: r.rule)))
 
 
 def latest_outcomes(decoded: DataFrame, kinds: tuple[str, ...] = ("create", "patch")) -> DataFrame:
