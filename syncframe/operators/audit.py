@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from syncframe.operators import skew
+
 REASON_SITE_CHANGED = "site_changed"
 REASON_JOB_ABSENT = "job_absent"
 
@@ -28,13 +30,30 @@ def orphan_state(state: DataFrame, deduped: DataFrame, scoped_jobs: DataFrame) -
     return j.select("sync_key", "target_id", "sync_status", reason.alias("reason"))
 
 
-def rekeyed_jobs(orphans: DataFrame, deduped: DataFrame, state: DataFrame) -> DataFrame:
-    """Pairs (old key, new key) of one job: the old key orphaned by a site change,
-    the new key coming from the extract without a state row (a second project)."""
+def rekey_sides(orphans: DataFrame, deduped: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two sides of :func:`rekeyed_jobs`, one row per key.
+
+    Old side: keys orphaned by a site change, with their project.  New side:
+    keys coming from the extract without a state row (each would become a
+    second project of its job).  Both carry the job part of the key.
+    """
     old = orphans.where(F.col("reason") == REASON_SITE_CHANGED).select(
-        F.col("sync_key").alias("old_key"), F.col("target_id").alias("old_target_id"), _job_text().alias("job_text")
-    )
+        F.col("sync_key").alias("old_key"), F.col("target_id").alias("old_target_id"),
+        _job_text().alias("old_job_text"))
     new = deduped.join(state.select("sync_key"), "sync_key", "left_anti").select(
-        F.col("sync_key").alias("new_key"), "job_id", _job_text().alias("job_text")
-    )
-    return old.join(new, "job_text", "inner").select("job_id", "old_key", "new_key", "old_target_id")
+        F.col("sync_key").alias("new_key"), "job_id", _job_text().alias("job_text"))
+    return old, new
+
+
+def rekeyed_jobs(old: DataFrame, new: DataFrame, hot_jobs: list | None = None,
+                 buckets: int = skew.SALT_BUCKETS) -> DataFrame:
+    """Pairs (old key, new key) of one job, from the sides of :func:`rekey_sides`.
+
+    A job with k old and m new keys yields k*m pairs.  The jobs in
+    ``hot_jobs`` (those whose product exceeds one task's worth, found by
+    :func:`skew.hot_products`) are salted: their new keys are spread over
+    ``buckets`` salts and their old keys copied to every salt, so the pairs of
+    one job are produced by many tasks.
+    """
+    pairs = skew.salted_left_join(new, old, F.col("job_text"), "old_job_text", hot_jobs or [], buckets, how="inner")
+    return pairs.select("job_id", "old_key", "new_key", "old_target_id")

@@ -57,6 +57,21 @@ def hot_values(df: DataFrame, key: Column, min_rows: int = HOT_KEY_ROWS, max_key
     return [r["_k"] for r in rows]
 
 
+def hot_products(left: DataFrame, left_key: str, right: DataFrame, right_key: str,
+                 min_pairs: int = HOT_KEY_ROWS, max_keys: int = MAX_HOT_KEYS) -> list:
+    """The (at most ``max_keys``) keys whose equi-join ``left ⋈ right`` yields over ``min_pairs`` rows.
+
+    A key with k rows on one side and m on the other produces k*m joined rows,
+    so a key can overload one task even when neither side alone is hot.  Both
+    counts are partial aggregations; only the largest products reach the driver.
+    """
+    lc = left.groupBy(F.col(left_key).alias("_k")).agg(F.count(F.lit(1)).alias("_l")).where(F.col("_k").isNotNull())
+    rc = right.groupBy(F.col(right_key).alias("_k")).agg(F.count(F.lit(1)).alias("_r"))
+    prod = lc.join(rc, "_k").select("_k", (F.col("_l") * F.col("_r")).alias("_pairs"))
+    rows = prod.where(F.col("_pairs") > min_pairs).orderBy(F.col("_pairs").desc()).limit(max_keys).collect()
+    return [r["_k"] for r in rows]
+
+
 def salted_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: str, hot: list,
                      buckets: int = SALT_BUCKETS, how: str = "left") -> DataFrame:
     """``left ⟕ right`` (or ``how`` = ``inner``) on ``left_key == right[right_key]``

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncframe import schemas
-from syncframe.operators import audit, changes, delivery, extract, metrics, state, targets, templates, users
+from syncframe.operators import audit, changes, delivery, extract, metrics, skew, state, targets, templates, users
 from syncframe.plans.common import STANDARD, RunParams, Sources, deduped_of, extract_of, keyed_records_of, load_state, plan_of
 from syncframe.sources.tables import read_table
 from syncframe.sources.versioned import VersionedTable
@@ -186,7 +186,12 @@ def rekeyed_jobs(spark: SparkSession, root: str, p: RunParams = STANDARD) -> Dat
     st = load_state(spark, root)
     deduped = deduped_of(src, p.company)
     scoped = extract.filter_scope(extract.current_jobs(src.jobs, ["doc_state", "job_year", "company_id"]), p.company)
-    return audit.rekeyed_jobs(audit.orphan_state(st, deduped, scoped), deduped, st)
+    old, new = audit.rekey_sides(audit.orphan_state(st, deduped, scoped), deduped, st)
+    # Written once, so the pair count and the join read key-level tables
+    # instead of running the extract twice.
+    run = new_run_dir(spark, "rekeyed_jobs")
+    old, new = write_table(old, f"{run}/old"), write_table(new, f"{run}/new")
+    return audit.rekeyed_jobs(old, new, skew.hot_products(new, "job_text", old, "old_job_text"))
 
 
 # ---------------------------------------------------------------- tracker mapping

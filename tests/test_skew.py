@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from syncframe.operators import extract, skew
+from syncframe.operators import audit, extract, skew
 from syncframe.plans.common import Sources
 from syncframe.plans.expected_sql import ORACLES
 from tests.compare import diff, duck_rows, spark_rows
@@ -23,6 +23,24 @@ def test_salted_left_join_equals_plain_join(spark):
     assert sorted(rows(salted), key=repr) == sorted(rows(plain), key=repr)
 
 
+def test_rekeyed_pairs_salted_by_product_equal_brute_force(spark):
+    # Made-up key sides: job '7' has 6 old x 9 new keys (hot by product, neither side hot
+    # alone), '8' one of each, '9' only old keys, a NULL job text, and a repeated old key.
+    old_rows = [(f"7-o{i}", 70 + i, "7") for i in range(6)] + [("8-a", 80, "8"), ("9-a", 90, "9"),
+                                                             ("9-a", 91, "9"), (None, 99, None)]
+    new_rows = [(f"7-n{i}", 7, "7") for i in range(9)] + [("8-b", 8, "8"), ("x-1", None, None)]
+    old = spark.createDataFrame(old_rows, "old_key string, old_target_id long, old_job_text string")
+    new = spark.createDataFrame(new_rows, "new_key string, job_id long, job_text string")
+    hot = skew.hot_products(new, "job_text", old, "old_job_text", min_pairs=10)
+    assert hot == ["7"]
+    got = sorted(rows(audit.rekeyed_jobs(old, new, hot, buckets=4)), key=repr)
+    want = sorted([(j, ok, nk, t) for nk, j, jt in new_rows for ok, t, ojt in old_rows
+                   if jt is not None and jt == ojt], key=repr)
+    assert len(want) == 6 * 9 + 1
+    assert got == want
+    assert sorted(rows(audit.rekeyed_jobs(old, new)), key=repr) == want
+
+
 def test_extract_with_salting_matches_sql(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     src = Sources.load(spark, root)
