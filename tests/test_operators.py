@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from syncframe import schemas
@@ -105,6 +106,18 @@ def test_state_constraints(spark):
                           ("b", "duplicate_target_id"), ("e", "null_status")])
 
 
+def test_constraint_check_reports_one_line_per_rule(spark):
+    # 300 rows sharing one target id and a repeated key: the message names each
+    # broken rule once with its count and the smallest offending key.
+    cand = spark.createDataFrame([(f"k{i:03d}", 5, "synced") for i in range(300)] + [("k000", None, "synced")],
+                                 "sync_key string, target_id bigint, sync_status string")
+    state.check_constraints(cand.where(F.col("target_id").isNull()))
+    with pytest.raises(state.ConstraintViolation) as err:
+        state.check_constraints(cand)
+    assert str(err.value) == ("state constraints violated: duplicate_key x1 (e.g. k000), "
+                              "duplicate_target_id x300 (e.g. k000)")
+
+
 def test_custom_field_map(spark):
     doc = json.dumps({"_type": "Schema", "customField9": {"name": "Note"}, "customField10": {"name": "Note"},
                       "customField3": {"name": 5}, "customfield4": {"name": "X"}, "customField5": "plain",
