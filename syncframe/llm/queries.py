@@ -8,7 +8,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncframe.llm import merge_replay, packing, piece_counts, sequence_files
+from syncframe.llm import merge_replay, near_vectors, packing, piece_counts, sequence_files
 from syncframe.sources.workspace import new_run_dir
 
 #: How the texts of a rank file's vocabulary are split before merging.
@@ -48,3 +48,8 @@ def packed_windows(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes they decode to."""
     return merge_replay.digests(_table(spark, folder, "documents"), _vocabulary("byte_bpe_multi_50k.tiktoken"), SPLIT_PATTERN)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every embedding among those with a cosine of at least 0.9."""
+    return near_vectors.link(_table(spark, folder, "embeddings"))
