@@ -8,7 +8,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncframe.llm import merge_replay, near_vectors, packing, piece_counts, sequence_files
+from syncframe.llm import merge_replay, near_text, near_vectors, packing, piece_counts, sequence_files
 from syncframe.sources.workspace import new_run_dir
 
 #: How the texts of a rank file's vocabulary are split before merging.
@@ -53,3 +53,8 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and component of every embedding among those with a cosine of at least 0.9."""
     return near_vectors.link(_table(spark, folder, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of every document among those that share 85 % of their five-word shingles."""
+    return near_text.link(_table(spark, folder, "documents"))

@@ -1,18 +1,16 @@
 """Columnar text handling inside tasks: whole Arrow blocks of texts are cut into words at once.
 
-Nothing here loops over characters or words in Python; the loops that remain are
-over the distinct words of a block.
+Nothing here loops over characters, words or texts in Python.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -23,26 +21,7 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-
-
-@dataclass
-class Words:
-    """The words of a block of texts.
-
-    ``code`` numbers each word by its place in ``distinct``; the words of text i are
-    ``code[bounds[i]:bounds[i + 1]]``.
-    """
-
-    code: np.ndarray
-    distinct: pa.BinaryArray
-    bounds: np.ndarray
-
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, the same in every task."""
-        return hash_values(self.distinct)[self.code]
-
-    def text_of_word(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
+_OF_BYTE = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -81,25 +60,49 @@ def pieces(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa.BinaryA
     return found.indices.to_numpy(), found.dictionary
 
 
-def words(texts: pa.Array, lower: bool = False) -> Words:
-    """Cut texts into words, the runs of bytes other than ASCII white space."""
-    data, bounds = utf8(texts)
-    keep = ~_SPACE[data]
-    first = keep.copy()
-    first[1:] &= ~keep[:-1]
-    inner = bounds[bounds < len(data)]
-    first[inner] = keep[inner]
+def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word begins and ends, and the first word of each text.
+
+    Words are the runs of bytes other than ASCII white space.
+    """
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = ~_SPACE[data]
+    first, last = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
+    inner = bounds[(bounds > 0) & (bounds < len(data))]
+    joined = inner[inside[inner] & inside[inner + 1]]  # a word may not run on from one text into the next
+    first[joined] = last[joined] = True
     starts = np.flatnonzero(first)
-    word_bounds = np.searchsorted(starts, bounds)
-    gaps = np.flatnonzero(~keep)
-    code, distinct = pieces((lower_ascii(data) if lower else data)[keep], starts - np.searchsorted(gaps, starts))
-    return Words(code, distinct, word_bounds)
+    return starts, np.flatnonzero(last), np.searchsorted(starts, bounds)
 
 
-def hash_values(values: pa.Array) -> np.ndarray:
-    """XXH3 of each binary or string value."""
-    digest = xxhash.xxh3_64_intdigest
-    return np.fromiter((digest(v) for v in values.to_pylist()), np.uint64, len(values))
+@lru_cache(maxsize=1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full(size - 1, base))) for base in (_BASE, _BASE_INVERSE))
+
+
+def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the hash base and of its inverse."""
+    up, down = _powers(1 << max(21, (count - 1).bit_length()))
+    return up[:count], down[:count]
+
+
+def running_hash(values: np.ndarray) -> np.ndarray:
+    """Sums from which :func:`span_hashes` gets the hash of any span of the values."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers(len(values))[0], out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span, the same wherever the span stands."""
+    return mix((sums[ends] - sums[starts]) * powers(len(sums))[1][starts])
+
+
+def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word, the same in every task, and the first word of each text."""
+    data, bounds = utf8(texts)
+    starts, ends, first = word_spans(data, bounds)
+    return span_hashes(running_hash(_OF_BYTE[lower_ascii(data) if lower else data]), starts, ends), first
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -109,19 +112,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of every ``width`` consecutive values; windows that cross texts are the caller's to leave out."""
-    n = len(values)
-    if n < width:
-        return np.zeros(0, np.uint64)
-    if width <= 8:
-        total = values[: n - width + 1].copy()
-        for i in range(1, width):
-            total = total * _BASE + values[i : n - width + 1 + i]
-        return mix(total)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(values * np.cumprod(np.full(n, _BASE)), out=sums[1:])
-    return mix((sums[width:] - sums[:-width]) * np.cumprod(np.full(n - width + 1, _BASE_INVERSE)))
+def window_hashes(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of the ``width`` values from each of ``starts``."""
+    return span_hashes(running_hash(values), starts, starts + width)
 
 
 def windows_inside(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
