@@ -29,13 +29,16 @@ def join_split(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
     return joined.drop("left_wrapped", "right_wrapped", "right_key")
 
 
-def meet(rows: DataFrame, key: str, row_id: str, block: int) -> DataFrame:
-    """``rows`` dealt to cells; rows that are alone with their ``key`` are left out.
+def meet(rows: DataFrame, key: str, row_id: str, block: int, wanted: str = "true") -> DataFrame:
+    """``rows`` dealt to cells; those whose ``key`` has one ``row_id`` only are left out.
+
+    ``wanted`` is an aggregate that a key's rows must meet as well.
 
     Adds ``cell`` and ``side``: in a cell with sides 0 and 1 only rows of different
     sides are yet to be compared, in one with side 2 all are.
     """
-    shared = rows.groupBy(key).agg(F.count("*").alias("rows_of_key")).where("rows_of_key > 1")
+    found = rows.groupBy(key).agg(F.count("*").alias("rows_of_key"), (F.min(row_id) < F.max(row_id)).alias("several"), F.expr(wanted).alias("wanted"))
+    shared = found.where("several and wanted").drop("several", "wanted")
     blocks = F.ceil(F.col("rows_of_key") / block)
     dealt = (
         join_split(rows, shared, key)

@@ -8,7 +8,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncframe.llm import merge_replay, near_text, near_vectors, packing, piece_counts, sequence_files
+from syncframe.llm import language, merge_replay, near_lines, near_text, near_vectors, packing, piece_counts, quality_rules, sequence_files
 from syncframe.sources.workspace import new_run_dir
 
 #: How the texts of a rank file's vocabulary are split before merging.
@@ -58,3 +58,25 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Component of every document among those that share 85 % of their five-word shingles."""
     return near_text.link(_table(spark, folder, "documents"))
+
+
+def risk_controlled_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document and whether it passes the quality rules of its language."""
+    judged = quality_rules.judge(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return judged.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept", "failed_rules")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them and tested on the rest."""
+    docs = _table(spark, folder, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
+    model = language.fit(docs.where("not held_out"))
+    found = language.predict(docs.select("doc_id", "held_out", "text"), model)
+    return found.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of every document that repeat a line of an earlier one, but for an edit."""
+    docs = _table(spark, folder, "documents")
+    found = docs.select("doc_id").join(near_lines.repeated_lines(docs), "doc_id", "left")
+    numbers = F.coalesce("line_numbers", F.array().cast("array<long>"))
+    return found.select("doc_id", F.size(numbers).cast("long").alias("n_removed"), numbers.alias("line_numbers"))

@@ -21,7 +21,7 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_OF_BYTE = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
+OF_BYTE = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -102,7 +102,7 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     """A 64-bit hash of each word, the same in every task, and the first word of each text."""
     data, bounds = utf8(texts)
     starts, ends, first = word_spans(data, bounds)
-    return span_hashes(running_hash(_OF_BYTE[lower_ascii(data) if lower else data]), starts, ends), first
+    return span_hashes(running_hash(OF_BYTE[lower_ascii(data) if lower else data]), starts, ends), first
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -131,6 +131,7 @@ def derive(
     added: str,
     text: str = "text",
     drop: Iterable[str] = (),
+    size: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``docs`` with columns that ``make`` derives from blocks of rows.
 
@@ -144,7 +145,7 @@ def derive(
     names = [f.name for f in kept] + fields.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, text):
+        for block in blocks(batches, text, size):
             rows, made = make(block)
             old = [block.column(f.name) for f in kept]
             yield pa.RecordBatch.from_arrays([*(old if rows is None else (c.take(pa.array(rows)) for c in old)), *made], names)
