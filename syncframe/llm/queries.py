@@ -8,7 +8,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncframe.llm import language, merge_replay, near_lines, near_text, near_vectors, packing, piece_counts, quality_rules, sequence_files
+from syncframe.llm import language, merge_replay, near_lines, near_text, near_vectors, packing, piece_counts, quality_rules, sequence_files, shared_passages
 from syncframe.sources.workspace import new_run_dir
 
 #: How the texts of a rank file's vocabulary are split before merging.
@@ -80,3 +80,11 @@ def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     found = docs.select("doc_id").join(near_lines.repeated_lines(docs), "doc_id", "left")
     numbers = F.coalesce("line_numbers", F.array().cast("array<long>"))
     return found.select("doc_id", F.size(numbers).cast("long").alias("n_removed"), numbers.alias("line_numbers"))
+
+
+def documents_without_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document less the passages of 50 words that an earlier document has, as a digest of the words left."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    left = shared_passages.without_spans(docs, shared_passages.repeated_windows(docs))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[ \\t-\\r]+", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
