@@ -24,6 +24,8 @@ from syncframe.sources.workspace import new_run_dir, write_table
 BLOCK = 256
 #: Pairs that are compared side by side.
 PAIRS = 20_000
+#: Bits of the filter that keeps the text of other lines from being moved; its size is the same for any input.
+FILTER_BITS = 1 << 26
 _BYTES = 3 << 20
 
 
@@ -108,6 +110,16 @@ def within_edits(data: np.ndarray, a: np.ndarray, b: np.ndarray, edits: int) ->
     return close & (distance <= edits)
 
 
+def line_filter(lines: DataFrame) -> np.ndarray:
+    """A bit for each ``line_hash`` in ``lines``, which other lines may share, packed in FILTER_BITS bits."""
+    bit = F.pmod("line_hash", F.lit(FILTER_BITS))
+    packed = lines.groupBy(F.shiftright(bit, 3).alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, cast(pmod(line_hash, 8) as int))")).alias("bits"))
+    found = packed.toArrow()
+    held = np.zeros(FILTER_BITS // 8, np.uint8)
+    held[found.column("byte").to_numpy()] = found.column("bits").to_numpy()
+    return held
+
+
 def _long_lines(block: pa.RecordBatch, shortest: int):
     data, bounds = textblocks.utf8(block.column("text"))
     starts, ends, of_text, number = line_spans(data, bounds)
@@ -160,7 +172,10 @@ def close_lines(docs: DataFrame, edits: int = 1, shortest: int = 40) -> DataFram
     def lines(batches):
         for block in textblocks.blocks(batches, size=_BYTES):
             data, _, starts, ends, _, _, hashes = _long_lines(block, shortest)
-            hashes, first = np.unique(hashes, return_index=True)
+            bit = hashes & (FILTER_BITS - 1)
+            met_once = np.flatnonzero((held.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1)
+            hashes, first = np.unique(hashes[met_once], return_index=True)
+            first = met_once[first]
             raw = data.tobytes()
             yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array([raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())], pa.binary())], ["line_hash", "line"])
 
@@ -168,6 +183,7 @@ def close_lines(docs: DataFrame, edits: int = 1, shortest: int = 40) -> DataFram
     posted = texts.mapInArrow(post, "segment long, line_hash long, own boolean")
     met = meet(posted, "segment", "line_hash", BLOCK, wanted="max(own)").groupBy("cell", "line_hash").agg(F.max("own").alias("own"))
     met = write_table(met, new_run_dir(docs.sparkSession, "line-cells"))
+    held = docs.sparkSession.sparkContext.broadcast(line_filter(met))
     text = texts.mapInArrow(lines, "line_hash long, line binary").join(met.select("line_hash").distinct(), "line_hash", "left_semi")
     text = text.groupBy("line_hash").agg(F.first("line").alias("line"))
     cells = join_split(met, text, "line_hash").withColumn("size", F.octet_length("line"))
