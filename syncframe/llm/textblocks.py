@@ -38,6 +38,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
             stop = max(start + 1, int(np.searchsorted(ends, done + size, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()  # the worker lives on for other tasks
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -57,6 +57,9 @@ class Remembered:
     ``compute`` gives a list of numbers for each of the chunks it is handed.
     """
 
+    #: Chunks handed to ``compute`` at a time, which bounds the memory it needs.
+    AT_ONCE = 20_000
+
     def __init__(self, compute: Callable[[list[str]], Sequence[Sequence[int]]], limit: int = 1_500_000):
         self.compute, self.limit = compute, limit
         self._forget()
@@ -73,10 +76,12 @@ class Remembered:
         new = pc.is_null(place)
         chunks = distinct.filter(new)
         if len(chunks):
-            found = self.compute(chunks.cast(pa.string()).to_pylist())
-            size = np.fromiter(map(len, found), np.int32, len(found))
-            self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(found), np.uint32, int(size.sum())))
-            self.size = np.append(self.size, size)
+            flat, sizes = [self.flat], [self.size]
+            for start in range(0, len(chunks), self.AT_ONCE):
+                found = self.compute(chunks.slice(start, self.AT_ONCE).cast(pa.string()).to_pylist())
+                sizes.append(np.fromiter(map(len, found), np.int32, len(found)))
+                flat.append(np.fromiter(chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
+            self.flat, self.size = np.concatenate(flat), np.concatenate(sizes)
             place = pc.replace_with_mask(place, new, pa.array(np.arange(len(self.known), len(self.size)), pa.int32()))
             self.known = pa.concat_arrays([self.known, chunks])
         return place.to_numpy()
