@@ -87,7 +87,7 @@ def _send_one(send: SendFn, req) -> tuple:
         status, ctype, body = send(req.method, req.path, req.body, req.request_id)
         return (req.request_id, req.sync_key, req.kind, int(status), ctype, body, None)
     except Exception as exc:  # one failed request must not stop the others
-        return (req.request_id, req.sync_key, req.kind, None, None, None, f"{type(exc).__name__}: {exc}"[:2000])
+        return (req.request_id, req.sync_key, req.kind, None, None, None, f"{type(exc).__name__}: {exc}")
 
 
 def _sender(send: SendFn, in_flight: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:

@@ -155,7 +155,7 @@ def email_list_truncation(admins: DataFrame, emails: DataFrame, collation: str =
 
 
 def site_directory(sites: DataFrame, admins: DataFrame, emails: DataFrame,
-                   hot_key_rows: int = skew.HOT_KEY_ROWS, small_bytes: int = skew.SMALL_INPUT_BYTES,
+                   hot_parts: int | None = None,
                    use_external_name: bool = False, collation: str = BINARY) -> DataFrame:
     """Sites with their administrator's contact data and e-mail lists, keyed by the
     site code without trailing spaces (``match_code``).
@@ -180,7 +180,7 @@ def site_directory(sites: DataFrame, admins: DataFrame, emails: DataFrame,
         text.blank_if_null(F.col("province")).alias("province"),
         F.col("admin_id").alias("site_admin_id"),
     ).where(F.col("match_code").isNotNull())
-    hot = skew.hot_values(s, F.col("site_admin_id"), hot_key_rows, small_bytes=small_bytes)
+    hot = skew.hot_values(s, F.col("site_admin_id"), hot_parts)
     joined = skew.salted_left_join(s, admin_rows, F.col("site_admin_id"), "admin_id", hot)
     return joined.select(
         "match_code", "site_name", "street", "location", "postcode", "town", "province",
@@ -192,14 +192,14 @@ def site_directory(sites: DataFrame, admins: DataFrame, emails: DataFrame,
     )
 
 
-def jobs_with_links(job_side: DataFrame, links: DataFrame, hot_key_rows: int, small_bytes: int) -> DataFrame:
+def jobs_with_links(job_side: DataFrame, links: DataFrame, hot_parts: int | None = None) -> DataFrame:
     """``job_side ⟕ links`` on ``job_id``, safe when one job holds many links.
 
     Written as links ⋈ jobs (the links are the large side, salted for hot job ids,
     so only the few job rows are copied) plus the jobs without any link, found by
     an anti-join against the *distinct* linked job ids, which has no hot key left.
     """
-    hot = skew.hot_values(links, F.col("job_id"), hot_key_rows, small_bytes=small_bytes)
+    hot = skew.hot_values(links, F.col("job_id"), hot_parts)
     jobs_r = job_side.withColumnRenamed("job_id", "_job_id")
     with_links = skew.salted_left_join(links, jobs_r, F.col("job_id"), "_job_id", hot, how="inner").drop("_job_id")
     linked_ids = links.select("job_id").distinct()
@@ -223,8 +223,7 @@ def extract_projects(
     invoices: DataFrame,
     company: int = 1,
     with_description: bool = True,
-    hot_key_rows: int = skew.HOT_KEY_ROWS,
-    small_bytes: int = skew.SMALL_INPUT_BYTES,
+    hot_parts: int | None = None,
     use_external_name: bool = False,
     collation: str = BINARY,
 ) -> DataFrame:
@@ -239,10 +238,10 @@ def extract_projects(
     totals = invoice_totals(invoices)
     job_side = scoped.join(totals, "job_id", "left")
     links = job_sites.where(F.col("job_id").isNotNull()).select("job_id", F.col("site_code").alias("link_code"))
-    linked = jobs_with_links(job_side, links, hot_key_rows, small_bytes)
-    directory = site_directory(sites, admins, emails, hot_key_rows, small_bytes, use_external_name, collation)
+    linked = jobs_with_links(job_side, links, hot_parts)
+    directory = site_directory(sites, admins, emails, hot_parts, use_external_name, collation)
     link_key = F.rtrim(F.col("link_code"))
-    hot = skew.hot_values(job_sites, F.rtrim(F.col("site_code")), hot_key_rows, small_bytes=small_bytes)
+    hot = skew.hot_values(job_sites, F.rtrim(F.col("site_code")), hot_parts)
     rows = skew.salted_left_join(linked, directory, link_key, "match_code", hot)
     none = F.lit(" ")  # street of a row without a site: prefix '' + ' ' + street ''
     return rows.select(

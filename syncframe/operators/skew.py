@@ -2,12 +2,13 @@
 
 A key holding a third of a table would put a third of the join into one task.
 :func:`hot_values` finds such keys with one aggregate (partial aggregation, so
-the count itself is balanced): keys with more rows than one task should handle,
-the largest ``max_keys`` of them, so the list collected to the driver is bounded
-by construction.  :func:`salted_left_join`
-then spreads each hot key of the large side over ``buckets`` salts and copies
-the matching rows of the small side to every salt; other keys join as usual.
-AQE's skew-join splitting remains the second line of defence.
+the count itself is balanced).  A key is hot if it has more than one part in P of
+the rows, P being the number of shuffle partitions: more than an even share of a
+task.  No table has more than P such keys, so the list is bounded at any size.
+:func:`salted_left_join` then spreads each hot key of the large side over
+``buckets`` salts and copies the matching rows of the small side to every salt;
+rows without a key are spread as well, and other keys join as usual.  AQE's
+skew-join splitting remains the second line of defence.
 """
 
 from __future__ import annotations
@@ -15,61 +16,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is treated as hot (about one task's worth).
-HOT_KEY_ROWS = 1_000_000
-# At most this many hot keys are salted (the largest ones).
-MAX_HOT_KEYS = 64
-# Inputs whose files add up to less than this cannot overload one task, so no
-# hot-key search is run for them.
-SMALL_INPUT_BYTES = 64 * 1024 * 1024
 # Salts a hot key is spread over.
 SALT_BUCKETS = 32
 
 
-def input_bytes(df: DataFrame) -> int | None:
-    """Total size of the files ``df`` reads (file metadata only), or None if unknown."""
-    spark = df.sparkSession
-    try:
-        files = df.inputFiles()
-        jvm = spark._jvm
-        conf = spark._jsc.hadoopConfiguration()
-        total = 0
-        for f in files:
-            p = jvm.org.apache.hadoop.fs.Path(f)
-            total += p.getFileSystem(conf).getFileStatus(p).getLen()
-        return total if files else None
-    except Exception:
-        return None
+def _above_even_share(counted: DataFrame, parts: int | None) -> list:
+    """The values of ``_k`` whose ``_n`` is more than one part in ``parts`` of the sum."""
+    parts = parts or int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = counted.agg(F.sum("_n")).first()[0] or 0
+    return [r["_k"] for r in counted.where(F.col("_k").isNotNull() & (F.col("_n") * parts > total)).collect()]
 
 
-def hot_values(df: DataFrame, key: Column, min_rows: int = HOT_KEY_ROWS, max_keys: int = MAX_HOT_KEYS,
-               small_bytes: int = SMALL_INPUT_BYTES) -> list:
-    """The (at most ``max_keys``) largest values of ``key`` holding over ``min_rows`` rows of ``df``.
-
-    Inputs smaller than ``small_bytes`` on disk are not searched: their whole
-    table fits in one task, so no key can be hot.
-    """
-    size = input_bytes(df)
-    if size is not None and size < small_bytes:
-        return []
-    counted = df.select(key.alias("_k")).where(F.col("_k").isNotNull()).groupBy("_k").count()
-    rows = counted.where(F.col("count") > min_rows).orderBy(F.col("count").desc()).limit(max_keys).collect()
-    return [r["_k"] for r in rows]
+def hot_values(df: DataFrame, key: Column, parts: int | None = None) -> list:
+    """The values of ``key`` that hold more than one part in ``parts`` (default: the shuffle partitions) of ``df``."""
+    return _above_even_share(df.groupBy(key.alias("_k")).agg(F.count(F.lit(1)).alias("_n")), parts)
 
 
-def hot_products(left: DataFrame, left_key: str, right: DataFrame, right_key: str,
-                 min_pairs: int = HOT_KEY_ROWS, max_keys: int = MAX_HOT_KEYS) -> list:
-    """The (at most ``max_keys``) keys whose equi-join ``left ⋈ right`` yields over ``min_pairs`` rows.
+def hot_products(left: DataFrame, left_key: str, right: DataFrame, right_key: str, parts: int | None = None) -> list:
+    """The keys that yield more than one part in ``parts`` of the rows of the equi-join ``left ⋈ right``.
 
     A key with k rows on one side and m on the other produces k*m joined rows,
-    so a key can overload one task even when neither side alone is hot.  Both
-    counts are partial aggregations; only the largest products reach the driver.
+    so a key can overload one task even when neither side alone is hot.
     """
     lc = left.groupBy(F.col(left_key).alias("_k")).agg(F.count(F.lit(1)).alias("_l")).where(F.col("_k").isNotNull())
     rc = right.groupBy(F.col(right_key).alias("_k")).agg(F.count(F.lit(1)).alias("_r"))
-    prod = lc.join(rc, "_k").select("_k", (F.col("_l") * F.col("_r")).alias("_pairs"))
-    rows = prod.where(F.col("_pairs") > min_pairs).orderBy(F.col("_pairs").desc()).limit(max_keys).collect()
-    return [r["_k"] for r in rows]
+    return _above_even_share(lc.join(rc, "_k").select("_k", (F.col("_l") * F.col("_r")).alias("_n")), parts)
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: str, hot: list,
@@ -81,11 +52,9 @@ def salted_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_
     task is retried; any salt finds its match because hot right rows are copied
     to all salts.
     """
-    if not hot:
-        return left.join(right, left_key == right[right_key], how)
     hot_lit = [F.lit(v) for v in hot]
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    lsalt = F.when(left_key.isin(*hot_lit), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0))
+    lsalt = F.when(left_key.isNull() | left_key.isin(*hot_lit), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0))
     left_s = left.withColumn("_salt_l", lsalt.cast("int"))
     copies = F.when(F.col(right_key).isin(*hot_lit), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
         F.array(F.lit(0)))

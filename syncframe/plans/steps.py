@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncframe.functions import dates, text
-from syncframe.operators import changes, extract, skew, targets
+from syncframe.operators import changes, extract, targets
 from syncframe.plans.common import STANDARD, RunParams, Sources, deduped_of, extract_of, load_state
 from syncframe.sources.tables import read_table
 
@@ -33,8 +33,7 @@ def join_job_sites(spark: SparkSession, root: str, p: RunParams = STANDARD) -> D
     scoped = extract.filter_scope(_current(spark, root, ["doc_state", "job_year", "company_id"]), p.company)
     links = read_table(spark, root, "job_sites").where(F.col("job_id").isNotNull()).select(
         "job_id", F.col("site_code").alias("link_code"))
-    return extract.jobs_with_links(scoped.select("job_id"), links, skew.HOT_KEY_ROWS,
-                                   skew.SMALL_INPUT_BYTES).select(
+    return extract.jobs_with_links(scoped.select("job_id"), links).select(
         "job_id", F.col("link_code").alias("site_code"))
 
 

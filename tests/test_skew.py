@@ -16,13 +16,28 @@ def test_salted_left_join_equals_plain_join(spark):
     left = spark.createDataFrame([(i, "h") for i in range(200)] + [(1000, "a"), (1001, "x"), (1002, None)],
                                  "id int, k string")
     right = spark.createDataFrame([("h", 1), ("a", 2), ("b", 3)], "rk string, v int")
-    hot = skew.hot_values(left, F.col("k"), min_rows=50, small_bytes=0)
+    hot = skew.hot_values(left, F.col("k"), parts=4)
     assert hot == ["h"]
     salted = skew.salted_left_join(left, right, F.col("k"), "rk", hot, buckets=7)
     plain = left.join(right, F.col("k") == right["rk"], "left")
     assert sorted(rows(salted), key=repr) == sorted(rows(plain), key=repr)
 
 
+def test_rows_without_a_key_are_spread(spark):
+    left = spark.range(4000).select("id", F.lit(None).cast("string").alias("k"))
+    right = spark.createDataFrame([("a", 1)], "rk string, v int")
+    before = {c: spark.conf.get(c) for c in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:  # a shuffled join whose partitions stay as they are
+        for c, value in zip(before, ("false", "-1")):
+            spark.conf.set(c, value)
+        joined = skew.salted_left_join(left, right, F.col("k"), "rk", [])
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for c, value in before.items():
+            spark.conf.set(c, value)
+    assert sum(sizes) == 4000 and len(sizes) > 1 and max(sizes) < 3000
+
+
 def test_rekeyed_pairs_salted_by_product_equal_brute_force(spark):
     # Made-up key sides: job '7' has 6 old x 9 new keys (hot by product, neither side hot
     # alone), '8' one of each, '9' only old keys, a NULL job text, and a repeated old key.
@@ -31,7 +46,7 @@ def test_rekeyed_pairs_salted_by_product_equal_brute_force(spark):
     new_rows = [(f"7-n{i}", 7, "7") for i in range(9)] + [("8-b", 8, "8"), ("x-1", None, None)]
     old = spark.createDataFrame(old_rows, "old_key string, old_target_id long, old_job_text string")
     new = spark.createDataFrame(new_rows, "new_key string, job_id long, job_text string")
-    hot = skew.hot_products(new, "job_text", old, "old_job_text", min_pairs=10)
+    hot = skew.hot_products(new, "job_text", old, "old_job_text", parts=4)
     assert hot == ["7"]
     got = sorted(rows(audit.rekeyed_jobs(old, new, hot, buckets=4)), key=repr)
     want = sorted([(j, ok, nk, t) for nk, j, jt in new_rows for ok, t, ojt in old_rows
@@ -44,11 +59,10 @@ def test_rekeyed_pairs_salted_by_product_equal_brute_force(spark):
 def test_extract_with_salting_matches_sql(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     src = Sources.load(spark, root)
-    hot = skew.hot_values(src.job_sites, F.rtrim(F.col("site_code")), 10, small_bytes=0)
+    hot = skew.hot_values(src.job_sites, F.rtrim(F.col("site_code")), 1000)
     assert hot, "the test tables have hot site codes"
-    assert skew.hot_values(src.job_sites, F.rtrim(F.col("site_code")), 10) == [], "small inputs are not searched"
-    assert skew.hot_values(src.job_sites, F.col("job_id"), 3, small_bytes=0), "some jobs have several links"
+    assert skew.hot_values(src.job_sites, F.col("job_id"), 3000), "some jobs have several links"
     got = spark_rows(extract.extract_projects(src.jobs, src.job_sites, src.sites, src.admins, src.emails,
-                                              src.invoices, hot_key_rows=3, small_bytes=0))
+                                              src.invoices, hot_parts=3000))
     want = duck_rows(root, ORACLES["extract_projects"])
     assert got == want, diff(got, want)
