@@ -47,11 +47,14 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("--run-ts", help="time stamped on state changes (default: now, UTC)")
     ap.add_argument("--parallelism", type=int, default=8, help="concurrent delivery partitions")
     ap.add_argument("--in-flight", type=int, default=1, help="requests in flight per delivery partition")
+    ap.add_argument("--retry", action="store_true", help="plan keys again whose last delivery failed")
+    ap.add_argument("--no-templates", action="store_true", help="send no standard tasks for new projects")
     args = ap.parse_args(argv)
 
     now = RunParams.now(company=args.company, schema_id=args.schema_id)
     params = RunParams(as_of=args.as_of or now.as_of, run_ts=args.run_ts or now.run_ts,
-                       company=args.company, schema_id=args.schema_id)
+                       company=args.company, schema_id=args.schema_id, retry=args.retry,
+                       templates=not args.no_templates)
     spark = SparkSession.builder.appName("syncframe").getOrCreate()
     result = SyncJob(spark, args.source, args.state, args.run, params, state_seed=args.state_seed,
                      send=_load_sender(args.sender), parallelism=args.parallelism,

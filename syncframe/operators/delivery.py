@@ -3,13 +3,18 @@
 Requests are built as a table and written before anything is sent.  Delivery is
 the only step where rows leave the JVM: each partition hands its requests to a
 caller-supplied send function and yields one reply row per request.  The replies
-are written once and read back, so later actions never re-send.  Every request
-carries a deterministic id, so a retried task (at-least-once delivery) can be
-de-duplicated by the receiver.
+are written once and read back, so later actions never re-send.
+
+Spark runs a task again when its executor is lost, and a stopped run is started
+again, so any request may be sent twice.  Patches can be repeated.  Before a project
+or task is created, the tracker is asked for it, and what an earlier attempt made is
+used instead of made again.  A repeated relation is refused by the tracker.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -18,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncframe.functions.dates import utc_wall_clock
-from syncframe.operators.targets import PROJECTS_PATH, ROUTE_ADOPT, ROUTE_CREATE, ROUTE_UPDATE
+from syncframe.operators.targets import (CREATE_ONLY, PROJECTS_PATH, ROUTE_ADOPT, ROUTE_CREATE, ROUTE_UPDATE,
+                                         lookup_path, task_lookup_path)
 
 # Request kinds, as logged with the replies.
 KIND_CREATE = "create"
@@ -71,10 +77,11 @@ def patch_requests(routes: DataFrame, update_bodies: DataFrame) -> DataFrame:
     )
 
 
-REPLY_COLUMNS = ["request_id", "sync_key", "kind", "http_status", "content_type", "body", "transport_error"]
+REPLY_COLUMNS = ["request_id", "sync_key", "kind", "http_status", "content_type", "body", "transport_error",
+                 "received_at"]
 REPLY_SCHEMA = (
     "request_id string, sync_key string, kind string, http_status int, content_type string, body string, "
-    "transport_error string"
+    "transport_error string, received_at timestamp_ntz"
 )
 
 # A send function takes (method, path, body, request_id) and returns
@@ -82,12 +89,40 @@ REPLY_SCHEMA = (
 SendFn = Callable[[str, str, str, str], tuple[int, str, str]]
 
 
+class LookupFailed(RuntimeError):
+    """The tracker did not say whether a project or task exists, so it was not created."""
+
+
+def _made_before(send: SendFn, req) -> dict | None:
+    """What the tracker holds already of the project or task that ``req`` creates."""
+    status, _, body = send("GET", req.lookup, None, f"{KIND_LOOKUP}-{req.request_id}")
+    if not 200 <= int(status) < 300:
+        raise LookupFailed(f"HTTP {status}")
+    found = json.loads(body)["_embedded"]["elements"]
+    if req.kind == KIND_TASK:  # the search finds longer subjects as well
+        subject = json.loads(req.body)["subject"]
+        found = [e for e in found if e.get("subject") == subject]
+    return found[0] if found else None
+
+
+def _exchange(send: SendFn, req) -> tuple[int, str, str]:
+    """Send ``req``; a project that exists is brought up to date, a task that exists is left as it is."""
+    known = _made_before(send, req) if req.lookup else None
+    if known is None:
+        return send(req.method, req.path, req.body, req.request_id)
+    if req.kind == KIND_TASK:
+        return 200, "application/json", json.dumps(known)
+    body = {k: v for k, v in json.loads(req.body).items() if k not in CREATE_ONLY}
+    return send("PATCH", f"{req.path}/{known['id']}", json.dumps(body), req.request_id)
+
+
 def _send_one(send: SendFn, req) -> tuple:
     try:
-        status, ctype, body = send(req.method, req.path, req.body, req.request_id)
-        return (req.request_id, req.sync_key, req.kind, int(status), ctype, body, None)
+        status, ctype, body = _exchange(send, req)
+        reply = (int(status), ctype, body, None)
     except Exception as exc:  # one failed request must not stop the others
-        return (req.request_id, req.sync_key, req.kind, None, None, None, f"{type(exc).__name__}: {exc}")
+        reply = (None, None, None, f"{type(exc).__name__}: {exc}")
+    return (req.request_id, req.sync_key, req.kind, *reply, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
 
 
 def _sender(send: SendFn, in_flight: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -100,7 +135,8 @@ def _sender(send: SendFn, in_flight: int) -> Callable[[Iterator[pd.DataFrame]],
                     out = [_send_one(send, r) for r in reqs]
                 else:
                     out = list(pool.map(lambda r: _send_one(send, r), reqs))
-                yield pd.DataFrame(out, columns=REPLY_COLUMNS).astype({"http_status": "Int32"})
+                yield pd.DataFrame(out, columns=REPLY_COLUMNS).astype(
+                    {"http_status": "Int32", "received_at": "datetime64[us]"})
         finally:
             if pool is not None:
                 pool.shutdown()
@@ -108,19 +144,26 @@ def _sender(send: SendFn, in_flight: int) -> Callable[[Iterator[pd.DataFrame]],
 
 
 def deliver_requests(requests: DataFrame, send: SendFn, parallelism: int, in_flight: int = 1) -> DataFrame:
-    """Send every request once through ``send`` and return one reply row per request.
+    """Send every request through ``send`` and return one reply row per request.
+
+    Each project and task is looked up just before it is created, so that a task
+    that Spark repeats creates nothing twice.  Two copies of a task at the same time
+    would defeat that, so speculative execution is refused.
 
     ``parallelism`` partitions (hashed by key) times ``in_flight`` requests per
     partition bound the concurrent load on the tracker; requests of one key stay
-    in one partition.  Replies carry ``received_at`` = the time the batch was
-    processed.  The caller must write the result before using it (see
+    in one partition.  ``received_at`` is the UTC time of each reply.  The caller must write the result before using it (see
     ``SyncJob``), so that it is computed, and sent, once.
     """
+    if requests.sparkSession.sparkContext.getConf().get("spark.speculation", "false").lower() == "true":
+        raise RuntimeError("turn spark.speculation off to deliver requests: it runs tasks twice at the same time")
+    lookup = F.when(
+        (F.col("kind") == KIND_CREATE) & (F.col("path") == PROJECTS_PATH), lookup_path(F.col("sync_key"))
+    ).when(F.col("kind") == KIND_TASK, task_lookup_path(F.col("path"), F.get_json_object("body", "$.subject")))
     parts = requests.repartition(parallelism, "sync_key")
-    replies = parts.select("request_id", "sync_key", "kind", "method", "path", "body").mapInPandas(
+    return parts.select("request_id", "sync_key", "kind", "method", "path", "body", lookup.alias("lookup")).mapInPandas(
         _sender(send, in_flight), REPLY_SCHEMA
     )
-    return replies.withColumn("received_at", F.localtimestamp())
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:

@@ -157,6 +157,10 @@ def update_body(keys: dict[str, str]) -> Column:
     )
 
 
+# Members that only a create body has; an update leaves them alone.
+CREATE_ONLY = ["identifier", "name", "description", "public"]
+
+
 def create_body(keys: dict[str, str]) -> Column:
     """Create body: identifier, name, description, public, then the patch members."""
     return F.to_json(
@@ -247,6 +251,12 @@ def lookup_path(key: Column) -> Column:
     return F.concat(F.lit(PROJECTS_PATH + "?filters="), jsontext.percent_encode(filt))
 
 
+def task_lookup_path(tasks_path: Column, subject: Column) -> Column:
+    """Tracker path that searches a project's tasks by subject, percent-encoded."""
+    filt = F.concat(F.lit('[{"subject": {"operator": "~", "values": ['), jsontext.json_string(subject), F.lit("]}}]"))
+    return F.concat(tasks_path, F.lit("?filters="), jsontext.percent_encode(filt))
+
+
 def lookup_requests(plan: DataFrame) -> DataFrame:
     """Lookup paths for planned creates, when no tracker snapshot is at hand."""
     return plan.where(F.col("action") == CREATE).select("sync_key", lookup_path(F.col("sync_key")).alias("path"))

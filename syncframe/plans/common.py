@@ -18,7 +18,9 @@ class RunParams:
 
     ``as_of`` decides which open jobs have not started yet, ``run_ts`` stamps state
     changes.  Both are explicit so that a rerun reproduces the same output; the
-    defaults are the fixed values of the reproducible standard run.
+    defaults are the fixed values of the reproducible standard run.  ``retry`` plans
+    keys again whose last delivery failed; ``templates`` sends the standard tasks of
+    new projects.
     """
 
     as_of: str = "2026-07-01 00:00:00"
@@ -27,6 +29,8 @@ class RunParams:
     schema_id: int = 6
     min_date: str = "2024-01-01"
     max_attempts: int = 3
+    retry: bool = False
+    templates: bool = True
 
     @staticmethod
     def now(**overrides) -> "RunParams":

@@ -17,7 +17,7 @@ from syncframe.operators import audit, changes, delivery, extract, metrics, skew
 from syncframe.plans.common import STANDARD, RunParams, Sources, deduped_of, extract_of, keyed_records_of, load_state, plan_of
 from syncframe.sources.tables import read_table
 from syncframe.sources.versioned import VersionedTable
-from syncframe.sources.workspace import new_run_dir, read_written, work_root, write_table
+from syncframe.sources.workspace import new_run_dir, work_root, write_table
 
 
 def _written(spark: SparkSession, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
@@ -96,12 +96,18 @@ def _plan(spark: SparkSession, root: str, p: RunParams) -> DataFrame:
     return plan_of(Sources.load(spark, root), load_state(spark, root), p.company)
 
 
+def _plan_table(spark: SparkSession, root: str, p: RunParams, st: DataFrame | None = None) -> DataFrame:
+    """The plan written as a table, for jobs that use it in several steps."""
+    st = load_state(spark, root) if st is None else st
+    return _written(spark, "plan", plan_of(Sources.load(spark, root), st, p.company))
+
+
 def plan_sync(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
     """The sync plan: each key classified create / update / unchanged / skip_closed / reject.
 
     The full plan (with each key's record) is written as a table for later steps.
     """
-    return _written(spark, "plan", _plan(spark, root, p)).select(*changes.PLAN_COLUMNS)
+    return _plan_table(spark, root, p).select(*changes.PLAN_COLUMNS)
 
 
 def status_summary(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
@@ -126,7 +132,7 @@ def state_init(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataF
 
 
 def _merged_state(spark: SparkSession, root: str, p: RunParams, st: DataFrame) -> DataFrame:
-    plan = plan_of(Sources.load(spark, root), st, p.company)
+    plan = _plan_table(spark, root, p, st)
     return state.merge_changes(st, changes.detect_change(plan, st, p.run_ts), changes.state_init(plan, p.run_ts))
 
 
@@ -237,14 +243,13 @@ def target_lookup(spark: SparkSession, root: str, p: RunParams = STANDARD) -> Da
     return targets.target_lookup(_plan(spark, root, p), read_table(spark, root, "targets"))
 
 
-def _routes(spark: SparkSession, root: str, p: RunParams, plan: DataFrame | None = None) -> DataFrame:
-    plan = _plan(spark, root, p) if plan is None else plan
+def _routes(spark: SparkSession, root: str, plan: DataFrame) -> DataFrame:
     return targets.create_or_adopt(plan, targets.target_lookup(plan, read_table(spark, root, "targets")))
 
 
 def create_or_adopt(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
     """Route of every planned create or update: create, adopt or update."""
-    return _routes(spark, root, p)
+    return _routes(spark, root, _plan_table(spark, root, p))
 
 
 def lookup_requests(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
@@ -270,15 +275,15 @@ _REQUEST_COLUMNS = ["request_id", "sync_key", "phase", "method", "path", "body"]
 
 def target_create(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
     """Create requests of keys routed ``create``, written before any sending."""
-    plan = _plan(spark, root, p)
-    reqs = delivery.create_requests(_routes(spark, root, p, plan), _bodies(spark, root, p, True, plan))
+    plan = _plan_table(spark, root, p)
+    reqs = delivery.create_requests(_routes(spark, root, plan), _bodies(spark, root, p, True, plan))
     return _written(spark, "create_requests", reqs).select(*_REQUEST_COLUMNS)
 
 
 def target_patch(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
     """Patch requests of keys routed ``adopt`` or ``update``, written before any sending."""
-    plan = _plan(spark, root, p)
-    reqs = delivery.patch_requests(_routes(spark, root, p, plan), _bodies(spark, root, p, False, plan))
+    plan = _plan_table(spark, root, p)
+    reqs = delivery.patch_requests(_routes(spark, root, plan), _bodies(spark, root, p, False, plan))
     return _written(spark, "patch_requests", reqs).select(*_REQUEST_COLUMNS)
 
 
@@ -333,9 +338,8 @@ def template_milestone(spark: SparkSession, root: str, p: RunParams = STANDARD)
 
 
 def _routed_outcomes(spark: SparkSession, root: str, p: RunParams) -> tuple[DataFrame, DataFrame]:
-    plan = _plan(spark, root, p)
-    routes = targets.create_or_adopt(plan, targets.target_lookup(plan, read_table(spark, root, "targets")))
-    return plan, metrics.operation_outcomes(routes, _outcomes(spark, root))
+    plan = _plan_table(spark, root, p)
+    return plan, metrics.operation_outcomes(_routes(spark, root, plan), _outcomes(spark, root))
 
 
 def run_stats(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
@@ -405,15 +409,11 @@ def user_payload(spark: SparkSession, root: str, password: str, schema_id: int =
 
 def state_constraints(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
     """Constraint violations of the candidate state, before sending or committing."""
-    src = Sources.load(spark, root)
     st = load_state(spark, root)
-    deduped = deduped_of(src, p.company)
-    plan = changes.plan_sync(deduped, st)
-    routes = targets.create_or_adopt(plan, targets.target_lookup(plan, read_table(spark, root, "targets")))
-    new = changes.new_open_records(deduped, st).join(
-        routes.where(F.col("route") == targets.ROUTE_ADOPT).select("sync_key", F.col("target_id").alias("_adopt")),
-        "sync_key", "left",
-    )
+    plan = _plan_table(spark, root, p, st)
+    adopted = _routes(spark, root, plan).where(F.col("route") == targets.ROUTE_ADOPT)
+    new = changes.new_open_records(plan, st).join(
+        adopted.select("sync_key", F.col("target_id").alias("_adopt")), "sync_key", "left")
     candidate = st.select("sync_key", "target_id", "sync_status").unionByName(
         state.candidate_first_rows(new, F.col("_adopt"))
     )
@@ -423,21 +423,21 @@ def state_constraints(spark: SparkSession, root: str, p: RunParams = STANDARD) -
 # ---------------------------------------------------------------- whole run
 
 def full_sync(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
-    """A complete sync run without a tracker connection (dry run).
+    """A complete sync run against the tracker's project table.
 
-    Writes the plan, rejects, operations and requests under a fresh run folder and
-    returns the project requests (one per key to create, adopt or update).  The
-    state is left as it was; :class:`~syncframe.plans.sync_job.SyncJob` with a send
-    function delivers the requests and commits the new state.
+    Plans, writes and applies the requests, folds their outcomes into a new version of
+    the state and adds the run's statistics, all under a fresh run folder; the source
+    tables stay as they are.  Returns the project requests, one per key that was
+    created, adopted or updated.
     """
     from syncframe.plans.sync_job import SyncJob, request_view
 
     run_root = new_run_dir(spark, "sync")
-    job = SyncJob(spark, root, f"{run_root}/state", f"{run_root}/run", p,
-                  state_seed=f"{root.rstrip('/')}/sync_state.parquet")
-    result = job.run()
-    routes = read_written(spark, f"{run_root}/run/routes")
-    return request_view(result.requests, routes)
+    root = root.rstrip("/")
+    projects = VersionedTable(spark, f"{run_root}/projects", schemas.TARGETS, seed_path=f"{root}/targets.parquet")
+    result = SyncJob(spark, root, f"{run_root}/state", f"{run_root}/run", p,
+                     state_seed=f"{root}/sync_state.parquet", projects=projects).run()
+    return request_view(result.requests, result.routes)
 
 
 # ---------------------------------------------------------------- streaming

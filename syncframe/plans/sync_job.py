@@ -9,17 +9,17 @@ step reads it, so a retried action never recomputes or re-sends):
 3. resolve the tracker's custom-field keys (a missing field fails the run before
    anything is sent), route creates to adopt/update via the tracker snapshot and
    write ``requests``;
-4. with a send function: deliver creates and adoptions (phase 1), then updates
-   (phase 2), then template tasks (3) and their links (4), writing each phase's
-   replies once;
-5. fold the latest create/patch outcome of every key into the working state,
+4. check the constraints of the state as it will be, adopted projects included;
+5. deliver creates and adoptions (phase 1), then updates (phase 2), then template
+   tasks (3) and their links (4), writing each phase's replies once;
+6. fold the latest create/patch outcome of every key into the working state,
    check the state constraints and commit it as one new complete version;
-6. append the run statistics.
+7. add the run's statistics to those of earlier runs.
 
-A restarted run with the same run folder reuses every finished step.  If phase
-1 was started but its replies were not written, the restart first looks the
-planned creates up again, so projects created by the interrupted attempt are
-adopted instead of created twice.
+A restarted run with the same run folder reuses every finished step and does the
+interrupted one again.  Each attempt writes to a folder of its own.  A phase that is
+sent again creates nothing twice, because delivery looks up each project and task
+before it creates it; such projects count as created and get their template tasks.
 """
 
 from __future__ import annotations
@@ -31,10 +31,11 @@ from pyspark.sql import functions as F
 
 from syncframe import schemas
 from syncframe.operators import changes, delivery, metrics, state, targets, templates
+from syncframe.operators.target_table import apply_to_target_table, project_id
 from syncframe.plans.common import STANDARD, RunParams, Sources, deduped_of
 from syncframe.sources.tables import read_optional_table, read_table
 from syncframe.sources.versioned import VersionedTable
-from syncframe.sources.workspace import path_exists, read_written, write_table
+from syncframe.sources.workspace import completed_attempt, path_exists, read_written, write_attempt
 
 
 class MissingFieldsError(RuntimeError):
@@ -45,6 +46,7 @@ class MissingFieldsError(RuntimeError):
 class SyncResult:
     plan: DataFrame
     rejects: DataFrame
+    routes: DataFrame
     requests: DataFrame
     replies: DataFrame | None
     state: DataFrame
@@ -60,10 +62,12 @@ class SyncJob:
     """A sync run over ``source_root`` keeping its state in ``state_root``.
 
     ``state_seed`` is the state table read before the first commit (for example
-    the table an earlier system left).  ``send`` is the caller's function that
-    talks to the tracker; without it the run stops after writing the requests
-    (a dry run) and leaves the state as it was.  Delivery runs ``parallelism``
-    partitions with up to ``in_flight`` requests each.
+    the table an earlier system left).  The requests go to one of two places:
+    ``send``, the caller's function that talks to the tracker, in ``parallelism``
+    partitions with up to ``in_flight`` requests each; or ``projects``, a versioned
+    table that holds the tracker's projects.  With neither, the run stops after
+    writing the requests (a dry run) and leaves the state as it was.  ``jobs``
+    replaces the job exports of ``source_root``, for runs over some of the jobs.
     """
 
     def __init__(
@@ -78,7 +82,11 @@ class SyncJob:
         parallelism: int = 8,
         use_target_snapshot: bool = True,
         in_flight: int = 1,
+        projects: VersionedTable | None = None,
+        jobs: DataFrame | None = None,
     ):
+        if send is not None and projects is not None:
+            raise ValueError("give either send or projects, not both")
         self.spark = spark
         self.source_root = source_root.rstrip("/")
         self.run_root = run_root.rstrip("/")
@@ -87,43 +95,36 @@ class SyncJob:
         self.parallelism = parallelism
         self.in_flight = in_flight
         self.use_target_snapshot = use_target_snapshot
+        self.projects = projects
+        self.jobs = jobs
         self.state_table = VersionedTable(spark, state_root, schemas.STATE, seed_path=state_seed)
+        self.stats_table = VersionedTable(spark, f"{state_root.rstrip('/')}/run_stats", schemas.RUN_STATS)
 
     # -- helpers --------------------------------------------------------------
 
-    def _done(self, name: str) -> bool:
-        return path_exists(self.spark, f"{self.run_root}/{name}/_schema.json")
-
     def _table(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
         """The run's table ``name``: read back if already written, else built and written."""
-        path = f"{self.run_root}/{name}"
-        if self._done(name):
+        path = completed_attempt(self.spark, f"{self.run_root}/{name}")
+        if path:
             return read_written(self.spark, path)
-        return write_table(build(), path, partition_by)
-
-    def _marker(self, name: str) -> None:
-        path = f"{self.run_root}/_started_{name}"
-        if not path_exists(self.spark, path):
-            self.spark.createDataFrame([(name,)], "step string").write.mode("errorifexists").parquet(path)
+        return write_attempt(build(), f"{self.run_root}/{name}", partition_by)
 
-    def _started(self, name: str) -> bool:
-        return path_exists(self.spark, f"{self.run_root}/_started_{name}")
+    def _base(self):
+        """The versions of the state and project tables this run starts from, fixed when it first starts."""
+        return self._table("base", lambda: self.spark.createDataFrame(
+            [(self.state_table.latest_version(), self.projects.latest_version() if self.projects else 0)],
+            "state long, projects long")).first()
 
     # -- steps ----------------------------------------------------------------
 
-    def base_version(self) -> int:
-        """The state version this run starts from, fixed when the run first starts."""
-        base = self._table("base", lambda: self.spark.createDataFrame(
-            [(self.state_table.latest_version(),)], "version long"))
-        return int(base.first()[0])
-
-    def prior_state(self) -> DataFrame:
-        return self.state_table.read(self.base_version())
+    def plan(self, prior: DataFrame) -> DataFrame:
+        def build() -> DataFrame:
+            src = Sources.load(self.spark, self.source_root)
+            if self.jobs is not None:
+                src.jobs = self._table("jobs", lambda: self.jobs)
+            return changes.plan_sync(deduped_of(src, self.p.company), prior, retry=self.p.retry)
 
-    def plan(self) -> DataFrame:
-        src = Sources.load(self.spark, self.source_root)
-        prior = self.prior_state()
-        return self._table("plan", lambda: changes.plan_sync(deduped_of(src, self.p.company), prior))
+        return self._table("plan", build)
 
     def field_keys(self) -> dict[str, str]:
         schemas_df = read_optional_table(self.spark, self.source_root, "field_schemas")
@@ -133,108 +134,107 @@ class SyncJob:
             raise MissingFieldsError(f"schema {self.p.schema_id} lacks custom fields: {', '.join(missing)}")
         return keys
 
-    def _lookup(self, plan: DataFrame) -> DataFrame:
+    def _lookup(self, plan: DataFrame, projects: DataFrame | None) -> DataFrame:
+        if projects is not None:
+            return targets.target_lookup(plan, projects)
         if self.use_target_snapshot and path_exists(self.spark, f"{self.source_root}/targets.parquet"):
             return targets.target_lookup(plan, read_table(self.spark, self.source_root, "targets"))
         if self.send is None:
             return targets.needs_lookup(plan).select(
                 "sync_key", F.lit(None).cast("bigint").alias("found_id"), F.lit(0).cast("bigint").alias("hits")
             )
-        return self._lookup_remote(targets.needs_lookup(plan), "lookups")
+        return self._lookup_remote(targets.needs_lookup(plan))
 
-    def _lookup_remote(self, keys: DataFrame, name: str) -> DataFrame:
+    def _lookup_remote(self, keys: DataFrame) -> DataFrame:
         """Ask the tracker for existing projects of ``keys`` (one GET per key)."""
-        reqs = self._table(f"{name}_requests", lambda: targets.lookup_requests(
-            keys.select("sync_key", F.lit(changes.CREATE).alias("action"))
-        ).select(
+        reqs = self._table("lookup_requests", lambda: keys.select(
             delivery.request_id(delivery.KIND_LOOKUP, F.col("sync_key")).alias("request_id"),
-            "sync_key", F.lit(delivery.KIND_LOOKUP).alias("kind"), F.lit(0).alias("phase"),
-            F.lit("GET").alias("method"), "path", F.lit(None).cast("string").alias("body"),
+            "sync_key", F.lit(delivery.KIND_LOOKUP).alias("kind"), F.lit(0).alias("phase"), F.lit("GET").alias("method"),
+            targets.lookup_path(F.col("sync_key")).alias("path"), F.lit(None).cast("string").alias("body"),
         ))
-        replies = self._table(name, lambda: delivery.deliver_requests(
+        replies = self._table("lookups", lambda: delivery.deliver_requests(
             reqs, self.send, self.parallelism, self.in_flight))
         found = delivery.decode_responses(replies).where(F.col("ok") & F.col("target_id").isNotNull())
         return found.groupBy("sync_key").agg(
             F.min("target_id").alias("found_id"), F.count(F.lit(1)).cast("bigint").alias("hits")
         )
 
-    def requests(self, plan: DataFrame, keys: dict[str, str]) -> tuple[DataFrame, DataFrame]:
-        routes = self._table("routes", lambda: targets.create_or_adopt(plan, self._lookup(plan)))
-        mapped = targets.planned_targets(plan, self.p.as_of)
-
-        def build() -> DataFrame:
-            creates = delivery.create_requests(routes, targets.payloads(mapped, keys, create=True))
-            patches = delivery.patch_requests(routes, targets.payloads(mapped, keys, create=False))
-            return creates.unionByName(patches)
-
-        return routes, self._table("requests", build)
-
-    def _resume_creates(self, reqs: DataFrame, keys: dict[str, str], plan: DataFrame) -> DataFrame:
-        """Phase-1 requests of a restarted run: creates already done become adoptions."""
-        creates = reqs.where(F.col("kind") == delivery.KIND_CREATE)
-        found = self._lookup_remote(creates.select("sync_key"), "resume_lookups")
-        routes = creates.select("sync_key", F.lit(changes.CREATE).alias("action"),
-                                F.lit(None).cast("bigint").alias("target_id"))
-        adopted = targets.create_or_adopt(routes, found).where(F.col("route") == targets.ROUTE_ADOPT)
-        mapped = targets.planned_targets(plan, self.p.as_of)
-        patches = delivery.patch_requests(adopted, targets.payloads(mapped, keys, create=False))
-        still_new = creates.join(adopted.select("sync_key"), "sync_key", "left_anti")
-        others = reqs.where((F.col("kind") != delivery.KIND_CREATE) & (F.col("phase") == delivery.PHASE_CREATE))
-        return still_new.unionByName(patches).unionByName(others)
-
-    def deliver(self, reqs: DataFrame, keys: dict[str, str], plan: DataFrame) -> DataFrame:
-        """Send phases 1-4 in order; each phase's replies are written once."""
-        def phase(n: int, build_requests) -> DataFrame:
-            name = f"replies_phase{n}"
-            if self._done(name):
-                return read_written(self.spark, f"{self.run_root}/{name}")
-            batch = build_requests()
-            self._marker(name)
-            return write_table(delivery.deliver_requests(batch, self.send, self.parallelism, self.in_flight),
-                               f"{self.run_root}/{name}")
-
-        def phase1() -> DataFrame:
-            first = reqs.where(F.col("phase") == delivery.PHASE_CREATE)
-            return self._resume_creates(first, keys, plan) if self._started("replies_phase1") else first
-
-        r1 = phase(1, phase1)
-        r2 = phase(2, lambda: reqs.where(F.col("phase") == delivery.PHASE_UPDATE))
-        decoded12 = delivery.decode_responses(r1.unionByName(r2))
-        task_reqs = self._table("task_requests", lambda: templates.template_task_requests(decoded12))
-        r3 = phase(3, lambda: task_reqs)
-        link_reqs = self._table("link_requests", lambda: templates.template_link_requests(
-            delivery.decode_responses(r3), task_reqs))
-        r4 = phase(4, lambda: link_reqs)
-        return r1.unionByName(r2).unionByName(r3).unionByName(r4)
+    def requests(self, mapped: DataFrame, routes: DataFrame, keys: dict[str, str]) -> DataFrame:
+        return self._table("requests", lambda: delivery.create_requests(
+            routes, targets.payloads(mapped, keys, create=True)
+        ).unionByName(delivery.patch_requests(routes, targets.payloads(mapped, keys, create=False))))
+
+    def deliver(self, reqs: DataFrame) -> DataFrame:
+        """Send the phases in order; each phase's replies are written once."""
+        def phase(n: int, batch: DataFrame) -> DataFrame:
+            return self._table(f"replies_phase{n}", lambda: delivery.deliver_requests(
+                batch, self.send, self.parallelism, self.in_flight))
+
+        replies = phase(1, reqs.where(F.col("phase") == delivery.PHASE_CREATE)).unionByName(
+            phase(2, reqs.where(F.col("phase") == delivery.PHASE_UPDATE)))
+        if not self.p.templates:
+            return replies
+        tasks = self._table("task_requests", lambda: templates.template_task_requests(
+            delivery.decode_responses(replies)))
+        made = phase(3, tasks)
+        links = self._table("link_requests", lambda: templates.template_link_requests(
+            delivery.decode_responses(made), tasks))
+        return replies.unionByName(made).unionByName(phase(4, links))
+
+    def apply(self, mapped: DataFrame, routes: DataFrame, before: DataFrame, version: int) -> DataFrame:
+        """Apply the requests to the project table and return their outcomes.
+
+        The requests for template tasks and links are written for whoever keeps the tasks.
+        """
+        after, outcomes = apply_to_target_table(before, routes, mapped, self.p.run_ts)
+        outcomes = self._table("outcomes", lambda: outcomes)
+        self.projects.commit(after, version=version)
+        if self.p.templates:
+            tasks = self._table("task_requests", lambda: templates.template_task_requests(outcomes))
+            made = tasks.select("request_id", F.lit(True).alias("ok"), project_id(F.col("request_id")).alias("target_id"))
+            self._table("link_requests", lambda: templates.template_link_requests(made, tasks))
+        return outcomes
 
     def run(self) -> SyncResult:
-        plan = self.plan()
+        base = self._base()
+        prior = self.state_table.read(base.state)
+        projects = self.projects.read(base.projects) if self.projects else None
+        plan = self.plan(prior)
         rejects = self._table("rejects", lambda: changes.quarantine_rows(plan))
         self._table("operations", lambda: changes.split_operations(plan), ["action"])
         keys = self.field_keys()
-        routes, reqs = self.requests(plan, keys)
-        prior = self.prior_state()
-        if self.send is None:
-            return SyncResult(plan, rejects, reqs, None, prior, None, self.state_table.latest_version())
+        routes = self._table("routes", lambda: targets.create_or_adopt(plan, self._lookup(plan, projects)))
+        mapped = targets.planned_targets(plan, self.p.as_of)
+        reqs = self.requests(mapped, routes, keys)
+        if self.send is None and self.projects is None:
+            return SyncResult(plan, rejects, routes, reqs, None, prior, None, base.state)
 
-        replies = self.deliver(reqs, keys, plan)
-        outcomes = state.latest_outcomes(delivery.decode_responses(replies))
+        version = base.state + 1
         working = state.merge_changes(prior, changes.detect_change(plan, prior, self.p.run_ts),
                                       changes.state_init(plan, self.p.run_ts))
-        if self._done("committed"):
-            version = int(read_written(self.spark, f"{self.run_root}/committed").first()[0])
+        if not self.state_table.is_committed(version):
+            adopted = routes.where(F.col("route") == targets.ROUTE_ADOPT).select("sync_key", "target_id")
+            state.check_constraints(state.state_update(working.select("sync_key", "target_id", "sync_status"), adopted))
+        replies = None
+        if self.projects is None:
+            replies = self.deliver(reqs)
+            decoded = delivery.decode_responses(replies)
         else:
-            # The run's version number is fixed (base + 1): a restart that finds it
-            # already published does not publish the same fold twice.
-            staged = self.state_table.stage(state.apply_outcomes(working, outcomes, self.p.run_ts),
-                                            version=self.base_version() + 1)
+            decoded = self.apply(mapped, routes, projects, base.projects + 1)
+        outcomes = state.latest_outcomes(decoded)
+        # The run's version number is fixed: a restart that finds it published does
+        # not publish the same fold twice.
+        if not self.state_table.is_committed(version):
+            staged = self.state_table.stage(state.apply_outcomes(working, outcomes, self.p.run_ts), version=version)
             state.check_constraints(self.state_table.read_staged(staged))
-            version = self.state_table.publish(staged)
-            self._table("committed", lambda: self.spark.createDataFrame([(version,)], "version long"))
+            self.state_table.publish(staged)
 
         stats = self._table("run_stats", lambda: metrics.run_stats(
             plan, metrics.operation_outcomes(routes, outcomes)))
-        return SyncResult(plan, rejects, reqs, replies, self.state_table.read(version), stats, version)
+        row = stats.select(F.lit(version).cast("long").alias("state_version"),
+                           F.lit(self.p.run_ts).cast("timestamp_ntz").alias("run_ts"), "*")
+        self.stats_table.commit(self.stats_table.read().unionByName(row).coalesce(1), version=version)
+        return SyncResult(plan, rejects, routes, reqs, replies, self.state_table.read(version), stats, version)
 
 
 def request_view(requests: DataFrame, routes: DataFrame) -> DataFrame:

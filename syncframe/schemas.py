@@ -61,6 +61,11 @@ REQUESTS = _schema(
     ("request_id", S), ("sync_key", S), ("kind", S), ("phase", I), ("method", S), ("path", S), ("body", S),
 )
 
+RUN_STATS = _schema(
+    ("state_version", L), ("run_ts", TS), ("total", L), ("created", L), ("updated", L), ("failed", L),
+    ("processed", L), ("skipped", L),
+)
+
 SOURCE_TABLES = {
     "jobs": JOBS,
     "job_sites": JOB_SITES,

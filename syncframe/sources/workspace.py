@@ -62,12 +62,16 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def _write_text(spark: SparkSession, path: str, content: str) -> None:
-    p, fs = _hadoop_path(spark, path)
-    out = fs.create(p, True)
+    """Write a small file under a name of its own, then rename it: it appears whole or not at all."""
+    folder, name = path.rsplit("/", 1)
+    part, fs = _hadoop_path(spark, f"{folder}/_part-{uuid.uuid4().hex[:12]}")
+    out = fs.create(part, False)
     try:
         out.write(bytearray(content.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(part, _hadoop_path(spark, path)[0]):
+        raise OSError(f"cannot write {path}: {name} exists already")
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -107,6 +111,22 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return read_written(df.sparkSession, path, df.columns)
 
 
+def completed_attempt(spark: SparkSession, root: str) -> str | None:
+    """The folder under ``root`` that :func:`write_attempt` finished, if any."""
+    for name in sorted(list_dir(spark, root)):
+        if name.startswith("attempt-") and path_exists(spark, f"{root}/{name}/_schema.json"):
+            return f"{root}/{name}"
+    return None
+
+
+def write_attempt(df: DataFrame, root: str, partition_by: list[str] | None = None) -> DataFrame:
+    """:func:`write_table` into a fresh folder under ``root``.
+
+    What a stopped or failed write left behind stays beside it, unread.
+    """
+    return write_table(df, f"{root}/attempt-{uuid.uuid4().hex[:12]}", partition_by)
+
+
 def read_written(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """A table written by :func:`write_table`, with its recorded schema."""
     schema = T.StructType.fromJson(json.loads(_read_text(spark, f"{path}/_schema.json")))

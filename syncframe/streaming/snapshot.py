@@ -9,25 +9,23 @@ older than the kept version, or an exact repeat, leaves the aggregate as it was.
 
 Each batch's emitted rows are first written as a table (so the batch is
 computed once even if an executor is lost), then folded into versioned tables
-whose version number is derived from the batch id: a batch replayed after a
-failure finds its version published and changes nothing.  The result therefore
+under a version number fixed for the batch: a batch replayed after a failure
+finds its version published and changes nothing.  The result therefore
 does not depend on how rows are split into batches, nor on a stop and restart.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncframe import schemas
-from syncframe.operators import changes, delivery, extract, targets
-from syncframe.operators.state import merge_changes
-from syncframe.plans.common import STANDARD, RunParams, Sources, deduped_of
-from syncframe.sources.tables import read_optional_table, read_table
+from syncframe.operators import extract
+from syncframe.operators.delivery import SendFn
+from syncframe.plans.common import STANDARD, RunParams
+from syncframe.plans.sync_job import SyncJob
 from syncframe.sources.versioned import VersionedTable
-from syncframe.sources.workspace import is_file, list_dir, path_exists, read_written, write_table
+from syncframe.sources.workspace import completed_attempt, is_file, list_dir, read_written, write_attempt
 
 
 def job_export_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -63,10 +61,9 @@ def apply_newest(snapshot: DataFrame, newest: DataFrame) -> DataFrame:
 
 def _batch_table(spark: SparkSession, root: str, batch_id: int, df: DataFrame) -> DataFrame:
     """The batch's rows written once under ``root`` (reused when the batch is replayed)."""
-    done = _committed_folders(spark, root, f"batch-{batch_id:010d}-")
-    if done:
-        return read_written(spark, done[0])
-    return write_table(df, f"{root}/batch-{batch_id:010d}-{uuid.uuid4().hex[:8]}")
+    folder = f"{root}/batch-{batch_id:010d}"
+    done = completed_attempt(spark, folder)
+    return read_written(spark, done) if done else write_attempt(df, folder)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool, processing_time: str | None):
@@ -100,7 +97,7 @@ def maintain_current_jobs(
 
     def handle(newest: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if version in table.committed_versions():
+        if table.is_committed(version):
             return
         changed = _batch_table(spark, changed_root, batch_id, newest)
         table.commit(apply_newest(table.read(), changed), version=version)
@@ -120,61 +117,31 @@ def incremental_sync(
     available_now: bool = True,
     processing_time: str = "15 minutes",
     max_files_per_trigger: int | None = None,
+    send: SendFn | None = None,
 ) -> DataFrame:
-    """Repeat the sync as job exports arrive, planning only the jobs each batch touches.
-
-    Per micro-batch: take the newest version of every touched job from the
-    streaming aggregate, extract those jobs against the other source tables, plan
-    them against the newest state, write the batch's project requests and commit
-    the state changes (new hashes, first rows).  A key planned in one batch is
-    unchanged in the next unless its source changes again, so only new or changed
-    keys are ever requested.  Returns all requests written so far.
+    """Repeat the sync as job exports arrive, each time over the jobs that changed.
+
+    Every micro-batch is a :class:`~syncframe.plans.sync_job.SyncJob` over the newest
+    version of the jobs it touches: it delivers the requests and folds their outcomes
+    into the state, so the next change of a new project is an update of that project.
+    Requests go to the tracker through ``send``, or else to a project table under
+    ``work`` that starts as the tracker snapshot.  A batch that is played again after a
+    stop continues its run.  Returns the requests of all batches, with ``batch_id``.
     """
-    state_table = VersionedTable(spark, f"{work}/state", schemas.STATE, seed_path=state_seed)
-    req_root = f"{work}/requests"
-    src_all = Sources.load(spark, source_root)
-    schemas_df = read_optional_table(spark, source_root, "field_schemas")
-    keys = targets.resolve_fields(targets.custom_field_map(schemas_df), params.schema_id, targets.PROJECT_FIELDS)
-    has_targets = path_exists(spark, f"{source_root.rstrip('/')}/targets.parquet")
-    job_cols = [c for c in extract.JOB_COLUMNS if c != "description"]
+    root = source_root.rstrip("/")
+    runs = f"{work}/runs"
+    projects = None if send else VersionedTable(spark, f"{work}/projects", schemas.TARGETS,
+                                                seed_path=f"{root}/targets.parquet")
 
     def handle(newest: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version in state_table.committed_versions():
-            return
-        jobs_now = _batch_table(spark, f"{work}/changes", batch_id, newest).withColumn(
-            "description", F.lit(None).cast("string"))
-        src = Sources(jobs_now, src_all.job_sites, src_all.sites, src_all.admins, src_all.emails, src_all.invoices)
-        prior = state_table.read()
-        plan = _batch_table(spark, f"{work}/plans", batch_id, changes.plan_sync(deduped_of(src, params.company), prior))
-        if has_targets:
-            lookup = targets.target_lookup(plan, read_table(spark, source_root, "targets"))
-        else:
-            lookup = targets.needs_lookup(plan).select("sync_key", F.lit(None).cast("bigint").alias("found_id"))
-        routes = targets.create_or_adopt(plan, lookup)
-        mapped = targets.planned_targets(plan, params.as_of)
-        reqs = delivery.create_requests(routes, targets.payloads(mapped, keys, True)).unionByName(
-            delivery.patch_requests(routes, targets.payloads(mapped, keys, False))
-        ).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        _batch_table(spark, req_root, batch_id, reqs)
-        merged = merge_changes(prior, changes.detect_change(plan, prior, params.run_ts),
-                               changes.state_init(plan, params.run_ts))
-        state_table.commit(merged, version=version)
+        SyncJob(spark, root, f"{work}/state", f"{runs}/{batch_id:010d}", params, state_seed=state_seed, send=send,
+                projects=projects, jobs=newest.withColumn("description", F.lit(None).cast("string"))).run()
 
+    job_cols = [c for c in extract.JOB_COLUMNS if c != "description"]
     stream = newest_exports(job_export_stream(spark, exports_path, max_files_per_trigger), job_cols)
     _run(stream, handle, f"{work}/checkpoint", available_now, processing_time)
-    folders = _committed_folders(spark, req_root, "batch-")
-    empty = spark.createDataFrame([], schemas.REQUESTS).withColumn("batch_id", F.lit(None).cast("long"))
-    if not folders:
-        return empty
-    return spark.read.schema(empty.schema).parquet(*folders)
-
-
-def _committed_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
-    """Folders under ``root`` starting with ``prefix`` whose write completed; for a
-    batch written twice (a replay after a crash) only the first completed one."""
-    seen: dict[str, str] = {}
-    for name in sorted(list_dir(spark, root)):
-        if name.startswith(prefix) and path_exists(spark, f"{root}/{name}/_schema.json"):
-            seen.setdefault(name.rsplit("-", 1)[0], f"{root}/{name}")
-    return list(seen.values())
+    written = [completed_attempt(spark, f"{runs}/{batch}/requests") for batch in list_dir(spark, runs)]
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/runs/(\d{10})/requests/", 1).cast("long")
+    if not any(written):
+        return spark.createDataFrame([], schemas.REQUESTS).withColumn("batch_id", F.lit(None).cast("long"))
+    return spark.read.schema(schemas.REQUESTS).parquet(*filter(None, written)).select("*", batch.alias("batch_id"))

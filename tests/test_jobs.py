@@ -5,13 +5,20 @@ import json
 import os
 import shutil
 import tempfile
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from syncframe.plans.common import STANDARD
-from syncframe.plans.sync_job import MissingFieldsError, SyncJob
+from syncframe import schemas
+from syncframe.operators.delivery import deliver_requests
+from syncframe.operators.state import ConstraintViolation
 from syncframe.plans import queries
+from syncframe.plans.common import STANDARD, RunParams
+from syncframe.plans.sync_job import MissingFieldsError, SyncJob, request_view
+from syncframe.sources.versioned import VersionedTable
+from syncframe.sources.workspace import completed_attempt, read_written
 from syncframe.streaming.snapshot import incremental_sync, maintain_current_jobs
 from tests.conftest import rows
 
@@ -79,11 +86,57 @@ def test_missing_field_fails_before_sending(spark, data_dir, scratch):
     assert not os.path.exists(f"{scratch}/run/replies_phase1")
 
 
-def test_dry_run_equals_full_sync_query(spark, data_dir):
+def test_full_sync_commits_state_and_statistics(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
-    got = queries.full_sync(spark, root)
-    assert got.count() == got.select("sync_key").distinct().count()
-    assert set(r.action for r in got.select("action").distinct().collect()) <= {"create", "adopt", "update"}
+    seed = os.path.join(root, "sync_state.parquet")
+    projects = VersionedTable(spark, f"{scratch}/projects", schemas.TARGETS, seed_path=f"{root}/targets.parquet")
+
+    def run(name):
+        return SyncJob(spark, root, f"{scratch}/state", f"{scratch}/{name}", STANDARD, state_seed=seed,
+                       projects=projects).run()
+
+    first = run("r1")
+    view = {r.sync_key: r for r in request_view(first.requests, first.routes).collect()}
+    assert {tuple(r) for r in queries.full_sync(spark, root).collect()} == {tuple(r) for r in view.values()}
+    creates = {r.sync_key: r.body for r in queries.create_payload(spark, root).collect()}
+    updates = {r.sync_key: r.body for r in queries.update_payload(spark, root).collect()}
+    assert set(view) == set(creates) == set(updates)
+    for key, r in view.items():
+        if r.action == "create":
+            assert (r.method, r.path, r.target_id, r.body) == ("POST", "/api/v3/projects", None, creates[key])
+        else:
+            assert (r.method, r.path, r.body) == ("PATCH", f"/api/v3/projects/{r.target_id}", updates[key])
+    stats = first.stats.first()
+    assert stats.created + stats.updated + stats.failed == len(view)
+    synced = first.state.where("sync_status = 'synced' AND current_hash = last_sync_hash AND target_id IS NOT NULL")
+    assert synced.join(first.requests, "sync_key", "left_semi").count() == stats.created + stats.updated
+    made = sum(r.action == "create" for r in view.values())
+    tasks = read_written(spark, completed_attempt(spark, f"{scratch}/r1/task_requests"))
+    assert made and tasks.count() == 4 * made
+
+    second = run("r2")
+    # only keys whose patch failed could be left, and those wait for a change of their source
+    assert second.requests.count() == 0
+    kept = VersionedTable(spark, f"{scratch}/state/run_stats", schemas.RUN_STATS).read().orderBy("state_version").collect()
+    assert [r.state_version for r in kept] == [1, 2] and kept[0].created == stats.created and kept[1].processed == 0
+
+
+def test_retry_plans_failed_keys_again(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    seed = os.path.join(root, "sync_state.parquet")
+
+    def run(name, **options):
+        return SyncJob(spark, root, f"{scratch}/state", f"{scratch}/{name}", RunParams(templates=False, **options),
+                       state_seed=seed, send=fake_tracker(fail_paths=("/api/v3/projects",) if name == "r1" else ())).run()
+
+    first = run("r1")
+    failed = {r.sync_key for r in first.replies.where("transport_error IS NOT NULL").collect()}
+    assert failed and first.replies.where("kind IN ('task', 'relation')").count() == 0
+    assert run("r2").requests.count() == 0
+    third = run("r3", retry=True)
+    assert failed <= {r.sync_key for r in third.requests.collect()}
+    assert third.stats.first().failed == 0
+    assert third.replies.where("kind IN ('task', 'relation')").count() == 0
 
 
 def _split_jobs(root: str, folder: str, parts: int) -> None:
@@ -127,30 +180,99 @@ def test_incremental_sync_sends_each_change_once(spark, data_dir, scratch):
     assert again.count() == reqs.count()
 
 
-def test_restart_after_stop_in_create_phase_adopts_instead_of_creating(spark, data_dir, scratch):
+def test_new_project_is_created_once_then_patched(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
-    seed = os.path.join(root, "sync_state.parquet")
-    run = f"{scratch}/run"
-    # the first attempt wrote its requests and started phase 1, then stopped
-    first = SyncJob(spark, root, f"{scratch}/state", run, STANDARD, state_seed=seed).run()
-    creates = {r.sync_key for r in first.requests.where("kind = 'create'").collect()}
-    assert creates
-    SyncJob(spark, root, f"{scratch}/state", run, STANDARD, state_seed=seed)._marker("replies_phase1")
-
-    def tracker_with_everything(method, path, body, request_id):
-        # Made-up tracker for the test: every lookup finds an existing project.
+    key = queries.full_sync(spark, root).where("action = 'create'").selectExpr("min(sync_key)").first()[0]
+    job_id = queries.plan_sync(spark, root).where(F.col("sync_key") == key).first().job_id
+    newest = queries.current_jobs(spark, root).where(F.col("job_id") == job_id)
+    # a day later the same job is exported again with another status
+    later = newest.withColumn("exported_at", F.expr("exported_at + interval 1 day")).withColumn(
+        "doc_state", F.when(F.col("doc_state") == 5, 1).otherwise(5).cast(newest.schema["doc_state"].dataType))
+    exports = f"{scratch}/exports"
+
+    def arrive(df):
+        df.coalesce(1).write.mode("append").parquet(exports)
+        return incremental_sync(spark, exports, root, f"{scratch}/inc", STANDARD,
+                                state_seed=os.path.join(root, "sync_state.parquet"))
+
+    arrive(newest)
+    sent = arrive(later).where(F.col("sync_key") == key).orderBy("batch_id").collect()
+    assert [r.kind for r in sent] == ["create", "patch"]
+
+
+def remembering_tracker(folder, stop_at=None):
+    """A made-up tracker for the tests that keeps every project and task as a file.
+
+    When it holds ``stop_at`` projects, the sending task dies before it sees the reply."""
+    def send(method, path, body, request_id):
+        import glob
+        import uuid
+        from urllib.parse import unquote
+
+        def prefix(kind, text):
+            return f"{folder}/{kind}-{hashlib.sha256(text.encode()).hexdigest()[:24]}"
+
+        where, _, filters = path.partition("?filters=")
+        kind = "task" if where.endswith("/work_packages") else "project"
         if method == "GET":
-            pid = int(hashlib.sha256(path.encode()).hexdigest()[:10], 16)
+            (wanted,) = json.loads(unquote(filters))[0].values()
+            names = glob.glob(prefix(kind, where + wanted["values"][0]) + "*")
+            found = [json.loads(open(name).read()) for name in names]
             return 200, "application/json", json.dumps(
-                {"_type": "Collection", "total": 1, "count": 1, "_embedded": {"elements": [{"id": pid}]}})
-        return fake_tracker()(method, path, body, request_id)
-
-    result = SyncJob(spark, root, f"{scratch}/state", run, STANDARD, state_seed=seed,
-                     send=tracker_with_everything).run()
-    phase1 = result.replies.where("kind IN ('create', 'patch')")
-    assert phase1.where("kind = 'create'").count() == 0
-    patched = {r.sync_key for r in phase1.where("kind = 'patch'").collect()}
-    assert creates <= patched
-    stats = result.stats.first()
-    assert stats.failed == 0
-    assert stats.created == result.plan.where("action = 'create'").count()
+                {"_type": "Collection", "total": len(found), "count": len(found), "_embedded": {"elements": found}})
+        if method == "PATCH" or where.endswith("/relations"):
+            return 200, "application/json", json.dumps({"_type": "Project", "id": int(path.split("/")[4])})
+        made = json.loads(body)
+        made = {"id": uuid.uuid4().int >> 66, "path": where, **made}
+        with open(prefix(kind, where + made.get("subject", made.get("identifier"))) + uuid.uuid4().hex, "w") as out:
+            out.write(json.dumps(made))
+        if stop_at and kind == "project" and len(glob.glob(f"{folder}/project-*")) >= stop_at:
+            raise SystemExit("stopped")
+        return 201, "application/json", json.dumps(made)
+    return send
+
+
+def test_stopped_runs_create_nothing_twice(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    kept = f"{scratch}/tracker"
+    os.makedirs(kept)
+    # what a stopped write leaves behind: a folder without its schema
+    os.makedirs(f"{scratch}/run/plan/attempt-000000000000")
+
+    def run(stop_at=None):
+        return SyncJob(spark, root, f"{scratch}/state", f"{scratch}/run", STANDARD,
+                       state_seed=os.path.join(root, "sync_state.parquet"),
+                       send=remembering_tracker(kept, stop_at)).run()
+
+    for stop_at in (10, 60):
+        with pytest.raises(Exception, match="SystemExit|crashed|exited|stopped"):
+            run(stop_at)
+    result = run()
+    # a task that Spark runs again sends its requests again
+    for name in ("requests", "task_requests"):
+        again = read_written(spark, completed_attempt(spark, f"{scratch}/run/{name}"))
+        deliver_requests(again, remembering_tracker(kept), 4).write.format("noop").mode("overwrite").save()
+
+    held = [json.loads(open(os.path.join(kept, name)).read()) for name in os.listdir(kept)]
+    projects = [e for e in held if "identifier" in e]
+    creates = {r.sync_key for r in result.requests.where("kind = 'create'").collect()}
+    assert sorted(e["identifier"] for e in projects) == sorted(creates)
+    tasks = Counter(e["path"] for e in held if "subject" in e)
+    assert tasks == {f"/api/v3/projects/{e['id']}/work_packages": 4 for e in projects}
+    ids = {r.sync_key: r.target_id for r in result.state.collect()}
+    assert all(ids[e["identifier"]] == e["id"] for e in projects)
+    assert result.stats.first().failed == 0
+
+
+def test_broken_state_stops_the_run_before_sending(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    seed = VersionedTable(spark, f"{scratch}/state", schemas.STATE, seed_path=os.path.join(root, "sync_state.parquet"))
+    adopted = queries.full_sync(spark, root).where("action = 'adopt'").first()
+    # another key holds the project that this run would adopt
+    seed.commit(seed.read().unionByName(spark.createDataFrame(
+        [("0-OTHER", adopted.target_id, "x", "x", "synced", None, None, None)], schemas.STATE)))
+    os.makedirs(f"{scratch}/tracker")
+    with pytest.raises(ConstraintViolation):
+        SyncJob(spark, root, f"{scratch}/state", f"{scratch}/run", STANDARD,
+                send=remembering_tracker(f"{scratch}/tracker")).run()
+    assert not os.listdir(f"{scratch}/tracker")

@@ -45,3 +45,11 @@ def test_plan_does_not_depend_on_input_layout(spark, data_dir, tmp_path):
     b = sorted(rows(queries._plan(spark, str(shuffled), STANDARD).select(
         "sync_key", "action", "fingerprint", "target_id")), key=repr)
     assert a == b
+
+
+def test_job_exports_are_read_once(spark, data_dir):
+    # the plan is written once; what these jobs return reads that table, not the exports
+    root = os.path.join(data_dir, "sf0.001")
+    for name in ["create_or_adopt", "target_create", "target_patch", "error_report", "run_rates", "state_union",
+                 "state_constraints"]:
+        assert "jobs.parquet" not in plan_text(getattr(queries, name)(spark, root)), name
