@@ -1,12 +1,15 @@
 """Audits of the state against the source: keys whose jobs vanished or changed
-their sites.  Both are key-level anti/equi-joins over deduplicated keys."""
+their sites (key-level anti/equi-joins over deduplicated keys), and the history of the
+state over its versions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncframe.operators import skew
+from syncframe.operators.changes import ERROR
+from syncframe.schemas import STATE_COLUMNS
 
 REASON_SITE_CHANGED = "site_changed"
 REASON_JOB_ABSENT = "job_absent"
@@ -57,3 +60,29 @@ def rekeyed_jobs(old: DataFrame, new: DataFrame, hot_jobs: list | None = None,
     """
     pairs = skew.salted_left_join(new, old, F.col("job_text"), "old_job_text", hot_jobs or [], buckets, how="inner")
     return pairs.select("job_id", "old_key", "new_key", "old_target_id")
+
+
+def state_history(versions: DataFrame) -> DataFrame:
+    """What each committed version changed in a key's state row, and why the key was sent.
+
+    A row is compared with the key's row in the version before; the first one counts as
+    changed from NULLs.  ``sent``: the version records a delivery or a failed one.
+    ``reason`` of a delivery: ``new``, ``source_changed`` or ``retry``.  A key has one
+    row per version, so the window over its rows stays small.
+    """
+    fields = STATE_COLUMNS[1:]
+    before = F.lag(F.struct(*fields)).over(Window.partitionBy("sync_key").orderBy("committed_at"))
+    rows = versions.dropDuplicates(["sync_key", "committed_at"]).withColumn("before", before)
+    names = F.array_compact(F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in fields]))
+
+    def differs(name: str) -> Column:
+        return F.array_contains("changed", name)
+
+    sent = (differs("last_sync_at") & F.col("last_sync_at").isNotNull()) | (
+        F.coalesce(F.col("sync_status") == ERROR, F.lit(False)) & differs("updated_at"))
+    reason = F.when(F.col("before").isNull(), F.lit("new")).when(differs("current_hash"), F.lit("source_changed")).otherwise(
+        F.lit("retry"))
+    return rows.withColumn("changed", names).where(F.size("changed") > 0).withColumn("sent", sent).select(
+        "sync_key", "committed_at", "changed", "sent", F.when(F.col("sent"), reason).alias("reason"), "target_id",
+        "sync_status")

@@ -5,22 +5,29 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncframe.functions.hashing import user_fingerprint as _user_fp
 from syncframe.operators import state as st
-from syncframe.operators.changes import CREATE, PENDING, UNCHANGED, UPDATE
+from syncframe.operators.changes import CREATE, ERROR, PENDING, SYNCED, UNCHANGED, UPDATE
+from syncframe.operators.delivery import KIND_CREATE, KIND_PATCH, PHASE_CREATE, PHASE_UPDATE
+from syncframe.operators.metrics import ERROR_MESSAGE_LIMIT, NO_RESPONSE
+from syncframe.schemas import USER_STATE_COLUMNS
 
 # Name of the tracker custom field that carries a user's phone number.
 PHONE_FIELD = "Numero"
 USER_STATUS_ACTIVE = "active"
+USERS_PATH = "/api/v3/users"
+
+
+def _fingerprint() -> Column:
+    return _user_fp(F.col("is_active"), F.col("email"), F.col("first_name"), F.col("last_name"), F.col("phone"))
 
 
 def user_fingerprints(users: DataFrame) -> DataFrame:
     """``(user_id, fingerprint)``: SHA-256 over the five synced fields only."""
-    fp = _user_fp(F.col("is_active"), F.col("email"), F.col("first_name"), F.col("last_name"), F.col("phone"))
-    return users.select("user_id", fp.alias("fingerprint"))
+    return users.select("user_id", _fingerprint().alias("fingerprint"))
 
 
 def plan_user_sync(users: DataFrame, user_state: DataFrame) -> DataFrame:
@@ -38,12 +45,11 @@ def plan_user_sync(users: DataFrame, user_state: DataFrame) -> DataFrame:
 def user_first_rows(users: DataFrame, run_ts: str | dt.datetime) -> DataFrame:
     """First user state row of every user: fingerprint, ``pending``, no tracker id."""
     now = F.lit(str(run_ts)).cast("timestamp_ntz")
-    fp = user_fingerprints(users)
-    return users.select("user_id", "email").join(fp, "user_id").select(
+    return users.select(
         F.col("user_id").alias("sync_key"),
         F.lit(None).cast("bigint").alias("target_id"),
         "email",
-        F.col("fingerprint").alias("current_hash"),
+        _fingerprint().alias("current_hash"),
         F.lit(None).cast("string").alias("last_sync_hash"),
         F.lit(PENDING).alias("sync_status"),
         F.lit(0).alias("sync_attempts"),
@@ -68,12 +74,12 @@ def user_state_update(users: DataFrame, user_state: DataFrame, run_ts: str | dt.
     return st.state_update(user_state, inc, columns=["current_hash", "updated_at"])
 
 
-def user_payload(users: DataFrame, password: str, phone_key: str | None) -> DataFrame:
-    """Tracker user creation body.  ``password`` is the caller's value (there is no
-    default).  The phone goes under ``phone_key`` only when it is non-empty."""
+def _body(password: str | None, phone_key: str | None) -> Column:
+    """Tracker body of a user, without ``password`` if there is none.  The phone goes
+    under ``phone_key`` only when it is non-empty."""
     base = [
         F.col("email").alias("login"),
-        F.lit(password).alias("password"),
+        *([] if password is None else [F.lit(password).alias("password")]),
         F.col("first_name").alias("firstName"),
         F.col("last_name").alias("lastName"),
         F.col("email"),
@@ -82,9 +88,66 @@ def user_payload(users: DataFrame, password: str, phone_key: str | None) -> Data
     ]
     opts = {"ignoreNullFields": "false"}
     plain = F.to_json(F.struct(*base), opts)
-    has_phone = F.coalesce(F.col("phone") != "", F.lit(False))
     if phone_key is None:
-        body = plain
-    else:
-        body = F.when(has_phone, F.to_json(F.struct(*base, F.col("phone").alias(phone_key)), opts)).otherwise(plain)
-    return users.select("user_id", body.alias("body"))
+        return plain
+    has_phone = F.coalesce(F.col("phone") != "", F.lit(False))
+    return F.when(has_phone, F.to_json(F.struct(*base, F.col("phone").alias(phone_key)), opts)).otherwise(plain)
+
+
+def user_payload(users: DataFrame, password: str, phone_key: str | None) -> DataFrame:
+    """Tracker user creation body.  ``password`` is the caller's value (there is no default)."""
+    return users.select("user_id", _body(password, phone_key).alias("body"))
+
+
+def user_requests(users: DataFrame, user_state: DataFrame, password: str, phone_key: str | None) -> DataFrame:
+    """One request per user to create or update: first ``POST`` of users without a
+    tracker id, then ``PATCH`` of the others, which never resets a password."""
+    known = user_state.select(F.col("sync_key").alias("user_id"), "target_id", "current_hash", F.lit(True).alias("_known"))
+    j = users.join(known, "user_id", "left")
+    due = F.col("_known").isNull() | ~F.coalesce(_fingerprint() == F.col("current_hash"), F.lit(False))
+    patch = F.col("target_id").isNotNull()
+    path = F.when(patch, F.concat(F.lit(USERS_PATH + "/"), F.col("target_id").cast("string"))).otherwise(USERS_PATH)
+    kind = F.when(patch, F.lit(KIND_PATCH)).otherwise(KIND_CREATE)
+    return j.where(due).select(
+        F.concat(kind, F.lit("-user-"), F.sha2(F.concat_ws("\u0001", "user_id", _fingerprint()), 256)).alias("request_id"),
+        F.col("user_id").alias("sync_key"),
+        kind.alias("kind"),
+        F.when(patch, PHASE_UPDATE).otherwise(PHASE_CREATE).cast("int").alias("phase"),
+        F.when(patch, F.lit("PATCH")).otherwise("POST").alias("method"),
+        path.alias("path"),
+        F.when(patch, _body(None, phone_key)).otherwise(_body(password, phone_key)).alias("body"),
+    )
+
+
+def fold_user_outcomes(users: DataFrame, user_state: DataFrame, requests: DataFrame, outcomes: DataFrame,
+                       run_ts: str | dt.datetime) -> DataFrame:
+    """The user state after a run: every row, and one for each user it did not hold.
+
+    ``outcomes`` holds the latest outcome of a user; a request without one failed.
+    Users without a request keep their row as it is.
+    """
+    now = F.lit(str(run_ts)).cast("timestamp_ntz")
+    sent = requests.select(F.col("sync_key").alias("user_id")).join(
+        users.select("user_id", F.col("email").alias("n_email"), _fingerprint().alias("n_hash")), "user_id")
+    replies = outcomes.select(F.col("sync_key").alias("user_id"), "ok", F.col("target_id").alias("n_target"),
+                              F.col("updated_at").alias("n_updated"), "message")
+    sent = sent.join(replies, "user_id", "left").withColumn("ok", F.coalesce("ok", F.lit(False)))
+    j = user_state.join(sent, F.col("sync_key") == F.col("user_id"), "full_outer")
+    is_sent = F.col("user_id").isNotNull()
+    ok, failed = is_sent & F.col("ok"), is_sent & ~F.col("ok")
+    error = F.substring(F.coalesce("message", F.lit(NO_RESPONSE)), 1, ERROR_MESSAGE_LIMIT)
+    new_values = {
+        "sync_key": F.coalesce("sync_key", "user_id"),
+        "target_id": F.when(ok, F.col("n_target")).otherwise(F.col("target_id")),
+        "email": F.when(is_sent, F.col("n_email")).otherwise(F.col("email")),
+        "current_hash": F.when(is_sent, F.col("n_hash")).otherwise(F.col("current_hash")),
+        "last_sync_hash": F.when(ok, F.col("n_hash")).otherwise(F.col("last_sync_hash")),
+        "sync_status": F.when(ok, F.lit(SYNCED)).when(failed, F.lit(ERROR)).otherwise(F.col("sync_status")),
+        "sync_attempts": F.when(ok, 0).when(failed, F.coalesce("sync_attempts", F.lit(0)) + 1)
+                          .otherwise(F.col("sync_attempts")).cast("int"),
+        "last_error": F.when(failed, error).when(~is_sent, F.col("last_error")),
+        "last_sync_at": F.when(ok, now).otherwise(F.col("last_sync_at")),
+        "updated_at": F.when(ok, F.col("n_updated")).when(failed, now).otherwise(F.col("updated_at")),
+        "created_at": F.when(F.col("sync_key").isNull(), now).otherwise(F.col("created_at")),
+    }
+    return j.select(*[new_values[c].alias(c) for c in USER_STATE_COLUMNS])

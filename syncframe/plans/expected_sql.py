@@ -758,8 +758,35 @@ STATUS_LINK_SQL = """
       END AS title
     FROM targets"""
 
+STATE_HISTORY_SQL = """
+    WITH v AS (SELECT DISTINCT * FROM state_versions),
+    pairs AS (
+      SELECT v.*, o.sync_key IS NULL AS first_row, o.target_id AS o_target, o.current_hash AS o_hash,
+        o.last_sync_hash AS o_last_hash, o.sync_status AS o_status, o.last_sync_at AS o_sync_at,
+        o.updated_at AS o_updated, o.created_at AS o_created
+      FROM v LEFT JOIN v o ON o.sync_key = v.sync_key AND o.committed_at = (
+        SELECT max(e.committed_at) FROM v e WHERE e.sync_key = v.sync_key AND e.committed_at < v.committed_at)),
+    named AS (
+      SELECT *, list_filter([
+          CASE WHEN target_id IS DISTINCT FROM o_target THEN 'target_id' END,
+          CASE WHEN current_hash IS DISTINCT FROM o_hash THEN 'current_hash' END,
+          CASE WHEN last_sync_hash IS DISTINCT FROM o_last_hash THEN 'last_sync_hash' END,
+          CASE WHEN sync_status IS DISTINCT FROM o_status THEN 'sync_status' END,
+          CASE WHEN last_sync_at IS DISTINCT FROM o_sync_at THEN 'last_sync_at' END,
+          CASE WHEN updated_at IS DISTINCT FROM o_updated THEN 'updated_at' END,
+          CASE WHEN created_at IS DISTINCT FROM o_created THEN 'created_at' END], lambda x: x IS NOT NULL) AS changed,
+        (last_sync_at IS NOT NULL AND last_sync_at IS DISTINCT FROM o_sync_at)
+          OR (sync_status IS NOT DISTINCT FROM 'error' AND updated_at IS DISTINCT FROM o_updated) AS sent
+      FROM pairs)
+    SELECT sync_key, committed_at, changed, sent,
+      CASE WHEN NOT sent THEN NULL WHEN first_row THEN 'new'
+        WHEN current_hash IS DISTINCT FROM o_hash THEN 'source_changed' ELSE 'retry' END AS reason,
+      target_id, sync_status
+    FROM named WHERE len(changed) > 0"""
+
 # Every job with SQL, by job name.
 ORACLES: dict[str, str] = {
+    "state_history": STATE_HISTORY_SQL,
     "current_jobs": CURRENT_JOBS_SQL,
     "filter_scope": FILTER_SCOPE_SQL,
     "agg_emails": AGG_EMAILS_SQL,

@@ -186,6 +186,11 @@ def orphan_state(spark: SparkSession, root: str, p: RunParams = STANDARD) -> Dat
     return audit.orphan_state(load_state(spark, root), deduped_of(src, p.company), scoped)
 
 
+def state_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a key's state row over the committed versions, with the reason it was sent."""
+    return audit.state_history(read_table(spark, root, "state_versions"))
+
+
 def rekeyed_jobs(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
     """Jobs whose sync key changed, pairing the orphaned key with the new one."""
     src = Sources.load(spark, root)
@@ -405,6 +410,27 @@ def user_payload(spark: SparkSession, root: str, password: str, schema_id: int =
     return users.user_payload(read_table(spark, root, "users"), password, keys.get(users.PHONE_FIELD))
 
 
+def _user_requests(spark: SparkSession, root: str, password: str, schema_id: int) -> DataFrame:
+    keys = _field_keys(spark, root, schema_id, [users.PHONE_FIELD])
+    return _written(spark, "user_requests", users.user_requests(
+        read_table(spark, root, "users"), read_table(spark, root, "user_state"), password, keys.get(users.PHONE_FIELD)))
+
+
+def user_requests(spark: SparkSession, root: str, password: str, schema_id: int = 7) -> DataFrame:
+    """Create and patch requests of users to create or update, written before any sending."""
+    return _user_requests(spark, root, password, schema_id).select(*_REQUEST_COLUMNS)
+
+
+def user_sync(spark: SparkSession, root: str, password: str, schema_id: int = 7, p: RunParams = STANDARD) -> DataFrame:
+    """User state with the logged replies to the run's requests folded in, committed as a new version."""
+    requests = _user_requests(spark, root, password, schema_id)
+    outcomes = state.latest_outcomes(delivery.decode_responses(read_table(spark, root, "user_responses")))
+    table = VersionedTable(spark, new_run_dir(spark, "user_state"), schemas.USER_STATE,
+                           seed_path=f"{root.rstrip('/')}/user_state.parquet")
+    return table.read(table.commit(users.fold_user_outcomes(
+        read_table(spark, root, "users"), table.read(), requests, outcomes, p.run_ts)))
+
+
 # ---------------------------------------------------------------- candidate state checks
 
 def state_constraints(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:

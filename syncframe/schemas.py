@@ -61,6 +61,9 @@ REQUESTS = _schema(
     ("request_id", S), ("sync_key", S), ("kind", S), ("phase", I), ("method", S), ("path", S), ("body", S),
 )
 
+STATE_VERSIONS = _schema(
+    ("sync_key", S), ("committed_at", TS), *[(f.name, f.dataType) for f in STATE.fields[1:]],
+)
 RUN_STATS = _schema(
     ("state_version", L), ("run_ts", TS), ("total", L), ("created", L), ("updated", L), ("failed", L),
     ("processed", L), ("skipped", L),
@@ -83,6 +86,8 @@ ALL_TABLES = {
     "field_schemas": FIELD_SCHEMAS,
     "responses": RESPONSES,
     "users": USERS,
+    "user_responses": RESPONSES,
+    "state_versions": STATE_VERSIONS,
 }
 
 STATE_COLUMNS = [f.name for f in STATE.fields]

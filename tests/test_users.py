@@ -1,5 +1,6 @@
 """User jobs against plain-Python versions over the whole user tables."""
 
+import datetime as dt
 import hashlib
 import json
 import os
@@ -7,9 +8,12 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from syncframe.operators.delivery import decode_responses
 from syncframe.operators.users import PHONE_FIELD
 from syncframe.plans import queries
 from syncframe.plans.expected_sql import PLAN_CTES
+from syncframe.schemas import USER_STATE_COLUMNS
+from syncframe.sources.tables import read_table
 from tests.compare import duck_rows, spark_rows
 
 
@@ -77,6 +81,46 @@ def test_user_payload(spark, data_dir):
         assert got[u["user_id"]] == want
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_user_requests_and_sync(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    # A made-up password for the test.
+    secret = "not-a-real-secret"
+    bodies = {r.user_id: json.loads(r.body) for r in queries.user_payload(spark, root, secret).collect()}
+    plan = {r.user_id: r for r in queries.plan_user_sync(spark, root).where("action <> 'unchanged'").collect()}
+    requests = queries.user_requests(spark, root, secret).collect()
+    assert len({r.request_id for r in requests}) == len(requests) == len(plan)
+    for r in requests:
+        tid, body = plan[r.sync_key].target_id, bodies[r.sync_key]
+        if tid is None:
+            assert (r.phase, r.method, r.path, json.loads(r.body)) == (1, "POST", "/api/v3/users", body)
+        else:
+            del body["password"]
+            assert (r.phase, r.method, r.path, json.loads(r.body)) == (2, "PATCH", f"/api/v3/users/{tid}", body)
+
+    latest = {}
+    for r in decode_responses(read_table(spark, root, "user_responses")).where("kind IN ('create', 'patch')").collect():
+        if r.sync_key not in latest or (r.received_at, r.request_id) > (latest[r.sync_key].received_at,
+                                                                        latest[r.sync_key].request_id):
+            latest[r.sync_key] = r
+    now = dt.datetime(2027, 1, 1)
+    want = {s["sync_key"]: s for s in _table(root, "user_state")}
+    for u in _table(root, "users"):
+        key, reply = u["user_id"], latest.get(u["user_id"])
+        if key not in plan:
+            continue
+        row = want.setdefault(key, {**dict.fromkeys(USER_STATE_COLUMNS), "sync_key": key, "sync_attempts": 0,
+                                    "created_at": now})
+        row |= {"email": u["email"], "current_hash": _fingerprint(u)}
+        if reply and reply.ok:
+            row |= {"target_id": reply.target_id, "updated_at": reply.updated_at, "last_sync_hash": _fingerprint(u),
+                    "sync_status": "synced", "sync_attempts": 0, "last_error": None, "last_sync_at": now}
+        else:
+            row |= {"sync_status": "error", "sync_attempts": (row["sync_attempts"] or 0) + 1, "updated_at": now,
+                    "last_error": ((reply and reply.message) or "no response")[:500]}
+    assert {r.sync_key: r.asDict() for r in queries.user_sync(spark, root, secret).collect()} == want
+
+
 def test_nest_record_matches_sql_records(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     got = spark_rows(queries.nest_record(spark, root).selectExpr(
