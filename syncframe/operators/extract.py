@@ -130,14 +130,15 @@ def email_list_truncation(admins: DataFrame, emails: DataFrame, collation: str =
 
     ``full_length`` and ``addresses`` are plain aggregates over all addresses; the
     number kept whole only depends on the first 501 addresses, as in :func:`email_lists`.
+    Only the long lists are looked up among the administrators, never single addresses.
     """
-    addr = _admin_addresses(emails).join(admins.select("admin_id"), "admin_id", "left_semi")
+    addr = _admin_addresses(emails)
     esc_len = F.length(text.xml_escape(F.col("address")))
     sep = len(EMAIL_SEPARATOR)
     totals = addr.groupBy("admin_id", "certified").agg(
         (F.sum(esc_len) + F.lit(sep) * (F.count(F.lit(1)) - 1)).alias("full_length"),
         F.count(F.lit(1)).alias("addresses"),
-    ).where(F.col("full_length") > EMAIL_LIST_LIMIT)
+    ).where(F.col("full_length") > EMAIL_LIST_LIMIT).join(admins.select("admin_id"), "admin_id", "left_semi")
     w = Window.partitionBy("admin_id", "certified").orderBy(*_address_order(collation))
     ranked = addr.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= EMAIL_LIST_KEEP)
     running = Window.partitionBy("admin_id", "certified").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
@@ -303,33 +304,27 @@ def reference_integrity(
 ) -> DataFrame:
     """Six counts of dangling references between the source tables (repeats counted).
 
-    Each check is an anti-join against the distinct keys of the referenced table,
-    followed by a count; the six one-row counts are then unioned.
+    References are counted per value first, so a value that many rows hold is one row
+    of the anti-join against the keys of the table it refers to.
     """
-    job_ids = jobs.select("job_id").distinct()
-    site_codes = sites.select(F.rtrim("site_code").alias("code")).where(F.col("code").isNotNull()).distinct()
-    admin_ids = admins.select("admin_id").distinct()
-
-    def count(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).cast("bigint").alias("dangling")).select(
-            F.lit(name).alias("check"), "dangling"
-        )
-
-    link_jobs = job_sites.join(job_ids, "job_id", "left_anti")
-    link_null = job_sites.where(F.col("site_code").isNull())
-    links = job_sites.where(F.col("site_code").isNotNull()).withColumn("code", F.rtrim("site_code"))
-    link_sites = links.join(site_codes, "code", "left_anti")
-    site_admins = sites.where(F.col("admin_id").isNotNull()).join(admin_ids, "admin_id", "left_anti")
-    inv_jobs = invoices.where(F.col("job_id").isNotNull()).join(job_ids, "job_id", "left_anti")
-    em = emails.where((F.col("owner_kind") == ADMIN_OWNER_KIND) & F.col("owner_id").isNotNull())
-    em_admins = em.join(admin_ids.withColumnRenamed("admin_id", "owner_id"), "owner_id", "left_anti")
+    def dangling(name: str, rows: DataFrame, ref: Column, keys: Column | None = None,
+                 known: DataFrame | None = None) -> DataFrame:
+        counted = rows.groupBy(ref.alias("ref")).agg(F.count(F.lit(1)).alias("n"))
+        if known is not None:
+            counted = counted.join(known.select(keys.alias("ref")).distinct(), "ref", "left_anti")
+        return counted.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("dangling")).select(
+            F.lit(name).alias("check"), "dangling")
+
+    job_id, admin_id, owner_id = F.col("job_id"), F.col("admin_id"), F.col("owner_id")
+    code = F.rtrim("site_code")
+    admin_emails = emails.where((F.col("owner_kind") == ADMIN_OWNER_KIND) & owner_id.isNotNull())
     parts = [
-        count("link_unknown_job", link_jobs),
-        count("link_null_code", link_null),
-        count("link_unknown_site", link_sites),
-        count("site_unknown_admin", site_admins),
-        count("invoice_unknown_job", inv_jobs),
-        count("email_unknown_admin", em_admins),
+        dangling("link_unknown_job", job_sites, job_id, job_id, jobs),
+        dangling("link_null_code", job_sites.where(F.col("site_code").isNull()), code),
+        dangling("link_unknown_site", job_sites.where(F.col("site_code").isNotNull()), code, code, sites),
+        dangling("site_unknown_admin", sites.where(admin_id.isNotNull()), admin_id, admin_id, admins),
+        dangling("invoice_unknown_job", invoices.where(job_id.isNotNull()), job_id, job_id, jobs),
+        dangling("email_unknown_admin", admin_emails, owner_id, admin_id, admins),
     ]
     out = parts[0]
     for p in parts[1:]:
