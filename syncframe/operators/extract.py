@@ -193,9 +193,16 @@ def site_directory(sites: DataFrame, admins: DataFrame, emails: DataFrame,
     )
 
 
+def counted_links(job_sites: DataFrame) -> DataFrame:
+    """Each different link of a job once, with the number of its ``link_copies``."""
+    return job_sites.where(F.col("job_id").isNotNull()).groupBy("job_id", F.col("site_code").alias("link_code")).agg(
+        F.count(F.lit(1)).alias("link_copies"))
+
+
 def jobs_with_links(job_side: DataFrame, links: DataFrame, hot_parts: int | None = None) -> DataFrame:
     """``job_side ⟕ links`` on ``job_id``, safe when one job holds many links.
 
+    ``links`` comes from :func:`counted_links`; a job without links has one copy.
     Written as links ⋈ jobs (the links are the large side, salted for hot job ids,
     so only the few job rows are copied) plus the jobs without any link, found by
     an anti-join against the *distinct* linked job ids, which has no hot key left.
@@ -204,7 +211,8 @@ def jobs_with_links(job_side: DataFrame, links: DataFrame, hot_parts: int | None
     jobs_r = job_side.withColumnRenamed("job_id", "_job_id")
     with_links = skew.salted_left_join(links, jobs_r, F.col("job_id"), "_job_id", hot, how="inner").drop("_job_id")
     linked_ids = links.select("job_id").distinct()
-    without = job_side.join(linked_ids, "job_id", "left_anti").withColumn("link_code", F.lit(None).cast("string"))
+    without = job_side.join(linked_ids, "job_id", "left_anti").withColumns(
+        {"link_code": F.lit(None).cast("string"), "link_copies": F.lit(1).cast("bigint")})
     return with_links.unionByName(without)
 
 
@@ -238,12 +246,12 @@ def extract_projects(
     scoped = filter_scope(current_jobs(jobs, cols), company)
     totals = invoice_totals(invoices)
     job_side = scoped.join(totals, "job_id", "left")
-    links = job_sites.where(F.col("job_id").isNotNull()).select("job_id", F.col("site_code").alias("link_code"))
+    links = counted_links(job_sites)
     linked = jobs_with_links(job_side, links, hot_parts)
     directory = site_directory(sites, admins, emails, hot_parts, use_external_name, collation)
     link_key = F.rtrim(F.col("link_code"))
-    hot = skew.hot_values(job_sites, F.rtrim(F.col("site_code")), hot_parts)
-    rows = skew.salted_left_join(linked, directory, link_key, "match_code", hot)
+    hot = skew.hot_values(links, link_key, hot_parts)
+    rows = skew.repeat_rows(skew.salted_left_join(linked, directory, link_key, "match_code", hot), "link_copies")
     none = F.lit(" ")  # street of a row without a site: prefix '' + ' ' + street ''
     return rows.select(
         "job_id",

@@ -43,6 +43,18 @@ def hot_products(left: DataFrame, left_key: str, right: DataFrame, right_key: st
     return _above_even_share(lc.join(rc, "_k").select("_k", (F.col("_l") * F.col("_r")).alias("_n")), parts)
 
 
+def repeat_rows(df: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says; the column is dropped.
+
+    The copies come in blocks, so that no array grows with their number.
+    """
+    block = 4096
+    blocks = F.sequence(F.lit(0).cast("bigint"), F.floor((F.col(times) - 1) / block))
+    copies = F.sequence(F.lit(1).cast("bigint"), F.least(F.lit(block), F.col(times) - F.col("_block") * block))
+    return df.withColumn("_block", F.explode(blocks)).withColumn("_copy", F.explode(copies)).drop(
+        "_block", "_copy", times)
+
+
 def salted_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: str, hot: list,
                      buckets: int = SALT_BUCKETS, how: str = "left") -> DataFrame:
     """``left ⟕ right`` (or ``how`` = ``inner``) on ``left_key == right[right_key]``
@@ -50,7 +62,8 @@ def salted_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_
 
     The salt of a left row is a hash of the row itself, so it is the same when a
     task is retried; any salt finds its match because hot right rows are copied
-    to all salts.
+    to all salts.  Equal rows share a salt: count them first and use
+    :func:`repeat_rows` after the join where they can be many.
     """
     hot_lit = [F.lit(v) for v in hot]
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])

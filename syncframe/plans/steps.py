@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncframe.functions import dates, text
-from syncframe.operators import changes, extract, targets
+from syncframe.operators import changes, extract, skew, targets
 from syncframe.plans.common import STANDARD, RunParams, Sources, deduped_of, extract_of, load_state
 from syncframe.sources.tables import read_table
 
@@ -31,9 +31,8 @@ def state_scan(spark: SparkSession, root: str) -> DataFrame:
 def join_job_sites(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
     """Every scoped job with each of its links (code as stored); NULL code without links."""
     scoped = extract.filter_scope(_current(spark, root, ["doc_state", "job_year", "company_id"]), p.company)
-    links = read_table(spark, root, "job_sites").where(F.col("job_id").isNotNull()).select(
-        "job_id", F.col("site_code").alias("link_code"))
-    return extract.jobs_with_links(scoped.select("job_id"), links).select(
+    links = extract.counted_links(read_table(spark, root, "job_sites"))
+    return skew.repeat_rows(extract.jobs_with_links(scoped.select("job_id"), links), "link_copies").select(
         "job_id", F.col("link_code").alias("site_code"))
 
 
@@ -43,7 +42,8 @@ def join_sites(spark: SparkSession, root: str) -> DataFrame:
     links = read_table(spark, root, "job_sites")
     sites = read_table(spark, root, "sites").select(
         F.rtrim("site_code").alias("match_code"), *_SITE_TEXT, "street_prefix", "street")
-    j = links.join(sites, F.rtrim(links["site_code"]) == sites["match_code"], "left")
+    code = F.rtrim("site_code")
+    j = skew.salted_left_join(links, sites, code, "match_code", skew.hot_values(links, code))
     return j.select(
         "job_id", "site_code",
         *[text.blank_if_null(F.col(c)).alias(c) for c in ["site_name"]],
@@ -61,7 +61,8 @@ def join_admins(spark: SparkSession, root: str) -> DataFrame:
         text.blank_if_null(F.col("mobile")).alias("mobile"),
     ).join(extract.admin_email_lists(admins, read_table(spark, root, "emails")), "admin_id", "left")
     sites = read_table(spark, root, "sites").select("site_code", F.col("admin_id").alias("site_admin_id"))
-    j = sites.join(rows, sites["site_admin_id"] == rows["admin_id"], "left")
+    admin = F.col("site_admin_id")
+    j = skew.salted_left_join(sites, rows, admin, "admin_id", skew.hot_values(sites, admin))
     return j.select(
         "site_code", F.col("site_admin_id").alias("admin_id"),
         *[text.blank_if_null(F.col(c)).alias(c)

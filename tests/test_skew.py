@@ -38,6 +38,17 @@ def test_rows_without_a_key_are_spread(spark):
     assert sum(sizes) == 4000 and len(sizes) > 1 and max(sizes) < 3000
 
 
+def test_repeated_links_are_joined_once_and_returned_as_often(spark):
+    # Made-up links: one link of job 1 is stored 9000 times, job 2 has none.
+    links = spark.range(9000).selectExpr("1L AS job_id", "'A' AS site_code").union(
+        spark.sql("SELECT 1L, 'B' UNION ALL SELECT 1L, NULL UNION ALL SELECT NULL, 'A'"))
+    jobs = spark.createDataFrame([(1,), (2,)], "job_id long")
+    joined = extract.jobs_with_links(jobs, extract.counted_links(links), 4)
+    assert joined.count() == 4
+    back = skew.repeat_rows(joined, "link_copies").groupBy("job_id", "link_code").count()
+    assert set(rows(back)) == {(1, "A", 9000), (1, "B", 1), (1, None, 1), (2, None, 1)}
+
+
 def test_rekeyed_pairs_salted_by_product_equal_brute_force(spark):
     # Made-up key sides: job '7' has 6 old x 9 new keys (hot by product, neither side hot
     # alone), '8' one of each, '9' only old keys, a NULL job text, and a repeated old key.
