@@ -13,7 +13,7 @@ skew-join splitting remains the second line of defence.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 # Salts a hot key is spread over.
@@ -23,8 +23,11 @@ SALT_BUCKETS = 32
 def _above_even_share(counted: DataFrame, parts: int | None) -> list:
     """The values of ``_k`` whose ``_n`` is more than one part in ``parts`` of the sum."""
     parts = parts or int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = counted.agg(F.sum("_n")).first()[0] or 0
-    return [r["_k"] for r in counted.where(F.col("_k").isNotNull() & (F.col("_n") * parts > total)).collect()]
+    # Fewer than ``parts`` values can hold that much; the sum is taken in the same pass.
+    seen = Observation()
+    most = counted.observe(seen, F.sum("_n").alias("total")).where(F.col("_k").isNotNull()).orderBy(
+        F.desc("_n")).limit(parts).collect()
+    return [r["_k"] for r in most if r["_n"] * parts > seen.get["total"]]
 
 
 def hot_values(df: DataFrame, key: Column, parts: int | None = None) -> list:
