@@ -195,16 +195,16 @@ def repeated_lines(docs: DataFrame, edits: int = 1, shortest: int = 40) -> DataF
 
     Lines are alike if a chain of lines, each within ``edits`` edits of the next, joins
     them; edits and lengths are in bytes.  Of lines that are alike, the first one of the
-    smallest ``doc_id`` stays.  Lines of fewer than ``shortest`` bytes never count as
-    repeated, whatever they say.  Documents without such lines, and rows without an id,
-    are left out.
+    smallest ``doc_id`` stays.  Lines of fewer than ``shortest`` bytes are alike only if
+    they are equal: an edit there often changes what they say.  Documents without
+    repeated lines, and rows without an id, are left out.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     run = new_run_dir(docs.sparkSession, "lines")
 
     def read(batches):
         for block in textblocks.blocks(batches, size=_BYTES):
-            _, _, _, _, of_text, number, hashes = _long_lines(block, shortest)
+            _, _, _, _, of_text, number, hashes = _long_lines(block, 1)
             yield pa.RecordBatch.from_arrays([pa.array(hashes), block.column("doc_id").take(pa.array(of_text)), pa.array(number)], ["line_hash", "doc_id", "number"])
 
     places = write_table(docs.mapInArrow(read, "line_hash long, doc_id long, number long"), f"{run}/places")

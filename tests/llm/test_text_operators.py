@@ -142,9 +142,14 @@ def test_repeated_lines(spark):
     lines = [f"{long}\nshort\n{prose(8, 12)}", f"mine\n{long}.\n{long}", "short", long[1:], None, "", long[3:]]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(lines)], "doc_id long, text string, line_hash int")
     repeated = near_lines.repeated_lines(docs)
-    assert {i: r["line_numbers"] for i, r in by_id(repeated).items()} == {1: [1, 2], 3: [0]}
+    assert {i: r["line_numbers"] for i, r in by_id(repeated).items()} == {1: [1, 2], 2: [0], 3: [0]}
     left = by_id(near_lines.without_lines(docs, repeated))
-    assert {i: r["text"] for i, r in left.items()} == {0: lines[0], 1: "mine", 2: "short", 4: None, 5: "", 6: long[3:]}
+    assert {i: r["text"] for i, r in left.items()} == {0: lines[0], 1: "mine", 4: None, 5: "", 6: long[3:]}
+
+
+def test_short_lines_repeat_only_if_equal(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved.\n}\n\nPage 1"), (2, "new\nAll rights reserved.\n\nPage 2\n}")], "doc_id long, text string")
+    assert {i: r["line_numbers"] for i, r in by_id(near_lines.repeated_lines(docs)).items()} == {2: [1, 4]}
 
 
 def test_near_duplicate_vectors(spark):
