@@ -1,10 +1,13 @@
 """Lines that repeat, exactly or but for a few edits, across all documents.
 
-If two lines are within ``edits`` edits and one is cut into ``edits`` + 1 segments, at least
-one segment stands unchanged in the other, close to its own place.  So each line is
-posted under its segments, and looks for those of lines that are as long as it or up to
-``edits`` bytes shorter.  Lines that meet are compared by a bit-parallel edit distance
-that keeps to a narrow band around the diagonal.
+An edit adds, drops or changes one character.  The longer a line, the more edits it may
+have.  If two lines are within some edits and the shorter is cut into one segment more than
+that, at least one segment stands unchanged in the other, close to its own place.  So each
+line is posted under its segments, and looks for those of lines that are as long as it or
+shorter by no more than their edits.  In longer lines a segment is known by one of its
+parts, the one of the least hash: places next to each other mostly have the same, so a line
+looks for few keys however many places a segment can have moved to.  Lines that meet are compared by a bit-parallel edit
+distance that keeps to a narrow band around the diagonal.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from syncframe.sources.workspace import new_run_dir, write_table
 BLOCK = 256
 #: Pairs that are compared side by side.
 PAIRS = 20_000
+#: Of those, pairs that are compared before lines that are joined by now are left out.
+STEP = 4_000
 #: Bits of the filter that keeps the text of other lines from being moved; its size is the same for any input.
 FILTER_BITS = 1 << 26
 _BYTES = 3 << 20
@@ -45,6 +50,24 @@ def line_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts[filled], ends[filled], of_text[filled], number[filled]
 
 
+def characters(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each character of UTF-8 ``data``, and where it begins; one begins at each of ``starts``."""
+    first = (data & 0xC0) != 0x80
+    first[starts[starts < len(data)]] = True
+    at = np.flatnonzero(first)
+    codes, size = data[at].astype(np.uint32), np.diff(at, append=len(data))
+    longer = np.flatnonzero(size > 1)
+    for i in range(1, 4):
+        codes[longer] |= data[at[longer] + i].astype(np.uint32) << np.uint32(8 * i)
+        longer = longer[size[longer] > i + 1]
+    return codes, at
+
+
+def allowed_edits(length: np.ndarray, edits: int) -> np.ndarray:
+    """Edits that lines of some lengths, in characters, may have: ``edits``, and one more from 80, 160, 320 ... on."""
+    return edits + np.searchsorted(80 << np.arange(40), length, "right")
+
+
 def segments(length: np.ndarray, edits: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Start and length of each of the ``edits`` + 1 segments of lines of some lengths; the later ones are longer."""
     parts = edits + 1
@@ -52,22 +75,65 @@ def segments(length: np.ndarray, edits: int) -> list[tuple[np.ndarray, np.ndarra
     return [(i * short + np.maximum(0, i - (parts - extra)), short + (i >= parts - extra)) for i in range(parts)]
 
 
-def postings(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys under which lines meet, the line of each key, and whether it is one of the line's own segments."""
+def _moves(segment: int, shorter: int, edits: int) -> tuple[int, int]:
+    """How far a segment can have moved in a longer line: edits before it, and those after it, bound that."""
+    return max(-segment, shorter - (edits - segment)), min(segment, shorter + (edits - segment))
+
+
+def _whole_segments(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Postings for lines of the shortest kind, under hashes of whole segments."""
     size = ends - starts
-    keys, lines, own = [], [], []
     for shorter in range(edits + 1):
-        for i, (place, length) in enumerate(segments(size - shorter, edits)):
-            # Edits before the segment, and those after it, bound how far it can have moved.
-            first, last = max(-i, shorter - (edits - i)), min(i, shorter + (edits - i))
+        some = np.flatnonzero(allowed_edits(size - shorter, edits) == edits)
+        for i, (place, length) in enumerate(segments(size[some] - shorter, edits)):
+            tag = textblocks.mix(((size[some] - shorter) * 64 + i).astype(np.uint64))
+            first, last = _moves(i, shorter, edits)
             for moved in range(first, last + 1):
-                begin = starts + place + moved
-                fits = np.flatnonzero((begin >= starts) & (begin + length <= ends) & (length > 0))
-                tag = textblocks.mix(((size - shorter) * 64 + i).astype(np.uint64))[fits]
-                keys.append(textblocks.span_hashes(sums, begin[fits], (begin + length)[fits]) ^ tag)
-                lines.append(fits)
-                own.append(np.full(len(fits), shorter == 0 and moved == 0))
-    return np.concatenate(keys), np.concatenate(lines), np.concatenate(own)
+                begin = starts[some] + place + moved
+                fits = np.flatnonzero((begin >= starts[some]) & (begin + length <= ends[some]) & (length > 0))
+                keys = textblocks.span_hashes(sums, begin[fits], (begin + length)[fits]) ^ tag[fits]
+                yield keys, some[fits], np.full(len(fits), shorter == 0 and moved == 0)
+
+
+def _least_parts(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int, least: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Postings for lines of ``least`` to twice as many characters, under the least hash of the parts that begin each segment."""
+    some = np.flatnonzero((ends - starts >= least) & (ends - starts < 2 * least + edits))
+    if not len(some):
+        return
+    starts, ends = starts[some, None], ends[some, None]
+    size = (ends - starts)[:, 0]
+    reach = least // (edits + 1)
+    width = max(1, reach * 3 // 4)
+    cut = [segments(size - shorter, edits) for shorter in range(edits + 1)]
+    in_range = [(size - shorter >= least) & (size - shorter < 2 * least) for shorter in range(edits + 1)]
+    for i in range(edits + 1):
+        low, high = size.copy(), np.full(len(size), -edits)
+        for shorter in range(edits + 1):
+            place, (first, last) = cut[shorter][i][0], _moves(i, shorter, edits)
+            low = np.where(in_range[shorter], np.minimum(low, place + first), low)
+            high = np.where(in_range[shorter], np.maximum(high, place + last), high)
+        spread = int((high - low).max()) + 1
+        begin = starts + low[:, None] + np.arange(spread)
+        parts = (starts + low[:, None] + np.arange(spread + reach - width)).clip(0, len(sums) - 1 - width)
+        hashes = np.lib.stride_tricks.sliding_window_view(textblocks.span_hashes(sums, parts, parts + width), reach - width + 1, axis=1).min(axis=2)
+        posted = (begin >= starts) & (begin + reach <= ends) & (begin <= starts + high[:, None])
+        posted[:, 1:] &= ~(posted[:, :-1] & (hashes[:, 1:] == hashes[:, :-1]))
+        at_home = np.take_along_axis(hashes, (cut[0][i][0] - low).clip(0, spread - 1)[:, None], axis=1)
+        own = in_range[0][:, None] & (hashes == at_home)
+        row, column = np.nonzero(posted)
+        # Lines meet by length as well, in steps of 16; shorter ones can be one step below.
+        for step, mine, which in ((size // 16, True, slice(None)), ((size - edits) // 16, False, (size // 16 != (size - edits) // 16)[row])):
+            line, found = row[which], hashes[row, column][which]
+            tag = textblocks.mix(((step[line] * 64 + edits) * 64 + i).astype(np.uint64))
+            yield found ^ tag, some[line], own[row, column][which] & mine
+
+
+def postings(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys under which lines meet, the line of each key, and whether it is one of the line's own segments."""
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool)), *_whole_segments(sums, starts, ends, edits)]
+    for more in range(1, int(allowed_edits((ends - starts).max(initial=0), edits)) - edits + 1):
+        found += _least_parts(sums, starts, ends, edits + more, 40 << more)
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def within_edits(data: np.ndarray, a: np.ndarray, b: np.ndarray, edits: int) -> np.ndarray:
@@ -130,25 +196,43 @@ def _long_lines(block: pa.RecordBatch, shortest: int):
 
 
 def _close_lines(batches: Iterable[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
-    """Links between lines of one cell that are within ``edits`` edits."""
+    """Links between lines of one cell that are within the edits allowed."""
 
     def compare_all(waiting: list[tuple[pa.Table, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         texts = pa.concat_arrays([t.column("line").combine_chunks() for t, _, _ in waiting])
         data, bounds = textblocks.utf8(texts)
+        data, at = characters(data, bounds)
+        bounds = np.searchsorted(at, bounds)
         ids = np.concatenate([t.column("line_hash").to_numpy() for t, _, _ in waiting])
         before = np.cumsum([0] + [len(t) for t, _, _ in waiting[:-1]])
         left, right = (np.concatenate([w[side] + n for w, n in zip(waiting, before)]) for side in (1, 2))
         spans = np.stack([bounds[:-1], np.diff(bounds)], axis=1)
-        close = within_edits(data, spans[left], spans[right], edits)
-        sets = Sets(len(ids))
-        kept = [(a, b) for a, b in zip(left[close].tolist(), right[close].tolist()) if sets.join(a, b)]
+        _, first, same = np.unique(ids, return_index=True, return_inverse=True)
+        left, right = first[same[left]], first[same[right]]
+        # An edit changes the counts of characters by two at most.
+        bucket = np.repeat(np.arange(len(ids)) * 64, spans[:, 1]) + (textblocks.mix(data.astype(np.uint64)) & np.uint64(63)).astype(np.int64)
+        counts = np.bincount(bucket, minlength=len(ids) * 64).reshape(-1, 64).astype(np.int32)
+        likely = np.abs(counts[left] - counts[right]).sum(axis=1) <= 2 * allowed_edits(spans[left, 1], edits)
+        left, right = left[likely], right[likely]
+        sets, kept = Sets(len(ids)), []
+        while len(left):
+            some, others = left[:STEP], right[:STEP]
+            allowed = allowed_edits(spans[some, 1], edits)
+            for most in np.unique(allowed).tolist():
+                a, b = some[allowed == most], others[allowed == most]
+                close = within_edits(data, spans[a], spans[b], most)
+                kept += [(x, y) for x, y in zip(a[close].tolist(), b[close].tolist()) if sets.join(x, y)]
+            root = np.array([sets.find(i) for i in range(len(ids))])
+            left, right = left[STEP:], right[STEP:]
+            apart = root[left] != root[right]
+            left, right = left[apart], right[apart]
         found = ids[np.array(kept, np.int64).reshape(-1, 2)]
         return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
     waiting, count = [], 0
     for cell in whole_groups(batches, "cell"):
         ids, own, size = (cell.column(c).to_numpy() for c in ("line_hash", "own", "size"))
-        left, right = np.nonzero(own[:, None] & (ids[:, None] != ids) & (size - size[:, None] >= 0) & (size - size[:, None] <= edits))
+        left, right = np.nonzero(own[:, None] & (ids[:, None] != ids) & (size - size[:, None] >= 0) & (size - size[:, None] <= allowed_edits(size, edits)[:, None]))
         if len(left):
             waiting.append((cell, left, right))
             count += len(left)
@@ -160,13 +244,15 @@ def _close_lines(batches: Iterable[pa.RecordBatch], edits: int) -> Iterator[pa.R
 
 
 def close_lines(docs: DataFrame, edits: int = 1, shortest: int = 40) -> DataFrame:
-    """Links (``a``, ``b``) between the hashes of different lines that are within ``edits`` edits, enough to connect all such lines."""
+    """Links (``a``, ``b``) between the hashes of different lines that are within the edits allowed, enough to connect all such lines."""
 
     def post(batches):
         for block in textblocks.blocks(batches, size=_BYTES):
-            _, sums, starts, ends, _, _, hashes = _long_lines(block, shortest)
+            data, _, starts, ends, _, _, hashes = _long_lines(block, shortest)
             hashes, first = np.unique(hashes, return_index=True)
-            keys, line, own = postings(sums, starts[first], ends[first], edits)
+            codes, at = characters(data, starts)
+            sums = textblocks.running_hash(textblocks.mix(codes.astype(np.uint64)))
+            keys, line, own = postings(sums, np.searchsorted(at, starts[first]), np.searchsorted(at, ends[first]), edits)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(hashes[line]), pa.array(own)], ["segment", "line_hash", "own"])
 
     def lines(batches):
@@ -177,24 +263,29 @@ def close_lines(docs: DataFrame, edits: int = 1, shortest: int = 40) -> DataFram
             hashes, first = np.unique(hashes[met_once], return_index=True)
             first = met_once[first]
             raw = data.tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array([raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())], pa.binary())], ["line_hash", "line"])
+            _, at = characters(data, starts)
+            size = np.searchsorted(at, ends[first]) - np.searchsorted(at, starts[first])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes), pa.array([raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())], pa.binary()), pa.array(size)], ["line_hash", "line", "size"]
+            )
 
     texts = docs.select("text")
     posted = texts.mapInArrow(post, "segment long, line_hash long, own boolean")
     met = meet(posted, "segment", "line_hash", BLOCK, wanted="max(own)").groupBy("cell", "line_hash").agg(F.max("own").alias("own"))
     met = write_table(met, new_run_dir(docs.sparkSession, "line-cells"))
     held = docs.sparkSession.sparkContext.broadcast(line_filter(met))
-    text = texts.mapInArrow(lines, "line_hash long, line binary").join(met.select("line_hash").distinct(), "line_hash", "left_semi")
-    text = text.groupBy("line_hash").agg(F.first("line").alias("line"))
-    cells = join_split(met, text, "line_hash").withColumn("size", F.octet_length("line"))
+    text = texts.mapInArrow(lines, "line_hash long, line binary, size long").join(met.select("line_hash").distinct(), "line_hash", "left_semi")
+    text = text.groupBy("line_hash").agg(F.first("line").alias("line"), F.max("size").alias("size"))
+    cells = join_split(met, text, "line_hash")
     return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(lambda batches: _close_lines(batches, edits), "a long, b long")
 
 
 def repeated_lines(docs: DataFrame, edits: int = 1, shortest: int = 40) -> DataFrame:
     """The lines of each document that repeat an earlier one: ``doc_id`` and ``line_numbers``, from 0.
 
-    Lines are alike if a chain of lines, each within ``edits`` edits of the next, joins
-    them; edits and lengths are in bytes.  Of lines that are alike, the first one of the
+    Lines are alike if a chain of lines joins them, each within the edits allowed of the
+    next: ``edits`` characters, and one more each time that the shorter of the two reaches
+    80, 160, 320 ... characters.  Of lines that are alike, the first one of the
     smallest ``doc_id`` stays.  Lines of fewer than ``shortest`` bytes are alike only if
     they are equal: an edit there often changes what they say.  Documents without
     repeated lines, and rows without an id, are left out.

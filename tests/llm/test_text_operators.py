@@ -152,6 +152,37 @@ def test_short_lines_repeat_only_if_equal(spark):
     assert {i: r["line_numbers"] for i, r in by_id(near_lines.repeated_lines(docs)).items()} == {2: [1, 4]}
 
 
+def test_long_lines_may_have_more_edits(spark):
+    long, accented = prose(9, 50), "é" + prose(10, 10)
+    lines = [f"{long} 2019 {long}", f"{long} 2020 {long}", accented, "e" + accented[1:], f"{accented} 2019", f"{accented} 2020"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {i: r["line_numbers"] for i, r in by_id(near_lines.repeated_lines(docs)).items()} == {1: [0], 3: [0]}
+
+
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_close_lines_meet_and_are_confirmed(spark):
+    rng, groups = random.Random(11), []
+    for length in [45, 79, 81, 82, 120, 161, 163, 330] * 3:
+        base = "".join(rng.choice("abcdeé日😀 ") for _ in range(length))
+        other = list(base)
+        for _ in range(rng.randint(1, 6)):
+            place = rng.randrange(len(other))
+            other[place : place + rng.randint(0, 1)] = rng.choice(["", "x", "ü"])
+        groups.append((base, "".join(other)))
+    docs = spark.createDataFrame([(i, line) for i, line in enumerate(x for pair in groups for x in pair)], "doc_id long, text string")
+    found = {i // 2 for i in by_id(near_lines.repeated_lines(docs))}
+    allowed = [1 + sum(min(len(a), len(b)) >= n for n in (80, 160, 320)) for a, b in groups]
+    assert found == {i for i, (a, b) in enumerate(groups) if _edits(a, b) <= allowed[i]}
+
+
 def test_near_duplicate_vectors(spark):
     rows = [[1.0, 0.0], [1.0, 0.1], [2.0, 0.0], [1.0, 0.0], [0.0, 1.0], [0.0, 0.0], None, [], [1.0, None], [float("nan"), 1.0], [1.0]]
     vectors = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<float>")
