@@ -33,8 +33,8 @@ def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return docs.join(near_text.link(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group that shares 80 % of its five-word shingles."""
+    return docs.join(near_text.link(docs, percent=80).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from syncframe.llm import language, merge_replay, near_lines, near_text, near_vectors, packing, piece_counts, quality_rules, queries, sequence_files, shared_passages
 
 VOCABULARIES = os.environ["TOKENIZER_DIR"]
@@ -121,6 +122,13 @@ def test_near_duplicate_texts(docs, texts):
     assert [found[i]["kept"] for i in range(len(sets))] == [i == c for i, c in enumerate(component)]
 
 
+def test_corpus_keeps_one_of_documents_that_share_80_percent(spark):
+    words = prose(12, 104).split(" ")
+    edited = words[:50] + ["changed"] + words[51:80] + ["changed"] + words[81:]  # 90 of 110 shingles are shared
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, prose(13, 104))], "doc_id long, text string")
+    assert set(by_id(corpus_pipeline.distinct_documents(spark, docs, ""))) == {1, 3}
+
+
 def test_shared_passages(docs, texts):
     seen: dict = {}
     found = by_id(shared_passages.without_spans(docs, shared_passages.repeated_windows(docs)))
