@@ -1,10 +1,10 @@
 """Quality rules whose cutoffs keep the share of good documents they reject under control.
 
 Each rule is a share between 0 and 1 that is high in poor text.  Documents that people
-have labelled good are the holdout: a cutoff is usable for a stratum (such as a language)
-if an exact binomial test shows that at most a set share of its good documents lies
-above.  The tests are corrected for their number, so the guarantee holds for all strata,
-rules and cutoffs at once.
+have labelled good are split: a third of them proposes ever stricter sets of cutoffs, one
+for each rule, and the rest tests them.  A set is usable for a stratum (such as a language)
+if an exact binomial test shows that at most a set share of its good documents fails any of
+its rules.  The tests are corrected for their number, so the guarantee holds for all strata at once.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ RULES = {
 }
 #: Cutoffs that are tried: 0, 1/LEVELS, ..., 1.
 LEVELS = 50
+#: Sets of cutoffs that are tried before, and after, the first documents are above.
+STEPS = 10
 _BYTES = 3 << 20
 _SYMBOL, _CAPITAL, _LETTER_START = np.zeros(256, bool), np.zeros(256, bool), np.ones(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -108,28 +110,47 @@ def tail(above: int, count: int, share: float) -> float:
     return min(1.0, total)
 
 
+def _stricter(count: np.ndarray, rejected: float) -> list[int]:
+    """Ever lower cutoffs of a rule, as levels, from the number of documents at each level."""
+    above, top = count.sum() - np.cumsum(count), int(np.flatnonzero(count)[-1])
+    free = [max(top, top + (LEVELS - 1 - top) * (STEPS - i) // STEPS) for i in range(STEPS)]
+    return free + [int(np.argmax(above <= rejected * i / STEPS * count.sum())) for i in range(STEPS + 1)]
+
+
 def cutoffs(good: DataFrame, stratum: str, rejected: float = 0.01, error: float = 0.05) -> dict[tuple[str, str], float]:
-    """The lowest usable cutoff of each stratum and rule, from the measured good documents.
+    """The strictest usable cutoff of each stratum and rule, from the measured good documents.
 
-    The cutoffs of a rule are tested from the highest down until one fails, so their
-    order corrects for their number; the tests of all strata and rules share ``error``.
-    At most ``rejected`` of a stratum's good documents lie above any of them, with a
-    chance of ``error`` that this fails for even one.  Strata with too few good documents
-    for such a proof get no cutoff.  ``stratum`` is a column of few values.
+    The sets of cutoffs of a stratum are tested from the mildest on until one fails, so
+    their order corrects for their number; the tests of all strata share ``error``.  At
+    most ``rejected`` of a stratum's good documents are above any of its cutoffs, with a
+    chance of ``error`` that this fails for even one stratum.  Strata with too few good
+    documents for such a proof get no cutoff.  ``stratum`` is a column of few values.
     """
-    level = F.ceil(F.least(F.col("value"), F.lit(1.0)) * LEVELS).cast("int")
-    values = good.select(stratum, F.explode(F.create_map(*(x for name, rule in RULES.items() for x in (F.lit(name), F.expr(rule))))).alias("rule", "value"))
+    levels = {name: F.ceil(F.least(F.expr(rule), F.lit(1.0)) * LEVELS).cast("int") for name, rule in RULES.items()}
+    part = good.select(stratum, (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("proposes"), *(F.when(F.expr(RULES[n]).isNotNull(), x).alias(n) for n, x in levels.items()))
+    values = part.where("proposes").select(stratum, F.explode(F.create_map(*(x for n in RULES for x in (F.lit(n), F.col(n))))).alias("rule", "level"))
     found: dict[tuple[str, str], np.ndarray] = {}
-    for row in values.where("value is not null").groupBy(stratum, "rule", level.alias("level")).count().collect():
+    for row in values.where("level is not null").groupBy(stratum, "rule", "level").count().collect():
         found.setdefault((row[stratum], row["rule"]), np.zeros(LEVELS + 1, np.int64))[row["level"]] = row["count"]
-    allowed = error / max(1, len(found))
+    if not found:
+        return {}
+    tried = {key: _stricter(count, rejected) for key, count in found.items()}
+    sets = 2 * STEPS + 1
+    passed = [F.lit(sets)]  # how many sets of cutoffs a document passes
+    for name in RULES:
+        own = {key[0]: steps for key, steps in tried.items() if key[1] == name}
+        if own:
+            steps = F.create_map(*(x for key, limits in own.items() for x in (F.lit(key), F.array(*map(F.lit, limits)))))[F.col(stratum)]
+            passed.append(F.when(steps.isNotNull() & F.col(name).isNotNull(), F.size(F.filter(steps, lambda limit: limit >= F.col(name)))))
+    failing: dict[str, np.ndarray] = {}
+    for row in part.where("not proposes").groupBy(stratum, F.least(*passed, F.lit(sets)).alias("passed")).count().collect():
+        failing.setdefault(row[stratum], np.zeros(sets + 1, np.int64))[row["passed"]] = row["count"]
     chosen = {}
-    for key, count in found.items():
-        total = int(count.sum())
-        for cutoff in range(LEVELS - 1, -1, -1):
-            if tail(int(count[cutoff + 1 :].sum()), total, rejected) > allowed:
+    for name, count in failing.items():
+        for step in range(sets):
+            if tail(int(count[: step + 1].sum()), int(count.sum()), rejected) > error / len(failing):
                 break
-            chosen[key] = cutoff / LEVELS
+            chosen |= {key: steps[step] / LEVELS for key, steps in tried.items() if key[0] == name and steps[step] < LEVELS}
     return chosen
 
 

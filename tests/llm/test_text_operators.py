@@ -215,6 +215,7 @@ def test_cutoffs_reject_few_good_documents(spark):
     assert quality_rules.tail(1, 10, 0.2) == pytest.approx(0.8**10 + 10 * 0.2 * 0.8**9)
     # Invented counts: one of 2000 good documents has many symbols; a second stratum is too small for a proof.
     good = spark.range(2020).select(
+        F.col("id").alias("doc_id"),
         F.when(F.col("id") < 2000, "en").otherwise("xx").alias("lang"), F.when(F.col("id") == 0, 90).otherwise(1).alias("n_symbols"),
         *(F.lit(v).alias(n) for n, v in {"word_chars": 100, "n_words": 100, "n_repeat_words": 0, "n_dup_lines": 0, "n_lines": 1, "n_capitals": 0, "n_exclamations": 0}.items()),
     )
@@ -223,6 +224,16 @@ def test_cutoffs_reject_few_good_documents(spark):
     assert not [key for key in chosen if key[0] == "xx"]
 
 
+def test_all_cutoffs_together_reject_few_good_documents(spark):
+    # Invented counts: 0.7 % of the good documents are high in each rule, others in each.
+    high = lambda i: F.when(F.floor(F.col("id") % 1000 / 7) == i, 90).otherwise(1)
+    counts = {"n_symbols": high(0), "n_repeat_words": high(1), "n_dup_lines": high(2), "n_capitals": high(3), "n_exclamations": high(4)}
+    good = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), *(F.lit(100).alias(n) for n in ("word_chars", "n_words", "n_lines")), *(v.alias(n) for n, v in counts.items()))
+    chosen = quality_rules.cutoffs(good, "lang")
+    failed = " or ".join(f"{quality_rules.RULES[rule]} > {cutoff}" for (_, rule), cutoff in chosen.items())
+    assert chosen and good.where(failed).count() <= 200
+
+
 def test_language_of_held_out_documents(spark, data_dir):
     rows = queries.document_languages(spark, f"{data_dir}/sf0.01").join(spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet"), "doc_id")
     assert rows.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
