@@ -48,17 +48,16 @@ def rekey_sides(orphans: DataFrame, deduped: DataFrame, state: DataFrame) -> tup
     return old, new
 
 
-def rekeyed_jobs(old: DataFrame, new: DataFrame, hot_jobs: list | None = None,
-                 buckets: int = skew.SALT_BUCKETS) -> DataFrame:
+def rekeyed_jobs(old: DataFrame, new: DataFrame, hot_jobs: dict | None = None) -> DataFrame:
     """Pairs (old key, new key) of one job, from the sides of :func:`rekey_sides`.
 
     A job with k old and m new keys yields k*m pairs.  The jobs in
     ``hot_jobs`` (those whose product exceeds one task's worth, found by
     :func:`skew.hot_products`) are salted: their new keys are spread over
-    ``buckets`` salts and their old keys copied to every salt, so the pairs of
+    salts and their old keys copied to every salt, so the pairs of
     one job are produced by many tasks.
     """
-    pairs = skew.salted_left_join(new, old, F.col("job_text"), "old_job_text", hot_jobs or [], buckets, how="inner")
+    pairs = skew.salted_left_join(new, old, F.col("job_text"), "old_job_text", hot_jobs or {}, how="inner")
     return pairs.select("job_id", "old_key", "new_key", "old_target_id")
 
 

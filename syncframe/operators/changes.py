@@ -52,6 +52,7 @@ def fingerprint_records(records: DataFrame) -> DataFrame:
         F.col("job_id").cast("bigint").alias("job_id"),
         hashing.record_fingerprint().alias("fingerprint"),
         *RECORD_FIELDS,
+        *[c for c in records.columns if c not in ("job_id", *RECORD_FIELDS)],
     )
 
 
@@ -60,25 +61,28 @@ def record_fingerprints(keyed: DataFrame) -> DataFrame:
     return keyed.select("sync_key", "job_id", "fingerprint").distinct()
 
 
-def dedupe_keys(keyed: DataFrame) -> DataFrame:
-    """One record per ``sync_key``: the copy with the greatest fingerprint.
+def dedupe_keys(keyed: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """One record per ``sync_key`` (and value of the columns ``per``): the copy with the greatest fingerprint.
 
     Two aggregates, both with map-side partial aggregation: first per
     ``(sync_key, fingerprint)`` (collapses identical copies and counts them), then
     per key (keeps the greatest fingerprint, sums copies, counts versions).  A key
-    copied millions of times never reaches one task whole.
+    copied millions of times never reaches one task whole.  A column ``link_copies``
+    says how many copies a row stands for.
     """
-    per_version = keyed.groupBy("sync_key", "fingerprint").agg(
-        F.count(F.lit(1)).alias("n"),
+    copies = F.sum("link_copies") if "link_copies" in keyed.columns else F.count(F.lit(1))
+    per_version = keyed.groupBy("sync_key", *per, "fingerprint").agg(
+        copies.alias("n"),
         F.max(F.struct("job_id", *RECORD_FIELDS)).alias("rec"),
     )
-    per_key = per_version.groupBy("sync_key").agg(
+    per_key = per_version.groupBy("sync_key", *per).agg(
         F.max(F.struct("fingerprint", "rec")).alias("kept"),
         F.sum("n").cast("bigint").alias("copies"),
         F.count(F.lit(1)).cast("bigint").alias("versions"),
     )
     return per_key.select(
         "sync_key",
+        *per,
         F.col("kept.rec.job_id").alias("job_id"),
         F.col("kept.fingerprint").alias("fingerprint"),
         *[F.col(f"kept.rec.{f}").alias(f) for f in RECORD_FIELDS],

@@ -80,7 +80,7 @@ def job_billing(current: DataFrame, invoices: DataFrame) -> DataFrame:
     """Every current job with its invoice total and the billing status they imply."""
     totals = invoice_totals(invoices)
     return current.select("job_id", "invoiced").join(totals, "job_id", "left").select(
-        "job_id", "total", text.billing_status(F.col("invoiced"), F.col("total")).alias("billing_status")
+        "job_id", "invoiced", "total", text.billing_status(F.col("invoiced"), F.col("total")).alias("billing_status")
     )
 
 
@@ -155,8 +155,7 @@ def email_list_truncation(admins: DataFrame, emails: DataFrame, collation: str =
     )
 
 
-def site_directory(sites: DataFrame, admins: DataFrame, emails: DataFrame,
-                   hot_parts: int | None = None,
+def site_directory(sites: DataFrame, admins: DataFrame, emails: DataFrame, hot_admins: dict,
                    use_external_name: bool = False, collation: str = BINARY) -> DataFrame:
     """Sites with their administrator's contact data and e-mail lists, keyed by the
     site code without trailing spaces (``match_code``).
@@ -181,8 +180,7 @@ def site_directory(sites: DataFrame, admins: DataFrame, emails: DataFrame,
         text.blank_if_null(F.col("province")).alias("province"),
         F.col("admin_id").alias("site_admin_id"),
     ).where(F.col("match_code").isNotNull())
-    hot = skew.hot_values(s, F.col("site_admin_id"), hot_parts)
-    joined = skew.salted_left_join(s, admin_rows, F.col("site_admin_id"), "admin_id", hot)
+    joined = skew.salted_left_join(s, admin_rows, F.col("site_admin_id"), "admin_id", hot_admins)
     return joined.select(
         "match_code", "site_name", "street", "location", "postcode", "town", "province",
         text.blank_if_null(F.col("admin_name")).alias("admin_name"),
@@ -199,7 +197,7 @@ def counted_links(job_sites: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("link_copies"))
 
 
-def jobs_with_links(job_side: DataFrame, links: DataFrame, hot_parts: int | None = None) -> DataFrame:
+def jobs_with_links(job_side: DataFrame, links: DataFrame, hot_jobs: dict) -> DataFrame:
     """``job_side ⟕ links`` on ``job_id``, safe when one job holds many links.
 
     ``links`` comes from :func:`counted_links`; a job without links has one copy.
@@ -207,9 +205,8 @@ def jobs_with_links(job_side: DataFrame, links: DataFrame, hot_parts: int | None
     so only the few job rows are copied) plus the jobs without any link, found by
     an anti-join against the *distinct* linked job ids, which has no hot key left.
     """
-    hot = skew.hot_values(links, F.col("job_id"), hot_parts)
     jobs_r = job_side.withColumnRenamed("job_id", "_job_id")
-    with_links = skew.salted_left_join(links, jobs_r, F.col("job_id"), "_job_id", hot, how="inner").drop("_job_id")
+    with_links = skew.salted_left_join(links, jobs_r, F.col("job_id"), "_job_id", hot_jobs, how="inner").drop("_job_id")
     linked_ids = links.select("job_id").distinct()
     without = job_side.join(linked_ids, "job_id", "left_anti").withColumns(
         {"link_code": F.lit(None).cast("string"), "link_copies": F.lit(1).cast("bigint")})
@@ -244,14 +241,34 @@ def extract_projects(
     """
     cols = JOB_COLUMNS if with_description else [c for c in JOB_COLUMNS if c != "description"]
     scoped = filter_scope(current_jobs(jobs, cols), company)
-    totals = invoice_totals(invoices)
-    job_side = scoped.join(totals, "job_id", "left")
-    links = counted_links(job_sites)
-    linked = jobs_with_links(job_side, links, hot_parts)
-    directory = site_directory(sites, admins, emails, hot_parts, use_external_name, collation)
-    link_key = F.rtrim(F.col("link_code"))
-    hot = skew.hot_values(links, link_key, hot_parts)
-    rows = skew.repeat_rows(skew.salted_left_join(linked, directory, link_key, "match_code", hot), "link_copies")
+    return skew.repeat_rows(flat_records(
+        scoped, job_sites, sites, admins, emails, invoices, hot_parts, use_external_name, collation), "link_copies")
+
+
+def flat_records(
+    scoped: DataFrame,
+    job_sites: DataFrame,
+    sites: DataFrame,
+    admins: DataFrame,
+    emails: DataFrame,
+    invoices: DataFrame,
+    hot_parts: int | None = None,
+    use_external_name: bool = False,
+    collation: str = BINARY,
+) -> DataFrame:
+    """One flat row for each row of ``scoped`` and each different link of its job.
+
+    ``link_copies`` says how often the link is stored.  A job may have several rows in
+    ``scoped``; columns that are no job columns are kept at the end.
+    """
+    carried = [c for c in scoped.columns if c not in JOB_COLUMNS]
+    with_description = "description" in scoped.columns
+    hot_jobs, hot_codes, hot_admins = skew.hot_keys(
+        (job_sites, F.col("job_id")), (job_sites, F.rtrim("site_code")), (sites, F.col("admin_id")), parts=hot_parts)
+    job_side = scoped.join(invoice_totals(invoices), "job_id", "left")
+    linked = jobs_with_links(job_side, counted_links(job_sites), hot_jobs)
+    directory = site_directory(sites, admins, emails, hot_admins, use_external_name, collation)
+    rows = skew.salted_left_join(linked, directory, F.rtrim(F.col("link_code")), "match_code", hot_codes)
     none = F.lit(" ")  # street of a row without a site: prefix '' + ' ' + street ''
     return rows.select(
         "job_id",
@@ -274,6 +291,8 @@ def extract_projects(
         text.job_status(F.col("doc_state")).alias("job_status"),
         text.billing_status(F.col("invoiced"), F.col("total")).alias("billing_status"),
         "note",
+        "link_copies",
+        *carried,
     )
 
 
@@ -282,7 +301,7 @@ def nest_record(extract: DataFrame) -> DataFrame:
 
     Dates are parsed back from their ``dd/MM/yyyy`` text, NULL texts become ``''``,
     a NULL job number becomes the text ``None``, the certified e-mail list is always
-    ``''`` and the description is dropped.
+    ``''`` and the description is dropped.  Columns beyond those of the extract are kept.
     """
     return extract.select(
         F.col("job_id").cast("string").alias("job_id"),
@@ -303,6 +322,7 @@ def nest_record(extract: DataFrame) -> DataFrame:
             "emails",
             F.lit("").alias("certified_emails"),
         ).alias("admin"),
+        *[c for c in extract.columns if c not in EXTRACT_COLUMNS],
     )
 
 

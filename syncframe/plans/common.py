@@ -74,9 +74,17 @@ def extract_of(src: Sources, company: int, with_description: bool = True) -> Dat
     )
 
 
-def keyed_records_of(src: Sources, company: int) -> DataFrame:
-    """Nested records with sync key and fingerprint (description never read)."""
-    return changes.fingerprint_records(extract.nest_record(extract_of(src, company, with_description=False)))
+def keyed_records_of(src: Sources, company: int, jobs: DataFrame | None = None) -> DataFrame:
+    """Nested records with sync key and fingerprint (description never read).
+
+    A repeated link is one record, with the number of its ``link_copies``.  ``jobs``
+    takes the place of the newest export of every job.
+    """
+    if jobs is None:
+        jobs = extract.current_jobs(src.jobs, [c for c in extract.JOB_COLUMNS if c != "description"])
+    flat = extract.flat_records(extract.filter_scope(jobs, company), src.job_sites, src.sites, src.admins, src.emails,
+                                src.invoices)
+    return changes.fingerprint_records(extract.nest_record(flat))
 
 
 def deduped_of(src: Sources, company: int) -> DataFrame:

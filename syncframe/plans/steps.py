@@ -31,19 +31,25 @@ def state_scan(spark: SparkSession, root: str) -> DataFrame:
 def join_job_sites(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
     """Every scoped job with each of its links (code as stored); NULL code without links."""
     scoped = extract.filter_scope(_current(spark, root, ["doc_state", "job_year", "company_id"]), p.company)
-    links = extract.counted_links(read_table(spark, root, "job_sites"))
-    return skew.repeat_rows(extract.jobs_with_links(scoped.select("job_id"), links), "link_copies").select(
-        "job_id", F.col("link_code").alias("site_code"))
+    links = read_table(spark, root, "job_sites")
+    (hot,) = skew.hot_keys((links, F.col("job_id")))
+    joined = extract.jobs_with_links(scoped.select("job_id"), extract.counted_links(links), hot)
+    return skew.repeat_rows(joined, "link_copies").select("job_id", F.col("link_code").alias("site_code"))
 
 
 def join_sites(spark: SparkSession, root: str) -> DataFrame:
     """Every link with the site its code matches (trailing spaces ignored, case kept);
-    ``''`` fields and a lone-space street when it matches none."""
+    ``''`` fields and a lone-space street when it matches none.
+
+    A link that is stored many times is joined once.
+    """
     links = read_table(spark, root, "job_sites")
     sites = read_table(spark, root, "sites").select(
         F.rtrim("site_code").alias("match_code"), *_SITE_TEXT, "street_prefix", "street")
     code = F.rtrim("site_code")
-    j = skew.salted_left_join(links, sites, code, "match_code", skew.hot_values(links, code))
+    (hot,) = skew.hot_keys((links, code))
+    counted = links.groupBy("job_id", "site_code").agg(F.count(F.lit(1)).alias("link_copies"))
+    j = skew.repeat_rows(skew.salted_left_join(counted, sites, code, "match_code", hot), "link_copies")
     return j.select(
         "job_id", "site_code",
         *[text.blank_if_null(F.col(c)).alias(c) for c in ["site_name"]],
@@ -62,7 +68,8 @@ def join_admins(spark: SparkSession, root: str) -> DataFrame:
     ).join(extract.admin_email_lists(admins, read_table(spark, root, "emails")), "admin_id", "left")
     sites = read_table(spark, root, "sites").select("site_code", F.col("admin_id").alias("site_admin_id"))
     admin = F.col("site_admin_id")
-    j = skew.salted_left_join(sites, rows, admin, "admin_id", skew.hot_values(sites, admin))
+    (hot,) = skew.hot_keys((sites, admin))
+    j = skew.salted_left_join(sites, rows, admin, "admin_id", hot)
     return j.select(
         "site_code", F.col("site_admin_id").alias("admin_id"),
         *[text.blank_if_null(F.col(c)).alias(c)
@@ -85,10 +92,7 @@ def job_status(spark: SparkSession, root: str) -> DataFrame:
 
 def billing_status(spark: SparkSession, root: str) -> DataFrame:
     """Billing status of every current job from its invoiced flag and invoice total."""
-    cur = _current(spark, root, ["invoiced"])
-    billed = extract.job_billing(cur, read_table(spark, root, "invoices"))
-    return cur.select("job_id", "invoiced").join(billed, "job_id").select(
-        "job_id", "invoiced", "total", "billing_status")
+    return extract.job_billing(_current(spark, root, ["invoiced"]), read_table(spark, root, "invoices"))
 
 
 def format_dmy(spark: SparkSession, root: str) -> DataFrame:
@@ -132,9 +136,10 @@ def admin_name(spark: SparkSession, root: str) -> DataFrame:
 
 def address_block(spark: SparkSession, root: str) -> DataFrame:
     """The address text sent for every site: name, then street, postcode and province."""
-    s = null_defaults(spark, root).join(street_line(spark, root), "site_code")
-    return s.select("site_code", text.address_block(F.col("site_name"), F.col("street"), F.col("postcode"),
-                                                    F.col("province")).alias("address"))
+    name, postcode, province = (text.blank_if_null(F.col(c)) for c in ("site_name", "postcode", "province"))
+    street = text.street_line(F.col("street_prefix"), F.col("street"))
+    return read_table(spark, root, "sites").select(
+        "site_code", text.address_block(name, street, postcode, province).alias("address"))
 
 
 def contact_block(spark: SparkSession, root: str) -> DataFrame:
