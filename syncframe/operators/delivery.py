@@ -6,8 +6,8 @@ caller-supplied send function and yields one reply row per request.  The replies
 are written once and read back, so later actions never re-send.
 
 Spark runs a task again when its executor is lost, and a stopped run is started
-again, so any request may be sent twice.  Patches can be repeated.  Before a project
-or task is created, the tracker is asked for it, and what an earlier attempt made is
+again, so any request may be sent twice.  Patches can be repeated.  Before a project,
+task or user is created, the tracker is asked for it, and what an earlier attempt made is
 used instead of made again.  A repeated relation is refused by the tracker.
 """
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from syncframe.functions.dates import utc_wall_clock
 from syncframe.operators.targets import (CREATE_ONLY, PROJECTS_PATH, ROUTE_ADOPT, ROUTE_CREATE, ROUTE_UPDATE,
-                                         lookup_path, task_lookup_path)
+                                         USERS_PATH, lookup_path, task_lookup_path, user_lookup_path)
 
 # Request kinds, as logged with the replies.
 KIND_CREATE = "create"
@@ -90,29 +90,37 @@ SendFn = Callable[[str, str, str, str], tuple[int, str, str]]
 
 
 class LookupFailed(RuntimeError):
-    """The tracker did not say whether a project or task exists, so it was not created."""
+    """The tracker did not say whether what a request creates exists, so it was not created."""
+
+
+# Members of a create body that an update of the same thing leaves alone, by the member that identifies it.
+# None: a thing that exists is left as it is.
+UPDATE_LEAVES = {"identifier": CREATE_ONLY, "login": ["password"], "subject": None}
 
 
 def _made_before(send: SendFn, req) -> dict | None:
-    """What the tracker holds already of the project or task that ``req`` creates."""
+    """What the tracker holds already of the thing that ``req`` creates.
+
+    The tracker's searches also find other names and longer texts, so only an equal
+    identifying member counts; of several such things it is the one with the lowest id.
+    """
     status, _, body = send("GET", req.lookup, None, f"{KIND_LOOKUP}-{req.request_id}")
     if not 200 <= int(status) < 300:
         raise LookupFailed(f"HTTP {status}")
-    found = json.loads(body)["_embedded"]["elements"]
-    if req.kind == KIND_TASK:  # the search finds longer subjects as well
-        subject = json.loads(req.body)["subject"]
-        found = [e for e in found if e.get("subject") == subject]
-    return found[0] if found else None
+    wanted = json.loads(req.body)[req.identified_by]
+    found = [e for e in json.loads(body)["_embedded"]["elements"] if e.get(req.identified_by) == wanted]
+    return min(found, key=lambda e: e["id"], default=None)
 
 
 def _exchange(send: SendFn, req) -> tuple[int, str, str]:
-    """Send ``req``; a project that exists is brought up to date, a task that exists is left as it is."""
+    """Send ``req``; what exists already is brought up to date instead of made again."""
     known = _made_before(send, req) if req.lookup else None
     if known is None:
         return send(req.method, req.path, req.body, req.request_id)
-    if req.kind == KIND_TASK:
+    left_alone = UPDATE_LEAVES[req.identified_by]
+    if left_alone is None:
         return 200, "application/json", json.dumps(known)
-    body = {k: v for k, v in json.loads(req.body).items() if k not in CREATE_ONLY}
+    body = {k: v for k, v in json.loads(req.body).items() if k not in left_alone}
     return send("PATCH", f"{req.path}/{known['id']}", json.dumps(body), req.request_id)
 
 
@@ -146,23 +154,67 @@ def _sender(send: SendFn, in_flight: int) -> Callable[[Iterator[pd.DataFrame]],
 def deliver_requests(requests: DataFrame, send: SendFn, parallelism: int, in_flight: int = 1) -> DataFrame:
     """Send every request through ``send`` and return one reply row per request.
 
-    Each project and task is looked up just before it is created, so that a task
+    Each project, task and user is looked up just before it is created, so that a task
     that Spark repeats creates nothing twice.  Two copies of a task at the same time
     would defeat that, so speculative execution is refused.
 
     ``parallelism`` partitions (hashed by key) times ``in_flight`` requests per
     partition bound the concurrent load on the tracker; requests of one key stay
-    in one partition.  ``received_at`` is the UTC time of each reply.  The caller must write the result before using it (see
-    ``SyncJob``), so that it is computed, and sent, once.
+    in one partition.  ``received_at`` is the UTC time of each reply.  The caller must
+    write the result before using it, so that it is computed, and sent, once:
+    :class:`~syncframe.plans.outbox.Outbox` does.
     """
     if requests.sparkSession.sparkContext.getConf().get("spark.speculation", "false").lower() == "true":
         raise RuntimeError("turn spark.speculation off to deliver requests: it runs tasks twice at the same time")
-    lookup = F.when(
-        (F.col("kind") == KIND_CREATE) & (F.col("path") == PROJECTS_PATH), lookup_path(F.col("sync_key"))
-    ).when(F.col("kind") == KIND_TASK, task_lookup_path(F.col("path"), F.get_json_object("body", "$.subject")))
+    creates, path = F.col("kind") == KIND_CREATE, F.col("path")
+
+    def member(name: str) -> Column:
+        return F.get_json_object("body", f"$.{name}")
+
+    identified_by = F.when(creates & (path == PROJECTS_PATH), F.lit("identifier")).when(
+        creates & (path == USERS_PATH) & member("login").isNotNull(), F.lit("login")).when(F.col("kind") == KIND_TASK, F.lit("subject"))
+    lookup = F.when(identified_by == "identifier", lookup_path(member("identifier"))).when(
+        identified_by == "login", user_lookup_path(member("login"))).when(
+        identified_by == "subject", task_lookup_path(path, member("subject")))
     parts = requests.repartition(parallelism, "sync_key")
-    return parts.select("request_id", "sync_key", "kind", "method", "path", "body", lookup.alias("lookup")).mapInPandas(
-        _sender(send, in_flight), REPLY_SCHEMA
+    return parts.select("request_id", "sync_key", "kind", "method", "path", "body", identified_by.alias("identified_by"),
+                        lookup.alias("lookup")).mapInPandas(_sender(send, in_flight), REPLY_SCHEMA)
+
+
+def found_projects(replies: DataFrame) -> DataFrame:
+    """``(sync_key, found_id, hits)`` from the replies to lookups by identifier.
+
+    A search also finds projects that are only named like the key; those don't count.
+    """
+    elements = F.from_json("body", "_embedded struct<elements array<struct<id bigint, identifier string>>>")
+    exact = F.filter(elements["_embedded"]["elements"], lambda e: e["identifier"] == F.col("sync_key"))
+    return replies.where(F.col("http_status").between(200, 299)).select(
+        "sync_key", F.explode(exact).alias("e")).groupBy("sync_key").agg(
+        F.min("e.id").alias("found_id"), F.count(F.lit(1)).cast("bigint").alias("hits"))
+
+
+def undelivered_requests(requests: DataFrame, decoded: DataFrame) -> DataFrame:
+    """The logged requests that never succeeded, for resuming a delivery.
+
+    ``decoded`` holds the replies (:func:`decode_responses`); replies to other requests
+    are ignored.  ``attempts`` counts a request's replies, the ``last_`` columns describe
+    the newest.  ``superseded``: a later create or patch of the same key exists, so that
+    sending this one again would bring back old values.
+    """
+    replies = decoded.groupBy("request_id").agg(
+        F.max("ok").alias("_ok"),
+        F.count(F.lit(1)).cast("bigint").alias("attempts"),
+        F.max("received_at").alias("last_attempt_at"),
+        F.max_by("message", "received_at").alias("last_message"),
+    )
+    writes = F.col("kind").isin(KIND_CREATE, KIND_PATCH)
+    newest = requests.where(writes).groupBy("sync_key").agg(F.max("created_at").alias("_newest"))
+    left = requests.join(replies, "request_id", "left").where(~F.coalesce("_ok", F.lit(False)))
+    return left.join(newest, "sync_key", "left").select(
+        "request_id", "sync_key", "kind", "method", "path", "body", "created_at",
+        F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
+        "last_attempt_at", "last_message",
+        (writes & F.coalesce(F.col("_newest") > F.col("created_at"), F.lit(False))).alias("superseded"),
     )
 
 

@@ -57,6 +57,15 @@ def merge_changes(state: DataFrame, changed: DataFrame, first_rows: DataFrame) -
     return replaced.unionByName(first_rows.select(*cols))
 
 
+def replace_rows(state: DataFrame, rows: DataFrame, key: str = "sync_key") -> DataFrame:
+    """The state with ``rows`` in place of those with the same key, and new keys added.
+
+    The anti-join needs only the keys of ``rows``: when a run changes little, AQE
+    broadcasts them and the state is not shuffled.
+    """
+    return state.join(rows.select(key), key, "left_anti").select(*state.columns).unionByName(rows.select(*state.columns))
+
+
 def state_update(state: DataFrame, incoming: DataFrame, key: str = "sync_key",
                  columns: list[str] | None = None) -> DataFrame:
     """Overwrite the ``columns`` of existing rows by key; unknown incoming keys are ignored."""
@@ -121,31 +130,34 @@ def delivery_backlog(state: DataFrame, decoded: DataFrame, kinds: tuple[str, ...
 
 
 def state_constraints(candidate: DataFrame) -> DataFrame:
-    """Violations ``(sync_key, rule)`` of the state table's constraints.
+    """Violations ``(sync_key, rule)`` of the state table's constraints, each once.
+
+    ``key_too_long``: over 20 characters; ``null_key``; ``null_status``;
+    ``duplicate_target_id``: every key whose non-NULL id two or more rows hold (many
+    NULLs are allowed); ``duplicate_key``: a key held twice.
 
-    ``key_too_long``: over 20 characters; ``duplicate_target_id``: every row whose
-    non-NULL id two or more rows hold (many NULLs are allowed); ``null_status``;
-    ``duplicate_key``: every row of a key held twice.  Duplicates are found by
-    aggregating first and joining the (small) offending ids back.
+    The candidate is read twice: once to count ids and keys together, once to test all
+    rules of a row and to look up the (normally few) values that were counted twice.
     """
-    too_long = candidate.where(F.length("sync_key") > MAX_KEY_LENGTH).select(
-        "sync_key", F.lit("key_too_long").alias("rule")
-    )
-    dup_ids = (
-        candidate.where(F.col("target_id").isNotNull())
-        .groupBy("target_id").count().where(F.col("count") > 1).select("target_id")
-    )
-    dup = candidate.join(dup_ids, "target_id", "left_semi").select(
-        "sync_key", F.lit("duplicate_target_id").alias("rule")
-    )
-    null_status = candidate.where(F.col("sync_status").isNull()).select(
-        "sync_key", F.lit("null_status").alias("rule")
-    )
-    dup_keys = candidate.groupBy("sync_key").count().where(F.col("count") > 1).select(
-        "sync_key", F.lit("duplicate_key").alias("rule")
-    )
-    null_key = candidate.where(F.col("sync_key").isNull()).select("sync_key", F.lit("null_key").alias("rule"))
-    return too_long.unionByName(dup).unionByName(null_status).unionByName(dup_keys).unionByName(null_key)
+    def held(rule: str, value: str) -> Column:
+        return F.struct(F.lit(rule).alias("rule"), F.col(value).cast("string").alias("value"))
+
+    def broken(rule: str, when: Column) -> Column:
+        return F.when(when, F.struct(F.lit(rule).alias("rule"), F.lit(None).cast("string").alias("value")))
+
+    once = [held("duplicate_target_id", "target_id"), held("duplicate_key", "sync_key")]
+    twice = candidate.select(F.explode(F.array(*once)).alias("f")).where(F.col("f.value").isNotNull()).groupBy(
+        "f.rule", "f.value").count().where(F.col("count") > 1).select(
+        F.col("rule").alias("_rule"), F.col("value").alias("_value"))
+    facts = candidate.select("sync_key", F.explode(F.array_compact(F.array(
+        broken("key_too_long", F.length("sync_key") > MAX_KEY_LENGTH),
+        broken("null_key", F.col("sync_key").isNull()),
+        broken("null_status", F.col("sync_status").isNull()),
+        *once,
+    ))).alias("f")).select("sync_key", "f.rule", "f.value")
+    found = facts.join(twice, (F.col("rule") == F.col("_rule")) & (F.col("value") == F.col("_value")), "left")
+    row_rule = ~F.col("rule").startswith("duplicate_")
+    return found.where(row_rule | F.col("_rule").isNotNull()).select("sync_key", "rule").distinct()
 
 
 class ConstraintViolation(RuntimeError):

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncframe.functions import dates, jsontext, text
-from syncframe.operators.changes import CREATE, UPDATE
+from syncframe.operators.changes import CREATE, MAX_KEY_LENGTH, PENDING, SYNCED, UPDATE
 
 # Tracker custom fields filled by the sync, in payload order.
 FIELD_SITE_CODE = "Numero Impianto"
@@ -41,17 +41,21 @@ STATUS_TITLES = {
 }
 STATUS_PATH = "/api/v3/project_statuses/"
 PROJECTS_PATH = "/api/v3/projects"
+USERS_PATH = "/api/v3/users"
 DESCRIPTION_PREFIX = "Progetto per commessa "
 # Job status whose projects go out as discontinued; the extract spells suspended
 # jobs differently, so suspended jobs are sent as on track.
 DISCONTINUED_STATUS = "Sospeso"
 
 
-def map_to_target(records: DataFrame, as_of: str | dt.datetime,
-                  discontinued_status: str = DISCONTINUED_STATUS) -> DataFrame:
-    """The tracker project each record should become.
+def is_mappable() -> Column:
+    """Whether a record can become a project: open jobs need an opening date."""
+    return ~((F.col("job_status") == text.OPEN) & F.col("opened_on").isNull())
+
+
+def target_fields(as_of: str | dt.datetime, discontinued_status: str = DISCONTINUED_STATUS) -> list[Column]:
+    """The fields of the tracker project that a record should become.
 
-    Records of open jobs without an opening date get no row (they cannot be mapped).
     Status: closed → finished (inactive); open and opened strictly after ``as_of``
     → not_started; ``discontinued_status`` → discontinued; anything else on_track.
     """
@@ -65,20 +69,25 @@ def map_to_target(records: DataFrame, as_of: str | dt.datetime,
         .otherwise(F.lit("on_track"))
     )
     site, admin = F.col("site"), F.col("admin")
-    mappable = ~((st == text.OPEN) & F.col("opened_on").isNull())
-    return records.where(mappable).select(
+    return [
         F.col("sync_key").alias("identifier"),
         F.col("job_number").alias("name"),
         status.alias("status"),
         (st != text.CLOSED).alias("active"),
-        "site_code",
+        F.col("site_code"),
         text.address_block(*[site.getField(f) for f in ("name", "street", "postcode", "province")]).alias("address"),
         dates.format_iso(F.col("opened_on")).alias("opened"),
         dates.format_iso(F.col("finished_on")).alias("finished"),
-        "note",
-        "billing_status",
+        F.col("note"),
+        F.col("billing_status"),
         text.contact_block(*[admin.getField(f) for f in ("name", "phone", "mobile", "emails")]).alias("administrator"),
-    )
+    ]
+
+
+def map_to_target(records: DataFrame, as_of: str | dt.datetime,
+                  discontinued_status: str = DISCONTINUED_STATUS) -> DataFrame:
+    """The tracker project each record should become (see :func:`target_fields`); unmappable records give no row."""
+    return records.where(is_mappable()).select(*target_fields(as_of, discontinued_status))
 
 
 TARGET_COLUMNS = [
@@ -257,6 +266,12 @@ def task_lookup_path(tasks_path: Column, subject: Column) -> Column:
     return F.concat(tasks_path, F.lit("?filters="), jsontext.percent_encode(filt))
 
 
+def user_lookup_path(login: Column) -> Column:
+    """Tracker path that searches users by login, percent-encoded."""
+    filt = F.concat(F.lit('[{"login": {"operator": "=", "values": ['), jsontext.json_string(login), F.lit("]}}]"))
+    return F.concat(F.lit(USERS_PATH + "?filters="), jsontext.percent_encode(filt))
+
+
 def lookup_requests(plan: DataFrame) -> DataFrame:
     """Lookup paths for planned creates, when no tracker snapshot is at hand."""
     return plan.where(F.col("action") == CREATE).select("sync_key", lookup_path(F.col("sync_key")).alias("path"))
@@ -291,6 +306,33 @@ def target_drift(mapped: DataFrame, state: DataFrame, targets: DataFrame) -> Dat
     )
 
 
+def rebuild_state(records: DataFrame, targets: DataFrame, as_of: str | dt.datetime) -> DataFrame:
+    """The sync state that the tracker's projects imply, for when the stored one is lost.
+
+    One row per record whose key identifies a project (of several, the one with the
+    smallest id).  Where the project holds what the record maps to, the record counts as
+    synced with its fingerprint; otherwise the hashes are unknown and the key is pending.
+    So the next run creates no project that exists and sends only what differs.
+    """
+    held = targets.groupBy(F.col("identifier").alias("sync_key")).agg(
+        F.min(F.struct("target_id", "updated_at", "created_at", *DRIFT_FIELDS)).alias("held"))
+    fields = records.where(F.length("sync_key") <= MAX_KEY_LENGTH).select(
+        "sync_key", "fingerprint", is_mappable().alias("mappable"), F.struct(*target_fields(as_of)).alias("wanted"))
+    same = F.col("mappable")
+    for name in DRIFT_FIELDS:
+        same = same & F.col(f"wanted.{name}").eqNullSafe(F.col(f"held.{name}"))
+    in_step = fields.join(held, "sync_key").withColumn("in_step", same)
+    synced = F.col("in_step")
+    return in_step.select(
+        "sync_key", "held.target_id",
+        F.when(synced, F.col("fingerprint")).alias("current_hash"),
+        F.when(synced, F.col("fingerprint")).alias("last_sync_hash"),
+        F.when(synced, F.lit(SYNCED)).otherwise(F.lit(PENDING)).alias("sync_status"),
+        F.when(synced, F.col("held.updated_at")).alias("last_sync_at"),
+        "held.updated_at", "held.created_at",
+    )
+
+
 def target_reconcile(state: DataFrame, targets: DataFrame) -> DataFrame:
     """Findings between state and tracker snapshot: ``missing_in_target``,
     ``identifier_mismatch`` and ``unmanaged``, from one full outer join on the id."""

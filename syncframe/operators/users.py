@@ -13,12 +13,12 @@ from syncframe.operators import state as st
 from syncframe.operators.changes import CREATE, ERROR, PENDING, SYNCED, UNCHANGED, UPDATE
 from syncframe.operators.delivery import KIND_CREATE, KIND_PATCH, PHASE_CREATE, PHASE_UPDATE
 from syncframe.operators.metrics import ERROR_MESSAGE_LIMIT, NO_RESPONSE
+from syncframe.operators.targets import USERS_PATH
 from syncframe.schemas import USER_STATE_COLUMNS
 
 # Name of the tracker custom field that carries a user's phone number.
 PHONE_FIELD = "Numero"
 USER_STATUS_ACTIVE = "active"
-USERS_PATH = "/api/v3/users"
 
 
 def _fingerprint() -> Column:

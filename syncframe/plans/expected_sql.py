@@ -534,11 +534,82 @@ RUN_STATS_SQL = (
 ERROR_REPORT_SQL = (
     PLAN_CTES + TARGETS + "," + DECODED + """
         SELECT r.sync_key,
-          'Utente ' || r.sync_key || ': ' || substr(CASE WHEN o.sync_key IS NULL THEN 'no response' ELSE o.message END,
-                                                    1, 500) AS entry
+          'Utente ' || r.sync_key || ': ' || substr(coalesce(o.message, 'no response'), 1, 500) AS entry
         FROM routes r LEFT JOIN outcome o ON o.sync_key = r.sync_key WHERE o.ok IS NULL OR NOT o.ok"""
 )
 
+# What undelivered_requests returns.
+UNDELIVERED_REQUESTS_SQL = (
+    "WITH " + DECODED + """,
+        newest AS (
+          SELECT request_id, received_at, message,
+            row_number() OVER (PARTITION BY request_id ORDER BY received_at DESC) AS rn,
+            count(*) OVER (PARTITION BY request_id) AS attempts
+          FROM decoded)
+        SELECT q.request_id, q.sync_key, q.kind, q.method, q.path, q.body, q.created_at,
+          coalesce(n.attempts, 0) AS attempts, n.received_at AS last_attempt_at, n.message AS last_message,
+          q.kind IN ('create', 'patch') AND EXISTS (
+            SELECT 1 FROM requests l WHERE l.sync_key = q.sync_key AND l.kind IN ('create', 'patch')
+              AND l.created_at > q.created_at) AS superseded
+        FROM requests q LEFT JOIN newest n ON n.request_id = q.request_id AND n.rn = 1
+        WHERE q.request_id NOT IN (SELECT request_id FROM decoded WHERE ok)"""
+)
+
+# What complete_templates returns.
+COMPLETE_TEMPLATES_SQL = (
+    "WITH " + DECODED + """,
+        done AS (
+          SELECT q.kind, q.path, q.body, min(d.target_id) AS made_id
+          FROM requests q JOIN decoded d ON d.request_id = q.request_id AND d.ok AND d.target_id IS NOT NULL
+          WHERE q.kind IN ('task', 'relation') AND json_valid(q.body)
+          GROUP BY q.kind, q.path, q.body),
+        wanted AS (
+          SELECT c.target_id, t.pos AS position, t.subject,
+            '/api/v3/projects/' || CAST(c.target_id AS VARCHAR) || '/work_packages' AS path
+          FROM (SELECT DISTINCT target_id FROM created) c,
+            (VALUES (1, 'O.M.'), (2, 'STRUTTURA'), (3, 'PROGETTO MECCANICO'), (4, 'POGETTO ELETTRICO')) t(pos, subject)),
+        tasks AS (
+          SELECT w.*, (SELECT min(d.made_id) FROM done d WHERE d.kind = 'task' AND d.path = w.path
+                         AND json_extract_string(d.body, '$.subject') = w.subject) AS task_id
+          FROM wanted w),
+        links AS (
+          SELECT l.target_id, l.position, '/api/v3/work_packages/' || CAST(l.task_id AS VARCHAR) || '/relations' AS path,
+            '/api/v3/work_packages/' || CAST(e.task_id AS VARCHAR) AS href
+          FROM tasks l JOIN tasks e ON e.target_id = l.target_id AND e.position = l.position - 1
+          WHERE l.task_id IS NOT NULL AND e.task_id IS NOT NULL)
+        SELECT target_id, 'task' AS item, CAST(position AS INTEGER) AS position, 'POST' AS method, path,
+          CAST(json_object('subject', subject) AS VARCHAR) AS body
+        FROM tasks WHERE task_id IS NULL
+        UNION ALL
+        SELECT target_id, 'link', CAST(position AS INTEGER), 'POST', path,
+          CAST(json_object('type', 'follows', '_links', json_object('to', json_object('href', href))) AS VARCHAR)
+        FROM links l WHERE NOT EXISTS (
+          SELECT 1 FROM done d WHERE d.kind = 'relation' AND d.path = l.path
+            AND json_extract_string(d.body, '$.type') = 'follows' AND len(json_keys(d.body)) = 2
+            AND CAST(json_extract(d.body, '$._links') AS VARCHAR)
+              = CAST(json_object('to', json_object('href', l.href)) AS VARCHAR))"""
+)
+
+# What rebuild_state returns.
+REBUILD_STATE_SQL = (
+    PLAN_CTES + TARGETS + """,
+        held AS (SELECT * EXCLUDE (rn) FROM (
+            SELECT *, row_number() OVER (PARTITION BY identifier ORDER BY target_id) AS rn FROM targets) WHERE rn = 1),
+        matched AS (
+          SELECT d.sync_key, d.fingerprint, t.target_id, t.updated_at, t.created_at, EXISTS (
+              SELECT 1 FROM mapped m WHERE m.identifier = d.sync_key
+                AND (m.status, m.active, m.site_code, m.address, m.opened, m.finished, m.note, m.billing_status,
+                     m.administrator) IS NOT DISTINCT FROM
+                    (t.status, t.active, t.site_code, t.address, t.opened, t.finished, t.note, t.billing_status,
+                     t.administrator)) AS in_step
+          FROM dd d JOIN held t ON t.identifier = d.sync_key WHERE length(d.sync_key) <= 20)
+        SELECT sync_key, target_id, CASE WHEN in_step THEN fingerprint END AS current_hash,
+          CASE WHEN in_step THEN fingerprint END AS last_sync_hash,
+          CASE WHEN in_step THEN 'synced' ELSE 'pending' END AS sync_status,
+          CASE WHEN in_step THEN updated_at END AS last_sync_at, updated_at, created_at
+        FROM matched"""
+)
+
 # What run_rates returns.
 RUN_RATES_SQL = (
     PLAN_CTES + TARGETS + "," + DECODED + """,
@@ -830,6 +901,9 @@ ORACLES: dict[str, str] = {
     "state_insert": STATE_INSERT_SQL,
     "state_upsert": STATE_UPSERT_SQL,
     "state_constraints": STATE_CONSTRAINTS_SQL,
+    "undelivered_requests": UNDELIVERED_REQUESTS_SQL,
+    "complete_templates": COMPLETE_TEMPLATES_SQL,
+    "rebuild_state": REBUILD_STATE_SQL,
     "valid_operations": VALID_OPERATIONS_SQL,
     "create_payload": CREATE_PAYLOAD_SQL,
     "update_payload": UPDATE_PAYLOAD_SQL,

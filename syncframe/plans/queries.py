@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncframe import schemas
-from syncframe.operators import audit, changes, delivery, extract, metrics, skew, state, targets, templates, users
+from syncframe.operators import audit, changes, delivery, extract, history, metrics, skew, state, targets, templates, users
 from syncframe.plans.common import STANDARD, RunParams, Sources, deduped_of, extract_of, keyed_records_of, load_state, plan_of
 from syncframe.sources.tables import read_table
 from syncframe.sources.versioned import VersionedTable
@@ -65,7 +65,7 @@ def agg_certified_emails(spark: SparkSession, root: str) -> DataFrame:
 def agg_invoice_total(spark: SparkSession, root: str) -> DataFrame:
     """Invoice total and billing status of every current job."""
     cur = extract.current_jobs(read_table(spark, root, "jobs"), ["invoiced"])
-    return extract.job_billing(cur, read_table(spark, root, "invoices"))
+    return extract.job_billing(cur, read_table(spark, root, "invoices")).drop("invoiced")
 
 
 def email_list_truncation(spark: SparkSession, root: str) -> DataFrame:
@@ -205,6 +205,20 @@ def rekeyed_jobs(spark: SparkSession, root: str, p: RunParams = STANDARD) -> Dat
     return audit.rekeyed_jobs(old, new, skew.hot_products(new, "job_text", old, "old_job_text"))
 
 
+def job_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every job with the dates on which it was the newest export."""
+    return history.job_versions(read_table(spark, root, "jobs"))
+
+
+def replay_sync(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
+    """Every request that one sync run per export date would have sent, from an empty state on."""
+    src = Sources.load(spark, root)
+    # What never reaches a record makes no version.
+    columns = [c for c in extract.JOB_COLUMNS if c != "description"]
+    records = keyed_records_of(src, p.company, history.job_versions(src.jobs, columns))
+    return history.replay_sync(changes.dedupe_keys(records, (history.VALID_FROM,)))
+
+
 # ---------------------------------------------------------------- tracker mapping
 
 def map_to_target(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
@@ -317,6 +331,16 @@ def delivery_backlog(spark: SparkSession, root: str) -> DataFrame:
     return state.delivery_backlog(load_state(spark, root), decode_responses(spark, root))
 
 
+def rebuild_state(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
+    """A lost sync state derived from the tracker's projects, checked and committed as one version."""
+    rebuilt = targets.rebuild_state(deduped_of(Sources.load(spark, root), p.company), read_table(spark, root, "targets"),
+                                    p.as_of)
+    table = VersionedTable(spark, new_run_dir(spark, "state"), schemas.STATE)
+    staged = table.stage(rebuilt)
+    state.check_constraints(table.read_staged(staged))
+    return table.read(table.publish(staged))
+
+
 def mark_success(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
     """State rows whose latest reply succeeded, marked synced."""
     return state.mark_success(load_state(spark, root), _outcomes(spark, root), p.run_ts)
@@ -337,6 +361,19 @@ def template_links(spark: SparkSession, root: str) -> DataFrame:
     return templates.template_links(decode_responses(spark, root))
 
 
+def complete_templates(spark: SparkSession, root: str) -> DataFrame:
+    """Template tasks and links of created projects that have not succeeded yet.
+
+    :func:`syncframe.plans.outbox.complete_templates` sends them.
+    """
+    return templates.missing_templates(read_table(spark, root, "requests"), decode_responses(spark, root))
+
+
+def undelivered_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Logged requests that never succeeded, with their attempts and newest failure."""
+    return delivery.undelivered_requests(read_table(spark, root, "requests"), decode_responses(spark, root))
+
+
 def template_milestone(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
     """End-of-works milestone request of every created project with an end date."""
     return templates.template_milestone(decode_responses(spark, root), deduped_of(Sources.load(spark, root), p.company))
@@ -410,25 +447,21 @@ def user_payload(spark: SparkSession, root: str, password: str, schema_id: int =
     return users.user_payload(read_table(spark, root, "users"), password, keys.get(users.PHONE_FIELD))
 
 
-def _user_requests(spark: SparkSession, root: str, password: str, schema_id: int) -> DataFrame:
-    keys = _field_keys(spark, root, schema_id, [users.PHONE_FIELD])
-    return _written(spark, "user_requests", users.user_requests(
-        read_table(spark, root, "users"), read_table(spark, root, "user_state"), password, keys.get(users.PHONE_FIELD)))
-
-
 def user_requests(spark: SparkSession, root: str, password: str, schema_id: int = 7) -> DataFrame:
     """Create and patch requests of users to create or update, written before any sending."""
-    return _user_requests(spark, root, password, schema_id).select(*_REQUEST_COLUMNS)
+    keys = _field_keys(spark, root, schema_id, [users.PHONE_FIELD])
+    return _written(spark, "user_requests", users.user_requests(
+        read_table(spark, root, "users"), read_table(spark, root, "user_state"), password, keys.get(users.PHONE_FIELD)
+    )).select(*_REQUEST_COLUMNS)
 
 
 def user_sync(spark: SparkSession, root: str, password: str, schema_id: int = 7, p: RunParams = STANDARD) -> DataFrame:
     """User state with the logged replies to the run's requests folded in, committed as a new version."""
-    requests = _user_requests(spark, root, password, schema_id)
-    outcomes = state.latest_outcomes(delivery.decode_responses(read_table(spark, root, "user_responses")))
-    table = VersionedTable(spark, new_run_dir(spark, "user_state"), schemas.USER_STATE,
-                           seed_path=f"{root.rstrip('/')}/user_state.parquet")
-    return table.read(table.commit(users.fold_user_outcomes(
-        read_table(spark, root, "users"), table.read(), requests, outcomes, p.run_ts)))
+    from syncframe.plans.user_job import run_user_sync
+
+    run = new_run_dir(spark, "users")
+    return run_user_sync(spark, root, f"{run}/state", f"{run}/run", password,
+                         lambda requests: read_table(spark, root, "user_responses"), schema_id, p)
 
 
 # ---------------------------------------------------------------- candidate state checks

@@ -11,19 +11,23 @@ step reads it, so a retried action never recomputes or re-sends):
    write ``requests``;
 4. check the constraints of the state as it will be, adopted projects included;
 5. deliver creates and adoptions (phase 1), then updates (phase 2), then template
-   tasks (3) and their links (4), writing each phase's replies once;
-6. fold the latest create/patch outcome of every key into the working state,
-   check the state constraints and commit it as one new complete version;
+   tasks (3) and their links (4), keeping every reply;
+6. fold the latest create/patch outcome of every key into the state rows that the
+   run touches, check the state constraints and commit one new version;
 7. add the run's statistics to those of earlier runs.
 
 A restarted run with the same run folder reuses every finished step and does the
-interrupted one again.  Each attempt writes to a folder of its own.  A phase that is
-sent again creates nothing twice, because delivery looks up each project and task
-before it creates it; such projects count as created and get their template tasks.
+interrupted one again.  Each attempt writes to a folder of its own.  An interrupted
+delivery goes on with the requests that have no reply yet (see
+:class:`~syncframe.plans.outbox.Outbox`).  What is sent again creates nothing twice,
+because delivery looks up each project and task before it creates it; such projects
+count as created and get their template tasks.  A run that was stopped before a newer
+one committed its state cannot be resumed: it would bring back old values.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +37,7 @@ from syncframe import schemas
 from syncframe.operators import changes, delivery, metrics, state, targets, templates
 from syncframe.operators.target_table import apply_to_target_table, project_id
 from syncframe.plans.common import STANDARD, RunParams, Sources, deduped_of
+from syncframe.plans.outbox import Outbox
 from syncframe.sources.tables import read_optional_table, read_table
 from syncframe.sources.versioned import VersionedTable
 from syncframe.sources.workspace import completed_attempt, path_exists, read_written, write_attempt
@@ -42,6 +47,10 @@ class MissingFieldsError(RuntimeError):
     """The tracker schema lacks a custom field the payloads need; nothing was sent."""
 
 
+class OutdatedRun(RuntimeError):
+    """A newer run has committed its state since this one was stopped; nothing was sent."""
+
+
 @dataclass
 class SyncResult:
     plan: DataFrame
@@ -67,7 +76,8 @@ class SyncJob:
     partitions with up to ``in_flight`` requests each; or ``projects``, a versioned
     table that holds the tracker's projects.  With neither, the run stops after
     writing the requests (a dry run) and leaves the state as it was.  ``jobs``
-    replaces the job exports of ``source_root``, for runs over some of the jobs.
+    replaces the job exports of ``source_root``, for runs over some of the jobs; such a
+    run commits only the rows that it changes, any other a complete version.
     """
 
     def __init__(
@@ -97,8 +107,9 @@ class SyncJob:
         self.use_target_snapshot = use_target_snapshot
         self.projects = projects
         self.jobs = jobs
-        self.state_table = VersionedTable(spark, state_root, schemas.STATE, seed_path=state_seed)
-        self.stats_table = VersionedTable(spark, f"{state_root.rstrip('/')}/run_stats", schemas.RUN_STATS)
+        self.state_table = VersionedTable(spark, state_root, schemas.STATE, seed_path=state_seed, key="sync_key")
+        self.stats_table = VersionedTable(spark, f"{state_root.rstrip('/')}/run_stats", schemas.RUN_STATS,
+                                          key="state_version")
 
     # -- helpers --------------------------------------------------------------
 
@@ -110,10 +121,10 @@ class SyncJob:
         return write_attempt(build(), f"{self.run_root}/{name}", partition_by)
 
     def _base(self):
-        """The versions of the state and project tables this run starts from, fixed when it first starts."""
+        """The run's id and the versions of the state and project tables it starts from, fixed when it first starts."""
         return self._table("base", lambda: self.spark.createDataFrame(
-            [(self.state_table.latest_version(), self.projects.latest_version() if self.projects else 0)],
-            "state long, projects long")).first()
+            [(self.state_table.latest_version(), self.projects.latest_version() if self.projects else 0, uuid.uuid4().hex)],
+            "state long, projects long, run_id string")).first()
 
     # -- steps ----------------------------------------------------------------
 
@@ -152,12 +163,10 @@ class SyncJob:
             "sync_key", F.lit(delivery.KIND_LOOKUP).alias("kind"), F.lit(0).alias("phase"), F.lit("GET").alias("method"),
             targets.lookup_path(F.col("sync_key")).alias("path"), F.lit(None).cast("string").alias("body"),
         ))
-        replies = self._table("lookups", lambda: delivery.deliver_requests(
-            reqs, self.send, self.parallelism, self.in_flight))
-        found = delivery.decode_responses(replies).where(F.col("ok") & F.col("target_id").isNotNull())
-        return found.groupBy("sync_key").agg(
-            F.min("target_id").alias("found_id"), F.count(F.lit(1)).cast("bigint").alias("hits")
-        )
+        return delivery.found_projects(self._outbox("lookups").deliver(reqs))
+
+    def _outbox(self, name: str) -> Outbox:
+        return Outbox(self.spark, f"{self.run_root}/{name}", self.send, self.parallelism, self.in_flight)
 
     def requests(self, mapped: DataFrame, routes: DataFrame, keys: dict[str, str]) -> DataFrame:
         return self._table("requests", lambda: delivery.create_requests(
@@ -165,10 +174,9 @@ class SyncJob:
         ).unionByName(delivery.patch_requests(routes, targets.payloads(mapped, keys, create=False))))
 
     def deliver(self, reqs: DataFrame) -> DataFrame:
-        """Send the phases in order; each phase's replies are written once."""
+        """Send the phases in order, each request that has no reply yet."""
         def phase(n: int, batch: DataFrame) -> DataFrame:
-            return self._table(f"replies_phase{n}", lambda: delivery.deliver_requests(
-                batch, self.send, self.parallelism, self.in_flight))
+            return self._outbox(f"replies_phase{n}").deliver(batch)
 
         replies = phase(1, reqs.where(F.col("phase") == delivery.PHASE_CREATE)).unionByName(
             phase(2, reqs.where(F.col("phase") == delivery.PHASE_UPDATE)))
@@ -181,14 +189,15 @@ class SyncJob:
             delivery.decode_responses(made), tasks))
         return replies.unionByName(made).unionByName(phase(4, links))
 
-    def apply(self, mapped: DataFrame, routes: DataFrame, before: DataFrame, version: int) -> DataFrame:
+    def apply(self, mapped: DataFrame, routes: DataFrame, before: DataFrame, version: int, by: str) -> DataFrame:
         """Apply the requests to the project table and return their outcomes.
 
         The requests for template tasks and links are written for whoever keeps the tasks.
         """
-        after, outcomes = apply_to_target_table(before, routes, mapped, self.p.run_ts)
+        partial = self.jobs is not None
+        after, outcomes = apply_to_target_table(before, routes, mapped, self.p.run_ts, changes_only=partial)
         outcomes = self._table("outcomes", lambda: outcomes)
-        self.projects.commit(after, version=version)
+        (self.projects.commit_changes if partial else self.projects.commit)(after, version=version, by=by)
         if self.p.templates:
             tasks = self._table("task_requests", lambda: templates.template_task_requests(outcomes))
             made = tasks.select("request_id", F.lit(True).alias("ok"), project_id(F.col("request_id")).alias("target_id"))
@@ -197,6 +206,9 @@ class SyncJob:
 
     def run(self) -> SyncResult:
         base = self._base()
+        version = base.state + 1
+        if self.state_table.latest_version() > base.state and self.state_table.committed_by(version) != base.run_id:
+            raise OutdatedRun(f"state version {version} belongs to a newer run; start again in a new run folder")
         prior = self.state_table.read(base.state)
         projects = self.projects.read(base.projects) if self.projects else None
         plan = self.plan(prior)
@@ -209,33 +221,42 @@ class SyncJob:
         if self.send is None and self.projects is None:
             return SyncResult(plan, rejects, routes, reqs, None, prior, None, base.state)
 
-        version = base.state + 1
-        working = state.merge_changes(prior, changes.detect_change(plan, prior, self.p.run_ts),
-                                      changes.state_init(plan, self.p.run_ts))
+        # The rows that this run changes or adds; the rest of the state stays as it is.
+        touched = self._table("touched", lambda: changes.detect_change(plan, prior, self.p.run_ts).unionByName(
+            changes.state_init(plan, self.p.run_ts)))
         if not self.state_table.is_committed(version):
-            adopted = routes.where(F.col("route") == targets.ROUTE_ADOPT).select("sync_key", "target_id")
-            state.check_constraints(state.state_update(working.select("sync_key", "target_id", "sync_status"), adopted))
+            self._check_adoptions(prior, touched, routes)
         replies = None
         if self.projects is None:
             replies = self.deliver(reqs)
             decoded = delivery.decode_responses(replies)
         else:
-            decoded = self.apply(mapped, routes, projects, base.projects + 1)
+            decoded = self.apply(mapped, routes, projects, base.projects + 1, base.run_id)
         outcomes = state.latest_outcomes(decoded)
         # The run's version number is fixed: a restart that finds it published does
         # not publish the same fold twice.
         if not self.state_table.is_committed(version):
-            staged = self.state_table.stage(state.apply_outcomes(working, outcomes, self.p.run_ts), version=version)
+            folded = state.apply_outcomes(touched, outcomes, self.p.run_ts)
+            staged = (self.state_table.stage(state.replace_rows(prior, folded), version) if self.jobs is None
+                      else self.state_table.stage_changes(folded, version))
             state.check_constraints(self.state_table.read_staged(staged))
-            self.state_table.publish(staged)
+            self.state_table.publish(staged, base.run_id)
 
         stats = self._table("run_stats", lambda: metrics.run_stats(
             plan, metrics.operation_outcomes(routes, outcomes)))
         row = stats.select(F.lit(version).cast("long").alias("state_version"),
                            F.lit(self.p.run_ts).cast("timestamp_ntz").alias("run_ts"), "*")
-        self.stats_table.commit(self.stats_table.read().unionByName(row).coalesce(1), version=version)
+        self.stats_table.commit_changes(row, version=version)
         return SyncResult(plan, rejects, routes, reqs, replies, self.state_table.read(version), stats, version)
 
+    @staticmethod
+    def _check_adoptions(prior: DataFrame, touched: DataFrame, routes: DataFrame) -> None:
+        """Check the state as it will be, before anything is sent: an adopted project may have an owner already."""
+        columns = ["sync_key", "target_id", "sync_status"]
+        adopted = routes.where(F.col("route") == targets.ROUTE_ADOPT).select("sync_key", "target_id")
+        state.check_constraints(state.replace_rows(
+            prior.select(*columns), state.state_update(touched.select(*columns), adopted)))
+
 
 def request_view(requests: DataFrame, routes: DataFrame) -> DataFrame:
     """Project requests with their route as ``action`` (create, adopt or update)

@@ -61,6 +61,11 @@ REQUESTS = _schema(
     ("request_id", S), ("sync_key", S), ("kind", S), ("phase", I), ("method", S), ("path", S), ("body", S),
 )
 
+# The log of sent requests, kept beside the log of their replies.
+REQUEST_LOG = _schema(
+    ("request_id", S), ("sync_key", S), ("kind", S), ("method", S), ("path", S), ("body", S), ("created_at", TS),
+)
+
 STATE_VERSIONS = _schema(
     ("sync_key", S), ("committed_at", TS), *[(f.name, f.dataType) for f in STATE.fields[1:]],
 )
@@ -85,6 +90,7 @@ ALL_TABLES = {
     "targets": TARGETS,
     "field_schemas": FIELD_SCHEMAS,
     "responses": RESPONSES,
+    "requests": REQUEST_LOG,
     "users": USERS,
     "user_responses": RESPONSES,
     "state_versions": STATE_VERSIONS,

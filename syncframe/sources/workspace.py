@@ -61,7 +61,7 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/syncframe/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _write_text(spark: SparkSession, path: str, content: str) -> None:
+def write_text(spark: SparkSession, path: str, content: str) -> None:
     """Write a small file under a name of its own, then rename it: it appears whole or not at all."""
     folder, name = path.rsplit("/", 1)
     part, fs = _hadoop_path(spark, f"{folder}/_part-{uuid.uuid4().hex[:12]}")
@@ -74,13 +74,13 @@ def _write_text(spark: SparkSession, path: str, content: str) -> None:
         raise OSError(f"cannot write {path}: {name} exists already")
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (a single atomic create)."""
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``."""
     p, fs = _hadoop_path(spark, path)
-    fs.create(p, False).close()
+    return int(fs.getContentSummary(p).getLength())
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
+def read_text(spark: SparkSession, path: str) -> str:
     p, fs = _hadoop_path(spark, path)
     stream = fs.open(p)
     try:
@@ -107,16 +107,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    _write_text(df.sparkSession, f"{path}/_schema.json", df.schema.json())
+    write_text(df.sparkSession, f"{path}/_schema.json", df.schema.json())
     return read_written(df.sparkSession, path, df.columns)
 
 
+def completed_attempts(spark: SparkSession, root: str) -> list[str]:
+    """The folders under ``root`` that :func:`write_attempt` finished."""
+    return [f"{root}/{name}" for name in sorted(list_dir(spark, root))
+            if name.startswith("attempt-") and path_exists(spark, f"{root}/{name}/_schema.json")]
+
+
 def completed_attempt(spark: SparkSession, root: str) -> str | None:
-    """The folder under ``root`` that :func:`write_attempt` finished, if any."""
-    for name in sorted(list_dir(spark, root)):
-        if name.startswith("attempt-") and path_exists(spark, f"{root}/{name}/_schema.json"):
-            return f"{root}/{name}"
-    return None
+    """The first folder under ``root`` that :func:`write_attempt` finished, if any."""
+    return next(iter(completed_attempts(spark, root)), None)
 
 
 def write_attempt(df: DataFrame, root: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -129,6 +132,6 @@ def write_attempt(df: DataFrame, root: str, partition_by: list[str] | None = Non
 
 def read_written(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """A table written by :func:`write_table`, with its recorded schema."""
-    schema = T.StructType.fromJson(json.loads(_read_text(spark, f"{path}/_schema.json")))
+    schema = T.StructType.fromJson(json.loads(read_text(spark, f"{path}/_schema.json")))
     df = spark.read.schema(schema).parquet(path)
     return df.select(*(columns or [f.name for f in schema.fields]))

@@ -8,10 +8,11 @@ emits only the jobs the batch touched, with their newest version.  A late row
 older than the kept version, or an exact repeat, leaves the aggregate as it was.
 
 Each batch's emitted rows are first written as a table (so the batch is
-computed once even if an executor is lost), then folded into versioned tables
+computed once even if an executor is lost), then committed to versioned tables
 under a version number fixed for the batch: a batch replayed after a failure
 finds its version published and changes nothing.  The result therefore
 does not depend on how rows are split into batches, nor on a stop and restart.
+A batch writes only the rows that it changes; they are merged when the table is read.
 """
 
 from __future__ import annotations
@@ -48,17 +49,6 @@ def newest_exports(exports: DataFrame, columns: list[str] | None = None) -> Data
     return extract.current_jobs(exports, columns)
 
 
-def apply_newest(snapshot: DataFrame, newest: DataFrame) -> DataFrame:
-    """The snapshot with the jobs in ``newest`` replaced or added.
-
-    ``newest`` holds, for each job it names, the newest version seen so far, so
-    an anti-join on those (few) keys and a union give the new snapshot; no
-    shuffle of the snapshot is needed when ``newest`` is small enough to broadcast.
-    """
-    cols = snapshot.columns
-    return snapshot.join(newest.select("job_id"), "job_id", "left_anti").unionByName(newest.select(*cols))
-
-
 def _batch_table(spark: SparkSession, root: str, batch_id: int, df: DataFrame) -> DataFrame:
     """The batch's rows written once under ``root`` (reused when the batch is replayed)."""
     folder = f"{root}/batch-{batch_id:010d}"
@@ -92,15 +82,14 @@ def maintain_current_jobs(
     With ``available_now`` the job processes everything that has arrived and
     stops; otherwise it keeps running on the given trigger interval.
     """
-    table = VersionedTable(spark, snapshot_root, schemas.JOBS)
+    table = VersionedTable(spark, snapshot_root, schemas.JOBS, key="job_id")
     changed_root = f"{checkpoint.rstrip('/')}-changes"
 
     def handle(newest: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         if table.is_committed(version):
             return
-        changed = _batch_table(spark, changed_root, batch_id, newest)
-        table.commit(apply_newest(table.read(), changed), version=version)
+        table.commit_changes(_batch_table(spark, changed_root, batch_id, newest), version=version)
 
     stream = newest_exports(job_export_stream(spark, exports_path, max_files_per_trigger))
     _run(stream, handle, checkpoint, available_now, processing_time)
@@ -131,7 +120,7 @@ def incremental_sync(
     root = source_root.rstrip("/")
     runs = f"{work}/runs"
     projects = None if send else VersionedTable(spark, f"{work}/projects", schemas.TARGETS,
-                                                seed_path=f"{root}/targets.parquet")
+                                                seed_path=f"{root}/targets.parquet", key="target_id")
 
     def handle(newest: DataFrame, batch_id: int) -> None:
         SyncJob(spark, root, f"{work}/state", f"{runs}/{batch_id:010d}", params, state_seed=state_seed, send=send,

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["jobs", "job_sites", "sites", "admins", "emails", "invoices", "sync_state", "user_state", "targets",
-          "field_schemas", "responses", "users", "state_versions"]
+          "field_schemas", "responses", "requests", "users", "state_versions"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
