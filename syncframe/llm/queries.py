@@ -8,7 +8,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncframe.llm import language, merge_replay, near_lines, near_text, near_vectors, packing, piece_counts, quality_rules, sequence_files, shared_passages
+from syncframe.llm import fill_middle, language, license_scan, merge_replay, near_lines, near_text, near_vectors, packing, piece_counts, quality_rules, sequence_files, shared_passages
 from syncframe.sources.workspace import new_run_dir
 
 #: How the texts of a rank file's vocabulary are split before merging.
@@ -50,6 +50,17 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return merge_replay.digests(_table(spark, folder, "documents"), _vocabulary("byte_bpe_multi_50k.tiktoken"), SPLIT_PATTERN)
 
 
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is arranged for filling its middle, with digests of the new text and of the one restored from it."""
+    arranged = fill_middle.restored(fill_middle.transform(_table(spark, folder, "documents").select("doc_id", "text")))
+    return arranged.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document mentions, and where."""
+    return license_scan.scan(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and component of every embedding among those with a cosine of at least 0.9."""
     return near_vectors.link(_table(spark, folder, "embeddings"))
