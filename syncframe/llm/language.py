@@ -80,11 +80,12 @@ def fit(docs: DataFrame, sample: int = 3000, centroids: int = 4, tolerance: floa
     ``sample`` bounds the documents that are fitted, in all languages together; which
     they are follows from a hash of their ids.  A text is later rejected if its cosine is
     below ``tolerance`` times the least one of 99 % of its language's training texts.
+    Without such documents the model knows no language.
     """
     labelled = docs.where("lang is not null and text is not null")
     share = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not share:
-        raise ValueError("no document has a language to learn from")
+        return Model([], np.zeros(0, np.float32), np.zeros((0, 0), np.float32), np.zeros(0, np.float32))
     each = sample / len(share)
     parts = F.create_map(*(F.lit(x) for lang, n in share.items() for x in (lang, min(1.0, each / n))))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1_000_000)) / 1e6
@@ -109,12 +110,16 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (the cosine, 0 to 1) and ``rejected``.
 
     A text that is NULL or has no letter is ``und``, with a score of 0, and rejected.
-    Only the text is read.
+    If the model knows no language, all texts are ``und``, but those with a letter are not
+    rejected.  Only the text is read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # its size is fixed by the parameters of fit
 
     def make(block: pa.RecordBatch):
         fitted, texts = shared.value, pc.fill_null(block.column("text"), "")
+        if not fitted.labels:
+            letters = pc.match_substring_regex(texts, r"\pL")
+            return None, [pa.array([UNDETERMINED] * len(texts)), pa.array(np.zeros(len(texts))), pc.invert(letters)]
         cosines = np.concatenate([vectors(c, fitted.weights) @ fitted.centroids.T for c in counts(texts)])
         best = cosines.argmax(axis=1)
         score = np.clip(cosines[np.arange(len(best)), best], 0, 1).astype(np.float64)

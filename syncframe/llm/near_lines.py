@@ -29,6 +29,8 @@ BLOCK = 256
 PAIRS = 20_000
 #: Of those, pairs that are compared before lines that are joined by now are left out.
 STEP = 4_000
+#: Characters from which two lines are compared by runs of equal ones.
+LONG = 4096
 #: Bits of the filter that keeps the text of other lines from being moved; its size is the same for any input.
 FILTER_BITS = 1 << 26
 _BYTES = 3 << 20
@@ -136,12 +138,77 @@ def postings(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int)
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def within_edits(data: np.ndarray, a: np.ndarray, b: np.ndarray, edits: int) -> np.ndarray:
+def equal_run(sums: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray, back: bool = False) -> np.ndarray:
+    """How many characters from ``a`` and ``b`` on (or, going ``back``, before them) are equal, up to ``most``.
+
+    A search by halves over hashes of the stretches, however long they are.
+    """
+    low, high = np.zeros_like(most), most.copy()
+    while (low < high).any():
+        half = (low + high + 1) // 2
+        shift = half if back else 0
+        same = textblocks.span_hashes(sums, a - shift, a - shift + half) == textblocks.span_hashes(sums, b - shift, b - shift + half)
+        low, high = np.where(same, half, low), np.where(same, high, np.minimum(half - 1, high))
+        high = np.maximum(low, high)
+    return low
+
+
+def _trimmed(sums: np.ndarray, a: np.ndarray, b: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The lines of each pair without their common start and end, but with more than ``edits`` characters left."""
+    free = np.minimum(a[:, 1], b[:, 1]) - edits - 1
+    start = equal_run(sums, a[:, 0], b[:, 0], free)
+    end = equal_run(sums, a.sum(axis=1), b.sum(axis=1), free - start, back=True)
+    return tuple(np.stack([x[:, 0] + start, x[:, 1] - start - end], axis=1) for x in (a, b))
+
+
+def _by_runs(sums: np.ndarray, a: np.ndarray, b: np.ndarray, edits: int) -> np.ndarray:
+    """:func:`within_edits` for very long lines: how far each number of edits reaches, from one equal run to the next."""
+    rows, columns = a[:, 1], b[:, 1]
+    reached = {}
+    for used in range(edits + 1):
+        now = {}
+        for shift in range(-used, used + 1):  # column - row
+            before = [reached[s] + step for s, step in ((shift, 1), (shift - 1, 0), (shift + 1, 1)) if s in reached]
+            row = np.maximum.reduce(before) if before else np.zeros(len(a), np.int64)
+            row = np.minimum(row, np.minimum(rows, columns - shift))
+            inside = (row >= 0) & (row + shift >= 0)
+            at = np.where(inside, row, 0)
+            column = np.where(inside, row + shift, 0)
+            run = equal_run(sums, a[:, 0] + at, b[:, 0] + column, np.where(inside, np.minimum(rows - at, columns - column), 0))
+            now[shift] = np.where(inside, at + run, -edits - 2)
+        reached = now
+    done = np.zeros(len(a), bool)
+    for shift, row in reached.items():
+        done |= (columns - rows == shift) & (row >= rows)
+    return done
+
+
+def within_edits(data: np.ndarray, a: np.ndarray, b: np.ndarray, edits: int, sums: np.ndarray | None = None) -> np.ndarray:
     """Whether the lines of each pair, all longer than ``edits``, are within ``edits`` edits of each other.
 
-    ``a`` and ``b`` hold the start and length of one line per pair.  All pairs advance
-    together, column by column; a machine word holds the band of each.
+    ``a`` and ``b`` hold the start and length of one line per pair, ``sums`` the running
+    hash of ``data``.  Only what lies between a pair's common start and end is compared,
+    pairs of similar length together.
+    """
+    sums = textblocks.running_hash(textblocks.mix(data.astype(np.uint64))) if sums is None else sums
+    found = np.zeros(len(a), bool)
+    close = np.flatnonzero(np.abs(a[:, 1] - b[:, 1]) <= edits)
+    a, b = _trimmed(sums, a[close], b[close], edits)
+    size = np.maximum(a[:, 1], b[:, 1])
+    step = np.where(size > LONG, -1, np.log2(np.maximum(size, 1)).astype(np.int64))
+    for of_step in np.unique(step).tolist():
+        some = np.flatnonzero(step == of_step)
+        found[close[some]] = _by_runs(sums, a[some], b[some], edits) if of_step < 0 else _banded(data, a[some], b[some], edits)
+    return found
+
+
+def _banded(data: np.ndarray, a: np.ndarray, b: np.ndarray, edits: int) -> np.ndarray:
+    """:func:`within_edits`, column by column; a machine word holds the band around the diagonal of each pair.
+
+    Pairs whose whole band is beyond ``edits`` are dropped on the way.
     """
+    result = np.zeros(len(a), bool)
+    pair = np.arange(len(a))
     swap = a[:, 1] > b[:, 1]
     a, b = np.where(swap[:, None], b, a), np.where(swap[:, None], a, b)
     band = 2 * edits + 1
@@ -152,9 +219,21 @@ def within_edits(data: np.ndarray, a: np.ndarray, b: np.ndarray, edits: int) ->
     down = np.zeros(len(a), np.uint64)
     distance = np.full(len(a), edits, np.int64)  # at the lowest row of the band
     rows, columns = a[:, 1], b[:, 1]
-    close = columns - rows <= edits
     top = np.uint64(band - 1)
     for column in range(int(columns.max(initial=0))):
+        if column % 8 == 7:
+            # The least value in the band; the last row of a line may lie inside it.
+            least, value = distance.copy(), distance.copy()
+            for k in range(band - 1, 0, -1):
+                value = value - ((up >> np.uint64(k)) & one).astype(np.int64) + ((down >> np.uint64(k)) & one).astype(np.int64)
+                least = np.minimum(least, value)
+            ended = column >= columns
+            result[pair[ended]] = distance[ended] <= edits
+            live = ~ended & ((least <= edits) | (column + edits >= rows))
+            if not live.all():
+                pair, a, b, up, down, distance, rows, columns = (x[live] for x in (pair, a, b, up, down, distance, rows, columns))
+                if not len(pair):
+                    return result
         live = column < columns
         char = data[np.minimum(b[:, 0] + column, len(data) - 1)]
         equal = np.zeros(len(a), np.uint64)
@@ -173,7 +252,8 @@ def within_edits(data: np.ndarray, a: np.ndarray, b: np.ndarray, edits: int) ->
         distance += np.where(live, step, 0)
         shifted = diagonal >> one
         up, down = (right_down | (~(shifted | right_up) & full)), shifted & right_up
-    return close & (distance <= edits)
+    result[pair] = distance <= edits
+    return result
 
 
 def line_filter(lines: DataFrame) -> np.ndarray:
@@ -187,9 +267,13 @@ def line_filter(lines: DataFrame) -> np.ndarray:
 
 
 def _long_lines(block: pa.RecordBatch, shortest: int):
+    """The lines of ``shortest`` characters or more, with the bytes they lie in and their hashes."""
     data, bounds = textblocks.utf8(block.column("text"))
     starts, ends, of_text, number = line_spans(data, bounds)
     long = ends - starts >= shortest
+    if shortest > 1:
+        before = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+        long &= before[ends] - before[starts] >= shortest
     starts, ends, of_text, number = starts[long], ends[long], of_text[long], number[long]
     sums = textblocks.running_hash(textblocks.OF_BYTE[data])
     return data, sums, starts, ends, of_text, number, textblocks.span_hashes(sums, starts, ends).view(np.int64)
@@ -203,6 +287,7 @@ def _close_lines(batches: Iterable[pa.RecordBatch], edits: int) -> Iterator[pa.R
         data, bounds = textblocks.utf8(texts)
         data, at = characters(data, bounds)
         bounds = np.searchsorted(at, bounds)
+        sums = textblocks.running_hash(textblocks.mix(data.astype(np.uint64)))
         ids = np.concatenate([t.column("line_hash").to_numpy() for t, _, _ in waiting])
         before = np.cumsum([0] + [len(t) for t, _, _ in waiting[:-1]])
         left, right = (np.concatenate([w[side] + n for w, n in zip(waiting, before)]) for side in (1, 2))
@@ -220,7 +305,7 @@ def _close_lines(batches: Iterable[pa.RecordBatch], edits: int) -> Iterator[pa.R
             allowed = allowed_edits(spans[some, 1], edits)
             for most in np.unique(allowed).tolist():
                 a, b = some[allowed == most], others[allowed == most]
-                close = within_edits(data, spans[a], spans[b], most)
+                close = within_edits(data, spans[a], spans[b], most, sums)
                 kept += [(x, y) for x, y in zip(a[close].tolist(), b[close].tolist()) if sets.join(x, y)]
             root = np.array([sets.find(i) for i in range(len(ids))])
             left, right = left[STEP:], right[STEP:]
@@ -269,10 +354,11 @@ def close_lines(docs: DataFrame, edits: int = 1, shortest: int = 40) -> DataFram
                 [pa.array(hashes), pa.array([raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())], pa.binary()), pa.array(size)], ["line_hash", "line", "size"]
             )
 
-    texts = docs.select("text")
-    posted = texts.mapInArrow(post, "segment long, line_hash long, own boolean")
+    texts, run = docs.select("text"), new_run_dir(docs.sparkSession, "line-cells")
+    # Written, as it is read twice: to count the lines of a segment, and to bring them together.
+    posted = write_table(texts.mapInArrow(post, "segment long, line_hash long, own boolean"), f"{run}/postings")
     met = meet(posted, "segment", "line_hash", BLOCK, wanted="max(own)").groupBy("cell", "line_hash").agg(F.max("own").alias("own"))
-    met = write_table(met, new_run_dir(docs.sparkSession, "line-cells"))
+    met = write_table(met, f"{run}/cells")
     held = docs.sparkSession.sparkContext.broadcast(line_filter(met))
     text = texts.mapInArrow(lines, "line_hash long, line binary, size long").join(met.select("line_hash").distinct(), "line_hash", "left_semi")
     text = text.groupBy("line_hash").agg(F.first("line").alias("line"), F.max("size").alias("size"))
@@ -286,9 +372,10 @@ def repeated_lines(docs: DataFrame, edits: int = 1, shortest: int = 40) -> DataF
     Lines are alike if a chain of lines joins them, each within the edits allowed of the
     next: ``edits`` characters, and one more each time that the shorter of the two reaches
     80, 160, 320 ... characters.  Of lines that are alike, the first one of the
-    smallest ``doc_id`` stays.  Lines of fewer than ``shortest`` bytes are alike only if
+    smallest ``doc_id`` stays.  Lines of fewer than ``shortest`` characters are alike only if
     they are equal: an edit there often changes what they say.  Documents without
-    repeated lines, and rows without an id, are left out.
+    repeated lines, and rows without an id, are left out.  A row that is repeated counts
+    once; an id names one text.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     run = new_run_dir(docs.sparkSession, "lines")
@@ -306,12 +393,13 @@ def repeated_lines(docs: DataFrame, edits: int = 1, shortest: int = 40) -> DataF
     stays = known.groupBy("component_id").agg(F.min("first").alias("stays"))
     of_line = known.select("line_hash", "component_id").join(stays, "component_id").select("line_hash", "stays")
     again = join_split(places, of_line, "line_hash").where(F.struct("doc_id", "number") != F.col("stays"))
-    return again.groupBy("doc_id").agg(F.array_sort(F.collect_list("number")).alias("line_numbers"))
+    return again.groupBy("doc_id").agg(F.array_sort(F.collect_set("number")).alias("line_numbers"))
 
 
 def without_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     """``docs`` without the lines in ``repeated``; a document that has nothing but white space left is dropped."""
-    joined = docs.join(repeated.select("doc_id", F.col("line_numbers").alias("repeated_lines")), "doc_id", "left")
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("repeated_lines", i.cast("long"))), "\n")
-    changed = joined.withColumn("text", F.when(F.col("repeated_lines").isNull(), F.col("text")).otherwise(left))
-    return changed.where("repeated_lines is null or text rlike '[^ \\t-\\r]'").select(docs.columns)
+    numbers = textblocks.free_name(docs, "line_numbers")
+    joined = docs.join(repeated.select("doc_id", F.col("line_numbers").alias(numbers)), "doc_id", "left")
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(numbers, i.cast("long"))), "\n")
+    changed = joined.withColumn("text", F.when(F.col(numbers).isNull(), F.col("text")).otherwise(left))
+    return changed.where(F.col(numbers).isNull() | F.col("text").rlike("[^ \\t-\\r]")).select(docs.columns)

@@ -171,11 +171,12 @@ def without_spans(docs: DataFrame, repeated: DataFrame) -> DataFrame:
 
     White space before a removed word stays; a text that loses nothing is unchanged.
     """
+    spans = textblocks.free_name(docs, "spans")
 
     def make(block: pa.RecordBatch):
         data, bounds = textblocks.utf8(block.column("text"))
         starts, _, first = textblocks.word_spans(data, bounds)
-        lists = block.column("spans").fill_null([])
+        lists = block.column(spans).fill_null([])
         parts = lists.flatten()
         begin = np.repeat(first[:-1], lists.value_lengths().to_numpy()) + parts.field("start").to_numpy()
         change = np.zeros(len(starts) + 1, np.int64)
@@ -197,5 +198,5 @@ def without_spans(docs: DataFrame, repeated: DataFrame) -> DataFrame:
         text = pa.array(text.to_pandas().where(block.column("text").is_valid().to_pandas(), None), pa.string())
         return None, [text, pa.array(np.diff(first)), pa.array(np.diff(removed))]
 
-    joined = docs.join(repeated, "doc_id", "left")
-    return textblocks.derive(joined, make, "text string, n_words long, n_removed long", drop=["spans"], size=_BYTES)
+    joined = docs.join(repeated.withColumnRenamed("spans", spans), "doc_id", "left")
+    return textblocks.derive(joined, make, "text string, n_words long, n_removed long", drop=[spans], size=_BYTES)

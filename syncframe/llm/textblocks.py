@@ -126,6 +126,14 @@ def windows_inside(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarr
     return np.arange(total) + np.repeat(bounds[:-1] - before, count), count
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has such a column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def derive(
     docs: DataFrame,
     make: Callable[[pa.RecordBatch], tuple[np.ndarray | None, Iterable[pa.Array]]],
