@@ -33,8 +33,16 @@ def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles."""
-    return docs.join(near_text.link(docs, percent=80).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group that shares 80 % of its five-word shingles.
+
+    Documents without an id stay, as nothing could tell them apart; a row that is repeated stays once.
+    """
+    found = near_text.link(docs, percent=80).where("doc_id is not null").groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("times"))
+    found = write_table(found.where("not kept or times > 1"), new_run_dir(spark, "repeated-documents"))
+    # Nearly all rows only pass by; just those with a repeated id are compared whole.
+    once = docs.join(found.select("doc_id"), "doc_id", "left_anti")
+    again = docs.join(found.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.select(docs.columns).unionByName(again.select(docs.columns))
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
