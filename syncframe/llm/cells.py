@@ -83,6 +83,40 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         yield pa.concat_tables(waiting).combine_chunks()
 
 
+def many_groups(batches: Iterable[pa.RecordBatch], key: str, weight: str, size: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Whole runs of equal ``key`` in sorted batches, as many at a time as hold about ``size`` of ``weight``.
+
+    Yields their rows and where each run begins, and the number of rows at the end.
+    """
+
+    def cut(table: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
+        keys = table.column(key).to_numpy()
+        bounds = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
+        before = np.append(0, np.cumsum(table.column(weight).to_numpy(), dtype=np.int64))[bounds]
+        first = 0
+        while first < len(bounds) - 1:
+            last = max(first + 1, int(np.searchsorted(before, before[first] + size, "right")) - 1)
+            yield table.slice(bounds[first], bounds[last] - bounds[first]), bounds[first : last + 1] - bounds[first]
+            first = last
+
+    waiting: list[pa.Table] = []  # the last run, which may go on in the next batch
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys, table = batch.column(key).to_numpy(), pa.Table.from_batches([batch])
+        goes_on = waiting and waiting[-1].column(key)[0].as_py() == keys[0]
+        changes = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        if goes_on and not len(changes):
+            waiting.append(table)
+            continue
+        last = int(changes[-1]) if len(changes) else 0
+        if waiting or last:
+            yield from cut(pa.concat_tables([*waiting, table.slice(0, last)]).combine_chunks())
+        waiting = [table.slice(last)]
+    if waiting:
+        yield from cut(pa.concat_tables(waiting).combine_chunks())
+
+
 class Sets:
     """Disjoint sets of the numbers below ``size``."""
 

@@ -20,17 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from syncframe.llm import textblocks
-from syncframe.llm.cells import Sets, join_split, meet, whole_groups
+from syncframe.llm.cells import Sets, join_split, many_groups, meet
 from syncframe.llm.components import components
 from syncframe.sources.workspace import new_run_dir, write_table
 
 BLOCK = 256
-#: Pairs that are compared side by side.
-PAIRS = 20_000
-#: Of those, pairs that are compared before lines that are joined by now are left out.
-STEP = 4_000
-#: Characters from which two lines are compared by runs of equal ones.
-LONG = 4096
+#: Pairs of rows that are looked at side by side.
+PAIRS = 1 << 20
+#: Pairs that are compared before lines that are joined by now are left out.
+STEP = 20_000
+#: Characters up to which lines are verified column by column.
+LONG = 256
 #: Bits of the filter that keeps the text of other lines from being moved; its size is the same for any input.
 FILTER_BITS = 1 << 26
 _BYTES = 3 << 20
@@ -162,7 +162,7 @@ def _trimmed(sums: np.ndarray, a: np.ndarray, b: np.ndarray, edits: int) -> tupl
 
 
 def _by_runs(sums: np.ndarray, a: np.ndarray, b: np.ndarray, edits: int) -> np.ndarray:
-    """:func:`within_edits` for very long lines: how far each number of edits reaches, from one equal run to the next."""
+    """Whether ``edits`` edits get to the end of each pair, when every edit leads to the equal run that reaches farthest."""
     rows, columns = a[:, 1], b[:, 1]
     reached = {}
     for used in range(edits + 1):
@@ -188,17 +188,21 @@ def within_edits(data: np.ndarray, a: np.ndarray, b: np.ndarray, edits: int, sum
 
     ``a`` and ``b`` hold the start and length of one line per pair, ``sums`` the running
     hash of ``data``.  Only what lies between a pair's common start and end is compared,
-    pairs of similar length together.
+    pairs of similar length together.  Beyond LONG characters the equal runs decide.
     """
     sums = textblocks.running_hash(textblocks.mix(data.astype(np.uint64))) if sums is None else sums
     found = np.zeros(len(a), bool)
     close = np.flatnonzero(np.abs(a[:, 1] - b[:, 1]) <= edits)
     a, b = _trimmed(sums, a[close], b[close], edits)
+    # Few pairs get beyond a look at their equal runs, which takes as long for any length.
+    likely = _by_runs(sums, a, b, edits)
+    close, a, b = close[likely], a[likely], b[likely]
     size = np.maximum(a[:, 1], b[:, 1])
-    step = np.where(size > LONG, -1, np.log2(np.maximum(size, 1)).astype(np.int64))
-    for of_step in np.unique(step).tolist():
-        some = np.flatnonzero(step == of_step)
-        found[close[some]] = _by_runs(sums, a[some], b[some], edits) if of_step < 0 else _banded(data, a[some], b[some], edits)
+    found[close[size > LONG]] = True
+    step = np.log2(np.maximum(size, 1)).astype(np.int64)
+    for of_step in np.unique(step[size <= LONG]).tolist():
+        some = np.flatnonzero((step == of_step) & (size <= LONG))
+        found[close[some]] = _banded(data, a[some], b[some], edits)
     return found
 
 
@@ -279,53 +283,63 @@ def _long_lines(block: pa.RecordBatch, shortest: int):
     return data, sums, starts, ends, of_text, number, textblocks.span_hashes(sums, starts, ends).view(np.int64)
 
 
+def _pairs(cell_bounds: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every ``wanted`` row with every row of its cell, about PAIRS at a time."""
+    sizes = np.diff(cell_bounds)
+    first, others = (np.repeat(x, sizes)[wanted] for x in (cell_bounds[:-1], sizes))
+    total = np.append(0, np.cumsum(others))
+    start = 0
+    while start < len(wanted):
+        stop = max(start + 1, int(np.searchsorted(total, total[start] + PAIRS, "right")) - 1)
+        count = others[start:stop]
+        place = np.arange(count.sum()) - np.repeat(total[start:stop] - total[start], count)
+        yield np.repeat(wanted[start:stop], count), np.repeat(first[start:stop], count) + place
+        start = stop
+
+
 def _close_lines(batches: Iterable[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
     """Links between lines of one cell that are within the edits allowed."""
-
-    def compare_all(waiting: list[tuple[pa.Table, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        texts = pa.concat_arrays([t.column("line").combine_chunks() for t, _, _ in waiting])
-        data, bounds = textblocks.utf8(texts)
-        data, at = characters(data, bounds)
-        bounds = np.searchsorted(at, bounds)
-        sums = textblocks.running_hash(textblocks.mix(data.astype(np.uint64)))
-        ids = np.concatenate([t.column("line_hash").to_numpy() for t, _, _ in waiting])
-        before = np.cumsum([0] + [len(t) for t, _, _ in waiting[:-1]])
-        left, right = (np.concatenate([w[side] + n for w, n in zip(waiting, before)]) for side in (1, 2))
-        spans = np.stack([bounds[:-1], np.diff(bounds)], axis=1)
-        _, first, same = np.unique(ids, return_index=True, return_inverse=True)
-        left, right = first[same[left]], first[same[right]]
-        # An edit changes the counts of characters by two at most.
-        bucket = np.repeat(np.arange(len(ids)) * 64, spans[:, 1]) + (textblocks.mix(data.astype(np.uint64)) & np.uint64(63)).astype(np.int64)
-        counts = np.bincount(bucket, minlength=len(ids) * 64).reshape(-1, 64).astype(np.int32)
-        likely = np.abs(counts[left] - counts[right]).sum(axis=1) <= 2 * allowed_edits(spans[left, 1], edits)
-        left, right = left[likely], right[likely]
-        sets, kept = Sets(len(ids)), []
-        while len(left):
-            some, others = left[:STEP], right[:STEP]
-            allowed = allowed_edits(spans[some, 1], edits)
-            for most in np.unique(allowed).tolist():
-                a, b = some[allowed == most], others[allowed == most]
-                close = within_edits(data, spans[a], spans[b], most, sums)
-                kept += [(x, y) for x, y in zip(a[close].tolist(), b[close].tolist()) if sets.join(x, y)]
+    for cells, cell_bounds in many_groups(batches, "cell", "size", _BYTES):
+        ids, own, size = (cells.column(c).to_numpy() for c in ("line_hash", "own", "size"))
+        found = []
+        for left, right in _pairs(cell_bounds, np.flatnonzero(own)):
+            longer = size[right] - size[left]
+            met = (ids[left] != ids[right]) & (longer >= 0) & (longer <= allowed_edits(size[right], edits))
+            found.append(np.stack([left[met], right[met]]))
+        left, right = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+        if len(left):
+            yield _compare(cells.column("line"), ids, left, right, edits)
+
+
+def _compare(lines: pa.ChunkedArray, ids: np.ndarray, left: np.ndarray, right: np.ndarray, edits: int) -> pa.RecordBatch:
+    """Links between those pairs of lines that are within the edits allowed, less those that only close a circle."""
+    ids, first, same = np.unique(ids, return_index=True, return_inverse=True)
+    data, bounds = textblocks.utf8(pa.concat_arrays(lines.chunks).take(pa.array(first)))
+    data, at = characters(data, bounds)
+    bounds = np.searchsorted(at, bounds)
+    sums = textblocks.running_hash(textblocks.mix(data.astype(np.uint64)))
+    spans = np.stack([bounds[:-1], np.diff(bounds)], axis=1)
+    left, right = np.unique(np.stack([same[left], same[right]]), axis=1)
+    # An edit changes the counts of characters by two at most.
+    bucket = np.repeat(np.arange(len(ids)) * 64, spans[:, 1]) + (textblocks.mix(data.astype(np.uint64)) & np.uint64(63)).astype(np.int64)
+    counts = np.bincount(bucket, minlength=len(ids) * 64).reshape(-1, 64).astype(np.int32)
+    sets, kept = Sets(len(ids)), []
+    while len(left):
+        some, others = left[:STEP], right[:STEP]
+        likely = np.abs(counts[some] - counts[others]).sum(axis=1) <= 2 * allowed_edits(spans[some, 1], edits)
+        some, others = some[likely], others[likely]
+        allowed = allowed_edits(spans[some, 1], edits)
+        for most in np.unique(allowed).tolist():
+            a, b = some[allowed == most], others[allowed == most]
+            close = within_edits(data, spans[a], spans[b], most, sums)
+            kept += [(x, y) for x, y in zip(a[close].tolist(), b[close].tolist()) if sets.join(x, y)]
+        left, right = left[STEP:], right[STEP:]
+        if len(left):
             root = np.array([sets.find(i) for i in range(len(ids))])
-            left, right = left[STEP:], right[STEP:]
             apart = root[left] != root[right]
             left, right = left[apart], right[apart]
-        found = ids[np.array(kept, np.int64).reshape(-1, 2)]
-        return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
-
-    waiting, count = [], 0
-    for cell in whole_groups(batches, "cell"):
-        ids, own, size = (cell.column(c).to_numpy() for c in ("line_hash", "own", "size"))
-        left, right = np.nonzero(own[:, None] & (ids[:, None] != ids) & (size - size[:, None] >= 0) & (size - size[:, None] <= allowed_edits(size, edits)[:, None]))
-        if len(left):
-            waiting.append((cell, left, right))
-            count += len(left)
-        if count >= PAIRS:
-            yield compare_all(waiting)
-            waiting, count = [], 0
-    if waiting:
-        yield compare_all(waiting)
+    found = ids[np.array(kept, np.int64).reshape(-1, 2)]
+    return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
 
 def close_lines(docs: DataFrame, edits: int = 1, shortest: int = 40) -> DataFrame:
