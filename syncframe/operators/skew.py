@@ -116,6 +116,7 @@ def salted_left_join(left: DataFrame, right: DataFrame, left_key: Column, right_
     salts = _salts_of(left_key, hot)
     lsalt = F.when(left_key.isNull(), free).when(salts > 1, F.pmod(row_hash, salts)).otherwise(F.lit(0))
     left_s = left.withColumn("_salt_l", lsalt.cast("int"))
-    right_s = right.withColumn("_salt_r", F.explode(F.sequence(F.lit(0), _salts_of(F.col(right_key), hot) - 1)))
+    copies = F.explode(F.sequence(F.lit(0), _salts_of(F.col(right_key), hot) - 1)) if hot else F.lit(0)
+    right_s = right.withColumn("_salt_r", copies)
     cond = (left_key == right_s[right_key]) & (left_s["_salt_l"] == right_s["_salt_r"])
     return left_s.join(right_s, cond, how).drop("_salt_l", "_salt_r")
