@@ -254,3 +254,39 @@ def candidate_first_rows(keys: DataFrame, target_id: Column | None = None) -> Da
         (target_id if target_id is not None else F.lit(None).cast("bigint")).alias("target_id"),
         F.lit(PENDING).alias("sync_status"),
     )
+
+
+def restore_state(versions: DataFrame, decoded: DataFrame, kinds: tuple[str, ...] = ("create", "patch")) -> DataFrame:
+    """A lost state restored from its newest committed version and the replies since.
+
+    Keys without a reply since then keep their row.  For the others it is unknown what the
+    tracker now holds, so their hashes are NULL and the next run sends them again, to the
+    project that the newest successful reply names.  Keys that only replies know are added
+    once a reply names their project.  Keys that have left the source are restored too.
+    """
+    newest = versions.agg(F.max("committed_at")).first()[0]
+    backed_up = F.lit(newest and str(newest)).cast("timestamp_ntz")
+    backup = versions.where(F.col("committed_at") == backed_up).dropDuplicates(["sync_key"])
+    since = decoded.where(F.col("kind").isin(*kinds) & (F.lit(newest is None) | (F.col("received_at") > backed_up)))
+
+    order, ok = F.struct("received_at", "request_id"), F.col("ok")
+    replies = since.groupBy("sync_key").agg(
+        F.max("received_at").alias("r_at"),
+        F.max_by("ok", order).alias("r_ok"),
+        F.max(F.when(ok, F.col("received_at"))).alias("r_ok_at"),
+        F.max_by(F.struct("target_id", "created_at"), F.when(ok & F.col("target_id").isNotNull(), order)).alias("r_made"),
+    )
+    held = backup.select("sync_key", *[F.col(c).alias(f"b_{c}") for c in STATE_COLUMNS[1:]], F.lit(True).alias("_held"))
+    j = held.join(replies, "sync_key", "full_outer")
+    known, replied = F.col("_held").isNotNull(), F.col("r_at").isNotNull()
+    values = {
+        "sync_key": F.col("sync_key"),
+        "target_id": F.coalesce("r_made.target_id", "b_target_id"),
+        "current_hash": F.when(~replied, F.col("b_current_hash")),
+        "last_sync_hash": F.when(~replied, F.col("b_last_sync_hash")),
+        "sync_status": F.when(~replied, F.col("b_sync_status")).when(F.col("r_ok"), F.lit(PENDING)).otherwise(F.lit(ERROR)),
+        "last_sync_at": F.coalesce("r_ok_at", "b_last_sync_at"),
+        "updated_at": F.when(replied, F.col("r_at")).otherwise(F.col("b_updated_at")),
+        "created_at": F.when(known, F.col("b_created_at")).otherwise(F.col("r_made.created_at")),
+    }
+    return j.where(known | F.col("r_made").isNotNull()).select(*[values[c].alias(c) for c in STATE_COLUMNS])

@@ -158,11 +158,11 @@ def _field_values(keys: dict[str, str]) -> list[Column]:
 _JSON_OPTS = {"ignoreNullFields": "false"}
 
 
-def update_body(keys: dict[str, str]) -> Column:
+def update_body(keys: dict[str, str], *first: Column) -> Column:
     """Patch body: status, active and the seven custom fields (name, identifier,
-    description and public are left alone)."""
+    description and public are left alone), after the members ``first``."""
     return F.to_json(
-        F.struct(status_link(F.col("status")).alias("status"), F.col("active"), *_field_values(keys)), _JSON_OPTS
+        F.struct(*first, status_link(F.col("status")).alias("status"), F.col("active"), *_field_values(keys)), _JSON_OPTS
     )
 
 

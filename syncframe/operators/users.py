@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from syncframe.functions.hashing import user_fingerprint as _user_fp
 from syncframe.operators import state as st
 from syncframe.operators.changes import CREATE, ERROR, PENDING, SYNCED, UNCHANGED, UPDATE
-from syncframe.operators.delivery import KIND_CREATE, KIND_PATCH, PHASE_CREATE, PHASE_UPDATE
+from syncframe.operators.delivery import KIND_CREATE, KIND_PATCH, PHASE_CREATE, PHASE_UPDATE, request_id
 from syncframe.operators.metrics import ERROR_MESSAGE_LIMIT, NO_RESPONSE
 from syncframe.operators.targets import USERS_PATH
 from syncframe.schemas import USER_STATE_COLUMNS
@@ -19,6 +19,7 @@ from syncframe.schemas import USER_STATE_COLUMNS
 # Name of the tracker custom field that carries a user's phone number.
 PHONE_FIELD = "Numero"
 USER_STATUS_ACTIVE = "active"
+USER_STATUS_LOCKED = "locked"
 
 
 def _fingerprint() -> Column:
@@ -151,3 +152,30 @@ def fold_user_outcomes(users: DataFrame, user_state: DataFrame, requests: DataFr
         "created_at": F.when(F.col("sync_key").isNull(), now).otherwise(F.col("created_at")),
     }
     return j.select(*[new_values[c].alias(c) for c in USER_STATE_COLUMNS])
+
+
+def lock_leavers(users: DataFrame, user_state: DataFrame) -> DataFrame:
+    """One request per tracker account that no active user holds, to lock it.
+
+    ``reason``: the account's user is ``inactive`` in the source or ``gone`` from it.
+    Several state rows may hold one account; it stays open while any of them is active,
+    and is reported under the smallest key otherwise.
+    """
+    people = users.select(F.col("user_id").alias("sync_key"), "is_active", F.lit(True).alias("_known"))
+    held = user_state.where(F.col("target_id").isNotNull()).select("sync_key", "target_id").join(people, "sync_key", "left")
+    accounts = held.groupBy("target_id").agg(
+        F.max(F.coalesce("is_active", F.lit(False))).alias("_active"),
+        F.min(F.struct("sync_key", F.col("_known").isNotNull().alias("known"))).alias("holder"),
+    ).where(~F.col("_active"))
+    path = F.concat(F.lit(USERS_PATH + "/"), F.col("target_id").cast("string"))
+    return accounts.select(
+        request_id(KIND_PATCH, path, F.lit(USER_STATUS_LOCKED)).alias("request_id"),
+        "holder.sync_key",
+        F.lit(KIND_PATCH).alias("kind"),
+        F.lit(PHASE_UPDATE).alias("phase"),
+        F.lit("PATCH").alias("method"),
+        path.alias("path"),
+        F.to_json(F.struct(F.lit(USER_STATUS_LOCKED).alias("status"))).alias("body"),
+        "target_id",
+        F.when(F.col("holder.known"), F.lit("inactive")).otherwise(F.lit("gone")).alias("reason"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncframe import schemas
-from syncframe.operators import audit, changes, delivery, extract, history, metrics, skew, state, targets, templates, users
+from syncframe.operators import audit, changes, delivery, edits, extract, history, metrics, skew, state, targets, templates, users
 from syncframe.plans.common import STANDARD, RunParams, Sources, deduped_of, extract_of, keyed_records_of, load_state, plan_of
 from syncframe.sources.tables import read_table
 from syncframe.sources.versioned import VersionedTable
@@ -287,6 +287,29 @@ def target_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return targets.target_reconcile(load_state(spark, root), read_table(spark, root, "targets"))
 
 
+def overwritten_edits(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
+    """Edits made in tracker projects since the last delivery that the run's patches would overwrite.
+
+    Written as a table, to be looked at before anything is sent.
+    """
+    plan = _plan_table(spark, root, p)
+    delivered = edits.last_delivered(read_table(spark, root, "requests"), decode_responses(spark, root))
+    return _written(spark, "overwritten_edits", edits.overwritten_edits(
+        _routes(spark, root, plan), targets.planned_targets(plan, p.as_of), read_table(spark, root, "targets"), delivered,
+        _field_keys(spark, root, p.schema_id, targets.PROJECT_FIELDS)))
+
+
+def settle_orphans(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
+    """Patches that hand projects of vanished keys to new keys of the same job, or archive them.
+
+    :func:`syncframe.plans.orphan_job.settle_orphans` sends them.
+    """
+    from syncframe.plans.orphan_job import settlement
+
+    _, requests = settlement(spark, root, load_state(spark, root), new_run_dir(spark, "orphans"), p)
+    return requests.select("target_id", "old_key", "action", "new_key", "path", "body")
+
+
 # ---------------------------------------------------------------- requests
 
 _REQUEST_COLUMNS = ["request_id", "sync_key", "phase", "method", "path", "body"]
@@ -335,12 +358,22 @@ def rebuild_state(spark: SparkSession, root: str, p: RunParams = STANDARD) -> Da
     """A lost sync state derived from the tracker's projects, checked and committed as one version."""
     rebuilt = targets.rebuild_state(deduped_of(Sources.load(spark, root), p.company), read_table(spark, root, "targets"),
                                     p.as_of)
+    return _committed_state(spark, rebuilt)
+
+
+def _committed_state(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """``rows`` checked and committed as the first version of a state table."""
     table = VersionedTable(spark, new_run_dir(spark, "state"), schemas.STATE)
-    staged = table.stage(rebuilt)
+    staged = table.stage(rows)
     state.check_constraints(table.read_staged(staged))
     return table.read(table.publish(staged))
 
 
+def restore_state(spark: SparkSession, root: str) -> DataFrame:
+    """A lost sync state restored from its newest version and the replies since, committed as one version."""
+    return _committed_state(spark, state.restore_state(read_table(spark, root, "state_versions"), decode_responses(spark, root)))
+
+
 def mark_success(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
     """State rows whose latest reply succeeded, marked synced."""
     return state.mark_success(load_state(spark, root), _outcomes(spark, root), p.run_ts)
@@ -464,6 +497,15 @@ def user_sync(spark: SparkSession, root: str, password: str, schema_id: int = 7,
                          lambda requests: read_table(spark, root, "user_responses"), schema_id, p)
 
 
+def lock_leavers(spark: SparkSession, root: str) -> DataFrame:
+    """Requests that lock the accounts of users who are inactive or gone, written before any sending.
+
+    :func:`syncframe.plans.user_job.lock_leavers` sends them.
+    """
+    requests = users.lock_leavers(read_table(spark, root, "users"), read_table(spark, root, "user_state"))
+    return _written(spark, "lock_requests", requests).select("target_id", "sync_key", "reason", "path", "body")
+
+
 # ---------------------------------------------------------------- candidate state checks
 
 def state_constraints(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:

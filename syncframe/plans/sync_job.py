@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncframe import schemas
-from syncframe.operators import changes, delivery, metrics, state, targets, templates
+from syncframe.operators import changes, delivery, edits, metrics, state, targets, templates
 from syncframe.operators.target_table import apply_to_target_table, project_id
 from syncframe.plans.common import STANDARD, RunParams, Sources, deduped_of
 from syncframe.plans.outbox import Outbox
@@ -77,7 +77,9 @@ class SyncJob:
     table that holds the tracker's projects.  With neither, the run stops after
     writing the requests (a dry run) and leaves the state as it was.  ``jobs``
     replaces the job exports of ``source_root``, for runs over some of the jobs; such a
-    run commits only the rows that it changes, any other a complete version.
+    run commits only the rows that it changes, any other a complete version.  ``log``
+    holds the requests and the replies of earlier runs: with it, the edits that this run
+    overwrites in the tracker are written as ``overwritten_edits`` before anything is sent.
     """
 
     def __init__(
@@ -94,6 +96,7 @@ class SyncJob:
         in_flight: int = 1,
         projects: VersionedTable | None = None,
         jobs: DataFrame | None = None,
+        log: tuple[DataFrame, DataFrame] | None = None,
     ):
         if send is not None and projects is not None:
             raise ValueError("give either send or projects, not both")
@@ -107,6 +110,7 @@ class SyncJob:
         self.use_target_snapshot = use_target_snapshot
         self.projects = projects
         self.jobs = jobs
+        self.log = log
         self.state_table = VersionedTable(spark, state_root, schemas.STATE, seed_path=state_seed, key="sync_key")
         self.stats_table = VersionedTable(spark, f"{state_root.rstrip('/')}/run_stats", schemas.RUN_STATS,
                                           key="state_version")
@@ -145,11 +149,15 @@ class SyncJob:
             raise MissingFieldsError(f"schema {self.p.schema_id} lacks custom fields: {', '.join(missing)}")
         return keys
 
+    def _snapshot(self) -> DataFrame | None:
+        """The tracker's projects as exported to the source folder, if they are there and wanted."""
+        if self.use_target_snapshot and path_exists(self.spark, f"{self.source_root}/targets.parquet"):
+            return read_table(self.spark, self.source_root, "targets")
+        return None
+
     def _lookup(self, plan: DataFrame, projects: DataFrame | None) -> DataFrame:
         if projects is not None:
             return targets.target_lookup(plan, projects)
-        if self.use_target_snapshot and path_exists(self.spark, f"{self.source_root}/targets.parquet"):
-            return targets.target_lookup(plan, read_table(self.spark, self.source_root, "targets"))
         if self.send is None:
             return targets.needs_lookup(plan).select(
                 "sync_key", F.lit(None).cast("bigint").alias("found_id"), F.lit(0).cast("bigint").alias("hits")
@@ -211,13 +219,18 @@ class SyncJob:
             raise OutdatedRun(f"state version {version} belongs to a newer run; start again in a new run folder")
         prior = self.state_table.read(base.state)
         projects = self.projects.read(base.projects) if self.projects else None
+        known = self._snapshot() if projects is None else projects
         plan = self.plan(prior)
         rejects = self._table("rejects", lambda: changes.quarantine_rows(plan))
         self._table("operations", lambda: changes.split_operations(plan), ["action"])
         keys = self.field_keys()
-        routes = self._table("routes", lambda: targets.create_or_adopt(plan, self._lookup(plan, projects)))
+        routes = self._table("routes", lambda: targets.create_or_adopt(plan, self._lookup(plan, known)))
         mapped = targets.planned_targets(plan, self.p.as_of)
         reqs = self.requests(mapped, routes, keys)
+        if self.log is not None and known is not None:
+            sent, replies = self.log
+            delivered = edits.last_delivered(sent, delivery.decode_responses(replies))
+            self._table("overwritten_edits", lambda: edits.overwritten_edits(routes, mapped, known, delivered, keys))
         if self.send is None and self.projects is None:
             return SyncResult(plan, rejects, routes, reqs, None, prior, None, base.state)
 

@@ -64,3 +64,17 @@ def run_user_sync(
     outcomes = state.latest_outcomes(delivery.decode_responses(deliver(requests)))
     folded = users.fold_user_outcomes(people, prior, requests, outcomes, params.run_ts)
     return table.read(table.commit(folded, base + 1, by=run_root))
+
+
+def lock_leavers(spark: SparkSession, source_root: str, user_state: DataFrame, run_root: str,
+                 deliver: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Lock the accounts that no active user holds; return the replies.
+
+    Call it with the state that :func:`run_user_sync` returns, as the requests of that run
+    set every user active.  The requests are written under ``run_root`` before any is sent.
+    """
+    folder = f"{run_root.rstrip('/')}/lock_requests"
+    written = completed_attempt(spark, folder)
+    requests = read_written(spark, written) if written else write_attempt(
+        users.lock_leavers(read_table(spark, source_root, "users"), user_state), folder)
+    return deliver(requests.select(*schemas.REQUESTS.fieldNames()))
