@@ -855,8 +855,105 @@ STATE_HISTORY_SQL = """
       target_id, sync_status
     FROM named WHERE len(changed) > 0"""
 
+# What lock_leavers returns.
+LOCK_LEAVERS_SQL = """
+    WITH held AS (SELECT s.target_id, s.sync_key, u.user_id, u.is_active
+                  FROM user_state s LEFT JOIN users u ON u.user_id = s.sync_key WHERE s.target_id IS NOT NULL)
+    SELECT target_id, min(sync_key) AS sync_key,
+      CASE WHEN min(sync_key) IN (SELECT user_id FROM users) THEN 'inactive' ELSE 'gone' END AS reason,
+      '/api/v3/users/' || CAST(target_id AS VARCHAR) AS path, '{"status": "locked"}' AS body
+    FROM held GROUP BY target_id HAVING NOT bool_or(coalesce(is_active, false))"""
+
+# What restore_state returns.
+RESTORE_STATE_SQL = "WITH " + DECODED + """,
+    saved AS (SELECT DISTINCT ON (sync_key) * FROM state_versions
+              WHERE committed_at = (SELECT max(committed_at) FROM state_versions)),
+    since AS (SELECT * FROM decoded WHERE kind IN ('create', 'patch')
+              AND received_at > coalesce((SELECT max(committed_at) FROM state_versions), TIMESTAMP '0001-01-01')),
+    newest AS (SELECT DISTINCT ON (sync_key) * FROM since ORDER BY sync_key, received_at DESC, request_id DESC),
+    good AS (SELECT sync_key, max(received_at) AS at FROM since WHERE ok GROUP BY sync_key),
+    made AS (SELECT DISTINCT ON (sync_key) * FROM since WHERE ok AND target_id IS NOT NULL
+             ORDER BY sync_key, received_at DESC, request_id DESC)
+    SELECT sync_key, target_id, current_hash, last_sync_hash, sync_status, last_sync_at, updated_at, created_at
+    FROM saved WHERE sync_key NOT IN (SELECT sync_key FROM newest)
+    UNION ALL
+    SELECT n.sync_key, coalesce(m.target_id, s.target_id), NULL, NULL, CASE WHEN n.ok THEN 'pending' ELSE 'error' END,
+      coalesce(g.at, s.last_sync_at), n.received_at, CASE WHEN s.sync_key IS NULL THEN m.created_at ELSE s.created_at END
+    FROM newest n LEFT JOIN saved s ON s.sync_key = n.sync_key LEFT JOIN good g ON g.sync_key = n.sync_key
+    LEFT JOIN made m ON m.sync_key = n.sync_key WHERE s.sync_key IS NOT NULL OR m.sync_key IS NOT NULL"""
+
+
+def _custom(name: str) -> str:
+    """Path in a body of the custom field ``name`` of schema 6."""
+    return f"'$.' || (SELECT field_key FROM cfm WHERE schema_id = 6 AND field_name = '{name}')"
+
+
+def _edited(field: str, sent: str) -> str:
+    return (f"SELECT sync_key, target_id, '{field}' AS field, {sent} AS sent_value, CAST(t.{field} AS VARCHAR) AS tv, "
+            f"CAST(m.{field} AS VARCHAR) AS sv FROM sent JOIN mapped m ON m.identifier = sync_key JOIN targets t USING (target_id)")
+
+
+def _text(path: str) -> str:
+    return f"CASE WHEN json_type(body, {path}) = 'VARCHAR' THEN json_extract_string(body, {path}) END"
+
+
+# What overwritten_edits returns.
+OVERWRITTEN_EDITS_SQL = PLAN_CTES + TARGETS + "," + FIELD_MAP + "," + DECODED + """,
+    delivered AS (
+      SELECT DISTINCT ON (q.sync_key) q.sync_key, q.body FROM requests q JOIN decoded d ON d.request_id = q.request_id AND d.ok
+      WHERE q.kind IN ('create', 'patch') ORDER BY q.sync_key, d.received_at DESC, q.request_id DESC),
+    sent AS (SELECT r.sync_key, r.target_id, d.body FROM routes r JOIN delivered d ON d.sync_key = r.sync_key
+             WHERE r.route IN ('update', 'adopt')),
+    cells AS (""" + " UNION ALL ".join([
+        _edited("status", "nullif(regexp_extract(body->>'$.status.href', '^/api/v3/project_statuses/(.*)$', 1), '')"),
+        _edited("active", "CASE WHEN json_type(body, '$.active') = 'BOOLEAN' THEN body->>'$.active' END"),
+        _edited("site_code", _text(_custom("Numero Impianto"))),
+        _edited("address", _text(_custom("Indirizzo Impianto"))),
+        _edited("opened", _text(_custom("Apertura Commessa"))),
+        _edited("finished", _text(_custom("Fine Lavori"))),
+        _edited("note", _text(_custom("Note") + " || '.raw'")),
+        _edited("billing_status", _text(_custom("Stato Fatturazione"))),
+        _edited("administrator", _text(_custom("Administrator"))),
+    ]) + """)
+    SELECT sync_key, target_id, field, sent_value, tv AS target_value, sv AS source_value,
+      sv IS DISTINCT FROM sent_value AS conflict
+    FROM cells WHERE sent_value IS NOT NULL AND tv IS DISTINCT FROM sent_value AND tv IS DISTINCT FROM sv"""
+
+# What settle_orphans returns.  In each group the projects and keys of equal rank belong together.
+SETTLE_ORPHANS_SQL = PLAN_CTES + TARGETS + "," + FIELD_MAP + """,
+    gone AS (SELECT target_id, min(sync_key) AS old_key FROM sync_state
+             WHERE target_id IS NOT NULL AND sync_key NOT IN (SELECT sync_key FROM dd) GROUP BY target_id),
+    project AS (
+      SELECT t.target_id, t.address, g.old_key, split_part(g.old_key, '-', 1) AS job FROM targets t JOIN gone g USING (target_id)
+      WHERE NOT EXISTS (SELECT 1 FROM sync_state s JOIN dd USING (sync_key) WHERE s.target_id = t.target_id)
+        AND NOT EXISTS (SELECT 1 FROM routes r WHERE r.target_id = t.target_id)),
+    fresh AS (SELECT r.sync_key AS new_key, m.address, split_part(r.sync_key, '-', 1) AS job
+              FROM routes r JOIN mapped m ON m.identifier = r.sync_key WHERE r.route = 'create'),
+    same_place AS (
+      SELECT p.target_id, f.new_key
+      FROM (SELECT *, row_number() OVER (PARTITION BY job, address ORDER BY target_id) AS n FROM project) p
+      JOIN (SELECT *, row_number() OVER (PARTITION BY job, address ORDER BY new_key) AS n FROM fresh) f
+        ON f.job = p.job AND f.address = p.address AND f.n = p.n),
+    pair AS (
+      SELECT * FROM same_place UNION ALL
+      SELECT p.target_id, f.new_key
+      FROM (SELECT *, row_number() OVER (PARTITION BY job ORDER BY target_id) AS n FROM project
+            WHERE target_id NOT IN (SELECT target_id FROM same_place)) p
+      JOIN (SELECT *, row_number() OVER (PARTITION BY job ORDER BY new_key) AS n FROM fresh
+            WHERE new_key NOT IN (SELECT new_key FROM same_place)) f ON f.job = p.job AND f.n = p.n),
+    moved AS (SELECT identifier AS new_key, CAST(json_merge_patch(""" + _body(6, False) + """,
+                json_object('identifier', identifier)) AS VARCHAR) AS body FROM mapped)
+    SELECT p.target_id, p.old_key, CASE WHEN x.new_key IS NULL THEN 'archive' ELSE 'move' END AS action, x.new_key,
+      '/api/v3/projects/' || CAST(p.target_id AS VARCHAR) AS path,
+      CASE WHEN x.new_key IS NULL THEN '{"active": false}' ELSE m.body END AS body
+    FROM project p LEFT JOIN pair x ON x.target_id = p.target_id LEFT JOIN moved m ON m.new_key = x.new_key"""
+
 # Every job with SQL, by job name.
 ORACLES: dict[str, str] = {
+    "lock_leavers": LOCK_LEAVERS_SQL,
+    "restore_state": RESTORE_STATE_SQL,
+    "overwritten_edits": OVERWRITTEN_EDITS_SQL,
+    "settle_orphans": SETTLE_ORPHANS_SQL,
     "state_history": STATE_HISTORY_SQL,
     "current_jobs": CURRENT_JOBS_SQL,
     "filter_scope": FILTER_SCOPE_SQL,

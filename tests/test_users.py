@@ -9,11 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from syncframe.operators.delivery import decode_responses
-from syncframe.operators.users import PHONE_FIELD
-from syncframe.plans import queries
+from syncframe.operators.users import PHONE_FIELD, lock_leavers
+from syncframe.plans import queries, user_job
 from syncframe.plans.expected_sql import PLAN_CTES
+from syncframe.plans.outbox import Outbox
 from syncframe.schemas import USER_STATE_COLUMNS
 from syncframe.sources.tables import read_table
+from tests import tracker_double
 from tests.compare import duck_rows, spark_rows
 
 
@@ -121,6 +123,22 @@ def test_user_requests_and_sync(spark, data_dir, folder):
     assert {r.sync_key: r.asDict() for r in queries.user_sync(spark, root, secret).collect()} == want
 
 
+def test_accounts_without_an_active_user_are_locked_after_a_run(spark, data_dir, tmp_path):
+    # Made-up users: one account has two holders, one user is gone, one has no account.
+    people = spark.createDataFrame([("a", True), ("b", False), ("c", False), ("d", False)], "user_id string, is_active boolean")
+    held = spark.createDataFrame([("a", 1), ("b", 1), ("c", 2), ("B", 2), ("x", 3), ("d", None)],
+                                 "sync_key string, target_id bigint")
+    got = {r.target_id: (r.sync_key, r.reason) for r in lock_leavers(people, held).collect()}
+    assert got == {2: ("B", "gone"), 3: ("x", "gone")}
+
+    root = os.path.join(data_dir, "sf0.001")
+    state = read_table(spark, root, "user_state")
+    outbox = Outbox(spark, f"{tmp_path}/replies", tracker_double.send)
+    replies = user_job.lock_leavers(spark, root, state, str(tmp_path), outbox.deliver)
+    want = lock_leavers(read_table(spark, root, "users"), state)
+    assert replies.where("http_status = 200").count() == want.count() > 0
+
+
 def test_nest_record_matches_sql_records(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     got = spark_rows(queries.nest_record(spark, root).selectExpr(
