@@ -16,9 +16,10 @@ from syncframe import schemas
 from syncframe.operators import delivery, templates
 from syncframe.plans import queries
 from syncframe.plans.common import STANDARD
-from syncframe.plans.outbox import Outbox, complete_templates
+from syncframe.plans.outbox import MOST_ROUNDS, Outbox, complete_templates
 from syncframe.plans.sync_job import OutdatedRun, SyncJob
 from syncframe.plans.user_job import run_user_sync, sending
+from syncframe.sources.workspace import completed_attempts
 from tests.conftest import rows
 
 REQUESTS = "request_id string, sync_key string, kind string, phase int, method string, path string, body string"
@@ -82,6 +83,16 @@ def test_restart_sends_only_what_has_no_reply(spark, folder):
     assert deliver()[1].count() == 60 and sum(sent.values()) == len(kept(f"{folder}/tracker"))
 
 
+def test_a_long_delivery_has_few_rounds(spark, folder):
+    def answer(method, path, body, request_id):
+        return 200, "application/json", json.dumps({"id": 1, "_embedded": {"elements": []}})
+
+    box = Outbox(spark, f"{folder}/run", answer, parallelism=2, round_requests=1)
+    keys = [f"{i}-A" for i in range(100)]
+    assert sorted(r.sync_key for r in box.deliver(creates(spark, keys)).collect()) == sorted(keys)
+    assert 1 < len(completed_attempts(spark, f"{folder}/run/replies")) <= MOST_ROUNDS
+
+
 def test_a_project_named_like_the_key_is_left_alone(spark, folder):
     other = {"id": 7, "path": "/api/v3/projects", "identifier": "manual", "name": "1-A"}
     twins = [{"id": i, "path": "/api/v3/projects", "identifier": "2-A", "name": "x"} for i in (12, 11)]
