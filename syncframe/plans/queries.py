@@ -102,6 +102,13 @@ def _plan_table(spark: SparkSession, root: str, p: RunParams, st: DataFrame | No
     return _written(spark, "plan", plan_of(Sources.load(spark, root), st, p.company))
 
 
+def matched_plan(spark: SparkSession, root: str, p: RunParams = STANDARD, st: DataFrame | None = None) -> DataFrame:
+    """The plan with the tracker project that each key identifies, written as a table."""
+    st = load_state(spark, root) if st is None else st
+    plan = plan_of(Sources.load(spark, root), st, p.company)
+    return _written(spark, "plan", targets.with_matches(plan, read_table(spark, root, "targets")))
+
+
 def plan_sync(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
     """The sync plan: each key classified create / update / unchanged / skip_closed / reject.
 
@@ -235,10 +242,10 @@ def _field_keys(spark: SparkSession, root: str, schema_id: int, names: list[str]
     return targets.resolve_fields(custom_field_map(spark, root), schema_id, names)
 
 
-def _bodies(spark: SparkSession, root: str, p: RunParams, create: bool, plan: DataFrame | None = None) -> DataFrame:
+def _bodies(spark: SparkSession, root: str, p: RunParams, create: bool, mapped: DataFrame | None = None) -> DataFrame:
     keys = _field_keys(spark, root, p.schema_id, targets.PROJECT_FIELDS)
-    plan = _plan(spark, root, p) if plan is None else plan
-    return targets.payloads(targets.planned_targets(plan, p.as_of), keys, create)
+    mapped = targets.planned_targets(_plan(spark, root, p), p.as_of) if mapped is None else mapped
+    return targets.payloads(mapped, keys, create)
 
 
 def create_payload(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
@@ -262,13 +269,9 @@ def target_lookup(spark: SparkSession, root: str, p: RunParams = STANDARD) -> Da
     return targets.target_lookup(_plan(spark, root, p), read_table(spark, root, "targets"))
 
 
-def _routes(spark: SparkSession, root: str, plan: DataFrame) -> DataFrame:
-    return targets.create_or_adopt(plan, targets.target_lookup(plan, read_table(spark, root, "targets")))
-
-
 def create_or_adopt(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
     """Route of every planned create or update: create, adopt or update."""
-    return _routes(spark, root, _plan_table(spark, root, p))
+    return targets.create_or_adopt(matched_plan(spark, root, p))
 
 
 def lookup_requests(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
@@ -292,10 +295,10 @@ def overwritten_edits(spark: SparkSession, root: str, p: RunParams = STANDARD) -
 
     Written as a table, to be looked at before anything is sent.
     """
-    plan = _plan_table(spark, root, p)
+    plan = matched_plan(spark, root, p)
     delivered = edits.last_delivered(read_table(spark, root, "requests"), decode_responses(spark, root))
     return _written(spark, "overwritten_edits", edits.overwritten_edits(
-        _routes(spark, root, plan), targets.planned_targets(plan, p.as_of), read_table(spark, root, "targets"), delivered,
+        targets.create_or_adopt(plan), targets.planned_targets(plan, p.as_of), read_table(spark, root, "targets"), delivered,
         _field_keys(spark, root, p.schema_id, targets.PROJECT_FIELDS)))
 
 
@@ -315,17 +318,23 @@ def settle_orphans(spark: SparkSession, root: str, p: RunParams = STANDARD) -> D
 _REQUEST_COLUMNS = ["request_id", "sync_key", "phase", "method", "path", "body"]
 
 
-def target_create(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
-    """Create requests of keys routed ``create``, written before any sending."""
-    plan = _plan_table(spark, root, p)
-    reqs = delivery.create_requests(_routes(spark, root, plan), _bodies(spark, root, p, True, plan))
+def target_create(spark: SparkSession, root: str, p: RunParams = STANDARD, plan: DataFrame | None = None) -> DataFrame:
+    """Create requests of keys routed ``create``, written before any sending.
+
+    ``plan``: what :func:`matched_plan` returned, if it is there already.
+    """
+    plan = matched_plan(spark, root, p) if plan is None else plan
+    reqs = delivery.create_requests(_bodies(spark, root, p, True, targets.routed_targets(plan, p.as_of)))
     return _written(spark, "create_requests", reqs).select(*_REQUEST_COLUMNS)
 
 
-def target_patch(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
-    """Patch requests of keys routed ``adopt`` or ``update``, written before any sending."""
-    plan = _plan_table(spark, root, p)
-    reqs = delivery.patch_requests(_routes(spark, root, plan), _bodies(spark, root, p, False, plan))
+def target_patch(spark: SparkSession, root: str, p: RunParams = STANDARD, plan: DataFrame | None = None) -> DataFrame:
+    """Patch requests of keys routed ``adopt`` or ``update``, written before any sending.
+
+    ``plan`` as in :func:`target_create`.
+    """
+    plan = matched_plan(spark, root, p) if plan is None else plan
+    reqs = delivery.patch_requests(_bodies(spark, root, p, False, targets.routed_targets(plan, p.as_of)))
     return _written(spark, "patch_requests", reqs).select(*_REQUEST_COLUMNS)
 
 
@@ -413,8 +422,8 @@ def template_milestone(spark: SparkSession, root: str, p: RunParams = STANDARD)
 
 
 def _routed_outcomes(spark: SparkSession, root: str, p: RunParams) -> tuple[DataFrame, DataFrame]:
-    plan = _plan_table(spark, root, p)
-    return plan, metrics.operation_outcomes(_routes(spark, root, plan), _outcomes(spark, root))
+    plan = matched_plan(spark, root, p)
+    return plan, metrics.operation_outcomes(targets.create_or_adopt(plan), _outcomes(spark, root))
 
 
 def run_stats(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
@@ -511,8 +520,8 @@ def lock_leavers(spark: SparkSession, root: str) -> DataFrame:
 def state_constraints(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:
     """Constraint violations of the candidate state, before sending or committing."""
     st = load_state(spark, root)
-    plan = _plan_table(spark, root, p, st)
-    adopted = _routes(spark, root, plan).where(F.col("route") == targets.ROUTE_ADOPT)
+    plan = matched_plan(spark, root, p, st)
+    adopted = targets.create_or_adopt(plan).where(F.col("route") == targets.ROUTE_ADOPT)
     new = changes.new_open_records(plan, st).join(
         adopted.select("sync_key", F.col("target_id").alias("_adopt")), "sync_key", "left")
     candidate = st.select("sync_key", "target_id", "sync_status").unionByName(

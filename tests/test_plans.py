@@ -3,6 +3,7 @@ column pruning reach the scans, and results do not depend on input layout."""
 
 import os
 
+from syncframe.operators import changes, delivery, targets
 from syncframe.plans import queries
 from syncframe.plans.common import STANDARD, Sources, plan_of
 from syncframe.sources.tables import read_table
@@ -53,3 +54,37 @@ def test_job_exports_are_read_once(spark, data_dir):
     for name in ["create_or_adopt", "target_create", "target_patch", "error_report", "run_rates", "state_union",
                  "state_constraints"]:
         assert "jobs.parquet" not in plan_text(getattr(queries, name)(spark, root)), name
+
+
+def shuffles(df) -> int:
+    return plan_text(df).count("Exchange ")
+
+
+def test_counted_records_are_shuffled_once(spark):
+    site, admin = "named_struct('name', 's')", "named_struct('name', 'a')"
+    one = spark.sql(f"""
+        SELECT sync_key, 1L AS job_id, fingerprint, 'n' AS job_number, 'A' AS site_code, DATE'2026-01-01' AS opened_on,
+               DATE'2026-01-01' AS finished_on, 'Aperta' AS job_status, 'b' AS billing_status, '' AS note,
+               {site} AS site, {admin} AS admin, link_copies
+        FROM VALUES ('1-A', 'x', 3L), ('1-A', 'y', 1L), ('1-A', 'x', 2L), ('1-B', 'z', 1L) AS t(sync_key, fingerprint, link_copies)""")
+    kept = changes.dedupe_keys(one)
+    assert shuffles(kept) == 1
+    found = {(r.sync_key, r.fingerprint, r.copies, r.versions) for r in kept.collect()}
+    assert found == {("1-A", "y", 6, 2), ("1-B", "z", 1, 1)}
+    few = changes.dedupe_keys(one, fields=changes.DECIDING_FIELDS)
+    assert {(r.sync_key, r.fingerprint, r.copies, r.versions) for r in few.collect()} == found
+
+
+def test_requests_of_a_matched_plan_need_no_shuffle(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    plan = queries.matched_plan(spark, root)
+    routes = targets.create_or_adopt(plan)
+    looked_up = targets.create_or_adopt(plan.drop("found_id", "hits"), targets.target_lookup(
+        plan.drop("found_id", "hits"), read_table(spark, root, "targets")))
+    assert sorted(routes.collect()) == sorted(looked_up.collect())
+    keys = {name: f"customField{i}" for i, name in enumerate(targets.PROJECT_FIELDS)}
+    mapped = targets.routed_targets(plan, STANDARD.as_of)
+    requests = delivery.create_requests(targets.payloads(mapped, keys, create=True)).unionByName(
+        delivery.patch_requests(targets.payloads(mapped, keys, create=False)))
+    assert shuffles(requests) == 0
+    assert requests.count() == routes.count() > 0
