@@ -30,8 +30,9 @@ def _once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> Dat
 def settlement(spark: SparkSession, source_root: str, prior: DataFrame, run_root: str,
                params: RunParams = STANDARD) -> tuple[DataFrame, DataFrame]:
     """The plan against the state ``prior`` and the settlement's requests, both written under ``run_root``."""
-    plan = _once(spark, f"{run_root}/plan", lambda: changes.plan_sync(
-        deduped_of(Sources.load(spark, source_root), params.company), prior))
+    held = read_table(spark, source_root, "targets")
+    plan = _once(spark, f"{run_root}/plan", lambda: targets.with_matches(changes.plan_sync(
+        deduped_of(Sources.load(spark, source_root), params.company), prior), held))
 
     def build() -> DataFrame:
         names = targets.custom_field_map(read_table(spark, source_root, "field_schemas"))
@@ -42,9 +43,8 @@ def settlement(spark: SparkSession, source_root: str, prior: DataFrame, run_root
         def store(df: DataFrame) -> DataFrame:
             return write_attempt(df, f"{run_root}/pairing")
 
-        held = read_table(spark, source_root, "targets")
-        routes = store(targets.create_or_adopt(plan, targets.target_lookup(plan, held)))
-        mapped = targets.planned_targets(plan, params.as_of)
+        routes = store(targets.create_or_adopt(plan))
+        mapped = targets.routed_targets(plan, params.as_of).where(F.col("route") == targets.ROUTE_CREATE)
         projects = store(orphans.orphaned_projects(prior, plan, routes, held))
         pairs = orphans.hand_over(projects, store(orphans.keys_without_project(routes, mapped)), store)
         return orphans.settlement_requests(projects, pairs, mapped, keys)
