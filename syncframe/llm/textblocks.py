@@ -6,7 +6,6 @@ Nothing here loops over characters, words or texts in Python.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +18,7 @@ BLOCK_BYTES = 12 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_BASE = 0x9E3779B97F4A7C15
 OF_BYTE = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
 
 
@@ -76,27 +74,29 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, np.flatnonzero(last), np.searchsorted(starts, bounds)
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.cumprod(np.append(np.uint64(1), np.full(size - 1, base))) for base in (_BASE, _BASE_INVERSE))
+def _powers(base: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first _STEP powers of ``base``, and as many of its power _STEP: any other is the product of two of them."""
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full(_STEP - 1, b, np.uint64))) for b in (base, pow(base, _STEP, 1 << 64)))
 
 
-def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first powers of the hash base and of its inverse."""
-    up, down = _powers(1 << max(21, (count - 1).bit_length()))
-    return up[:count], down[:count]
+# Short tables, whatever the length of the texts: a worker keeps them for all its tasks.
+_STEP = 1 << 16
+_UP, _UP_STEPS = _powers(_BASE)
+_DOWN, _DOWN_STEPS = _powers(pow(_BASE, -1, 1 << 64))
 
 
 def running_hash(values: np.ndarray) -> np.ndarray:
     """Sums from which :func:`span_hashes` gets the hash of any span of the values."""
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers(len(values))[0], out=sums[1:])
-    return sums
+    for i, start in enumerate(range(0, len(values), _STEP)):
+        part = values[start : start + _STEP]
+        np.multiply(part, _UP[: len(part)] * _UP_STEPS[i], out=sums[start + 1 : start + 1 + len(part)])
+    return np.cumsum(sums, out=sums)
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span, the same wherever the span stands."""
-    return mix((sums[ends] - sums[starts]) * powers(len(sums))[1][starts])
+    return mix((sums[ends] - sums[starts]) * _DOWN[starts % _STEP] * _DOWN_STEPS[starts // _STEP])
 
 
 def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:

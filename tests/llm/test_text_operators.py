@@ -4,8 +4,10 @@ import base64
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 import tiktoken
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from syncframe.llm import language, merge_replay, near_lines, near_text, near_vectors, packing, piece_counts, quality_rules, queries, sequence_files, shared_passages
+from syncframe.llm import language, merge_replay, near_lines, near_text, near_vectors, packing, piece_counts, quality_rules, queries, sequence_files, shared_passages, textblocks
 
 VOCABULARIES = os.environ["TOKENIZER_DIR"]
 SCHEMA = "doc_id long, text string, lang string, n_tokens string, cell int, bucket int, size int"
@@ -254,3 +256,19 @@ def test_empty_tables(docs, spark):
 def test_digests_of_the_round_trip(docs, texts):
     found = by_id(merge_replay.digests(docs, f"{VOCABULARIES}/byte_bpe_multi_50k.tiktoken", queries.SPLIT_PATTERN))
     assert [found[i]["decoded_sha256"] for i in range(len(texts))] == [hashlib.sha256((t or "").encode()).hexdigest() for t in texts]
+
+
+def test_hashing_long_texts_leaves_no_memory_held():
+    values = np.arange((1 << 22) + 1, dtype=np.uint64)
+    tracemalloc.start()
+    try:
+        sums = textblocks.running_hash(values)
+        first, second = np.array([3, 70_000, 1 << 21]), np.array([1 << 17, 200_000, (1 << 22) - 5])
+        repeated = np.concatenate([values[a : a + 5] for a in first])
+        again = textblocks.span_hashes(textblocks.running_hash(repeated), np.arange(0, 15, 5), np.arange(5, 20, 5))
+        assert (textblocks.span_hashes(sums, first, first + 5) == again).all()
+        assert (textblocks.span_hashes(sums, second, second + 5) != again).all()
+        del sums
+        assert tracemalloc.get_traced_memory()[0] < 1 << 20
+    finally:
+        tracemalloc.stop()
