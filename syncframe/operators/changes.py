@@ -2,9 +2,8 @@
 classify each against the sync state.
 
 The decisive join is ``records ⟕ state`` on ``sync_key``.  Both sides are unique
-per key after :func:`dedupe_keys`, so the join cannot fan out and has no hot key;
-``dedupe_keys`` already hash-partitions the records by ``sync_key``, so only the
-state side is shuffled for it.
+per key, so the join cannot fan out and has no hot key.  It may come before the records
+are complete (:func:`with_state`), when their rows are still small.
 """
 
 from __future__ import annotations
@@ -56,6 +55,35 @@ def fingerprint_records(records: DataFrame) -> DataFrame:
     )
 
 
+def fingerprint_sites(records: DataFrame) -> DataFrame:
+    """Nested records that are all there is of their key, with a fingerprint for each of their sites.
+
+    ``records`` come from :func:`~syncframe.operators.extract.flat_keys`.  ``found`` lists the
+    different records of the key by their ``fingerprint``, ``site`` and ``admin``, with their ``copies``.
+    """
+    same = [f for f in RECORD_FIELDS if f not in ("site", "admin")]
+
+    def times(s: Column, n: Column) -> Column:
+        return F.struct(s["site"].alias("site"), s["admin"].alias("admin"), (s["copies"] * n).alias("copies"))
+
+    def fingerprinted(s: Column) -> Column:
+        record = F.struct(*same, s["site"].alias("site"), s["admin"].alias("admin"))
+        return F.struct(hashing.record_fingerprint(record).alias("fingerprint"), s["site"].alias("site"),
+                        s["admin"].alias("admin"), s["copies"].alias("copies"))
+
+    no_site = F.struct("site", "admin", F.lit(1).cast("bigint").alias("copies"))
+    coded = F.transform(F.coalesce("named", F.array(no_site)), lambda s: times(s, F.col("coded_copies")))
+    others = F.array(times(no_site, F.col("link_copies") - F.col("coded_copies")))
+    sites = F.filter(F.concat(coded, others), lambda s: s["copies"] > 0)
+    used = ("sync_key", "job_id", "site", "admin", "named", "coded_copies", "link_copies")
+    return records.select(
+        sync_key(F.col("job_id"), F.col("site_code")).alias("sync_key"),
+        F.col("job_id").cast("bigint").alias("job_id"),
+        *[c for c in records.columns if c not in used],
+        F.transform(sites, fingerprinted).alias("found"),
+    )
+
+
 def record_fingerprints(keyed: DataFrame) -> DataFrame:
     """Distinct ``(sync_key, job_id, fingerprint)`` of fingerprinted records."""
     return keyed.select("sync_key", "job_id", "fingerprint").distinct()
@@ -70,7 +98,20 @@ def dedupe_keys(keyed: DataFrame, per: tuple[str, ...] = (), fields: list[str] =
     never reaches one task whole.  A column ``link_copies`` says how many copies a row
     stands for: a key then has few rows, and they are shuffled once for both aggregates.
     ``fields`` names the fields of the record that are kept.
+
+    Rows from :func:`fingerprint_sites` hold their key's records already: nothing is
+    shuffled for them, and their other columns are kept at the end.
     """
+    if "found" in keyed.columns:
+        kept = F.array_max("found")
+        added = [c for c in keyed.columns if c not in ("sync_key", "job_id", "found", *RECORD_FIELDS)]
+        return keyed.withColumn("kept", kept).select(
+            "sync_key", "job_id", "kept.fingerprint",
+            *[f"kept.{f}" if f in ("site", "admin") else f for f in fields],
+            F.aggregate("found", F.lit(0).cast("bigint"), lambda n, r: n + r["copies"]).alias("copies"),
+            F.size(F.array_distinct("found.fingerprint")).cast("bigint").alias("versions"),
+            *added,
+        )
     copies = F.count(F.lit(1))
     if "link_copies" in keyed.columns:
         copies = F.sum("link_copies")
@@ -95,7 +136,18 @@ def dedupe_keys(keyed: DataFrame, per: tuple[str, ...] = (), fields: list[str] =
     )
 
 
-def plan_sync(records: DataFrame, state: DataFrame, retry: bool = False) -> DataFrame:
+def with_state(keyed: DataFrame, state: DataFrame) -> DataFrame:
+    """``keyed`` with what the plan needs of each key's state row (NULL without one)."""
+    behind = (
+        ~F.col("current_hash").eqNullSafe(F.col("last_sync_hash"))
+        | F.coalesce(F.col("sync_status") == ERROR, F.lit(False))
+        | F.col("target_id").isNull()
+    )
+    s = state.select("sync_key", "target_id", "current_hash", "sync_status", behind.alias("_behind"))
+    return keyed.join(s, "sync_key", "left")
+
+
+def plan_sync(records: DataFrame, state: DataFrame | None = None, retry: bool = False) -> DataFrame:
     """Classify each deduplicated record against the state row of the identical key.
 
     First rule that applies: key over 20 characters → reject; known and fingerprint
@@ -107,22 +159,14 @@ def plan_sync(records: DataFrame, state: DataFrame, retry: bool = False) -> Data
     until its source changes.  State rows without a record are not returned.
     The record's fields are kept
     for the later steps (payloads, quarantine), and so is ``copies``: the plan's
-    copies add up to the number of extract rows.
+    copies add up to the number of extract rows.  Without ``state``, the records
+    come with their state rows (:func:`with_state`).
     """
-    s = state.select(
-        "sync_key", "target_id", "current_hash", "sync_status", F.lit(True).alias("_known"),
-        *(["last_sync_hash"] if retry else []),
-    )
-    j = records.join(s, "sync_key", "left")
-    known = F.col("_known").isNotNull()
+    j = records if state is None else with_state(records, state)
+    known = F.col("_behind").isNotNull()
     same = known & F.coalesce(F.col("fingerprint") == F.col("current_hash"), F.lit(False))
     if retry:
-        behind = (
-            ~F.col("current_hash").eqNullSafe(F.col("last_sync_hash"))
-            | F.coalesce(F.col("sync_status") == ERROR, F.lit(False))
-            | F.col("target_id").isNull()
-        )
-        same = same & ~behind
+        same = same & ~F.col("_behind")
     action = (
         F.when(F.length("sync_key") > MAX_KEY_LENGTH, F.lit(REJECT))
         .when(same, F.lit(UNCHANGED))
@@ -136,6 +180,7 @@ def plan_sync(records: DataFrame, state: DataFrame, retry: bool = False) -> Data
         "target_id", "sync_status", "current_hash",
         *[f for f in RECORD_FIELDS if f in records.columns and f not in ("job_status", "billing_status")],
         "copies",
+        *[c for c in ("found_id", "hits") if c in records.columns],
     )
 
 

@@ -12,6 +12,8 @@ only what they measure under the threshold.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -210,8 +212,14 @@ def jobs_with_links(job_side: DataFrame, links: DataFrame, hot_jobs: dict) -> Da
     linked_ids = links.select("job_id").distinct()
     without = job_side.join(linked_ids, "job_id", "left_anti").withColumns(
         {"link_code": F.lit(None).cast("string"), "link_copies": F.lit(1).cast("bigint")})
-    return with_links.unionByName(without)
+    return with_links.unionByName(without, allowMissingColumns=True)
+
 
+# What the site directory adds to a row.
+SITE_COLUMNS = [
+    "site_name", "street", "location", "postcode", "town", "province", "admin_name", "office_phone", "mobile", "emails",
+    "certified_emails",
+]
 
 EXTRACT_COLUMNS = [
     "job_id", "job_number", "opened", "site_code", "site_name", "street", "location", "postcode", "town",
@@ -262,13 +270,18 @@ def flat_records(
     ``scoped``; columns that are no job columns are kept at the end.
     """
     carried = [c for c in scoped.columns if c not in JOB_COLUMNS]
-    with_description = "description" in scoped.columns
     hot_jobs, hot_codes, hot_admins = skew.hot_keys(
         (job_sites, F.col("job_id")), (job_sites, F.rtrim("site_code")), (sites, F.col("admin_id")), parts=hot_parts)
     job_side = scoped.join(invoice_totals(invoices), "job_id", "left")
     linked = jobs_with_links(job_side, counted_links(job_sites), hot_jobs)
     directory = site_directory(sites, admins, emails, hot_admins, use_external_name, collation)
     rows = skew.salted_left_join(linked, directory, F.rtrim(F.col("link_code")), "match_code", hot_codes)
+    return _flat(rows, ["link_copies", *carried])
+
+
+def _flat(rows: DataFrame, kept: list[str]) -> DataFrame:
+    """The columns of the extract from joined rows, then those ``kept``."""
+    with_description = "description" in rows.columns
     none = F.lit(" ")  # street of a row without a site: prefix '' + ' ' + street ''
     return rows.select(
         "job_id",
@@ -291,8 +304,67 @@ def flat_records(
         text.job_status(F.col("doc_state")).alias("job_status"),
         text.billing_status(F.col("invoiced"), F.col("total")).alias("billing_status"),
         "note",
-        "link_copies",
-        *carried,
+        *kept,
+    )
+
+
+def sites_by_code(directory: DataFrame) -> DataFrame:
+    """``(match_code, named)``: the different sites that a code names, as records hold them, with their ``copies``.
+
+    Codes that differ in trailing spaces only, and repeated administrators, give a code several.
+    """
+    rows = directory.select("match_code", _site().alias("site"), _admin().alias("admin")).repartition("match_code")
+    counted = rows.groupBy("match_code", "site", "admin").agg(F.count(F.lit(1)).alias("copies"))
+    return counted.groupBy("match_code").agg(F.collect_list(F.struct("site", "admin", "copies")).alias("named"))
+
+
+def flat_keys(
+    scoped: DataFrame,
+    job_sites: DataFrame,
+    sites: DataFrame,
+    admins: DataFrame,
+    emails: DataFrame,
+    invoices: DataFrame,
+    add: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """One flat row for each job and each different site code of its links, as a row without a site.
+
+    The sites that the code names follow in ``named`` (see :func:`sites_by_code`; NULL if
+    there are none).  ``coded_copies`` of the ``link_copies`` hold the code, the others NULL,
+    which gives the same key as ``''``.  A row is all there is of its key, and it meets its site
+    last: ``add`` joins what else is known of a key (``job_id``, ``link_code``) to the rows
+    while they are small, so that whole records are neither shuffled nor sorted.
+    """
+    hot_jobs, hot_codes, hot_admins = skew.hot_keys(
+        (job_sites, F.col("job_id")), (job_sites, F.rtrim("site_code")), (sites, F.col("admin_id")))
+    job_side = scoped.join(invoice_totals(invoices), "job_id", "left")
+    links = job_sites.where(F.col("job_id").isNotNull()).groupBy(
+        "job_id", text.blank_if_null(F.col("site_code")).alias("link_code")).agg(
+        F.count(F.lit(1)).alias("link_copies"), F.count("site_code").alias("coded_copies"))
+    linked = jobs_with_links(job_side, links, hot_jobs).withColumns({
+        "link_code": text.blank_if_null(F.col("link_code")), "coded_copies": F.coalesce("coded_copies", F.lit(0))})
+    known = add(linked)
+    named = sites_by_code(site_directory(sites, admins, emails, hot_admins))
+    code = F.when(F.col("coded_copies") > 0, F.rtrim("link_code"))
+    rows = skew.salted_left_join(known, named, code, "match_code", hot_codes)
+    added = [c for c in known.columns if c not in linked.columns]
+    no_site = {c: F.lit(None).cast("string") for c in SITE_COLUMNS}
+    return _flat(rows.withColumns(no_site), ["link_copies", "coded_copies", "named", *added])
+
+
+def _site() -> Column:
+    """The site of a record, from the extract's columns."""
+    return F.struct(F.col("site_name").alias("name"), "street", "location", "postcode", "town", "province")
+
+
+def _admin() -> Column:
+    """The administrator of a record, from the extract's columns."""
+    return F.struct(
+        F.col("admin_name").alias("name"),
+        F.col("office_phone").alias("phone"),
+        "mobile",
+        "emails",
+        F.lit("").alias("certified_emails"),
     )
 
 
@@ -312,16 +384,8 @@ def nest_record(extract: DataFrame) -> DataFrame:
         "job_status",
         "billing_status",
         text.blank_if_null(F.col("note")).alias("note"),
-        F.struct(
-            F.col("site_name").alias("name"), "street", "location", "postcode", "town", "province"
-        ).alias("site"),
-        F.struct(
-            F.col("admin_name").alias("name"),
-            F.col("office_phone").alias("phone"),
-            "mobile",
-            "emails",
-            F.lit("").alias("certified_emails"),
-        ).alias("admin"),
+        _site().alias("site"),
+        _admin().alias("admin"),
         *[c for c in extract.columns if c not in EXTRACT_COLUMNS],
     )
 

@@ -4,11 +4,13 @@ chain extract → records → deduplicated records → plan."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from syncframe.operators import changes, extract
+from syncframe.operators import changes, extract, targets
 from syncframe.sources.tables import read_optional_table, read_table
 
 
@@ -87,10 +89,28 @@ def keyed_records_of(src: Sources, company: int, jobs: DataFrame | None = None)
     return changes.fingerprint_records(extract.nest_record(flat))
 
 
-def deduped_of(src: Sources, company: int, fields: list[str] = changes.RECORD_FIELDS) -> DataFrame:
-    return changes.dedupe_keys(keyed_records_of(src, company), fields=fields)
+def deduped_of(src: Sources, company: int, fields: list[str] = changes.RECORD_FIELDS,
+               add: Callable[[DataFrame], DataFrame] = lambda keys: keys) -> DataFrame:
+    """One record per sync key, with those ``fields`` that later steps need.
 
+    ``add`` joins columns by ``sync_key`` before the records are complete, when that moves the least data.
+    """
+    jobs = extract.current_jobs(src.jobs, [c for c in extract.JOB_COLUMNS if c != "description"])
+    key = changes.sync_key(F.col("job_id"), F.col("link_code"))
+    flat = extract.flat_keys(extract.filter_scope(jobs, company), src.job_sites, src.sites, src.admins, src.emails,
+                             src.invoices, lambda rows: add(rows.withColumn("sync_key", key)))
+    return changes.dedupe_keys(changes.fingerprint_sites(extract.nest_record(flat)), fields=fields)
+
+
+def plan_of(src: Sources, state: DataFrame, company: int, fields: list[str] = changes.RECORD_FIELDS,
+            retry: bool = False, projects: DataFrame | None = None) -> DataFrame:
+    """The plan, with those ``fields`` of each record that later steps need.
+
+    With a table of the tracker's ``projects``, also the one that each key identifies
+    (:func:`~syncframe.operators.targets.with_matches`).
+    """
+    def add(keys: DataFrame) -> DataFrame:
+        known = changes.with_state(keys, state)
+        return known if projects is None else targets.with_matches(known, projects)
 
-def plan_of(src: Sources, state: DataFrame, company: int, fields: list[str] = changes.RECORD_FIELDS) -> DataFrame:
-    """The plan, with those ``fields`` of each record that later steps need."""
-    return changes.plan_sync(deduped_of(src, company, fields), state)
+    return changes.plan_sync(deduped_of(src, company, fields, add), retry=retry)

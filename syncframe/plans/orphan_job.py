@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncframe import schemas
-from syncframe.operators import changes, delivery, orphans, state, targets
-from syncframe.plans.common import STANDARD, RunParams, Sources, deduped_of
+from syncframe.operators import delivery, orphans, state, targets
+from syncframe.plans.common import STANDARD, RunParams, Sources, plan_of
 from syncframe.plans.outbox import Outbox
 from syncframe.plans.sync_job import MissingFieldsError
 from syncframe.sources.tables import read_table
@@ -31,8 +31,8 @@ def settlement(spark: SparkSession, source_root: str, prior: DataFrame, run_root
                params: RunParams = STANDARD) -> tuple[DataFrame, DataFrame]:
     """The plan against the state ``prior`` and the settlement's requests, both written under ``run_root``."""
     held = read_table(spark, source_root, "targets")
-    plan = _once(spark, f"{run_root}/plan", lambda: targets.with_matches(changes.plan_sync(
-        deduped_of(Sources.load(spark, source_root), params.company), prior), held))
+    plan = _once(spark, f"{run_root}/plan", lambda: plan_of(
+        Sources.load(spark, source_root), prior, params.company, projects=held))
 
     def build() -> DataFrame:
         names = targets.custom_field_map(read_table(spark, source_root, "field_schemas"))

@@ -105,8 +105,8 @@ def _plan_table(spark: SparkSession, root: str, p: RunParams, st: DataFrame | No
 def matched_plan(spark: SparkSession, root: str, p: RunParams = STANDARD, st: DataFrame | None = None) -> DataFrame:
     """The plan with the tracker project that each key identifies, written as a table."""
     st = load_state(spark, root) if st is None else st
-    plan = plan_of(Sources.load(spark, root), st, p.company)
-    return _written(spark, "plan", targets.with_matches(plan, read_table(spark, root, "targets")))
+    return _written(spark, "plan", plan_of(Sources.load(spark, root), st, p.company,
+                                           projects=read_table(spark, root, "targets")))
 
 
 def plan_sync(spark: SparkSession, root: str, p: RunParams = STANDARD) -> DataFrame:

@@ -1,11 +1,13 @@
 """Plan shape: everything stays in the JVM, no cartesian products, filters and
 column pruning reach the scans, and results do not depend on input layout."""
 
+import datetime as dt
 import os
 
+from syncframe import schemas
 from syncframe.operators import changes, delivery, targets
 from syncframe.plans import queries
-from syncframe.plans.common import STANDARD, Sources, plan_of
+from syncframe.plans.common import STANDARD, Sources, deduped_of, keyed_records_of, plan_of
 from syncframe.sources.tables import read_table
 from tests.conftest import rows
 
@@ -88,3 +90,39 @@ def test_requests_of_a_matched_plan_need_no_shuffle(spark, data_dir):
         delivery.patch_requests(targets.payloads(mapped, keys, create=False)))
     assert shuffles(requests) == 0
     assert requests.count() == routes.count() > 0
+
+
+def test_planned_records_meet_their_site_last(spark, data_dir):
+    # above the join with the sites, rows are whole records: too large to be shuffled or sorted again
+    root = os.path.join(data_dir, "sf0.001")
+    plan = plan_of(Sources.load(spark, root), read_table(spark, root, "sync_state"), STANDARD.company,
+                   projects=read_table(spark, root, "targets"))
+    moving = [line for line in plan._jdf.queryExecution().optimizedPlan().toString().splitlines()
+              if any(node in line for node in ("Join ", "Aggregate ", "Repartition", "Window "))]
+    assert "match_code" in moving[0]
+
+
+def test_one_record_of_a_key_with_several_sites(spark):
+    def table(name: str, *made):
+        fields = schemas.ALL_TABLES[name]
+        return spark.createDataFrame([tuple(row.get(f) for f in fields.fieldNames()) for row in made], fields)
+
+    at = dt.datetime(2026, 1, 1)
+    job = {"prefix": "P", "serial_no": 1, "opened_at": at, "doc_state": 1, "invoiced": 0, "job_year": 2026, "company_id": 1,
+           "exported_at": at}
+    codes = [(1, None), (1, None), (1, ""), (1, "A"), (1, "A"), (1, "A "), (2, None), (3, "B"), (3, "none"), (5, "")]
+    src = Sources(
+        table("jobs", *[{**job, "job_id": i, "note": f"note {i}"} for i in range(1, 6)]),
+        table("job_sites", *[{"job_id": i, "site_code": c} for i, c in codes]),
+        table("sites", *[{"site_code": c, "site_name": f"site {n}", "admin_id": n % 2} for n, c in enumerate(
+            ["A", "A  ", "B", " ", "A   "])], {"site_code": "A    ", "site_name": "site 0", "admin_id": 0}),
+        table("admins", *[{"admin_id": i, "admin_name": name} for i, name in [(0, "x"), (0, "y"), (0, "y"), (1, "z")]]),
+        table("emails", {"owner_kind": 3, "owner_id": 1, "certified": 0, "address": "a@example.org"}),
+        table("invoices", {"invoice_id": 1, "job_id": 1, "taxable_amount": None}),
+    )
+    one_by_one = changes.dedupe_keys(keyed_records_of(src, STANDARD.company))
+    found = deduped_of(src, STANDARD.company)
+    assert found.columns == one_by_one.columns
+    assert sorted(rows(found), key=repr) == sorted(rows(one_by_one), key=repr)
+    counts = {r.sync_key: (r.copies, r.versions) for r in found.collect()}
+    assert counts["1-"] == (3, 2) and counts["1-A"] == (20, 5) and counts["4-"] == (1, 1) and len(counts) == 8
